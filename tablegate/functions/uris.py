@@ -18,6 +18,7 @@ TABLE_TIER = "table"
 STAGE_TIER = "stage"
 UNMAPPED = -1
 
+_EXTENSION = ".json"
 _KEY_PARTS = ("dag_id", "task_id", "run_id", "result_key")
 
 
@@ -39,7 +40,7 @@ class ResultHome:
         """The URI of each result row, given the tier that holds its value."""
         key = F.concat_ws("/", *_KEY_PARTS)
         inline = F.concat(F.lit(f"&table={self.table}&key="), key)
-        offloaded = F.concat(F.lit(f"&stage={self.stage}&key="), key, F.lit(".json"))
+        offloaded = F.concat(F.lit(f"&stage={self.stage}&key="), key, F.lit(_EXTENSION))
         instance = F.concat(F.lit("&map_index="), F.col("map_index").cast("string"))
         return F.concat(
             F.lit(f"{SCHEME}{self.host}?"),
@@ -48,24 +49,29 @@ class ResultHome:
         )
 
 
-def parse_result_uri(uri: Column) -> Column:
-    """``struct(dag_id, task_id, run_id, result_key, map_index)``, or null for a malformed URI."""
-    parameters = F.concat(F.lit("&"), F.regexp_extract(uri, r"(?s)\?(.*)", 1))
+def uri_pairs(uri: Column) -> Column:
+    """What follows a URI's first ``?``, with an ``&`` before every pair; null for another scheme."""
+    pairs = F.concat(F.lit("&"), F.substr(uri, F.instr(uri, "?") + 1))
+    return F.when(uri.startswith(SCHEME) & uri.contains("?"), pairs)
 
-    def given(name: str) -> Column:
-        return parameters.contains(f"&{name}=")
 
-    def value(name: str) -> Column:
-        return F.regexp_extract(parameters, f"&{name}=([^&]*)", 1)
+def uri_parameters(pairs: Column) -> Column:
+    """The first ``table``, ``stage``, ``key`` and ``map_index`` among a URI's pairs, each null if absent."""
 
-    key = F.when(given("stage"), F.regexp_replace(value("key"), r"\.json\z", "")).otherwise(value("key"))
-    parts = F.split(key, "/")
-    map_index = F.when(given("map_index"), parse_integer(value("map_index"), "int")).otherwise(UNMAPPED)
-    well_formed = (
-        uri.startswith(SCHEME)
-        & (given("table") | given("stage"))
-        & (F.size(parts) == len(_KEY_PARTS))
-        & map_index.isNotNull()
-    )
+    def first_value(name: str) -> Column:
+        start = F.instr(pairs, f"&{name}=")
+        return F.when(start > 0, F.substring_index(F.substr(pairs, start + len(name) + 2), "&", 1)).alias(name)
+
+    return F.struct(*map(first_value, ("table", "stage", "key", "map_index")))
+
+
+def result_key(parameters: Column) -> Column:
+    """``struct(dag_id, task_id, run_id, result_key, map_index)``, or null if the parameters are malformed."""
+    key, offloaded, instance = parameters["key"], parameters["stage"].isNotNull(), parameters["map_index"]
+    extension = F.when(offloaded & key.endswith(_EXTENSION), len(_EXTENSION)).otherwise(0)
+    parts = F.split(F.left(key, F.length(key) - extension), "/")
+    map_index = F.when(instance.isNull(), UNMAPPED).otherwise(parse_integer(instance, "int"))
+    has_home = offloaded | parameters["table"].isNotNull()
     fields = [F.get(parts, position).alias(name) for position, name in enumerate(_KEY_PARTS)]
+    well_formed = has_home & (F.size(parts) == len(_KEY_PARTS)) & map_index.isNotNull()
     return F.when(well_formed, F.struct(*fields, map_index.alias("map_index")))

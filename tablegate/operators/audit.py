@@ -1,13 +1,11 @@
 """The audit that each dataset's day of rows must pass before it is published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.rules import max_over_min
 from tablegate.functions.settings import DEFAULT_DAYS_BACK
 from tablegate.functions.status import success_or_error
-from tablegate.functions.times import days_before
-from tablegate.operators.joins import spread_join
 from tablegate.sources.workspace import materialize
 
 DATASET_DAY = ["dataset", "ds"]
@@ -18,30 +16,23 @@ def audit_days(rows: DataFrame, threshold: float, days_back: int = DEFAULT_DAYS_
 
     ``bad_day``: the rows have no valid day. ``null_value``: a value is missing. ``zero_total``: the
     values sum to 0. ``volume``: the row count and that of ``days_back`` days earlier are a factor of
-    ``threshold`` or more apart.
+    ``threshold`` or more apart. The verdicts are stored, so all that acts on them sees the same ones.
     """
-    days = materialize(
-        rows.groupBy(*DATASET_DAY).agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("value_count"),
-            F.sum(F.col("value").cast("decimal(20, 0)")).alias("total"),
-        )
+    days = rows.groupBy(*DATASET_DAY).agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("value_count"),
+        F.sum(F.col("value").cast("decimal(20, 0)")).alias("total"),
     )
-    baselines = days.select("dataset", F.col("ds").alias("earlier"), F.col("row_count").alias("baseline"))
-    paired = days.withColumn("earlier", days_before(F.col("ds"), days_back))
+    # The window sees one row per calendar day, however many rows a dataset has.
+    that_day = Window.partitionBy("dataset").orderBy(F.unix_date("ds")).rangeBetween(-abs(days_back), -abs(days_back))
+    paired = days.withColumn("baseline", F.max("row_count").over(that_day))
     reason = (
         F.when(F.col("ds").isNull(), "bad_day")
         .when(F.col("value_count") < F.col("row_count"), "null_value")
         .when(F.col("total") == 0, "zero_total")
         .when(max_over_min(F.col("row_count"), F.col("baseline")) >= threshold, "volume")
     )
-    return paired.join(baselines, ["dataset", "earlier"], "left").select(
+    verdicts = paired.select(
         *DATASET_DAY, "row_count", success_or_error(reason.isNull()).alias("status"), reason.alias("reason")
     )
-
-
-def join_by_day(rows: DataFrame, per_day: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on dataset and day, where the rows without a valid day count as one day too."""
-    key = F.struct(*DATASET_DAY)
-    keyed = per_day.withColumn("_day", key).drop(*DATASET_DAY)
-    return spread_join(rows.withColumn("_day", key), keyed, ["_day"], how).drop("_day")
+    return materialize(verdicts)

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.status import ERROR, PENDING
 from tablegate.functions.values import entries, is_true
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import look_up
 from tablegate.operators.listings import keys_unchanged
-from tablegate.operators.objects import OBJECT, with_prefix_found
+from tablegate.operators.objects import OBJECT, PREFIX, current_objects, modification_times, under_prefixes, with_found
 from tablegate.operators.presence import is_updated
 
 
 def delivery_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame, larger_than: int) -> DataFrame:
     """Wait until all ``targets`` exist and exceed a size, then for the number of files to settle."""
-    files = _all_targets(watches, objects, keys_ready=F.col("found"), sizes_ready=F.col("size") > larger_than)
+    is_large = F.col("size") > larger_than
+    files = _all_targets(watches, current_objects(objects), keys_ready=F.col("found"), sizes_ready=is_large)
     status = F.when(F.col("sizes_ready"), F.col("quiet_status")).otherwise(PENDING)
     return files.join(_quiet_status(watches, polls, by_set=False), "watch_id").withColumn("status", status)
 
@@ -23,9 +24,11 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
 
     A missing target is an error at once, as is a failed quiet period.
     """
-    files = _all_targets(watches, objects, objects_exist=F.col("found"), objects_updated=is_updated())
+    modified = modification_times(objects)
+    files = _all_targets(watches, modified, objects_exist=F.col("found"), objects_updated=is_updated())
     prefixes = watches.select("watch_id", F.col("scope").alias("bucket"), F.col("subject").alias("prefix"))
-    prefixes = with_prefix_found(prefixes, objects).select("watch_id", F.col("found").alias("prefix_exists"))
+    prefixes = with_found(prefixes, under_prefixes(objects, prefixes), PREFIX)
+    prefixes = prefixes.select("watch_id", F.col("found").alias("prefix_exists"))
     quiet = F.col("quiet_status")
     status = (
         F.when((quiet == ERROR) | ~F.col("objects_exist"), ERROR)
@@ -36,10 +39,10 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
     return findings.withColumn("status", status)
 
 
-def _all_targets(watches: DataFrame, objects: DataFrame, **conditions: Column) -> DataFrame:
+def _all_targets(watches: DataFrame, inventory: DataFrame, **conditions: Column) -> DataFrame:
     """Per watch and condition, whether it holds for every key in ``targets``; true without any."""
     keys = watches.withColumns({"bucket": F.col("scope"), "object_key": F.explode_outer(entries("targets"))})
-    looked_up = spread_join(keys, objects.withColumn("found", F.lit(True)), OBJECT, "left")
+    looked_up = look_up(keys, inventory.withColumn("found", F.lit(True)), OBJECT)
     no_target = F.col("object_key").isNull()
     return looked_up.groupBy("watch_id").agg(
         *(F.bool_and(no_target | is_true(condition)).alias(name) for name, condition in conditions.items())

@@ -16,6 +16,7 @@ from tablegate.functions.times import Moment, instant
 from tablegate.functions.values import entries, is_true
 from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import latest, least_from, number_rows
+from tablegate.sources.workspace import materialize_if_large
 
 JOB = ["service", "job_name"]
 POLL_ORDER = ["polled_at", "poll_id"]
@@ -92,7 +93,7 @@ def job_outcomes(polls: DataFrame, classes: StateClasses = COMMON_STATES) -> Dat
         (F.col("polled_at") == F.col("ended_at")) & (F.col("poll_id") > F.col("final_id"))
     )
     return (
-        spread_join(polls.select(*JOB, *POLL_ORDER).distinct(), outcomes, JOB)
+        spread_join(polls.select(*JOB, *POLL_ORDER).distinct(), materialize_if_large(outcomes), JOB)
         .groupBy(*JOB, "status", "final_state", "started_at", "ended_at")
         .agg(F.count_if(~is_true(after_the_end)).alias("poll_count"))
     )
@@ -177,7 +178,7 @@ def statement_batch_status(polls: DataFrame, classes: StateClasses = STATEMENT_S
     )
     completed = ~is_true(F.col("batch_position") >= F.col("deciding_position"))
     return (
-        spread_join(statements.select(*statement), deciding, ["batch_id"])
+        spread_join(statements.select(*statement), materialize_if_large(deciding), ["batch_id"])
         .groupBy(*deciding.columns)
         .agg(F.count("*").alias("statement_count"), F.count_if(completed).alias("completed_count"))
         .select("batch_id", "statement_count", "completed_count", *deciding.columns[1:])

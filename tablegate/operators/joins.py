@@ -1,5 +1,6 @@
 """Joins that stay spread over the cluster when one bucket, folder or key holds much of the data."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,19 +8,51 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.paths import folder_of
 from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
+from tablegate.sources.workspace import is_small, materialize_if_large
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is free to split over many tasks.
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """An inner or left equi-join whose hot keys adaptive execution is free to split over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle of their own and
     nothing downstream counts on the join's partitioning. An aggregate on the same keys, before or
     after, quietly rules that out. Joining on a hash of the keys as well gives the join a
-    partitioning that nothing else shares. In an outer join the side that may be hot goes left.
-    A side that Spark finds small enough is still broadcast.
+    partitioning that nothing else shares, and sorts faster than keys with long common beginnings.
+    In a left join the side that may be hot goes left. A side that is small is still broadcast.
+    """
+    aliases = {name: f"_right_{name}" for name in on}
+    right = right.withColumnsRenamed(aliases)
+    equal = F.equal_null if nulls_match else operator.eq
+    same_hash = F.xxhash64(*on) == _hash_as(left, on, right, list(aliases.values()))
+    same_keys = [equal(F.col(name), F.col(alias)) for name, alias in aliases.items()]
+    return left.join(right, [same_hash, *same_keys], how).drop(*aliases.values())
+
+
+def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The facts without most of the rows that no question asks about, where that costs no shuffle.
+
+    If the hashes of the questions' keys are few enough to broadcast, they filter the facts at the
+    scan, ahead of any aggregate on those keys. Otherwise all facts stay. None that is asked about is
+    ever lost.
     """
-    left, right = (side.withColumn("_spread", F.xxhash64(*on)) for side in (left, right))
-    return left.join(right, [*on, "_spread"], how).drop("_spread")
+    if is_small(facts):
+        return facts
+    wanted = materialize_if_large(questions.select(_hash_as(facts, on, questions, on).alias("_wanted")).distinct())
+    return facts.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi") if is_small(wanted) else facts
+
+
+def look_up(questions: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each question with the facts that share its keys, or with nulls if there are none."""
+    return spread_join(questions, narrowed(facts, questions, on), on, "left")
+
+
+def _hash_as(model: DataFrame, model_keys: Sequence[str], rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash of the rows' keys in the types of the model's, since an int hashes unlike an equal long."""
+    own_types, model_types = dict(rows.dtypes), dict(model.dtypes)
+    typed = ((name, model_types[model_key]) for name, model_key in zip(keys, model_keys))
+    return F.xxhash64(*(name if own_types[name] == kind else F.col(name).try_cast(kind) for name, kind in typed))
 
 
 def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/") -> DataFrame:
@@ -39,7 +72,7 @@ def prefix_join(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
     A folder's list of lengths is no longer than its longest name.
     """
     key = F.col("object_key")
-    prefixes = prefixes.withColumn("_anchor", folder_of(F.col("prefix")))
+    prefixes = materialize_if_large(prefixes.withColumn("_anchor", folder_of(F.col("prefix"))))
     lengths = prefixes.groupBy("bucket", "_anchor").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
     probes = (
         spread_join(with_ancestors(objects, key, "_anchor"), lengths, ["bucket", "_anchor"])
@@ -61,7 +94,7 @@ def regex_join(
     """
     parts = {"_head": literals.head, "_segment": literals.segment, "_tail": literals.tail}
     patterns = patterns.withColumns({**parts, "_regex": regex})
-    patterns = patterns.withColumn("_anchor", folder_of(F.col("_head")))
+    patterns = materialize_if_large(patterns.withColumn("_anchor", folder_of(F.col("_head"))))
     shape = F.struct(
         F.length("_head").alias("head"),
         F.length("_tail").alias("tail"),

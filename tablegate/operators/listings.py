@@ -16,6 +16,7 @@ from tablegate.functions.times import instant, plus_seconds
 from tablegate.functions.values import or_zero
 from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import look_ahead, look_back
+from tablegate.sources.workspace import materialize_if_large
 
 LISTING = ["watch_id", "polled_at"]
 
@@ -101,7 +102,7 @@ def _key_history(polls: DataFrame) -> DataFrame:
     listings = polls.select(*LISTING).distinct()
     successors = look_ahead(listings, ["watch_id"], "polled_at", {"next_at": (F.min, F.col("polled_at"))})
     # Each key is sent to its own listing (step 0) and to the next one (step 1).
-    sent = spread_join(polls, successors, LISTING).select(
+    sent = spread_join(polls, materialize_if_large(successors), LISTING).select(
         "watch_id", "object_key", F.posexplode(F.array("polled_at", "next_at")).alias("step", "polled_at")
     )
     is_key = F.col("object_key").isNotNull()

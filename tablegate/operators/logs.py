@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.values import or_zero
 from tablegate.operators.joins import spread_join, with_ancestors
 from tablegate.operators.ordering import first_rows, number_rows
+from tablegate.sources.workspace import materialize_if_large
 
 STREAM = ["log_group", "log_stream"]
 LINE = ["event_id", *STREAM, "ts_ms", "message"]
@@ -37,7 +38,7 @@ def log_positions(events: DataFrame) -> DataFrame:
     """Each stream's cursor: its last timestamp, and how many lines with it a reader has to skip."""
     ends = events.groupBy(*STREAM).agg(F.max("ts_ms").alias("ts_ms"))
     return (
-        spread_join(events, ends, [*STREAM, "ts_ms"], "left_semi")
+        spread_join(events, materialize_if_large(ends), [*STREAM, "ts_ms"], "left_semi")
         .groupBy(*STREAM, F.col("ts_ms").alias("last_ts_ms"))
         .agg(F.count_distinct("event_id").alias("skip_count"))
     )
@@ -72,11 +73,12 @@ def job_lines(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """
     names = jobs.select("job_name", F.concat("job_name", F.lit("/")).alias("owner")).distinct()
     owned = with_ancestors(events, F.col("log_stream"), "owner").where(F.col("owner") != "")
-    return spread_join(owned, names, ["owner"]).select("job_name", *events.columns)
+    return spread_join(owned, materialize_if_large(names), ["owner"]).select("job_name", *events.columns)
 
 
 def log_tails(jobs: DataFrame, events: DataFrame, count: int) -> DataFrame:
     """Each job with its last ``count`` merged lines; ``from_end`` is 1 for the last and 0 for no log."""
+    jobs = materialize_if_large(jobs)
     lines = job_lines(events.select(*LINE_ORDER, "message"), jobs).distinct()
     tails = first_rows(lines, ["job_name"], [F.desc(name) for name in LINE_ORDER], count, "from_end")
     return spread_join(jobs, tails, ["job_name"], "left").withColumn("from_end", or_zero("from_end"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tablegate.functions.times import days_before
+from tablegate.operators.joins import spread_join
 from tablegate.sources.workspace import materialize
 
 # SQL aggregate expressions, each named by its own text or by its key.
@@ -50,15 +51,13 @@ def daily_metrics(
     value so many days earlier comes along as ``baseline_value``. The table is scanned once.
     """
     measured = materialize(measure(rows, metrics, [*by, day]))
-    # A struct compares its nulls as equal, so a null group joins like any other.
-    measured = measured.withColumn("_group", F.struct(*by, F.lit(0).alias("_whole")))
     # One entry per calendar day, whatever the size of the table.
     days = measured.agg(F.collect_set(day)).scalar()
-    grid = measured.select(*by, "_group").distinct().withColumn(day, F.explode(days))
+    grid = measured.groupBy(*by).count().select(*by, F.explode(days).alias(day))
 
     def with_metrics(left: DataFrame, on_day: Column, name: str) -> DataFrame:
-        found = measured.select("_group", F.col(day).alias("_day"), F.col("metrics").alias(name))
-        joined = left.withColumn("_day", on_day).join(found, ["_group", "_day"], "left")
+        found = measured.select(*by, F.col(day).alias("_day"), F.col("metrics").alias(name))
+        joined = spread_join(left.withColumn("_day", on_day), found, [*by, "_day"], "left", nulls_match=True)
         return joined.withColumn(name, F.coalesce(name, measure_nothing(rows, metrics)))
 
     grid = with_metrics(grid, F.col(day), "_current")

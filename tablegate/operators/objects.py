@@ -1,10 +1,12 @@
 """Listing an object store: its inventory, and the objects under prefixes and patterns.
 
-``objects`` is an inventory with one row per ``bucket`` and ``object_key``, as
-:func:`current_objects` makes it. A watch looks into the bucket that its ``scope`` names.
-Watches that ask the same thing share one lookup.
+``objects`` has a row per version of a ``bucket`` and ``object_key``; a plain inventory will do as well.
+A watch looks into the bucket that its ``scope`` names, and watches that ask the same thing share one
+lookup. Versions are matched first and reduced to keys after, so only matches need a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,26 @@ from tablegate.functions.status import PENDING, SUCCESS
 from tablegate.functions.values import entries
 from tablegate.operators.joins import prefix_join, spread_join, wildcard_join
 from tablegate.operators.ordering import latest
+from tablegate.sources.workspace import materialize_if_large
 
 OBJECT = ["bucket", "object_key"]
+PREFIX = ["bucket", "prefix"]
+PATTERN = ["bucket", "pattern"]
+VERSION_ORDER = ["modified_at", "version_id"]
 
 
 def current_objects(versions: DataFrame, count_versions: bool = False) -> DataFrame:
     """Each key's current version: the latest modified, then the highest ``version_id``."""
-    versions = versions.select(*OBJECT, "size", "etag", "modified_at", "version_id")
+    versions = versions.select(*OBJECT, "size", "etag", *VERSION_ORDER)
     totals = []
     if count_versions:
         versions, totals = versions.distinct(), [F.count("*").alias("version_count")]
-    return latest(versions, OBJECT, ["modified_at", "version_id"], *totals).drop("version_id")
+    return latest(versions, OBJECT, VERSION_ORDER, *totals).drop("version_id")
 
 
 def modification_times(versions: DataFrame) -> DataFrame:
-    """A cheaper inventory without sizes: when each key ``arrived_at`` first and was last modified."""
-    first, last = F.min("modified_at"), F.max("modified_at")
-    return versions.groupBy(*OBJECT).agg(first.alias("arrived_at"), last.alias("modified_at"))
+    """A cheaper inventory that holds only when each key was last modified."""
+    return versions.groupBy(*OBJECT).agg(F.max("modified_at").alias("modified_at"))
 
 
 def with_names(objects: DataFrame) -> DataFrame:
@@ -50,40 +55,46 @@ def under_prefixes(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
     return prefix_join(objects, prefixes.select("bucket", "prefix").distinct())
 
 
-def with_prefix_found(prefixes: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add ``found``: whether any object of the row's ``bucket`` starts with its ``prefix``."""
-    found = under_prefixes(objects, prefixes).select("bucket", "prefix", F.lit(True).alias("found"))
-    return spread_join(prefixes, found.distinct(), ["bucket", "prefix"], "left").fillna({"found": False})
+def under_wildcards(objects: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each object once for every distinct ``pattern`` of its bucket that it matches. It may be a stream."""
+    return wildcard_join(objects, patterns.select("bucket", "pattern").distinct())
+
+
+def with_found(questions: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``found``: whether any of the matches belongs to the question."""
+    answered = matches.select(*on).distinct().withColumn("found", F.lit(True))
+    return spread_join(questions, answered, on, "left").fillna({"found": False})
 
 
 def match_prefix(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Every key under each of a watch's ``targets``. A prefix without any gives one pending row."""
     prefixes = watch_targets(watches, "prefix")
-    keys = objects.select(*OBJECT)
+    keys = materialize_if_large(under_prefixes(objects.select(*OBJECT), prefixes).distinct())
     # An outer join from the prefixes could not split one that holds a whole bucket.
-    matched = prefix_join(keys, prefixes).withColumn("status", F.lit(SUCCESS))
-    waiting = with_prefix_found(prefixes, keys).where(~F.col("found")).withColumn("status", F.lit(PENDING))
+    matched = spread_join(keys, prefixes, PREFIX).withColumn("status", F.lit(SUCCESS))
+    waiting = with_found(prefixes, keys, PREFIX).where(~F.col("found")).withColumn("status", F.lit(PENDING))
     both = matched.unionByName(waiting, allowMissingColumns=True)
     return both.select("watch_id", "prefix", "object_key", "status")
 
 
 def match_wildcard(watches: DataFrame, objects: DataFrame) -> DataFrame:
-    """Every object that matches each wildcard in a watch's ``targets``. ``objects`` may be a stream."""
+    """The current version of every object that matches each wildcard in a watch's ``targets``."""
     patterns = watch_targets(watches, "pattern")
-    matched = wildcard_join(objects, patterns.select("bucket", "pattern").distinct())
-    per_watch = spread_join(matched, patterns, ["bucket", "pattern"])
-    return per_watch.select("watch_id", "pattern", *objects.columns)
+    versions = under_wildcards(objects.select(*OBJECT, "size", *VERSION_ORDER), patterns)
+    per_watch = spread_join(latest(versions, [*PATTERN, "object_key"], VERSION_ORDER), patterns, PATTERN)
+    return per_watch.select("watch_id", "pattern", "object_key", "size", "modified_at")
 
 
 def list_level(watches: DataFrame, objects: DataFrame, delimiter: str = "/") -> DataFrame:
-    """The objects of known size directly under each entry of ``targets``, once per entry."""
+    """The objects of known current size directly under each entry of ``targets``, once per entry."""
     prefixes = watches.select(
         "watch_id", F.col("scope").alias("bucket"), F.posexplode("targets").alias("index", "prefix")
     )
-    sized = objects.where(F.col("size").isNotNull())
-    direct = prefix_join(sized, prefixes).where(~_rest().contains(delimiter))
+    versions = under_prefixes(objects.select(*OBJECT, "size", *VERSION_ORDER), prefixes)
+    current = latest(versions.where(~_rest().contains(delimiter)), [*PREFIX, "object_key"], VERSION_ORDER)
+    per_entry = spread_join(current.where(F.col("size").isNotNull()), prefixes, PREFIX)
     position = (F.col("index") + 1).alias("target_position")
-    return direct.select("watch_id", position, "object_key", "size", "modified_at")
+    return per_entry.select("watch_id", position, "object_key", "size", "modified_at")
 
 
 def common_prefixes(watches: DataFrame, objects: DataFrame, delimiter: str = "/") -> DataFrame:
@@ -93,11 +104,10 @@ def common_prefixes(watches: DataFrame, objects: DataFrame, delimiter: str = "/"
     folders = (
         under_prefixes(objects, prefixes)
         .where(_rest().contains(delimiter))
-        .groupBy("bucket", "prefix", folder.alias("folder"))
-        .agg(F.count("*").alias("key_count"))
+        .groupBy(*PREFIX, folder.alias("folder"))
+        .agg(F.count_distinct("object_key").alias("key_count"))
     )
-    per_watch = spread_join(folders, prefixes, ["bucket", "prefix"])
-    return per_watch.select("watch_id", "prefix", "folder", "key_count")
+    return spread_join(folders, prefixes, PREFIX).select("watch_id", "prefix", "folder", "key_count")
 
 
 def first_match(objects: DataFrame, pattern: str) -> DataFrame:
@@ -105,7 +115,7 @@ def first_match(objects: DataFrame, pattern: str) -> DataFrame:
     # As a constant the expression is compiled once per task instead of once per row.
     regex = objects.sparkSession.range(1, numPartitions=1).select(wildcard_regex(F.lit(pattern))).first()[0]
     return (
-        with_names(objects)
+        with_names(objects.select(*OBJECT).distinct())
         .where(F.col("name").rlike(regex))
         .groupBy("bucket", "folder")
         .agg(F.min("object_key").alias("object_key"), F.count("*").alias("match_count"))

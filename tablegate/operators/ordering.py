@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import spread_join
-from tablegate.sources.workspace import materialize
+from tablegate.sources.workspace import materialize, materialize_if_large
 
 SLICE_SECONDS = 600
 
@@ -22,7 +22,8 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str], *totals: Co
     """The row of each group that comes last in ``order``, with any further aggregates of the group."""
     rest = [name for name in rows.columns if name not in by]
     winner = F.max_by(F.struct(*rest), F.struct(*order)).alias("_winner")
-    reduced = rows.groupBy(*by).agg(winner, *totals)
+    # Spark sorts to aggregate a struct, and a leading hash spares it comparing long, similar keys.
+    reduced = rows.groupBy(F.xxhash64(*by).alias("_hash"), *by).agg(winner, *totals).drop("_hash")
     total_names = reduced.columns[len(by) + 1 :]
     return reduced.select(*by, "_winner.*", *total_names).select(*rows.columns, *total_names)
 
@@ -45,10 +46,9 @@ def first_distinct_rows(rows: DataFrame, by: Sequence[str], row_id: str, count:
     The ids are hashed into a few buckets. The least ids of ``count`` buckets are all different, so
     the greatest of them bounds the ids that are wanted, and only rows within that bound move on.
     """
-    keyed = rows.withColumn("_group", F.struct(*by))
-    least = keyed.groupBy("_group", F.pmod(F.xxhash64(row_id), 2 * count)).agg(F.min(row_id).alias("_bound"))
-    bounds = first_rows(least, ["_group"], ["_bound"], count, name).where(F.col(name) == count)
-    bounded = spread_join(keyed, bounds.select("_group", "_bound"), ["_group"], "left")
+    least = rows.groupBy(*by, F.pmod(F.xxhash64(row_id), 2 * count)).agg(F.min(row_id).alias("_bound"))
+    bounds = first_rows(least, by, ["_bound"], count, name).where(F.col(name) == count).select(*by, "_bound")
+    bounded = spread_join(rows, materialize_if_large(bounds), by, "left", nulls_match=True)
     wanted = bounded.where(F.col("_bound").isNull() | (F.col(row_id) <= F.col("_bound")))
     return first_rows(wanted.select(*rows.columns).distinct(), by, [row_id], count, name)
 
@@ -64,12 +64,12 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    ).withColumn("_group", F.struct(*by))
-    pieces = placed.groupBy("_group", "_piece").agg(F.count("*").alias("size"), F.max("_place").alias("end"))
-    rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_piece"))
-    shifts = pieces.select("_group", "_piece", (rows_so_far - F.col("end")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, ["_group", "_piece"]).select(*rows.columns, number.alias(name))
+    )
+    pieces = placed.groupBy(*by, "_piece").agg(F.count("*").alias("_size"), F.max("_place").alias("_end"))
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy("_piece"))
+    shifts = pieces.select(*by, "_piece", (rows_so_far - F.col("_end")).alias("_shift"))
+    shifted = spread_join(placed, materialize_if_large(shifts), [*by, "_piece"], nulls_match=True)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def look_back(rows: DataFrame, by: Sequence[str], time: str, folds: Mapping[str, Fold]) -> DataFrame:

@@ -10,8 +10,8 @@ from tablegate.functions import specs
 from tablegate.functions.paths import as_folder, url_bucket, url_key
 from tablegate.functions.status import ERROR, success_or_pending
 from tablegate.functions.values import entries, is_true, or_zero
-from tablegate.operators.joins import spread_join
-from tablegate.operators.objects import with_names
+from tablegate.operators.joins import narrowed, spread_join
+from tablegate.operators.objects import current_objects, with_names
 from tablegate.operators.ordering import latest
 
 TABLE = ["table_schema", "table_name"]
@@ -35,6 +35,7 @@ def matching_partitions(requirements: DataFrame, partitions: DataFrame) -> DataF
     A requirement is looked up by its rarest piece alone and the others are verified on what that
     finds. So a piece that most partitions share, such as a region, pairs nothing up.
     """
+    partitions = narrowed(partitions, requirements, TABLE)
     registered = partitions.groupBy(*TABLE, "spec").agg(F.min("created_at").alias("created_at"))
     held = registered.withColumn("piece", F.explode(specs.spec_pieces(F.col("spec"))))
     frequencies = partitions.select(*TABLE, F.explode(F.split("spec", "/")).alias("piece"))
@@ -124,7 +125,7 @@ def reconcile_with_files(partitions: DataFrame, objects: DataFrame) -> DataFrame
     )
     is_data = ~F.substring("name", 1, 1).isin("_", ".")
     folders = (
-        with_names(objects)
+        with_names(current_objects(objects))
         .groupBy("bucket", "folder")
         .agg(
             F.count_if(is_data).alias("files"),

@@ -1,6 +1,6 @@
 """Are the awaited objects there, large enough and new enough? One verdict per watch.
 
-``objects`` has one row per ``bucket`` and ``object_key``; see :mod:`tablegate.operators.objects`.
+``objects`` has a row per version of a key, as in :mod:`tablegate.operators.objects`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,20 @@ from tablegate.functions.patterns import glob_literals, glob_regex
 from tablegate.functions.status import ERROR, success_or_pending
 from tablegate.functions.times import whole_seconds
 from tablegate.functions.values import count_of, entries, is_true, or_zero
-from tablegate.operators.joins import regex_join, spread_join, wildcard_join, with_ancestors
-from tablegate.operators.objects import OBJECT, watch_targets, with_names, with_prefix_found
+from tablegate.operators.joins import look_up, regex_join, spread_join, wildcard_join, with_ancestors
+from tablegate.operators.objects import (
+    OBJECT,
+    PATTERN,
+    PREFIX,
+    VERSION_ORDER,
+    modification_times,
+    under_prefixes,
+    under_wildcards,
+    watch_targets,
+    with_found,
+    with_names,
+)
+from tablegate.operators.ordering import latest
 
 
 def required_keys(watches: DataFrame, *carried: Column | str) -> DataFrame:
@@ -29,10 +41,10 @@ def required_keys(watches: DataFrame, *carried: Column | str) -> DataFrame:
 
 def keys_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether all of a watch's exact ``targets`` exist, and the first that does not."""
-    stored = objects.select(*OBJECT, F.lit(True).alias("found"))
+    stored = objects.select(*OBJECT).distinct().withColumn("found", F.lit(True))
     missing = F.when(F.col("found").isNull(), F.col("target"))
     return (
-        spread_join(required_keys(watches), stored, OBJECT, "left")
+        look_up(required_keys(watches), stored, OBJECT)
         .groupBy("watch_id")
         .agg(
             F.count("target").alias("required_count"),
@@ -46,20 +58,18 @@ def keys_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
 def patterns_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every wildcard in a watch's ``targets`` matches some object."""
     patterns = watch_targets(watches, "pattern")
-    matched = wildcard_join(objects, patterns.select("bucket", "pattern").distinct())
-    satisfied = matched.select("bucket", "pattern").distinct()
-    missing = spread_join(patterns, satisfied, ["bucket", "pattern"], "left_anti")
-    return _none_missing(watches, missing, "pattern_count")
+    return _all_found(watches, with_found(patterns, under_wildcards(objects, patterns), PATTERN), "pattern_count")
 
 
 def prefixes_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every prefix in a watch's ``targets`` starts some key."""
-    missing = with_prefix_found(watch_targets(watches, "prefix"), objects).where(~F.col("found"))
-    return _none_missing(watches, missing, "prefix_count")
+    prefixes = watch_targets(watches, "prefix")
+    return _all_found(watches, with_found(prefixes, under_prefixes(objects, prefixes), PREFIX), "prefix_count")
 
 
-def _none_missing(watches: DataFrame, missing: DataFrame, total_name: str) -> DataFrame:
-    return watches.join(missing.groupBy("watch_id").count(), "watch_id", "left").select(
+def _all_found(watches: DataFrame, targets: DataFrame, total_name: str) -> DataFrame:
+    missing = targets.where(~F.col("found")).groupBy("watch_id").count()
+    return watches.join(missing, "watch_id", "left").select(
         "watch_id",
         count_of(entries("targets")).alias(total_name),
         or_zero("count").alias("missing_count"),
@@ -68,10 +78,7 @@ def _none_missing(watches: DataFrame, missing: DataFrame, total_name: str) -> Da
 
 
 def folders_present(watches: DataFrame, objects: DataFrame, delimiter: str = "/") -> DataFrame:
-    """One row per watch and folder in its ``targets``: whether any key lies in it, at any depth.
-
-    Keys may repeat here, since they are reduced to their folders before anything is shuffled.
-    """
+    """One row per watch and folder in its ``targets``: whether any key lies in it, at any depth."""
     folders = F.transform("targets", lambda target: as_folder(target, delimiter))
     awaited = watch_targets(watches.withColumn("targets", folders), "folder")
     parents = objects.select("bucket", folder_of(F.col("object_key"), delimiter).alias("parent")).distinct()
@@ -96,7 +103,8 @@ def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
         glob_regex(F.col("subject"), F.col("is_recursive")),
         glob_literals(F.col("subject")),
     )
-    found = matched.groupBy(*glob).agg(F.count("*").alias("files"), F.min("object_key").alias("first_key"))
+    keys = matched.select(*glob, "object_key").distinct()
+    found = keys.groupBy(*glob).agg(F.count("*").alias("files"), F.min("object_key").alias("first_key"))
     return spread_join(asked, found, glob, "left").select(
         "watch_id",
         or_zero("files").alias("file_count"),
@@ -106,7 +114,7 @@ def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def check_objects(watches: DataFrame, objects: DataFrame, condition: Column) -> DataFrame:
-    """Whether any and whether all objects that a watch's wildcards match meet a condition.
+    """Whether any and whether all current objects that a watch's wildcards match meet a condition.
 
     Objects for which the condition is unknown, as on a null size, are not judged. A watch succeeds
     once each wildcard in its ``targets`` has a match and no object fails the condition.
@@ -115,10 +123,10 @@ def check_objects(watches: DataFrame, objects: DataFrame, condition: Column) ->
     asked = watches.select("watch_id", F.col("scope").alias("bucket"), patterns.alias("patterns"))
     asked = asked.withColumn("question", F.unhex(F.sha2(F.to_json(F.struct("bucket", "patterns")), 256)))
     parts = asked.select("question", "bucket", F.explode("patterns").alias("pattern"))
-    judged = objects.select(*OBJECT, condition.alias("met"))
-    matched = wildcard_join(judged, parts.select("bucket", "pattern").distinct())
+    versions = under_wildcards(objects.select(*OBJECT, *VERSION_ORDER, condition.alias("met")), parts)
+    current = latest(versions, [*PATTERN, "object_key"], VERSION_ORDER)
     answers = (
-        spread_join(matched, parts.distinct(), ["bucket", "pattern"])
+        spread_join(current, parts.distinct(), PATTERN)
         .groupBy("question")
         .agg(
             F.count_distinct("pattern").alias("patterns_matched"),
@@ -159,7 +167,7 @@ def named_object(watches: DataFrame) -> DataFrame:
 
 def updated_after(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether the key ``subject`` was modified strictly after ``cutoff``. A missing one is an error."""
-    found = spread_join(named_object(watches), objects.select(*OBJECT, "modified_at"), OBJECT, "left")
+    found = look_up(named_object(watches), modification_times(objects), OBJECT)
     status = F.when(F.col("modified_at").isNull(), ERROR).otherwise(success_or_pending(is_updated()))
     return found.select("watch_id", "modified_at", status.alias("status"))
 
@@ -173,14 +181,15 @@ def pick_up(watches: DataFrame, objects: DataFrame) -> DataFrame:
     search = ["bucket", "folder", "pattern"]
     subject = F.col("subject")
     folder = F.when(subject == "", subject).otherwise(as_folder(subject))
-    asked = watches.withColumns({"bucket": F.col("scope"), "folder": folder})
-    searches = asked.where(has_pattern()).select(*search).distinct()
-    matched = wildcard_join(with_names(objects.select(*OBJECT)), searches, ["bucket", "folder"], "name")
-    firsts = matched.groupBy(*search).agg(F.min("object_key").alias("first_key"))
-    key = F.when(has_pattern(), F.col("first_key")).otherwise(subject)
-    chosen = spread_join(asked, firsts, search, "left").withColumn("object_key", key)
+    searches = watches.where(has_pattern()).withColumns({"bucket": F.col("scope"), "folder": folder})
+    matched = wildcard_join(with_names(objects), searches.select(*search).distinct(), ["bucket", "folder"], "name")
+    first_key_newest_version = F.struct("object_key", -F.unix_micros("modified_at"))
+    first = F.min_by(F.struct("object_key", "modified_at"), first_key_newest_version).alias("first")
+    by_pattern = spread_join(searches, matched.groupBy(*search).agg(first).select(*search, "first.*"), search, "left")
+    by_path = look_up(named_object(watches.where(~has_pattern())), modification_times(objects), OBJECT)
+
     exists = F.col("modified_at").isNotNull()
-    return spread_join(chosen, objects.select(*OBJECT, "modified_at"), OBJECT, "left").select(
+    return by_path.unionByName(by_pattern.drop("folder")).select(
         "watch_id",
         F.when(exists, F.col("object_key")).alias("object_key"),
         "modified_at",

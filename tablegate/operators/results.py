@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.uris import STAGE_TIER, TABLE_TIER, UNMAPPED, parse_result_uri
+from tablegate.functions.documents import evaluated_once
+from tablegate.functions.uris import STAGE_TIER, TABLE_TIER, UNMAPPED, result_key, uri_pairs, uri_parameters
 from tablegate.functions.values import or_zero
 from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import latest
@@ -38,11 +39,12 @@ def with_tier(writes: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
 
 def lookup_results(readers: DataFrame, writes: DataFrame) -> DataFrame:
     """Resolve each ``input_uri`` to its key's last write. The outcome is found, missing or invalid."""
-    uris = readers.select("entry_id", "input_uri").dropna().distinct()
-    asked = uris.withColumn("key", parse_result_uri(F.col("input_uri")))
+    asked = readers.select("entry_id", F.col("input_uri").alias("key")).dropna().distinct()
+    for parse in (uri_pairs, uri_parameters, result_key):
+        asked = asked.withColumn("key", evaluated_once(parse(F.col("key"))))
     key = F.struct(*asked.schema["key"].dataType.names).alias("key")
     stored = winning_writes(writes).select(key, "write_id", "value_json")
     outcome = F.when(F.col("key").isNull(), "invalid").when(F.col("write_id").isNull(), "missing")
-    return spread_join(asked.drop("input_uri"), stored, ["key"], "left").select(
+    return spread_join(asked, stored, ["key"], "left").select(
         "entry_id", outcome.otherwise("found").alias("outcome"), "write_id", "value_json"
     )

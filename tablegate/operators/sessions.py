@@ -9,7 +9,6 @@ from tablegate.functions import settings
 from tablegate.functions.status import PENDING, success_or_error
 from tablegate.functions.times import MICROS_PER_SECOND, Moment, instant, plus_seconds
 from tablegate.operators.joins import prefix_join, spread_join
-from tablegate.operators.objects import modification_times
 
 # Watches that agree in these see the same bursts.
 UPLOAD = ["bucket", "prefix", "period_s"]
@@ -28,8 +27,8 @@ def watched_uploads(watches: DataFrame) -> DataFrame:
 
 def arrivals(uploads: DataFrame, versions: DataFrame) -> DataFrame:
     """When each key of each upload first appeared. Overwriting a key is not an arrival."""
-    first_seen = modification_times(versions).drop("modified_at")
-    return prefix_join(first_seen, uploads.select(*UPLOAD).distinct())
+    watched = prefix_join(versions, uploads.select(*UPLOAD).distinct())
+    return watched.groupBy(*UPLOAD, "object_key").agg(F.min("modified_at").alias("arrived_at"))
 
 
 def bursts(arrived: DataFrame, by: Sequence[str] = tuple(UPLOAD)) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.status import PENDING, success_or_error
 from tablegate.functions.times import plus_seconds
 from tablegate.functions.values import entries, is_true, or_zero
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import look_up
 
 DEFAULT_ALLOWED_STATES = ["success"]
 
@@ -40,7 +40,7 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
     allowed = is_true(F.array_contains("allowed_states", F.col("state")))
     failed = is_true(F.array_contains("failed_states", F.col("state")))
     dates = (
-        spread_join(required, states, ["dag_id", "whole_run", "task_id", "logical_date"], "left")
+        look_up(required, states, ["dag_id", "whole_run", "task_id", "logical_date"])
         .groupBy("watch_id", "logical_date")
         .agg(F.bool_and(allowed | failed).alias("settled"), F.bool_and(allowed).alias("good"))
     )

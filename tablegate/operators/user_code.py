@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tablegate.operators.joins import spread_join
+from tablegate.sources.workspace import materialize_if_large
 
 Record = dict[str, Any]
 
@@ -59,24 +60,25 @@ def check_groups(
 ) -> DataFrame:
     """One row per group, with the fields of ``schema`` from what ``judge`` finds in the group's rows.
 
-    ``judge`` gets all of a group's rows as dicts, normally in one call. A group of more than
-    ``rows_per_call`` rows is handed over in shares of about that size, on as many tasks, and
-    ``merge`` makes one finding out of two. A finding may carry more fields than ``schema`` for that.
+    ``judge`` gets all of a group's rows, as dicts of the columns outside ``by``, normally in one call.
+    A group of more than ``rows_per_call`` rows is handed over in shares of about that size, on as
+    many tasks, and ``merge`` makes one finding out of two. For that, a finding may carry more fields
+    than ``schema``.
     """
-    packed = rows.select(F.struct(*by).alias("group"), F.struct(*rows.columns).alias("row"))
-    sizes = packed.groupBy("group").agg(F.ceil(F.count("*") / rows_per_call).alias("shares"))
-    share = F.pmod(F.xxhash64("row"), F.coalesce("shares", F.lit(1))).alias("share")
-    shared = spread_join(packed, sizes.where(F.col("shares") > 1), ["group"], "left").select("group", share, "row")
+    rows = materialize_if_large(rows)
+    sizes = rows.groupBy(*by).agg(F.ceil(F.count("*") / rows_per_call).alias("_shares"))
+    hot = materialize_if_large(sizes.where(F.col("_shares") > 1))
+    share = F.pmod(F.xxhash64(*rows.columns), F.col("_shares")).alias("_share")
+    shared = spread_join(rows, hot, by, "left", nulls_match=True).select(*rows.columns, share)
 
     def judge_share(records: list[Record]) -> Record:
-        return {"finding": pickle.dumps(judge([record["row"] for record in records]))}
+        return {"finding": pickle.dumps(judge(records))}
 
     def merge_shares(records: list[Record]) -> Record:
         return reduce(merge, (pickle.loads(record["finding"]) for record in records))
 
-    findings = _per_group(shared, ["group", "share"], judge_share, [StructField("finding", BinaryType())])
-    declared = StructType.fromDDL(schema)
-    return _per_group(findings, ["group"], merge_shares, declared.fields).select("group.*", *declared.names)
+    findings = _per_group(shared, [*by, "_share"], judge_share, [StructField("finding", BinaryType())])
+    return _per_group(findings.drop("_share"), by, merge_shares, StructType.fromDDL(schema).fields)
 
 
 def _per_group(
@@ -85,12 +87,23 @@ def _per_group(
     """A grouped map over sorted partitions, which spares millions of small groups a batch each."""
     schema = StructType([*(rows.schema[name] for name in by), *fields])
     arrow_schema = to_arrow_schema(schema)
+    others = [name for name in rows.columns if name not in by]
+
+    def keyed_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Record]]:
+        for batch in batches:
+            keys, values = (zip(*(_to_list(batch[name]) for name in names)) for names in (by, others))
+            yield from zip(keys, (dict(zip(others, row)) for row in values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        groups = (list(members) for _, members in groupby(records, itemgetter(*by)))
-        results = ({**function(members), **{name: members[0][name] for name in by}} for members in groups)
+        groups = groupby(keyed_records(batches), itemgetter(0))
+        results = (function([record for _, record in members]) | dict(zip(by, key)) for key, members in groups)
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, schema)
+    return rows.repartition(*by).sortWithinPartitions(F.xxhash64(*by), *by).mapInArrow(run, schema)
+
+
+def _to_list(column: pa.Array) -> list:
+    # Text, and numbers without nulls, come out the same by way of NumPy and many times faster.
+    is_plain = pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count)
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()

@@ -15,7 +15,7 @@ from tablegate.functions.status import success_or_error
 from tablegate.functions.times import days_before
 from tablegate.functions.values import as_cell, count_of, entries
 from tablegate.operators.checks import judge_change
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import narrowed, spread_join
 from tablegate.operators.metrics import Metrics, View, measure, measure_nothing, unchanged
 
 NUMERIC_METRICS = ("COUNT(*)", "COUNT(DISTINCT name)", "SUM(value)", "MIN(value)")
@@ -29,7 +29,7 @@ def chosen_metrics(offered: Metrics) -> Column:
 
 def truthy_watches(watches: DataFrame, rows: DataFrame, metrics: Metrics = ALL_METRICS) -> DataFrame:
     """Pass a watch only if it has metrics and none of them is null, zero or empty."""
-    return _judge_cells(watches, rows, metrics, lambda cell: cell["truthy"])
+    return judge_cells(watches, rows, metrics, lambda cell: cell["truthy"])
 
 
 def value_watches(watches: DataFrame, rows: DataFrame, metrics: Metrics = ALL_METRICS) -> DataFrame:
@@ -41,7 +41,7 @@ def tolerance_watches(watches: DataFrame, rows: DataFrame, metrics: Metrics = AL
     """Pass a watch only if it has metrics and all are within ``tolerance`` of its ``pass_value``."""
     expected, tolerance = F.col("pass_value"), F.col("tolerance")
     low, high = rules.tolerance_band(expected, tolerance)
-    return _judge_cells(
+    return judge_cells(
         watches,
         rows,
         metrics,
@@ -68,9 +68,10 @@ def interval_watches(
     return judged.select("watch_id", "metric", "current_value", "baseline_value", "ratio", "status")
 
 
-def _judge_cells(
+def judge_cells(
     watches: DataFrame, rows: DataFrame, metrics: Metrics, passes: Callable[[Column], Column], *shown: Column
 ) -> DataFrame:
+    """Pass a watch only if it has metrics and each, as a cell, ``passes``. ``shown`` adds columns."""
     chosen = chosen_metrics(metrics)
     failed = F.filter(chosen, lambda metric: ~passes(F.col("cells")[metric]))
     counted = _with_metrics(watches, rows, metrics, as_cell, cells=F.col("check_day")).select(
@@ -84,7 +85,9 @@ def _with_metrics(
     watches: DataFrame, rows: DataFrame, metrics: Metrics, view: View, **days: Column
 ) -> DataFrame:
     """Give each watch, under the name of each of ``days``, the map of its dataset's metrics that day."""
-    measured = measure(rows, metrics, ["dataset", "ds"], view)
+    asked_days = F.explode(F.array(*days.values()).cast("array<string>")).alias("ds")
+    relevant = narrowed(rows, watches.select(F.col("scope").alias("dataset"), asked_days), ["dataset", "ds"])
+    measured = measure(relevant, metrics, ["dataset", "ds"], view)
     empty_day = measure_nothing(rows, metrics, view)
     for name, day in days.items():
         asked = watches.withColumns({"dataset": F.col("scope"), "ds": day.cast("string")})

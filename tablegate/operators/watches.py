@@ -14,7 +14,6 @@ from tablegate.functions.status import ERROR, PENDING, SUCCESS, success_or_error
 from tablegate.functions.times import Moment, instant
 from tablegate.functions.values import entries, is_true
 from tablegate.operators import jobs, listings, partitions, presence, upstream, watch_checks
-from tablegate.operators.objects import modification_times
 from tablegate.sources.storage import no_rows
 from tablegate.sources.workspace import materialize
 
@@ -84,8 +83,6 @@ def judge_watches(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     families = [kinds for kinds in _JUDGES if present.intersection(kinds)]
 
     facts = facts.known_at(as_of)
-    if present.intersection((*_OBJECT_LISTS, "keys", "glob", "updated", "pickup")):
-        facts = replace(facts, store_objects=materialize(modification_times(facts.store_objects)))
 
     # A job per family keeps each plan small. The jobs run side by side.
     @inheritable_thread_target(spark)
@@ -155,16 +152,25 @@ def _fresh(operator: Callable[[DataFrame, DataFrame], DataFrame]) -> "Judge":
     return judge
 
 
-def _checked(operator: Callable[[DataFrame, DataFrame], DataFrame]) -> "Judge":
-    return lambda watches, facts, _: _explained(operator(watches, facts.measurements), "check_failed")
+def _day_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
+    kind = F.col("kind")
 
+    def passes(cell: Column) -> Column:
+        tolerance = F.when(kind == "tolerance", F.col("tolerance"))
+        as_expected = rules.meets_expectation(cell, F.col("pass_value"), tolerance)
+        return F.when(kind == "truthy", cell["truthy"]).otherwise(as_expected)
 
-def _compared(formula: rules.RatioFormula) -> "Judge":
-    def judge(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
-        per_metric = watch_checks.interval_watches(watches, facts.measurements, formula)
-        return _all_parts(per_metric, success_or_error, "check_failed")
+    verdicts = watch_checks.judge_cells(watches, facts.measurements, watch_checks.ALL_METRICS, passes)
+    return _explained(verdicts, "check_failed")
 
-    return judge
+
+def _interval_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
+    def formula(current: Column, baseline: Column) -> Column:
+        by_difference = F.when(F.col("kind") == "interval_diff", rules.relative_diff(current, baseline))
+        return by_difference.otherwise(rules.max_over_min(current, baseline))
+
+    per_metric = watch_checks.interval_watches(watches, facts.measurements, formula)
+    return _all_parts(per_metric, success_or_error, "check_failed")
 
 
 def _folders(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
@@ -203,10 +209,7 @@ _JUDGES: dict[tuple[str, ...], Judge] = {
     ("keys",): _awaited(presence.keys_present, "store_objects"),
     ("updated",): _fresh(presence.updated_after),
     _UPSTREAM: _upstream,
-    ("truthy",): _checked(watch_checks.truthy_watches),
-    ("value",): _checked(watch_checks.value_watches),
-    ("tolerance",): _checked(watch_checks.tolerance_watches),
-    ("interval_ratio",): _compared(rules.max_over_min),
-    ("interval_diff",): _compared(rules.relative_diff),
+    _DAY_CHECKS: _day_checks,
+    _INTERVAL_CHECKS: _interval_checks,
     ("table",): _awaited(partitions.tables_present, "catalog_columns"),
 }

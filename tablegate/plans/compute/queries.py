@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.functions.documents import evaluated_once
 from tablegate.operators.neighbours import ModelSettings, NeighbourModel
 from tablegate.operators.objects import current_objects, with_names
 from tablegate.operators.user_code import apply_python, check_groups
@@ -77,8 +78,9 @@ def _parsed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed's lines as rows for a model. A line with the wrong number of fields has no features."""
     fields = F.col("fields")
     columns = typed_fields(fields, FEED_SCHEMAS[feed], padded=True)
+    row = F.struct((F.size(fields) == len(columns)).alias("fits"), *columns)
     lines = read_feed(spark, data_dir, feed).withColumn("fields", split_fields(F.col("line")))
-    typed = lines.select(F.col("line_id").alias("id"), (F.size(fields) == len(columns)).alias("fits"), *columns)
+    typed = lines.withColumn("row", evaluated_once(row)).select(F.col("line_id").alias("id"), "row.*")
     return typed.withColumn("features", F.when(F.col("fits"), F.array(*FEATURES))).drop("fits", *FEATURES)
 
 

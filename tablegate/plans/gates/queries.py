@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.times import Moment
-from tablegate.operators.objects import modification_times
 from tablegate.operators.partitions import tables_present
 from tablegate.operators.presence import keys_present, updated_after
 from tablegate.operators.upstream import upstream_status
@@ -58,7 +57,7 @@ def upstream_dependency_gate(spark: SparkSession, data_dir: str, strict: bool =
 
 def gate_inputs_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each gate whether its tables, files and fresh objects are there, and what blocks it."""
-    stored = modification_times(read_table(spark, data_dir, "store_objects"))
+    stored = read_table(spark, data_dir, "store_objects")
     verdicts = [
         tables_present(read_watches(spark, data_dir, "table"), read_table(spark, data_dir, "catalog_columns")),
         keys_present(read_watches(spark, data_dir, "keys"), stored),

@@ -10,9 +10,9 @@ from tablegate.functions import rules
 from tablegate.functions.specs import spec_day
 from tablegate.functions.status import SUCCESS, success_or_error, success_or_pending
 from tablegate.functions.times import Moment, instant
-from tablegate.functions.values import or_zero
-from tablegate.operators.audit import DATASET_DAY, audit_days, join_by_day
+from tablegate.operators.audit import DATASET_DAY, audit_days
 from tablegate.operators.checks import judge_change
+from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import first_distinct_rows
 from tablegate.operators.verdicts import require
 from tablegate.sources.datasets import read_dated_measurements, read_table
@@ -163,9 +163,10 @@ def audit_then_publish(
     database = output_database(spark, "audited", database)
     rows = read_dated_measurements(spark, data_dir)
     verdicts = audit_days(rows, threshold)
-    judged, passed = join_by_day(rows, verdicts), F.col("status") == SUCCESS
+    judged = spread_join(rows, verdicts, DATASET_DAY, nulls_match=True)
+    passed = F.col("status") == SUCCESS
     save_table(judged.where(~passed).select(*rows.columns, "reason"), f"{database}.quarantine", "overwrite")
     published = save_table(judged.where(passed).select(*rows.columns), f"{database}.published", "overwrite", ["ds"])
 
     counts = published.groupBy(*DATASET_DAY).agg(F.count("*").alias("published_rows"))
-    return join_by_day(verdicts, counts, "left").withColumn("published_rows", or_zero("published_rows"))
+    return spread_join(verdicts, counts, DATASET_DAY, "left", nulls_match=True).fillna({"published_rows": 0})

@@ -14,43 +14,43 @@ def current_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys under each awaited prefix; a prefix without any is pending."""
-    return objects.match_prefix(read_watches(spark, data_dir, "prefix"), _keys(spark, data_dir))
+    return objects.match_prefix(read_watches(spark, data_dir, "prefix"), _versions(spark, data_dir))
 
 
 def match_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the objects that match each awaited shell wildcard, with their current sizes."""
-    matches = objects.match_wildcard(read_watches(spark, data_dir, "wildcard"), _inventory(spark, data_dir))
-    return matches.select("watch_id", "pattern", "object_key", "size")
+    matches = objects.match_wildcard(read_watches(spark, data_dir, "wildcard"), _versions(spark, data_dir))
+    return matches.drop("modified_at")
 
 
 def match_path_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited path glob finds a file, itself or inside a folder that it matches."""
-    return presence.match_path_glob(read_watches(spark, data_dir, "glob"), _keys(spark, data_dir))
+    return presence.match_path_glob(read_watches(spark, data_dir, "glob"), _versions(spark, data_dir))
 
 
 def list_folder_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files of known size directly under each awaited prefix."""
-    return objects.list_level(read_watches(spark, data_dir, "prefix"), _inventory(spark, data_dir))
+    return objects.list_level(read_watches(spark, data_dir, "prefix"), _versions(spark, data_dir))
 
 
 def common_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the folders one level below each awaited prefix."""
-    return objects.common_prefixes(read_watches(spark, data_dir, "prefix"), _keys(spark, data_dir))
+    return objects.common_prefixes(read_watches(spark, data_dir, "prefix"), _versions(spark, data_dir))
 
 
 def first_match_per_folder(spark: SparkSession, data_dir: str, pattern: str = "*.csv") -> DataFrame:
     """Pick, in every folder, the first file in name order that matches a wildcard."""
-    return objects.first_match(_keys(spark, data_dir), pattern)
+    return objects.first_match(_versions(spark, data_dir), pattern)
 
 
 def keys_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether all of each watch's exact keys exist, and which one is missing first."""
-    return presence.keys_present(read_watches(spark, data_dir, "keys"), _keys(spark, data_dir))
+    return presence.keys_present(read_watches(spark, data_dir, "keys"), _versions(spark, data_dir))
 
 
 def patterns_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether every one of each watch's wildcards matches an object."""
-    return presence.patterns_present(read_watches(spark, data_dir, "wildcard"), _keys(spark, data_dir))
+    return presence.patterns_present(read_watches(spark, data_dir, "wildcard"), _versions(spark, data_dir))
 
 
 def folders_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,29 +61,19 @@ def folders_present(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_object_sizes(spark: SparkSession, data_dir: str, larger_than: int = 1024) -> DataFrame:
     """Tell whether any and whether all of the objects that a watch's wildcards match exceed a size."""
     watches, is_large = read_watches(spark, data_dir, "wildcard"), F.col("size") > larger_than
-    verdicts = presence.check_objects(watches, _inventory(spark, data_dir), is_large)
+    verdicts = presence.check_objects(watches, _versions(spark, data_dir), is_large)
     return verdicts.withColumnsRenamed({"any_met": "any_large", "all_met": "all_large"})
 
 
 def objects_updated_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each watched object was modified after its cut-off; a missing one is an error."""
-    modified = objects.modification_times(_versions(spark, data_dir))
-    return presence.updated_after(read_watches(spark, data_dir, "updated"), modified)
+    return presence.updated_after(read_watches(spark, data_dir, "updated"), _versions(spark, data_dir))
 
 
 def remote_file_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each awaited file, by its path or by a name pattern, and tell whether it is new enough."""
-    modified = objects.modification_times(_versions(spark, data_dir))
-    return presence.pick_up(read_watches(spark, data_dir, "pickup"), modified)
+    return presence.pick_up(read_watches(spark, data_dir, "pickup"), _versions(spark, data_dir))
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_objects")
-
-
-def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _versions(spark, data_dir).select(*objects.OBJECT).distinct()
-
-
-def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return objects.current_objects(_versions(spark, data_dir))

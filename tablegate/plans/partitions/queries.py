@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.operators import partitions
-from tablegate.operators.objects import current_objects
 from tablegate.sources.datasets import read_table, read_watches
 
 
@@ -32,5 +31,5 @@ def partition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every registered partition has data files and a completion marker at its location."""
-    inventory = current_objects(read_table(spark, data_dir, "store_objects"))
-    return partitions.reconcile_with_files(read_table(spark, data_dir, "table_partitions"), inventory)
+    objects = read_table(spark, data_dir, "store_objects")
+    return partitions.reconcile_with_files(read_table(spark, data_dir, "table_partitions"), objects)

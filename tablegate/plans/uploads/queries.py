@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.functions.times import Moment
-from tablegate.operators import deliveries, listings, objects, sessions
+from tablegate.operators import deliveries, listings, sessions
 from tablegate.operators.verdicts import require
 from tablegate.sources.datasets import read_table, read_watches
 
@@ -37,7 +37,7 @@ def bucket_delivery_gate(
     """Release a delivery once its expected files exist, exceed a size, and their number has settled."""
     verdicts = deliveries.delivery_gate(
         read_watches(spark, data_dir, "quiet_count"),
-        objects.current_objects(read_table(spark, data_dir, "store_objects")),
+        read_table(spark, data_dir, "store_objects"),
         read_table(spark, data_dir, "listing_polls"),
         larger_than,
     )
@@ -48,7 +48,7 @@ def upload_complete_gate(spark: SparkSession, data_dir: str, strict: bool = Fals
     """Release an upload once its objects and prefix exist, are fresh, and the set of files has settled."""
     verdicts = deliveries.upload_gate(
         read_watches(spark, data_dir, "quiet_set"),
-        objects.modification_times(read_table(spark, data_dir, "store_objects")),
+        read_table(spark, data_dir, "store_objects"),
         read_table(spark, data_dir, "listing_polls"),
     )
     return require(verdicts) if strict else verdicts

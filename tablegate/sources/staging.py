@@ -84,7 +84,7 @@ class TableStage:
     def read_many(self, addresses: Sequence[Address]) -> DataFrame:
         """Tables of one schema in a single scan, with each row's ``address`` in front."""
         rows = self.root.spark.read.parquet(*((self.root / address.path).uri for address in addresses))
-        folders = F.regexp_extract("_metadata.file_path", r"((?:[^/]+/){3}[^/]+)/[^/]+\z", 1)
+        folders = F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
         return rows.select(F.url_decode(folders).alias("address"), "*")
 
     def _place(self, table: Location, address: Address) -> None:

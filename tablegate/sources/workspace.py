@@ -59,3 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     scratch = OwnFolder(shared_folder(rows.sparkSession) / unique_name("scratch"))
     scratch.remove_at_exit()
     return (scratch / "rows").save(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark rates the rows small enough to broadcast them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that come from large inputs, and leave others lazy.
+
+    Spark takes the aggregate of a large table for large, and would shuffle the table to join it back.
+    Once stored, the aggregate is broadcast if it proves small, and is computed once in any case.
+    """
+    return rows if is_small(rows) else materialize(rows)

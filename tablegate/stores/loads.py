@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tablegate.operators.joins import spread_join
 from tablegate.sources.storage import Location, no_rows
 from tablegate.sources.tables import balanced
+from tablegate.sources.workspace import unique_name
 from tablegate.stores.commits import CommitLog
 
 LOADED = "loaded"
@@ -41,18 +42,16 @@ class BatchLoader:
         With ``force_rerun`` every batch is loaded again under a new id, beside its earlier loads.
         """
         commit = self.commits.begin()
-        load_id = self.load_id(F.col("_batch.name"))
-        if force_rerun:
-            load_id = F.concat(load_id, F.lit(f"_rerun_{commit.folder.uri.rpartition('_')[2]}"))
-        named = rows.withColumn("_batch", F.struct(batch.cast("string").alias("name")))
-        submitted = named.select("_batch").distinct().select(F.col("_batch.name").alias("batch"), load_id.alias("load_id"))
+        named = rows.withColumn("_batch", batch.cast("string"))
+        suffix = f"_{unique_name('rerun')}" if force_rerun else ""
+        batches = named.select(F.col("_batch").alias("batch")).distinct()
+        submitted = batches.withColumn("load_id", F.concat(self.load_id(F.col("batch")), F.lit(suffix)))
         earlier = self.finished().select("load_id", F.lit(REFUSED).alias("outcome"))
         receipts = submitted.join(earlier, "load_id", "left").fillna({"outcome": LOADED})
         receipts = (commit.folder / "receipts").save(receipts.select("batch", "load_id", "outcome"))
 
-        accepted = receipts.where(F.col("outcome") == LOADED)
-        accepted = accepted.select(F.struct(F.col("batch").alias("name")).alias("_batch"), "load_id")
-        fresh = spread_join(named, accepted, ["_batch"]).select(*self.schema.names, "load_id")
+        accepted = receipts.where(F.col("outcome") == LOADED).select(F.col("batch").alias("_batch"), "load_id")
+        fresh = spread_join(named, accepted, ["_batch"], nulls_match=True).select(*self.schema.names, "load_id")
         balanced(fresh, ["load_id"]).write.partitionBy("load_id").parquet((commit.folder / "rows").uri)
         commit.finish()
         return receipts
@@ -68,4 +67,5 @@ class BatchLoader:
         if not folders:
             return no_rows(spark, self.schema).withColumn("load_id", F.lit(None).cast("string"))
         rows = spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-        return rows.withColumn("load_id", F.regexp_extract("_metadata.file_path", r"load_id=(\w+)/[^/]+\z", 1))
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/load_id=", -1), "/", 1)
+        return rows.withColumn("load_id", folder)

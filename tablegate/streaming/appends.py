@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tablegate.operators.logs import LINE
-from tablegate.operators.objects import OBJECT, match_wildcard
+from tablegate.operators.objects import OBJECT, PATTERN, under_wildcards, watch_targets
 from tablegate.sources.delimited import parse_lines
 from tablegate.sources.storage import Location
 from tablegate.sources.tables import label_partition, restore_partition, verbatim_column
+from tablegate.sources.workspace import materialize_if_large
 from tablegate.streaming.base import StreamJob
 
 
@@ -32,12 +33,13 @@ class ObjectArrivals(StreamJob):
 
     def __init__(self, root: Location, watches: DataFrame, remember: str | None = None):
         super().__init__(root)
-        self.watches = watches
+        self.patterns = watch_targets(watches, "pattern")
         self.remember = remember
         self.output = root / "arrivals"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        matches = match_wildcard(self.watches, stream.select(*OBJECT)).select("watch_id", *OBJECT)
+        patterns = materialize_if_large(self.patterns)
+        matches = under_wildcards(stream, patterns).join(patterns, PATTERN).select("watch_id", *OBJECT)
         arrivals = first_copies(matches, ["watch_id", "object_key"], self.remember)
         return arrivals.writeStream.format("parquet").option("path", self.output.uri)
 
