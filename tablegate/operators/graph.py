@@ -1,15 +1,17 @@
 """Distances in a directed graph of any depth, cycles included."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import spread_join
-from tablegate.sources.workspace import materialize
+from tablegate.sources.workspace import materialize, side_by_side
 
-# Strides stop doubling once the longer jumps would outnumber the edges by this factor.
+# Strides stop doubling once the longer jumps would outnumber the edges by this factor and are no small join.
 JUMP_GROWTH_LIMIT = 4
+SMALL_JOIN_ROWS = 1_000_000
+MAX_STORED_LEVELS = 16
 
 
 def distances(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -25,38 +27,49 @@ def distances(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
     """
     found = ["node"] if nearest_only else ["node", "origin"]
     start = origins.toDF("node").distinct().select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
-    levels = [materialize(start)]
-    jumps, jump_limit = edges.select("source", "target"), None
-    stride, depth, may_double = 1, 0, True
+    levels, jumps = [materialize(start)], edges.select("source", "target")
+    stride, depth, budget = 1, 0, max(JUMP_GROWTH_LIMIT * jumps.count(), SMALL_JOIN_ROWS)
 
     while True:
         known = reduce(DataFrame.unionByName, levels)
-        frontier = known.where(F.col("hops") > depth - stride).withColumnRenamed("node", "source")
-        reached = spread_join(frontier, jumps, ["source"]).select(
-            F.col("target").alias("node"), "origin", (F.col("hops") + stride).alias("hops")
+        if len(levels) > MAX_STORED_LEVELS:
+            levels = [known := materialize(known)]
+        frontier = known.where(F.col("hops") > depth - stride)
+        (fresh, deepest), longer = side_by_side(
+            edges.sparkSession,
+            [partial(_extend, known, frontier, jumps, stride, found), partial(_doubled_within, jumps, budget)],
         )
-        best = reached.groupBy(*found).agg(F.min(F.struct("hops", "origin")).alias("best"))
-        fresh = best.join(known, found, "left_anti").select("node", "best.origin", "best.hops")
-        deepest = Observation()
-        levels.append(materialize(fresh.observe(deepest, F.max("hops").alias("hops"))))
+        levels.append(fresh)
         depth += stride
-        if deepest.get["hops"] != depth:
-            return known.unionByName(levels[-1])
+        if deepest != depth:
+            return known.unionByName(fresh)
+        if longer is None:
+            budget = 0
+        else:
+            jumps, stride = longer, 2 * stride
 
-        if may_double:
-            jump_count, doubled_count = _sizes(jumps)
-            jump_limit = jump_limit or JUMP_GROWTH_LIMIT * jump_count
-            may_double = doubled_count <= jump_limit
-        if may_double:
-            jumps, stride = materialize(_doubled(jumps)), 2 * stride
 
+def _extend(
+    known: DataFrame, frontier: DataFrame, jumps: DataFrame, stride: int, found: list[str]
+) -> tuple[DataFrame, int | None]:
+    """What one jump from the frontier reaches that is not yet known, and the most hops among that."""
+    reached = spread_join(frontier.withColumnRenamed("node", "source"), jumps, ["source"]).select(
+        F.col("target").alias("node"), "origin", (F.col("hops") + stride).alias("hops")
+    )
+    best = reached.groupBy(*found).agg(F.min(F.struct("hops", "origin")).alias("best"))
+    fresh = best.join(known, found, "left_anti").select("node", "best.origin", "best.hops")
+    deepest = Observation()
+    return materialize(fresh.observe(deepest, F.max("hops").alias("hops"))), deepest.get["hops"]
 
-def _sizes(jumps: DataFrame) -> tuple[int, float]:
-    """How many jumps there are, and how many rows joining them to themselves would give."""
+
+def _doubled_within(jumps: DataFrame, budget: int) -> DataFrame | None:
+    """The jumps of twice the length, unless making them would take a join of more than ``budget`` rows."""
+    if not budget:
+        return None
     ends = jumps.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("is_target").alias("into"), F.count("*").alias("all"))
-    through = F.col("into").cast("double") * (F.col("all") - F.col("into"))
-    return tuple(degrees.agg(F.sum("into"), F.sum(through)).first())
+    paths_through = F.sum("is_target").cast("double") * F.sum(1 - F.col("is_target"))
+    size = ends.groupBy("node").agg(paths_through.alias("paths")).agg(F.sum("paths")).first()[0] or 0
+    return materialize(_doubled(jumps)) if size <= budget else None
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:

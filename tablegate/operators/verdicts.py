@@ -32,19 +32,14 @@ def require(
     return judged
 
 
-def gate_status(verdicts: DataFrame, watches: DataFrame) -> DataFrame:
-    """One row per gate, with the worst status among its watches and the lowest watch that has it."""
+def gate_status(verdicts: DataFrame) -> DataFrame:
+    """One row per ``gate_id``, with the worst status among its watches and the lowest watch that has it."""
     status = F.col("status")
     first_error, first_pending = (F.min(F.when(status == bad, F.col("watch_id"))) for bad in (ERROR, PENDING))
     worst = F.when(first_error.isNotNull(), ERROR).when(first_pending.isNotNull(), PENDING).otherwise(SUCCESS)
-    return (
-        verdicts.select("watch_id", "status")
-        .join(watches.select("watch_id", "gate_id"), "watch_id")
-        .groupBy("gate_id")
-        .agg(
-            F.count("*").alias("watch_count"),
-            *(F.count_if(status == each).alias(f"{each}_count") for each in (SUCCESS, PENDING, ERROR)),
-            worst.alias("status"),
-            F.coalesce(first_error, first_pending).alias("blocking_watch_id"),
-        )
+    return verdicts.groupBy("gate_id").agg(
+        F.count("*").alias("watch_count"),
+        *(F.count_if(status == each).alias(f"{each}_count") for each in (SUCCESS, PENDING, ERROR)),
+        worst.alias("status"),
+        F.coalesce(first_error, first_pending).alias("blocking_watch_id"),
     )

@@ -1,11 +1,9 @@
 """One verdict for every watch, whatever its kind: validate, judge, and time out."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from tablegate.sources.storage import no_rows
 from tablegate.sources.workspace import materialize
 
 FINDING_SCHEMA = "watch_id bigint, status string, reason string, decided_at timestamp"
-FAMILIES_AT_ONCE = 8
 
 _OBJECT_LISTS = ("wildcard", "prefix", "folder")
 _QUIET = ("quiet_count", "quiet_set")
@@ -81,18 +78,15 @@ def judge_watches(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     # Only known kinds are valid, so this is a handful of rows.
     present = {row.kind for row in valid.select("kind").distinct().collect()}
     families = [kinds for kinds in _JUDGES if present.intersection(kinds)]
+    facts, nothing = facts.known_at(as_of), no_rows(spark, FINDING_SCHEMA)
 
-    facts = facts.known_at(as_of)
-
-    # A job per family keeps each plan small. The jobs run side by side.
-    @inheritable_thread_target(spark)
+    # A job per family keeps each plan small.
     def judge(kinds: tuple[str, ...]) -> DataFrame:
         found = _JUDGES[kinds](valid.where(F.col("kind").isin(*kinds)), facts, as_of)
         return materialize(found.to(nothing.schema))
 
-    nothing = no_rows(spark, FINDING_SCHEMA)
-    with ThreadPoolExecutor(FAMILIES_AT_ONCE) as pool:
-        findings = reduce(DataFrame.unionByName, pool.map(judge, families), nothing)
+    per_family = side_by_side(spark, (partial(judge, kinds) for kinds in families))
+    findings = reduce(DataFrame.unionByName, per_family, nothing)
     return _conclude(checked.join(findings, "watch_id", "left"), instant(as_of))
 
 

@@ -16,6 +16,7 @@ from tablegate.sources.tables import save_table
 from tablegate.sources.workspace import output_database
 
 WEEKLY_METRICS = ("COUNT(*)", "COUNT(DISTINCT name)", "SUM(value)")
+CHANGE_BOUNDS = {"COUNT(*)": 0.5, "SUM(value)": 1.0}
 
 
 def event_volume_week_check(spark: SparkSession, data_dir: str, threshold: float = 1.5) -> DataFrame:
@@ -45,6 +46,14 @@ def check_failure_report(spark: SparkSession, data_dir: str, threshold: float =
     return check_report(verdicts, ["dataset", "ds"])
 
 
+def daily_change_check(spark: SparkSession, data_dir: str, days_back: int = 1) -> DataFrame:
+    """Check every dataset's relative change from day to day, with a bound of its own for each metric."""
+    rows = read_dated_measurements(spark, data_dir)
+    return check_interval(
+        rows, list(CHANGE_BOUNDS), CHANGE_BOUNDS, by=["dataset"], days_back=days_back, formula=rules.relative_diff
+    )
+
+
 def daily_table_metrics(
     spark: SparkSession,
     data_dir: str,

@@ -23,7 +23,7 @@ FEED_SCHEMAS = {
 }
 
 
-def apply_user_function(spark: SparkSession, data_dir: str, factor: float = 0.5, offset: float = 10) -> DataFrame:
+def apply_user_function(spark: SparkSession, data_dir: str, factor: float = 0.5, offset: float = 10.0) -> DataFrame:
     """Run a Python function with arguments over every measurement, here to rescale and clean it."""
     rows = read_table(spark, data_dir, "measurements").select("row_id", "value", "name")
     return apply_python(rows, examples.rescale_and_clean, examples.CLEANED_SCHEMA, factor, offset=offset)

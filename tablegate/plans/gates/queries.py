@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.times import Moment
+from tablegate.operators.joins import spread_join
 from tablegate.operators.partitions import tables_present
 from tablegate.operators.presence import keys_present, updated_after
 from tablegate.operators.upstream import upstream_status
@@ -35,6 +36,15 @@ def evaluate_all_watches(
     return require(store.read()) if strict else store.read()
 
 
+def gate_release_status(
+    spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-31", output: str | None = None
+) -> DataFrame:
+    """Tell for each gate whether its watches of every kind release it, and else which one blocks it and why."""
+    verdicts = evaluate_all_watches(spark, data_dir, as_of, output)
+    blockers = verdicts.select(*(F.col(name).alias(f"blocking_{name}") for name in ("watch_id", "kind", "reason")))
+    return spread_join(gate_status(verdicts), blockers, ["blocking_watch_id"], "left")
+
+
 def upstream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited upstream task finished well on every required date."""
     watches = read_watches(spark, data_dir, "upstream_task")
@@ -51,7 +61,7 @@ def upstream_dependency_gate(spark: SparkSession, data_dir: str, strict: bool =
     """Tell for each gate whether all the tasks and whole runs that it depends on have finished well."""
     watches = read_watches(spark, data_dir, "upstream_task", "upstream_run")
     verdicts = upstream_status(watches, read_table(spark, data_dir, "task_runs"), F.col("kind") == "upstream_run")
-    gates = gate_status(verdicts, watches).drop("success_count", "blocking_watch_id")
+    gates = gate_status(verdicts.join(watches, "watch_id")).drop("success_count", "blocking_watch_id")
     return require(gates) if strict else gates
 
 
@@ -64,4 +74,5 @@ def gate_inputs_ready(spark: SparkSession, data_dir: str) -> DataFrame:
         updated_after(read_watches(spark, data_dir, "updated"), stored),
     ]
     together = reduce(DataFrame.union, (part.select("watch_id", "status") for part in verdicts))
-    return gate_status(together, read_table(spark, data_dir, "watches")).drop("pending_count", "error_count")
+    gates = gate_status(together.join(read_watches(spark, data_dir, "table", "keys", "updated"), "watch_id"))
+    return gates.drop("pending_count", "error_count")

@@ -53,6 +53,11 @@ def patterns_present(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.patterns_present(read_watches(spark, data_dir, "wildcard"), _versions(spark, data_dir))
 
 
+def prefixes_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether every one of each watch's prefixes has an object, without listing the objects."""
+    return presence.prefixes_present(read_watches(spark, data_dir, "prefix"), _versions(spark, data_dir))
+
+
 def folders_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited folder exists."""
     return presence.folders_present(read_watches(spark, data_dir, "folder"), _versions(spark, data_dir))

@@ -11,6 +11,8 @@ from tablegate.sources.staging import JsonStage, TableStage
 from tablegate.sources.workspace import output_folder
 from tablegate.stores.results import ResultStore, ValueStage
 
+RESULT_COLUMNS = "ds date, name string, value bigint, share double, is_full boolean"
+
 
 def stage_tables_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage each day's loaded measurements as the Parquet table of that day's run, and read them back."""
@@ -71,3 +73,8 @@ def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the JSON result pages of warehouse queries into typed cells."""
     return pages.decode_cells(read_table(spark, data_dir, "query_jobs"))
+
+
+def typed_result_rows(spark: SparkSession, data_dir: str, schema: str = RESULT_COLUMNS) -> DataFrame:
+    """Gather the result pages of all queries into one table of declared columns, found by name."""
+    return pages.decode_rows(read_table(spark, data_dir, "query_jobs"), schema)

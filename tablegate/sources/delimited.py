@@ -4,6 +4,8 @@ Lines are split at every delimiter. Quotes are ordinary characters and nothing i
 CSV reader is not used, because it would also drop lines that hold only blanks.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ NULL_MARKERS = ("", r"\N")
 
 
 def split_fields(line: Column, delimiter: str = ",") -> Column:
-    return F.split(line, rf"\Q{delimiter}\E" if delimiter not in ",;\t" else delimiter)
+    return F.split(line, re.escape(delimiter))
 
 
 def typed_fields(fields: Column, schema: str, padded: bool = False) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,16 +64,16 @@ class TableStage:
         draft.remove()
 
     def write_runs(self, rows: DataFrame, dag_id: str, task_id: str, run_id: Column, key: str) -> list[Address]:
-        """Stage one table per value of ``run_id`` in a single pass, and return their addresses."""
+        """Stage one table per value of the text ``run_id`` in a single pass, and return their addresses."""
         draft = OwnFolder(self.root / unique_name("_draft"))
         tables = draft / "tables"
-        run = F.when(run_id != "", F.url_encode(run_id)).otherwise(F.raise_error("a row has no run id"))
+        # In hexadecimal, any run id passes through a partition folder's name unchanged.
+        run = F.when(run_id != "", F.hex(run_id)).otherwise(F.raise_error("a row has no run id"))
         balanced(rows.withColumn("_run", run), ["_run"]).write.partitionBy("_run").parquet(tables.uri)
         addresses = []
         for name in tables.names():
             if name.startswith("_run="):
-                url_encoded = unquote(name.removeprefix("_run="))
-                addresses.append(Address(dag_id, task_id, unquote(url_encoded.replace("+", " ")), key))
+                addresses.append(Address(dag_id, task_id, bytes.fromhex(name.removeprefix("_run=")).decode(), key))
                 self._place(tables / name, addresses[-1])
         draft.remove()
         return addresses

@@ -6,13 +6,21 @@ Whatever is kept there outlives the loss of any executor.
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.sources.storage import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
+ACTIONS_AT_ONCE = 8
+
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -74,3 +82,10 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     Once stored, the aggregate is broadcast if it proves small, and is computed once in any case.
     """
     return rows if is_small(rows) else materialize(rows)
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that one's short stages leave no cores idle."""
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

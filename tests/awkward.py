@@ -18,14 +18,16 @@ FOLDERS = ["a", "ab", "a", "ds=1", ".h", "_t", "[x]", "é😀", "a b", "*", ""]
 NAMES = ["x.csv", "y.csv", "X.CSV", "x.csv ", ".x.csv", "_SUCCESS", "a", "😀.csv", "￮.csv", "a\nb", "q?#%\\", ""]
 NUMBERED = ["part-00000.csv", "part-00000.gz", "part-00001.csv", "part-00003.x", "part-0002.csv"]
 WILDCARDS = ["*", "**", "?", "*.csv", "?.csv", "[a-y].csv", "[!x]*", ".*", "a*", "[[]x]", "[x", "[]]", "[z-a]", "??"]
-PIECES = ["ds=2025-03-01", "ds=2025-03-02", "ds=2025-03-05", "ds=2025-03-09", "ds=2025-02-30", "v=1.5", "r=w", "r=", "x"]
-CLAUSES = ["r='w'", " ds = '2025-03-01' ,r='w' ", "v='1.50'", "v='1.5'", "r=''", "r=w", "r='w',", "r='a,b=$1'", "", "r='w'\n"]
+PIECES = [f"ds=2025-{day}" for day in ("03-01", "03-02", "03-05", "03-09", "02-30")] + ["v=1.5", "r=w", "r=", "x"]
+CLAUSES = ["r='w'", " ds = '2025-03-01' ,r='w' ", "v='1.50'", "v='1.5'", "r=''", "r='a,b=$1'"]
+BAD_CLAUSES = ["r=w", "r='w',", "", "r='w'\n"]
 DAYS = [date(2025, 3, day) for day in (12, 13, 19, 20)]
 BAD_DAYS = ["2025-3-12", " 2025-03-12", "2025-03-12\n", "2025-02-30", "2025-03-12T00", "", "2024-02-29", None]
 LABELS = ["d'Ule", "d'ule", "", " ", "0", " 5 ", "None", "Straße", "é", "é", "😀", "￮", None]
 METRICS = ["COUNT(*)", "COUNT(DISTINCT name)", "SUM(value)", "MIN(value)", "MAX(name)", "count(*)", None]
 RUN_STATES = ["success", "success", "success", "failed", "skipped", "running", "Success", None]
-JOB_STATES = ["RUNNING", "InProgress", "Stopped", None] * 3 + ["SUCCESS", "FINISHED", "Failed", "FAILED", "CANCELLED", "done"]
+FINAL_STATES = ["SUCCESS", "FINISHED", "Failed", "FAILED", "CANCELLED", "done"]
+JOB_STATES = ["RUNNING", "InProgress", "Stopped", None] * 3 + FINAL_STATES
 SERVICES = ["training", "notebook", "transform"]
 JOB_NAMES = ["j", "j/w", "jj", "p1", "p2", "P3", "é", "", "k1", "k2", "k3", "k4"]
 CELLS = ["0", "-0.0", "+7", "1e3", ".5", "5.", " 5", "9223372036854775808", "true", "false", "True", "NaN", "", None]
@@ -75,6 +77,9 @@ class _Maker(random.Random):
     def pick(self, *options):
         return self.choice(options)
 
+    def mostly(self, usual, *exceptions):
+        return self.choice(exceptions) if self.random() < 0.2 else usual
+
     def maybe(self, value, null_share: float = 0.08):
         return None if self.random() < null_share else value
 
@@ -108,7 +113,7 @@ class _Maker(random.Random):
             "min_objects": self.pick(0, 1, 2, 3),
             "allow_delete": self.pick(True, False),
             "previous_keys": self.some(["a", "b", "c", None]),
-            "clause": self.choice(CLAUSES),
+            "clause": self.choice(CLAUSES + BAD_CLAUSES),
             "logical_dates": self.some([self.logical_date(), self.logical_date(), None]),
             "delta_s": self.pick(0, 0, 86400, -86400),
             "max_tries": self.pick(None, -1, 0, 1, 2, 4),
@@ -197,6 +202,7 @@ class _Maker(random.Random):
         return datetime(2025, 3, self.randint(8, 10), 12, tzinfo=timezone.utc)
 
     def task_run(self, n: int) -> dict:
+        start = self.mostly("warehouse://h?", "w://h?", "warehouse://h")
         home = self.pick("&table=T", "&table=T", "&stage=S", "table=T&stage=S", "&xtable=T")
         key = f"d/{self.pick('t', 'u')}/r+1?/{self.pick('k', 'k', 'k.json', 'k.json.json', 'k/l', '')}"
         more = self.pick("", "", "", "&map_index=0", "&map_index=-1", "&map_index=x", "&map_index=4294967296", "&key=z")
@@ -209,7 +215,7 @@ class _Maker(random.Random):
             "logical_date": self.logical_date(),
             "state": self.choice(RUN_STATES),
             "updated_at": self.maybe(self.moment()),
-            "input_uri": self.maybe(f"{self.choices(['warehouse://h?', 'w://h?', 'warehouse://h'], [9, 1, 1])[0]}{home}&key={key}{more}"),
+            "input_uri": self.maybe(f"{start}{home}&key={key}{more}"),
         }
 
     def task_result(self, n: int) -> dict:
@@ -254,18 +260,24 @@ class _Maker(random.Random):
     def query_job(self, n: int) -> dict:
         def table(number: int) -> dict | int | None:
             whole = {"projectId": "p", "datasetId": "s", "tableId": f"t{number}"}
-            return self.choices([whole, {**whole, "tableId": None}, {"datasetId": "S"}, None, 5], [20, 1, 1, 1, 1])[0]
+            return self.mostly(whole, {**whole, "tableId": None}, {"datasetId": "S"}, None, 5)
 
         written = self.randint(1, 30)
-        counts = {name: self.pick("12", "007", "-1", "", "1.5", "9" * 20, 3, None) for name in ("totalBytesBilled", "numDmlAffectedRows")}
+        billed, affected = self.choices(["12", "007", "-1", "", "1.5", "9" * 20, 3, None], k=2)
+        counts = {"totalBytesBilled": billed, "numDmlAffectedRows": affected}
         read = [table(written + step) for step in self.some([-1, -1, -2, 0, 1, 30])]
         document = {
-            "status": self.pick(*[{}] * 12, "DONE", {"errorResult": None}, {"errorResult": {}}, {"errorResult": {"message": "é\n"}}),
+            "status": self.mostly({}, "DONE", *({"errorResult": error} for error in (None, {}, {"message": "é\n"}))),
             "configuration": {"query": {"destinationTable": table(written)}},
             "statistics": {"query": {**counts, "referencedTables": self.maybe(read)}},
         }
         pages = [self.damaged(self.page()) for _ in range(self.randint(0, 2))]
-        return {"job_id": f"j{n}", "fetched_at": self.moment(), "document": self.damaged(document), "result_pages": self.maybe(pages)}
+        return {
+            "job_id": f"j{n}",
+            "fetched_at": self.moment(),
+            "document": self.damaged(document),
+            "result_pages": self.maybe(pages),
+        }
 
     def page(self) -> dict:
         types = self.some(["INTEGER", "FLOAT", "BOOLEAN", "STRING", "integer", None])
@@ -275,8 +287,8 @@ class _Maker(random.Random):
 
     def damaged(self, document: dict) -> str | None:
         text = json.dumps(document, indent=self.pick(None, 1))
-        harmed = [None, "", text[:-1], f"{text} x", f"[{text}]", text.replace('"', "'"), f'{{"z": 1, "z": 2, {text[1:]}']
-        return self.choice(harmed) if self.random() < 0.2 else text
+        name_twice = '{"z": 1, "z": 2, ' + text[1:]
+        return self.mostly(text, None, "", text[:-1], f"{text} x", f"[{text}]", text.replace('"', "'"), name_twice)
 
     def measurement(self, n: int) -> dict:
         return {
@@ -292,7 +304,8 @@ class _Maker(random.Random):
         feed = self.pick("postal", "train", "score")
         if feed == "postal":
             numbers = ["1", "+007", "-0", " 1", "1.0", "2147483648", "١", r"\N", ""]
-            fields = [self.choice(numbers), '"a', self.pick('b"', " ", "c\rd"), self.choice(numbers), self.choice(STATES), "x"]
+            record, zipcode = self.choices(numbers, k=2)
+            fields = [record, '"a', self.pick('b"', " ", "c\rd"), zipcode, self.choice(STATES), "x"]
             line = self.pick("", " ", *(",".join(fields[:length]) for length in (3, 5, 5, 5, 5, 6)))
         else:
             numbers = self.choices(["0", "1", " 2e0 ", "-.5", "1e999", "nan", ""], [20, 20, 20, 20, 1, 1, 1], k=5)
@@ -310,10 +323,9 @@ class _Maker(random.Random):
         return dict(zip(("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice"), values))
 
     def text(self) -> str:
-        return "".join(self.some(["a", "A,", '"', "\\", "\ufeff", "é", "\x0b", "\xa0", " ", " ", "\t", "\r\n", "\f"], 12))
+        return "".join(self.some(list('aA,"\\\ufeffé\x0b\xa0  \t\r\n\f'), 12))
 
     def embedding(self, n: int) -> dict:
         vector = [float(self.randint(0, 2)) for _ in range(3)] + [0.0] * 61
         spoilt = [None, vector[:63], [*vector, 0.0], [*vector[:63], None], [*vector[:63], float("nan")]]
-        embedding = self.choice(spoilt) if self.random() < 0.2 else vector
-        return {"vec_id": n, "embedding": embedding, "label": self.maybe(self.randint(0, 4))}
+        return {"vec_id": n, "embedding": self.mostly(vector, *spoilt), "label": self.maybe(self.randint(0, 4))}

@@ -1,16 +1,22 @@
 """Building small tables and comparing results."""
 
+import io
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablegate.sources.datasets import SCHEMAS
+from tablegate.stores.commits import Commit
 
 START = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
@@ -64,6 +70,20 @@ def column_of(result: DataFrame, column: str, order_by: str = "watch_id") -> lis
     return [value for _, value in rows_of(result, order_by, column)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adapted if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def crash_before_commit() -> Iterator[None]:
+    """The enclosed code writes its tables and dies just before it would mark them finished."""
+    with mock.patch.object(Commit, "finish", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def query_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables of a data folder."""
     with duckdb.connect() as connection:
