@@ -1,4 +1,4 @@
-"""The command line: ``python -m tablegate <job> <data folder> [settings]``."""
+"""The command line: ``python -m tablegate <job> <folders> [settings]``."""
 
 import argparse
 import inspect
@@ -7,9 +7,17 @@ import sys
 from collections.abc import Sequence
 
 from tablegate.operators.verdicts import VerdictError
-from tablegate.plans.catalog import Job, jobs_by_name
+from tablegate.plans.catalog import Job, file_jobs_by_name, jobs_by_name
 from tablegate.session import build_session
 
+FOLDERS = {
+    "data_dir": "the folder that holds the input tables",
+    "folder": "the folder that holds the input files",
+    "root": "the folder to list",
+    "landing": "the folder in which the stream's files arrive",
+    "output": "the folder for the job's progress and results, the same on every run",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if it is strict and meets an error verdict."""
@@ -32,10 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablegate", description="Data readiness and data quality on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs_by_name().items():
+    for name, job in (jobs_by_name() | file_jobs_by_name()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save-to", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="else print this many rows of it")
         _add_settings(command, job)
@@ -44,10 +51,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_settings(command: argparse.ArgumentParser, job: Job) -> None:
-    """An option for each of the job's keyword arguments whose default is a plain value."""
-    for parameter in inspect.signature(job).parameters.values():
+    """An argument for each folder that the job needs, and an option for each setting with a plain default."""
+    _session, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if isinstance(default, bool):
+        if default is parameter.empty:
+            command.add_argument(parameter.name, help=FOLDERS[parameter.name])
+        elif isinstance(default, bool):
             command.add_argument(option, default=default, action=argparse.BooleanOptionalAction)
         elif isinstance(default, (int, float, str)):
             command.add_argument(option, default=default, type=type(default), help="default: %(default)s")

@@ -56,6 +56,7 @@ class NeighbourModel:
         """
         usable = labelled.where(settings.is_usable() & F.col("label").isNotNull())
         drawn = usable.orderBy(F.md5(F.col("id").cast("string")), "id").limit(settings.sample_size)
+        # The window sees the drawn rows only, which all have the same number of features.
         sample = drawn.select(
             F.row_number().over(Window.partitionBy(F.size("features")).orderBy("id")).alias("sample_no"),
             F.col("id").cast("bigint"),

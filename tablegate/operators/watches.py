@@ -13,7 +13,7 @@ from tablegate.functions.times import Moment, instant
 from tablegate.functions.values import entries, is_true
 from tablegate.operators import jobs, listings, partitions, presence, upstream, watch_checks
 from tablegate.sources.storage import no_rows
-from tablegate.sources.workspace import materialize
+from tablegate.sources.workspace import materialize, side_by_side
 
 FINDING_SCHEMA = "watch_id bigint, status string, reason string, decided_at timestamp"
 
@@ -70,11 +70,11 @@ def judge_watches(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     A watch whose settings make no sense is an error, and its reason starts with ``invalid``. The
     others are looked at once, and one that is still pending at or after its deadline is an error
     with the reason ``timeout``. Quiet periods and jobs are replayed from their history, so they must
-    also have been decided by the deadline.
+    also have been decided by the deadline. A watch created after ``as_of`` is pending (``not_started``).
     """
     spark = watches.sparkSession
     checked = materialize(watches.withColumn("flaw", flaw()))
-    valid = checked.where(F.col("flaw").isNull())
+    valid = checked.where(F.col("flaw").isNull() & (F.col("created_at") <= instant(as_of)))
     # Only known kinds are valid, so this is a handful of rows.
     present = {row.kind for row in valid.select("kind").distinct().collect()}
     families = [kinds for kinds in _JUDGES if present.intersection(kinds)]
@@ -86,8 +86,9 @@ def judge_watches(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
         return materialize(found.to(nothing.schema))
 
     per_family = side_by_side(spark, (partial(judge, kinds) for kinds in families))
-    findings = reduce(DataFrame.unionByName, per_family, nothing)
-    return _conclude(checked.join(findings, "watch_id", "left"), instant(as_of))
+    found = checked.join(reduce(DataFrame.unionByName, per_family, nothing), "watch_id", "left")
+    reason = F.when(F.col("status").isNull(), "not_started").otherwise(F.col("reason"))
+    return _conclude(found.withColumn("reason", reason).fillna({"status": PENDING}), instant(as_of))
 
 
 def flaw() -> Column:

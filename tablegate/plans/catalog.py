@@ -4,27 +4,35 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tablegate import plans
+from tablegate.plans.compute.words import count_words_to_folder
+from tablegate.plans.loads.postal import load_by_state
+from tablegate.sources.inventory import list_files
+from tablegate.streaming import jobs as streaming_jobs
 
 Job = Callable[..., DataFrame]
 
 
-def jobs_by_subject() -> dict[str, list[Job]]:
-    """The public functions of every subject's ``queries`` module, in the order in which they are written."""
+def jobs_by_name() -> dict[str, Job]:
+    """The jobs that need only a data folder: the public functions of every subject's ``queries`` module."""
     subjects = (found.name for found in pkgutil.iter_modules(plans.__path__) if found.ispkg)
-    modules = {subject: importlib.import_module(f"{plans.__name__}.{subject}.queries") for subject in subjects}
-    return {
-        subject: [
-            member
-            for name, member in vars(module).items()
-            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-        ]
-        for subject, module in modules.items()
-    }
+    modules = (importlib.import_module(f"{plans.__name__}.{subject}.queries") for subject in subjects)
+    return {job.__name__: job for module in modules for job in _public_functions(module)}
 
 
-def jobs_by_name() -> dict[str, Job]:
-    return {job.__name__: job for jobs in jobs_by_subject().values() for job in jobs}
+def file_jobs_by_name() -> dict[str, Job]:
+    """The jobs that work on a folder of delivered files, once or as a stream."""
+    jobs = (list_files, load_by_state, count_words_to_folder, *_public_functions(streaming_jobs))
+    return {job.__name__: job for job in jobs}
+
+
+def _public_functions(module: ModuleType) -> list[Job]:
+    return [
+        member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    ]

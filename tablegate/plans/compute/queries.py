@@ -8,7 +8,7 @@ from tablegate.operators.neighbours import ModelSettings, NeighbourModel
 from tablegate.operators.objects import current_objects, with_names
 from tablegate.operators.user_code import apply_python, check_groups
 from tablegate.plans.compute import examples
-from tablegate.sources.datasets import read_feed, read_table
+from tablegate.sources.datasets import FEED_SCHEMAS, read_feed, read_table
 from tablegate.sources.delimited import split_fields, typed_fields
 from tablegate.sources.storage import Location
 from tablegate.sources.workspace import output_folder
@@ -17,10 +17,6 @@ LINE_MODEL = ModelSettings(neighbours=3, feature_count=4, sample_size=1000)
 VECTOR_MODEL = ModelSettings(neighbours=3, feature_count=64, sample_size=256)
 
 FEATURES = ["f1", "f2", "f3", "f4"]
-FEED_SCHEMAS = {
-    "train": "label int, f1 double, f2 double, f3 double, f4 double",
-    "score": "f1 double, f2 double, f3 double, f4 double",
-}
 
 
 def apply_user_function(spark: SparkSession, data_dir: str, factor: float = 0.5, offset: float = 10.0) -> DataFrame:

@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate.sources import tables
+from tablegate.sources.datasets import FEED_SCHEMAS
 from tablegate.sources.delimited import read_delimited
 from tablegate.sources.workspace import output_database
 
 log = logging.getLogger(__name__)
 
-POSTAL_SCHEMA = "record_number INT, country STRING, city STRING, zipcode INT, state STRING"
-
 
 def load_by_state(
     spark: SparkSession, folder: str, awaited_state: str = "QB", database: str | None = None
@@ -23,7 +22,8 @@ def load_by_state(
     """
     database = output_database(spark, "postal", database)
     table = f"{database}.postal_by_state"
-    staged = tables.save_table(read_delimited(spark, folder, POSTAL_SCHEMA), f"{database}.postal_staging", "overwrite")
+    delivered = read_delimited(spark, folder, FEED_SCHEMAS["postal"])
+    staged = tables.save_table(delivered, f"{database}.postal_staging", "overwrite")
     stored = tables.save_table(tables.label_partition(staged, "state"), table, "append", ["state"])
 
     by_clause = tables.has_partition(spark, table, f"state='{awaited_state}'")

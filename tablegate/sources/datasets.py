@@ -51,6 +51,13 @@ SCHEMAS = {
     "landing_lines": "line_id bigint, feed string, file_path string, line_no int, line string",
 }
 
+# The fields of the delivered lines of each feed.
+FEED_SCHEMAS = {
+    "postal": "record_number int, country string, city string, zipcode int, state string",
+    "train": "label int, f1 double, f2 double, f3 double, f4 double",
+    "score": "f1 double, f2 double, f3 double, f4 double",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the data folder, with its declared schema if it has one and else the file's own."""

@@ -1,5 +1,8 @@
 """Folder-level operations on any file system that the Spark session can write to."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,7 +21,7 @@ class Location:
         return f"Location({self.uri!r})"
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> "Location":
@@ -38,12 +41,12 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in a folder of commits or partitions; none if it is absent."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+    def names(self, reverse: bool = False) -> Iterator[str]:
+        """The names in a folder of commits or partitions, in order. Each is fetched only when asked for."""
+        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri))
+        system, everything = (literal / "*")._resolve()
+        entries = system.globStatus(everything)
+        return (entry.getPath().getName() for entry in (reversed(entries) if reverse else entries))
 
     def rename(self, target: "Location") -> None:
         """Move to a place where nothing is yet."""

@@ -6,8 +6,10 @@ Whatever is kept there outlives the loss of any executor.
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ ACTIONS_AT_ONCE = 8
 
 Result = TypeVar("Result")
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -65,10 +69,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size.
     """
     scratch = OwnFolder(shared_folder(rows.sparkSession) / unique_name("scratch"))
-    scratch.remove_at_exit()
+    if (made_in_block := _short_lived.get()) is None:
+        scratch.remove_at_exit()
+    else:
+        made_in_block.append(scratch)
     return (scratch / "rows").save(rows)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch tables made in the block as it ends, for applications that run for long."""
+    made_in_block: list[OwnFolder] = []
+    token = _short_lived.set(made_in_block)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for scratch in made_in_block:
+            scratch.remove()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark rates the rows small enough to broadcast them."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -87,5 +107,5 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that one's short stages leave no cores idle."""
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

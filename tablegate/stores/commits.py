@@ -5,7 +5,8 @@ marked folders, so a job may die at any point and simply be run again. Nothing i
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,20 +18,16 @@ from tablegate.sources.workspace import unique_name
 _MARKER = "_COMMITTED"
 
 
+@dataclass
 class Commit:
-    """One attempt: a folder of tables and, once it is finished, a few notes."""
+    """One attempt: a folder of tables, and a few notes that become its marker."""
 
-    def __init__(self, folder: Location):
-        self.folder = folder
+    name: str
+    folder: Location
+    notes: dict[str, Any] = field(default_factory=dict)
 
-    def finish(self, **notes: Any) -> None:
-        (self.folder / _MARKER).write_text(json.dumps(notes))
-
-    def is_finished(self) -> bool:
-        return (self.folder / _MARKER).exists()
-
-    def notes(self) -> dict[str, Any]:
-        return json.loads((self.folder / _MARKER).read_text())
+    def finish(self) -> None:
+        (self.folder / _MARKER).write_text(json.dumps(self.notes))
 
 
 class CommitLog:
@@ -41,29 +38,67 @@ class CommitLog:
         self.root = root
 
     def begin(self) -> Commit:
-        names = self._names()
-        number = int(names[-1].partition("_")[0]) + 1 if names else 1
-        return Commit(self.root / unique_name(f"{number:010d}"))
+        newest = next(self._attempts(), "0")
+        name = unique_name(f"{int(newest.partition('_')[0]) + 1:010d}")
+        return Commit(name, self.root / name)
 
     def newest_first(self) -> Iterator[Commit]:
         """The finished commits. Markers are looked at only as far as the caller reads."""
-        attempts = (Commit(self.root / name) for name in reversed(self._names()))
-        return (attempt for attempt in attempts if attempt.is_finished())
+        for name in self._attempts():
+            marker = self.root / name / _MARKER
+            if marker.exists():
+                yield Commit(name, self.root / name, json.loads(marker.read_text()))
 
     def last(self) -> Commit | None:
         return next(self.newest_first(), None)
 
-    def read(self, commits: Iterable[Commit | None], table: str, schema: StructType | str) -> DataFrame:
-        """One table of several commits in a single scan; empty without any."""
-        folders = [(commit.folder / table).uri for commit in commits if commit]
-        spark = self.root.spark
-        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
-
-    def read_all(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.read(self.newest_first(), table, schema)
-
-    def read_last(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.read([self.last()], table, schema)
-
-    def _names(self) -> list[str]:
-        return [name for name in self.root.names() if name[0].isdigit()]
+    def read_last(self, table: str, schema: str) -> DataFrame:
+        """A table as the last commit left it; empty before the first."""
+        last = self.last()
+        return (last.folder / table).load(schema) if last else no_rows(self.root.spark, schema)
+
+    def _attempts(self) -> Iterator[str]:
+        return (name for name in self.root.names(reverse=True) if name[0].isdigit())
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table to which every commit of a log adds a piece.
+
+    So that reads do not drown in small files, ``fold_at`` pieces are folded into one, and as many of
+    those again. A row is thus copied only a few times however long the table grows.
+    """
+
+    commits: CommitLog
+    name: str
+    schema: str
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fold_at: int = 16
+
+    def read(self) -> DataFrame:
+        return self._read([piece for tier in self._tiers() for piece in tier])
+
+    def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Store rows that become part of the table when the commit finishes, and return them as stored."""
+        piece = f"{commit.name}/{self.name}"
+        added = (self.commits.root / piece).save(rows.to(StructType.fromDDL(self.schema)))
+        tiers = [*self._tiers(), []]
+        for number, tier in enumerate(tiers, start=1):
+            tier.append(piece)
+            if len(tier) < self.fold_at:
+                break
+            piece = f"{commit.name}/{self.name}_folded_{number}"
+            (self.commits.root / piece).save(self.fold(self._read(tier)))
+            tier.clear()
+        commit.notes[self.name] = tiers if tiers[-1] else tiers[:-1]
+        return added
+
+    def _tiers(self) -> list[list[str]]:
+        last = self.commits.last()
+        return last.notes[self.name] if last else []
+
+    def _read(self, pieces: list[str]) -> DataFrame:
+        root = self.commits.root
+        if not pieces:
+            return no_rows(root.spark, self.schema)
+        return root.spark.read.schema(self.schema).parquet(*((root / piece).uri for piece in pieces))

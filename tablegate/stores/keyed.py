@@ -5,53 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablegate.operators.ordering import latest
-from tablegate.operators.results import upsert
 from tablegate.sources.storage import Location
-from tablegate.stores.commits import Commit, CommitLog
-
-DEFAULT_REWRITE_EVERY = 32
+from tablegate.stores.commits import CommitLog, GrowingTable
 
 
 class KeyedTable:
     """Of all rows ever merged for a key, the table holds the last in ``order``.
 
     Parquet cannot update in place, and rewriting a large table for each small merge would swamp the
-    merge. So a merge stores just its own rows and reads settle each key. Every ``rewrite_every``
-    merges the table is folded into one piece again. Merging the same rows twice changes nothing.
+    merge. So a merge writes just its own rows. They hide the ones that they beat at once, and those
+    are dropped as pieces are folded. Merging the same rows twice changes nothing.
     """
 
-    def __init__(
-        self,
-        root: Location,
-        schema: str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        rewrite_every: int = DEFAULT_REWRITE_EVERY,
-    ):
-        self.commits = CommitLog(root)
-        self.schema = schema
+    def __init__(self, root: Location, schema: str, keys: Sequence[str], order: Sequence[str]):
         self.keys = keys
         self.order = order
-        self.rewrite_every = rewrite_every
+        self.commits = CommitLog(root)
+        self.pieces = GrowingTable(self.commits, "rows", schema, fold=self._winners)
 
     def merge(self, updates: DataFrame) -> None:
         """Update the keys that the table has and insert the others."""
-        pieces = self._pieces()
-        stored = self.commits.read(pieces, "rows", self.schema)
-        updates = updates.to(stored.schema)
-        is_whole = len(pieces) >= self.rewrite_every
         commit = self.commits.begin()
-        (commit.folder / "rows").save(upsert(stored, updates, self.keys, self.order) if is_whole else updates)
-        commit.finish(is_whole=is_whole)
+        self.pieces.add(commit, updates)
+        commit.finish()
 
     def read(self) -> DataFrame:
-        return latest(self.commits.read(self._pieces(), "rows", self.schema), self.keys, self.order)
-
-    def _pieces(self) -> list[Commit]:
-        """The commits back to the last one that holds the whole table."""
-        pieces = []
-        for commit in self.commits.newest_first():
-            pieces.append(commit)
-            if commit.notes()["is_whole"]:
-                break
-        return pieces
+        return self._winners(self.pieces.read())
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.order)

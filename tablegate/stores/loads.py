@@ -12,7 +12,7 @@ from tablegate.operators.joins import spread_join
 from tablegate.sources.storage import Location, no_rows
 from tablegate.sources.tables import balanced
 from tablegate.sources.workspace import unique_name
-from tablegate.stores.commits import CommitLog
+from tablegate.stores.commits import CommitLog, GrowingTable
 
 LOADED = "loaded"
 REFUSED = "refused"
@@ -28,6 +28,7 @@ class BatchLoader:
 
     def __init__(self, root: Location, schema: StructType, configuration: Mapping[str, Any]):
         self.commits = CommitLog(root)
+        self.receipts = GrowingTable(self.commits, "receipts", RECEIPT_SCHEMA)
         self.schema = schema
         self.configuration = json.dumps(configuration, sort_keys=True)
 
@@ -47,8 +48,7 @@ class BatchLoader:
         batches = named.select(F.col("_batch").alias("batch")).distinct()
         submitted = batches.withColumn("load_id", F.concat(self.load_id(F.col("batch")), F.lit(suffix)))
         earlier = self.finished().select("load_id", F.lit(REFUSED).alias("outcome"))
-        receipts = submitted.join(earlier, "load_id", "left").fillna({"outcome": LOADED})
-        receipts = (commit.folder / "receipts").save(receipts.select("batch", "load_id", "outcome"))
+        receipts = self.receipts.add(commit, submitted.join(earlier, "load_id", "left").fillna({"outcome": LOADED}))
 
         accepted = receipts.where(F.col("outcome") == LOADED).select(F.col("batch").alias("_batch"), "load_id")
         fresh = spread_join(named, accepted, ["_batch"], nulls_match=True).select(*self.schema.names, "load_id")
@@ -58,7 +58,7 @@ class BatchLoader:
 
     def finished(self) -> DataFrame:
         """The ``batch`` and ``load_id`` of every finished load."""
-        return self.commits.read_all("receipts", RECEIPT_SCHEMA).where(F.col("outcome") == LOADED).drop("outcome")
+        return self.receipts.read().where(F.col("outcome") == LOADED).drop("outcome")
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, with their ``load_id``."""

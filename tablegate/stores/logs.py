@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablegate.operators import logs
 from tablegate.operators.joins import spread_join
 from tablegate.sources.storage import Location
-from tablegate.stores.commits import CommitLog
+from tablegate.stores.commits import CommitLog, GrowingTable
 
 CURSOR_SCHEMA = "log_group string, log_stream string, last_ts_ms bigint, skip_count bigint"
 POSITION_SCHEMA = "job_name string, log_group string, log_stream string, read_through timestamp"
@@ -50,6 +50,7 @@ class LogCollector:
 
     def __init__(self, root: Location):
         self.commits = CommitLog(root)
+        self.lines = GrowingTable(self.commits, "lines", JOB_LINE_SCHEMA)
 
     def collect_new(self, jobs: DataFrame, events: DataFrame) -> None:
         """Store the jobs' lines that arrived since the last call. New streams start at their beginning."""
@@ -58,11 +59,11 @@ class LogCollector:
         lines = logs.job_lines(events.select(*logs.LINE, "ingested_at"), jobs)
         unread = F.col("read_through").isNull() | (F.col("ingested_at") > F.col("read_through"))
         fresh = spread_join(lines, positions, stream, "left").where(unread).select(*lines.columns)
-        fresh = (commit.folder / "lines").save(fresh.distinct())
+        fresh = self.lines.add(commit, fresh.distinct())
         reached = positions.unionByName(fresh.select(*stream, F.col("ingested_at").alias("read_through")))
         (commit.folder / "positions").save(reached.groupBy(*stream).agg(F.max("read_through").alias("read_through")))
         commit.finish()
 
     def write_merged(self, folder: Location) -> DataFrame:
         """Write all that was gathered, job by job in time order, and return it as written."""
-        return folder.save(self.commits.read_all("lines", JOB_LINE_SCHEMA).orderBy("job_name", *logs.LINE_ORDER))
+        return folder.save(self.lines.read().orderBy("job_name", *logs.LINE_ORDER))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.uris import STAGE_TIER, UNMAPPED
-from tablegate.operators.results import INLINE_LIMIT, RESULT_KEY, WRITE_ORDER, with_tier
+from tablegate.functions.uris import STAGE_TIER
+from tablegate.operators.results import INLINE_LIMIT, RESULT_KEY, WRITE_ORDER, winning_writes, with_tier
 from tablegate.sources.storage import Location
 from tablegate.sources.workspace import unique_name
 from tablegate.stores.keyed import KeyedTable
@@ -50,8 +50,7 @@ class ResultStore:
 
     def merge(self, writes: DataFrame) -> None:
         """Apply writes in any order. Values are offloaded first, so no row points at a missing one."""
-        tiered = with_tier(writes.fillna({"map_index": UNMAPPED}), self.limit)
-        self.table.merge(self.stage.offload(tiered))
+        self.table.merge(winning_writes(self.stage.offload(with_tier(writes, self.limit))))
 
     def read(self) -> DataFrame:
         """One row per key, with its value from whichever tier holds it."""

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablegate.sources.storage import Location
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_folder(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int = 1000
@@ -30,7 +33,12 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background, for instance with ``processingTime="1 minute"``."""
+        """Run in the background, for instance with ``processingTime="1 minute"``.
+
+        Unless the session has chosen a state store, it gets one that is not limited by the heap.
+        """
+        if not self.spark.conf.get(_STATE_STORE, None):
+            self.spark.conf.set(_STATE_STORE, _ON_DISK)
         writer = self.writer(stream).option("checkpointLocation", (self.root / "checkpoint").uri)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -38,7 +38,7 @@ class Completion(SettlingJob):
         """Per identity, the earliest time ``seen_at`` in a batch."""
 
     def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        if step.is_first:
+        if not step.previous:
             awaited = self.requirements().withColumn("first_seen_at", F.lit(None).cast("timestamp"))
         else:
             decided = self.commits.read_last("verdicts", self.verdict_schema)

@@ -32,7 +32,7 @@ class JobOutcomes(SettlingJob):
 
     def settle(self, rows: DataFrame, step: Step) -> DataFrame:
         polls = rows.select(*JOB, F.col("polled_at").alias("started_at"), terminal_poll(self.classes).alias("final"))
-        if not step.is_first:
+        if step.previous:
             polls = polls.unionByName(step.recall("jobs"))
         jobs = polls.groupBy(*JOB).agg(F.min("started_at").alias("started_at"), F.min("final").alias("final"))
         jobs = step.keep("jobs", jobs.join(self.read(), JOB, "left_anti"))

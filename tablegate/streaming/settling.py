@@ -13,7 +13,7 @@ import threading
 from abc import abstractmethod
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -21,41 +21,35 @@ from pyspark.sql.types import StructType
 from tablegate.functions.times import Moment, epoch_micros
 from tablegate.sources.datasets import SCHEMAS
 from tablegate.sources.storage import Location, OwnFolder, no_rows
-from tablegate.stores.commits import Commit, CommitLog
+from tablegate.sources.workspace import short_lived_scratch
+from tablegate.stores.commits import CommitLog, GrowingTable
 from tablegate.streaming.base import StreamJob
 
+_NO_PROGRESS = {"batch_id": -1, "frontier": epoch_micros(datetime.min)}
 
-class Step:
-    """One batch's view of the job's working tables."""
-
-    def __init__(self, previous: Commit | None, commit: Commit, frontier_micros: int):
-        self._previous = previous
-        self._commit = commit
-        self._notes = previous.notes() if previous else {}
-        self.folder = OwnFolder(commit.folder / "open")
-        self.schemas: dict[str, dict] = {}
-        self.frontier = F.timestamp_micros(F.lit(frontier_micros))
 
-    @property
-    def is_first(self) -> bool:
-        return self._previous is None
-
-    @property
-    def previous_frontier(self) -> Column:
-        return F.timestamp_micros(F.lit(self._notes["frontier"]))
+class Step:
+    """One commit in the making: how far the job has come, and its working tables."""
+
+    def __init__(self, commits: CommitLog, **progress: int):
+        self.previous = commits.last()
+        self.commit = commits.begin()
+        before = self.previous.notes if self.previous else _NO_PROGRESS
+        reached = {name: max(before[name], progress.get(name, before[name])) for name in _NO_PROGRESS}
+        self.commit.notes.update(reached, schemas={})
+        self.frontier = F.timestamp_micros(F.lit(reached["frontier"]))
+        self.previous_frontier = F.timestamp_micros(F.lit(before["frontier"]))
+        self.working_tables = OwnFolder(self.commit.folder / "open")
 
     def recall(self, name: str) -> DataFrame:
-        """A table that the step before kept."""
-        return (self._previous.folder / "open" / name).load(StructType.fromJson(self._notes["schemas"][name]))
+        """A table that the previous step kept."""
+        schema = StructType.fromJson(self.previous.notes["schemas"][name])
+        return (self.previous.folder / "open" / name).load(schema)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table for the next step, and return it as stored."""
-        self.schemas[name] = rows.schema.jsonValue()
-        return (self.folder / name).save(rows)
-
-    def record(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is kept for good."""
-        (self._commit.folder / name).save(rows)
+        self.commit.notes["schemas"][name] = rows.schema.jsonValue()
+        return (self.working_tables / name).save(rows)
 
 
 class SettlingJob(StreamJob):
@@ -69,6 +63,7 @@ class SettlingJob(StreamJob):
         super().__init__(root)
         self.lateness = lateness
         self.commits = CommitLog(root / "steps")
+        self.verdicts = GrowingTable(self.commits, "verdicts", self.verdict_schema)
         self._one_step_at_a_time = threading.Lock()
         self._own_working_tables: OwnFolder | None = None
 
@@ -80,37 +75,30 @@ class SettlingJob(StreamJob):
         return stream.writeStream.foreachBatch(self.take_batch)
 
     def read(self) -> DataFrame:
-        return self.commits.read_all("verdicts", self.verdict_schema)
+        return self.verdicts.read()
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Run one step, unless it is a replay of a batch that was committed before a stop."""
         last = self.commits.last()
-        if last and last.notes()["batch_id"] >= batch_id:
+        if last and last.notes["batch_id"] >= batch_id:
             return
-        newest = rows.agg(F.unix_micros(F.max(self.event_time))).first()[0]
-        frontier = None if newest is None else newest - self.lateness // timedelta(microseconds=1)
-        self._step(rows, batch_id, frontier)
+        behind = F.unix_micros(F.max(self.event_time)) - self.lateness // timedelta(microseconds=1)
+        frontier = rows.agg(F.coalesce(behind, F.lit(_NO_PROGRESS["frontier"]))).first()[0]
+        self._step(rows, batch_id=batch_id, frontier=frontier)
 
     def advance_to(self, moment: Moment) -> None:
         """Declare that all rows before a moment are in. A timer calls this when the source is silent."""
-        self._step(no_rows(self.spark, SCHEMAS[self.table]), None, epoch_micros(moment))
+        self._step(no_rows(self.spark, SCHEMAS[self.table]), frontier=epoch_micros(moment))
 
     def close(self) -> None:
         """Declare the stream ended, which passes every deadline."""
         self.advance_to(datetime.max)
 
-    def _step(self, rows: DataFrame, batch_id: int | None, frontier: int | None) -> None:
-        with self._one_step_at_a_time:
-            previous = self.commits.last()
-            progress = previous.notes() if previous else {"batch_id": -1, "frontier": epoch_micros(datetime.min)}
-            batch_id = progress["batch_id"] if batch_id is None else batch_id
-            frontier = progress["frontier"] if frontier is None else max(frontier, progress["frontier"])
-
-            commit = self.commits.begin()
-            step = Step(previous, commit, frontier)
-            step.record("verdicts", self.settle(rows, step).to(StructType.fromDDL(self.verdict_schema)))
-            commit.finish(batch_id=batch_id, frontier=frontier, schemas=step.schemas)
-
-            superseded, self._own_working_tables = self._own_working_tables, step.folder
+    def _step(self, rows: DataFrame, **progress: int) -> None:
+        with self._one_step_at_a_time, short_lived_scratch():
+            step = Step(self.commits, **progress)
+            self.verdicts.add(step.commit, self.settle(rows, step))
+            step.commit.finish()
+            superseded, self._own_working_tables = self._own_working_tables, step.working_tables
             if superseded:
                 superseded.remove()

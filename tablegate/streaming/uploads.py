@@ -10,6 +10,7 @@ from tablegate.functions.values import is_true
 from tablegate.operators import listings, sessions
 from tablegate.operators.joins import spread_join
 from tablegate.sources.storage import Location
+from tablegate.stores.commits import GrowingTable
 from tablegate.streaming.settling import SettlingJob, Step
 
 
@@ -30,19 +31,19 @@ class UploadSessions(SettlingJob):
     def __init__(self, root: Location, watches: DataFrame, lateness: timedelta):
         super().__init__(root, lateness)
         self.uploads = sessions.watched_uploads(watches)
+        self.ledger = GrowingTable(self.commits, "ledger", self._LEDGER_SCHEMA)
 
     def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        counted = self.commits.read_all("ledger", self._LEDGER_SCHEMA)
         arrived = sessions.arrivals(self.uploads, rows)
-        if not step.is_first:
+        if step.previous:
             arrived = arrived.unionByName(step.recall("arrivals"))
         earliest = arrived.groupBy(*self._ARRIVAL).agg(F.min("arrived_at").alias("arrived_at"))
-        arrived = step.keep("arrivals", earliest.join(counted, self._ARRIVAL, "left_anti"))
+        arrived = step.keep("arrivals", earliest.join(self.ledger.read(), self._ARRIVAL, "left_anti"))
 
         closed = step.keep("closed", sessions.bursts(arrived).where(sessions.closes_at() < step.frontier))
         ends = closed.groupBy(*sessions.UPLOAD).agg(F.max("last_at").alias("closed_through"))
         done = spread_join(arrived, ends, sessions.UPLOAD).where(F.col("arrived_at") <= F.col("closed_through"))
-        step.record("ledger", done.select(*self._ARRIVAL))
+        self.ledger.add(step.commit, done)
         return sessions.judge_bursts(closed, self.uploads, is_closed=F.lit(True))
 
 
@@ -64,7 +65,7 @@ class KeysUnchanged(SettlingJob):
 
     def settle(self, rows: DataFrame, step: Step) -> DataFrame:
         polled_at, clock = F.col("polled_at"), F.col("clock_started_at")
-        if step.is_first:
+        if not step.previous:
             kept = listings.known_keys(self.watches).withColumn("judged", F.lit(False))
             clocks = kept.select("watch_id", polled_at.alias("clock_started_at")).distinct()
         else:

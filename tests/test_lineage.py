@@ -1,6 +1,7 @@
 import json
 import random
 from collections import deque
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,11 +49,10 @@ def test_distances_in_a_graph_with_cycles(spark):
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    doublings = []
-    double = graph._doubled
-    monkeypatch.setattr(graph, "_doubled", lambda jumps: doublings.append(1) or double(jumps))
+    passes = mock.Mock(wraps=graph._extend)
+    monkeypatch.setattr(graph, "_extend", passes)
     assert distances(spark, [(n, n + 1) for n in range(300)], [0]) == [(n, 0, n) for n in range(301)]
-    assert len(doublings) == 8
+    assert passes.call_count == 9
 
 
 def test_a_hub_is_never_joined_with_itself(spark, monkeypatch):

@@ -82,6 +82,12 @@ def test_senseless_watches_are_errors_that_say_why(spark):
     ]
 
 
+def test_a_check_is_not_failed_before_its_watch_exists(spark):
+    check = {"kind": "truthy", "check_day": at(0).date(), "targets": ["COUNT(*)"]}
+    verdicts = judge_watches(watches(spark, {}, {"created_at": at(1)}, **check), facts(spark), at(0))
+    assert column_of(verdicts, "reason") == ["check_failed", "not_started"]
+
+
 def test_quiet_that_comes_after_the_deadline_is_a_timeout(spark):
     asked = watches(spark, {"kind": "quiet_count", "subject": "", "period_s": 60, "timeout_s": 59})
     verdicts = judge_watches(asked, facts(spark, listing_polls=listings(spark, (0, "a"), (60, "a"))), at(100))

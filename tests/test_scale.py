@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablegate.operators.joins import narrowed, spread_join
 from tablegate.plans.catalog import jobs_by_name
 from tablegate.plans.definitions import definition_of
-from tablegate.sources.workspace import materialize, shared_folder
+from tablegate.sources.storage import Location
+from tablegate.sources.workspace import materialize, shared_folder, short_lived_scratch, side_by_side
 from tests.helpers import assert_matches_sql, frame, plan_of, rows_of
 
 SIZE_DEPENDENT_JOBS = """
@@ -68,6 +69,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_scratch_goes_with_its_block_and_other_scratch_stays(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch():
+        [passing] = side_by_side(spark, [lambda: materialize(spark.range(3)).inputFiles()[0]])
+        assert Location(spark, passing).exists()
+    assert not Location(spark, passing).exists()
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

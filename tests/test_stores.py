@@ -1,6 +1,7 @@
 """Staging, keyed tables, the result store and exactly-once loads."""
 
 import gzip
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.functions.uris import ResultHome
-from tablegate.operators.results import lookup_results, with_tier
+from tablegate.operators.results import lookup_results, upsert, with_tier
 from tablegate.sources.staging import Address, JsonStage, TableStage
 from tablegate.sources.storage import OwnFolder
 from tablegate.stores.keyed import KeyedTable
@@ -46,7 +47,7 @@ def test_any_run_id_stays_inside_the_root(spark, root, tmp_path):
     addresses = stage.write_runs(frame(spark, "run string", *zip(runs)), "d", "t", F.col("run"), "k")
     assert rows_of(stage.read_many(addresses)) == sorted((Address("d", "t", run, "k").path, run) for run in runs)
     assert len(list(tmp_path.glob("d/t/*/k.parquet"))) == len(runs)
-    assert root.names() == ["d"]
+    assert list(root.names()) == ["d"]
 
 
 def test_staging_refuses_a_missing_root(root):
@@ -70,14 +71,15 @@ def test_json_stage_keeps_every_value_and_writes_iso_times(root, tmp_path, varie
     assert b'"2025-03-10T00:00:00.000001Z"' in (gzip.decompress(stored) if compressed else stored)
 
 
-def test_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, root):
-    schema, expected = "k int, version int", {}
-    for batch in ([(1, 1), (2, 5)], [(1, 2), (2, 4)], [(3, 1), (3, 1)], [(1, 3)], [(2, 1)]):
-        keyed = KeyedTable(root, schema, ["k"], ["version"], rewrite_every=2)
+def test_keyed_table_reads_the_same_before_and_after_its_pieces_are_folded(spark, root):
+    schema, merged = "k int, version int", frame(spark, "k int, version int")
+    for batch in ([(1, 1), (2, 5)], [(1, 2), (2, 4)], [(3, 1), (3, 1)], [(1, 3), (2, 1)]):
+        keyed = KeyedTable(root, schema, ["k"], ["version"])
+        keyed.pieces = replace(keyed.pieces, fold_at=2)
         keyed.merge(frame(spark, schema, *batch))
-        expected |= {key: max(version, expected.get(key, 0)) for key, version in batch}
-        assert rows_of(keyed.read()) == sorted(expected.items())
-    assert spark.read.parquet(*keyed.read().inputFiles()).count() == len(expected)
+        merged = upsert(merged, frame(spark, schema, *batch), ["k"], ["version"])
+        assert rows_of(keyed.read()) == rows_of(merged)
+    assert rows_of(keyed.pieces.read()) == [(1, 3), (2, 5), (3, 1)]
 
 
 def test_large_values_live_in_the_stage_and_move_between_tiers(spark, root):
