@@ -17,11 +17,3 @@ def parse_object(text: Column, schema: str) -> Column:
     # JSON allows a name to occur twice in an object, which a variant does not.
     is_object = F.from_json(text, "map<string, string>", _STRICT).isNotNull()
     return F.when(nothing_trails, F.coalesce(parsed, F.when(is_object, F.from_json(text, schema))))
-
-
-def evaluated_once(value: Column) -> Column:
-    """The value, for use in ``select``, shielded from being copied into every later filter and field.
-
-    The optimiser does not inline what a generator produced, so a costly parse runs once per row.
-    """
-    return F.explode(F.array(value))

@@ -32,9 +32,15 @@ def plus_seconds(timestamp: Column, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
 
 
-def whole_seconds(timestamp: Column) -> Column:
-    """The instant without its fraction of a second."""
-    return F.timestamp_seconds(F.unix_seconds(timestamp))
+def just_after(timestamp: Column) -> Column:
+    """The very next instant."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + 1)
+
+
+def next_whole_second(timestamp: Column) -> Column:
+    """The first instant from this one on that has no fraction of a second."""
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros + F.pmod(-micros, MICROS_PER_SECOND))
 
 
 def utc_day(timestamp: Column) -> Column:

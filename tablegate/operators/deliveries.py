@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.status import ERROR, PENDING
 from tablegate.functions.values import entries, is_true
+from tablegate.operators.freshness import updated_from
 from tablegate.operators.joins import look_up
 from tablegate.operators.listings import keys_unchanged
 from tablegate.operators.objects import OBJECT, PREFIX, current_objects, modification_times, under_prefixes, with_found
-from tablegate.operators.presence import is_updated
 
 
 def delivery_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame, larger_than: int) -> DataFrame:
@@ -24,8 +24,8 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
 
     A missing target is an error at once, as is a failed quiet period.
     """
-    modified = modification_times(objects)
-    files = _all_targets(watches, modified, objects_exist=F.col("found"), objects_updated=is_updated())
+    modified, is_updated = modification_times(objects), F.col("modified_at") >= updated_from()
+    files = _all_targets(watches, modified, objects_exist=F.col("found"), objects_updated=is_updated)
     prefixes = watches.select("watch_id", F.col("scope").alias("bucket"), F.col("subject").alias("prefix"))
     prefixes = with_found(prefixes, under_prefixes(objects, prefixes), PREFIX)
     prefixes = prefixes.select("watch_id", F.col("found").alias("prefix_exists"))

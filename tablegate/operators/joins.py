@@ -10,6 +10,8 @@ from tablegate.functions.paths import folder_of
 from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
 from tablegate.sources.workspace import is_small, materialize_if_large
 
+STREAM_SALTS = 16
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -21,7 +23,13 @@ def spread_join(
     after, quietly rules that out. Joining on a hash of the keys as well gives the join a
     partitioning that nothing else shares, and sorts faster than keys with long common beginnings.
     In a left join the side that may be hot goes left. A side that is small is still broadcast.
+
+    A stream gets no adaptive execution, so on the left it is salted instead.
     """
+    if left.isStreaming and "_salt" not in on and not is_small(right := materialize_if_large(right)):
+        salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), STREAM_SALTS))
+        copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+        return spread_join(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
     aliases = {name: f"_right_{name}" for name in on}
     right = right.withColumnsRenamed(aliases)
     equal = F.equal_null if nulls_match else operator.eq
@@ -57,9 +65,8 @@ def _hash_as(model: DataFrame, model_keys: Sequence[str], rows: DataFrame, keys:
 
 def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/") -> DataFrame:
     """Each row once for every folder above its path, from the empty root down, as column ``name``."""
-    depth = (F.length(path) - F.length(F.replace(path, F.lit(delimiter)))) / len(delimiter)
-    levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), depth.cast("int"))))
-    above = F.call_function("substring_index", path, F.lit(delimiter), F.col("_level"))
+    levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), _occurrences(path, F.lit(delimiter)))))
+    above = _before_nth(path, F.lit(delimiter), F.col("_level"))
     folder = F.when(F.col("_level") == 0, "").otherwise(F.concat(above, F.lit(delimiter)))
     return levels.withColumn(name, folder).drop("_level")
 
@@ -89,36 +96,47 @@ def regex_join(
     """Pair rows with the patterns that agree with them in ``on`` and whose regex accepts their text.
 
     This is :func:`prefix_join` with three cuts instead of one. The regex runs only on pairs that
-    already agree in the pattern's literal head, literal tail and longest literal path segment, so
-    even ``*/ds=2025-03-04/*.csv`` meets just that day's CSV files.
+    already agree in the pattern's literal head, its literal tail and the longest literal in between,
+    so even ``*2025-03-04*.csv`` meets just that day's CSV files. The number of cuts depends on the
+    lengths of the literals and not on how many patterns there are.
     """
-    parts = {"_head": literals.head, "_segment": literals.segment, "_tail": literals.tail}
+    parts = {"_head": literals.head, "_middle": literals.middle, "_tail": literals.tail}
     patterns = patterns.withColumns({**parts, "_regex": regex})
     patterns = materialize_if_large(patterns.withColumn("_anchor", folder_of(F.col("_head"))))
-    shape = F.struct(
-        F.length("_head").alias("head"),
-        F.length("_tail").alias("tail"),
-        (F.col("_segment") != "").alias("has_segment"),
-    )
+    widths = [F.length(part).alias(f"{part}_width") for part in parts]
+    shape = F.struct(*widths, F.substring("_middle", 1, 1).alias("_opener"))
     shapes = patterns.groupBy(*on, "_anchor").agg(F.collect_set(shape).alias("_shapes"))
 
-    names = F.array_distinct(F.array_remove(F.split(text, "/"), ""))
-    probes = (
-        spread_join(with_ancestors(rows, text, "_anchor"), shapes, [*on, "_anchor"])
-        .withColumn("_shape", F.explode("_shapes"))
-        .where(F.greatest("_shape.head", "_shape.tail") <= F.length(text))
-        .select(
-            *rows.columns,
-            "_anchor",
-            F.left(text, F.col("_shape.head")).alias("_head"),
-            F.right(text, F.col("_shape.tail")).alias("_tail"),
-            F.explode(F.when(F.col("_shape.has_segment"), names).otherwise(F.lit([""]))).alias("_segment"),
-        )
-    )
+    anchored = spread_join(with_ancestors(rows, text, "_anchor"), shapes, [*on, "_anchor"])
+    probes = _cut(anchored.select("*", F.inline("_shapes")), text).select(*rows.columns, "_anchor", *parts)
     candidates = spread_join(probes, patterns, [*on, "_anchor", *parts])
     return candidates.where(F.regexp_like(text, F.col("_regex"))).drop("_anchor", "_regex", *parts)
 
 
+def _cut(shaped: DataFrame, text: Column) -> DataFrame:
+    """Cut each text to the widths of its shape, once for every different middle that has the right opener."""
+    head, middle, tail = (F.col(f"_{part}_width") for part in ("head", "middle", "tail"))
+    opener, start = F.col("_opener"), F.col("_start")
+    openings = F.when(middle == 0, 1).otherwise(_occurrences(text, opener))
+    return (
+        shaped.where((head + middle + tail <= F.length(text)) & text.contains(opener))
+        .withColumn("_nth", F.explode(F.sequence(F.lit(1), openings)))
+        .withColumn("_start", F.length(_before_nth(text, opener, F.col("_nth"))) + 1)
+        .where(start + middle - 1 <= F.length(text))
+        .withColumn("_middle", F.substr(text, start, middle))
+        .where(F.instr(text, F.col("_middle")) == start)
+        .withColumns({"_head": F.left(text, head), "_tail": F.right(text, tail)})
+    )
+
+
+def _occurrences(text: Column, part: Column) -> Column:
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
+
+
+def _before_nth(text: Column, part: Column, nth: Column) -> Column:
+    return F.call_function("substring_index", text, part, nth)
+
+
 def wildcard_join(
     objects: DataFrame, patterns: DataFrame, on: Sequence[str] = ("bucket",), text: str = "object_key"
 ) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions import sql_text
-from tablegate.functions.documents import evaluated_once, parse_object
+from tablegate.functions.documents import parse_object
 from tablegate.functions.status import ERROR, SUCCESS, success_or_error, success_or_pending
-from tablegate.functions.values import entries, or_zero
+from tablegate.functions.values import entries, evaluated_once, or_zero
 from tablegate.operators.graph import distances
 from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import latest

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.status import success_or_error
 from tablegate.functions.values import is_finite, is_true
+from tablegate.operators.ordering import first_rows
 from tablegate.sources.storage import Location
 
 MODEL_SCHEMA = "sample_no int, id bigint, label int, features array<double>"
@@ -23,6 +24,7 @@ PREDICTION_SCHEMA = "predicted_label int, votes int, nearest_id bigint"
 MAX_MODEL_VALUES = 8 * 2**20
 # Distances are worked out in blocks of this many, which stay in the processor's cache.
 _BLOCK_VALUES = 2**15
+_SAMPLING_LANES = 256
 
 
 @dataclass(frozen=True)
@@ -51,11 +53,14 @@ class NeighbourModel:
     def fit(cls, labelled: DataFrame, settings: ModelSettings) -> "NeighbourModel":
         """Draw the usable rows whose ids have the least MD5 digests.
 
-        That is a uniform sample which depends neither on row order nor on partitioning, and each
-        task hands on no more than one sample's worth of rows.
+        That is a uniform sample which depends neither on row order nor on partitioning. The tasks'
+        candidates are thinned out in lanes first, so the last step sees a bounded number of rows.
         """
         usable = labelled.where(settings.is_usable() & F.col("label").isNotNull())
-        drawn = usable.orderBy(F.md5(F.col("id").cast("string")), "id").limit(settings.sample_size)
+        laned = usable.withColumn("lane", F.spark_partition_id() % _SAMPLING_LANES)
+        order = [F.md5(F.col("id").cast("string")), "id"]
+        candidates = first_rows(laned, ["lane"], order, settings.sample_size, "place")
+        drawn = candidates.orderBy(*order).limit(settings.sample_size)
         # The window sees the drawn rows only, which all have the same number of features.
         sample = drawn.select(
             F.row_number().over(Window.partitionBy(F.size("features")).orderBy("id")).alias("sample_no"),

@@ -7,9 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegate.functions.documents import evaluated_once, parse_object
+from tablegate.functions.documents import parse_object
 from tablegate.functions.status import success_or_error
-from tablegate.functions.values import count_of, is_true, or_zero, parse_as, parse_boolean, parse_decimal, parse_integer
+from tablegate.functions.values import (
+    count_of,
+    evaluated_once,
+    is_true,
+    or_zero,
+    parse_as,
+    parse_boolean,
+    parse_decimal,
+    parse_integer,
+)
 
 PAGE_SCHEMA = """struct<
     schema: struct<fields: array<struct<name: string, type: string>>>,

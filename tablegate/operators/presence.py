@@ -1,4 +1,4 @@
-"""Are the awaited objects there, large enough and new enough? One verdict per watch.
+"""Are the awaited objects there, and do they meet their conditions? One verdict per watch.
 
 ``objects`` has a row per version of a key, as in :mod:`tablegate.operators.objects`.
 """
@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.paths import as_folder, folder_of, url_bucket, url_key
 from tablegate.functions.patterns import glob_literals, glob_regex
-from tablegate.functions.status import ERROR, success_or_pending
-from tablegate.functions.times import whole_seconds
+from tablegate.functions.status import success_or_pending
 from tablegate.functions.values import count_of, entries, is_true, or_zero
-from tablegate.operators.joins import look_up, regex_join, spread_join, wildcard_join, with_ancestors
+from tablegate.operators.joins import look_up, regex_join, spread_join, with_ancestors
 from tablegate.operators.objects import (
     OBJECT,
     PATTERN,
     PREFIX,
     VERSION_ORDER,
-    modification_times,
     under_prefixes,
     under_wildcards,
     watch_targets,
     with_found,
-    with_names,
 )
 from tablegate.operators.ordering import latest
 
@@ -143,55 +140,3 @@ def check_objects(watches: DataFrame, objects: DataFrame, condition: Column) ->
         all_met.alias("all_met"),
         success_or_pending(all_met & (or_zero("patterns_matched") == F.size("patterns"))).alias("status"),
     )
-
-
-def is_updated() -> Column:
-    """Modified strictly after the watch's ``cutoff``; never without one."""
-    return is_true(F.col("modified_at") > F.col("cutoff"))
-
-
-def is_new_enough() -> Column:
-    """Modified, in whole seconds, at or after the watch's ``cutoff``; always without one."""
-    return F.col("cutoff").isNull() | (whole_seconds(F.col("modified_at")) >= F.col("cutoff"))
-
-
-def has_pattern() -> Column:
-    """Whether a watch picks its file by a name ``pattern`` instead of by its path."""
-    return is_true(F.col("pattern") != "")
-
-
-def named_object(watches: DataFrame) -> DataFrame:
-    """The watches with the ``bucket`` and ``object_key`` that their ``scope`` and ``subject`` name."""
-    return watches.withColumns({"bucket": F.col("scope"), "object_key": F.col("subject")})
-
-
-def updated_after(watches: DataFrame, objects: DataFrame) -> DataFrame:
-    """Whether the key ``subject`` was modified strictly after ``cutoff``. A missing one is an error."""
-    found = look_up(named_object(watches), modification_times(objects), OBJECT)
-    status = F.when(F.col("modified_at").isNull(), ERROR).otherwise(success_or_pending(is_updated()))
-    return found.select("watch_id", "modified_at", status.alias("status"))
-
-
-def pick_up(watches: DataFrame, objects: DataFrame) -> DataFrame:
-    """Find each watch's file and tell whether it is new enough. A missing or stale one is pending.
-
-    The file is the key ``subject`` or, given a ``pattern``, the first matching name directly in the
-    folder ``subject``.
-    """
-    search = ["bucket", "folder", "pattern"]
-    subject = F.col("subject")
-    folder = F.when(subject == "", subject).otherwise(as_folder(subject))
-    searches = watches.where(has_pattern()).withColumns({"bucket": F.col("scope"), "folder": folder})
-    matched = wildcard_join(with_names(objects), searches.select(*search).distinct(), ["bucket", "folder"], "name")
-    first_key_newest_version = F.struct("object_key", -F.unix_micros("modified_at"))
-    first = F.min_by(F.struct("object_key", "modified_at"), first_key_newest_version).alias("first")
-    by_pattern = spread_join(searches, matched.groupBy(*search).agg(first).select(*search, "first.*"), search, "left")
-    by_path = look_up(named_object(watches.where(~has_pattern())), modification_times(objects), OBJECT)
-
-    exists = F.col("modified_at").isNotNull()
-    return by_path.unionByName(by_pattern.drop("folder")).select(
-        "watch_id",
-        F.when(exists, F.col("object_key")).alias("object_key"),
-        "modified_at",
-        success_or_pending(exists & is_new_enough()).alias("status"),
-    )

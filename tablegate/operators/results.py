@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.documents import evaluated_once
 from tablegate.functions.uris import STAGE_TIER, TABLE_TIER, UNMAPPED, result_key, uri_pairs, uri_parameters
-from tablegate.functions.values import or_zero
+from tablegate.functions.values import evaluated_once, or_zero
 from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import latest
 

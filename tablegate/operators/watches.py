@@ -11,7 +11,7 @@ from tablegate.functions import rules, settings, specs
 from tablegate.functions.status import ERROR, PENDING, SUCCESS, success_or_error, success_or_pending
 from tablegate.functions.times import Moment, instant
 from tablegate.functions.values import entries, is_true
-from tablegate.operators import jobs, listings, partitions, presence, upstream, watch_checks
+from tablegate.operators import freshness, jobs, listings, partitions, presence, upstream, watch_checks
 from tablegate.sources.storage import no_rows
 from tablegate.sources.workspace import materialize, side_by_side
 
@@ -196,13 +196,13 @@ _JUDGES: dict[tuple[str, ...], Judge] = {
     _QUIET: _quiet,
     ("glob",): _awaited(presence.match_path_glob, "store_objects"),
     ("wildcard",): _awaited(presence.patterns_present, "store_objects"),
-    ("pickup",): _fresh(presence.pick_up),
+    ("pickup",): _fresh(freshness.pick_up),
     ("partition",): _awaited(partitions.partitions_present, "table_partitions"),
     ("named_partition",): _awaited(partitions.named_partitions_present, "table_partitions"),
     ("prefix",): _awaited(presence.prefixes_present, "store_objects"),
     ("folder",): _folders,
     ("keys",): _awaited(presence.keys_present, "store_objects"),
-    ("updated",): _fresh(presence.updated_after),
+    ("updated",): _fresh(freshness.updated_after),
     _UPSTREAM: _upstream,
     _DAY_CHECKS: _day_checks,
     _INTERVAL_CHECKS: _interval_checks,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.documents import evaluated_once
+from tablegate.functions.values import evaluated_once
 from tablegate.operators.neighbours import ModelSettings, NeighbourModel
 from tablegate.operators.objects import current_objects, with_names
 from tablegate.operators.user_code import apply_python, check_groups

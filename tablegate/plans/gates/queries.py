@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.times import Moment
+from tablegate.operators.freshness import updated_after
 from tablegate.operators.joins import spread_join
 from tablegate.operators.partitions import tables_present
-from tablegate.operators.presence import keys_present, updated_after
+from tablegate.operators.presence import keys_present
 from tablegate.operators.upstream import upstream_status
 from tablegate.operators.verdicts import gate_status, require
 from tablegate.operators.watches import Facts

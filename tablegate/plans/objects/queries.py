@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators import objects, presence
+from tablegate.operators import freshness, objects, presence
 from tablegate.sources.datasets import read_table, read_watches
 
 
@@ -72,12 +72,12 @@ def check_object_sizes(spark: SparkSession, data_dir: str, larger_than: int = 10
 
 def objects_updated_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each watched object was modified after its cut-off; a missing one is an error."""
-    return presence.updated_after(read_watches(spark, data_dir, "updated"), _versions(spark, data_dir))
+    return freshness.updated_after(read_watches(spark, data_dir, "updated"), _versions(spark, data_dir))
 
 
 def remote_file_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each awaited file, by its path or by a name pattern, and tell whether it is new enough."""
-    return presence.pick_up(read_watches(spark, data_dir, "pickup"), _versions(spark, data_dir))
+    return freshness.pick_up(read_watches(spark, data_dir, "pickup"), _versions(spark, data_dir))
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:

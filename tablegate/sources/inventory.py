@@ -46,10 +46,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     The tree is walked level by level, and each level's folders are dealt out afresh, so a lopsided
     tree is listed as evenly as a balanced one. No file is opened.
     """
-    location = Location(spark, root).qualified()
+    location = Location(spark, root)
     if not location.is_folder():
         raise FileNotFoundError(f"{root} is not a folder")
-    uri = location.uri
+    uri = location.qualified().uri
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_file_system(uri)
@@ -74,3 +74,16 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
         tasks = max(min(count, spark.sparkContext.defaultParallelism), count // _FOLDERS_PER_TASK)
         folders = levels[-1].where("is_folder").select("object_key").repartition(tasks, "object_key")
+
+
+def as_objects(files: DataFrame, bucket: str) -> DataFrame:
+    """A listing in the shape of ``store_objects``, so that watches with that ``scope`` can be judged on it."""
+    return files.select(
+        F.xxhash64(F.lit(bucket), "object_key", "modified_at").alias("version_id"),
+        F.lit(bucket).alias("bucket"),
+        "object_key",
+        "size",
+        F.lit(None).cast("string").alias("etag"),
+        "modified_at",
+        F.col("modified_at").alias("seen_at"),
+    )

@@ -1,7 +1,7 @@
 """Folder-level operations on any file system that the Spark session can write to."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,9 +25,9 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> "Location":
-        """The same place with its scheme and authority spelt out."""
+        """The full URI of an existing place, with any mount point resolved."""
         system, path = self._resolve()
-        return Location(self.spark, system.makeQualified(path).toString())
+        return Location(self.spark, system.resolvePath(path).toString())
 
     def exists(self) -> bool:
         system, path = self._resolve()
@@ -85,6 +85,13 @@ class Location:
     def load(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.uri)
 
+    def load_all(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The Parquet files at any depth in some folders below this one; no rows for no folders."""
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*((self / folder).uri for folder in folders))
+
 
 class OwnFolder(Location):
     """A folder that this object itself creates, and so the only kind that the library may remove."""

@@ -46,10 +46,10 @@ def output_folder(spark: SparkSession, label: str, chosen: str | None = None) ->
     """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
     if chosen:
         return Location(spark, chosen)
-    folder = (shared_folder(spark) / unique_name(label)).qualified()
+    folder = shared_folder(spark) / unique_name(label)
     folder.make_folder()
     log.info("writing %s to %s", label, folder.uri)
-    return folder
+    return folder.qualified()
 
 
 def output_database(spark: SparkSession, label: str, chosen: str | None = None) -> str:

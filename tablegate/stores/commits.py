@@ -5,14 +5,15 @@ marked folders, so a job may die at any point and simply be run again. Nothing i
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tablegate.sources.storage import Location, no_rows
+from tablegate.sources.storage import Location
 from tablegate.sources.workspace import unique_name
 
 _MARKER = "_COMMITTED"
@@ -52,10 +53,13 @@ class CommitLog:
     def last(self) -> Commit | None:
         return next(self.newest_first(), None)
 
+    def read(self, commits: Iterable[Commit], table: str, schema: StructType | str) -> DataFrame:
+        """One table of several commits in a single scan."""
+        return self.root.load_all([f"{commit.name}/{table}" for commit in commits], schema)
+
     def read_last(self, table: str, schema: str) -> DataFrame:
         """A table as the last commit left it; empty before the first."""
-        last = self.last()
-        return (last.folder / table).load(schema) if last else no_rows(self.root.spark, schema)
+        return self.read(islice(self.newest_first(), 1), table, schema)
 
     def _attempts(self) -> Iterator[str]:
         return (name for name in self.root.names(reverse=True) if name[0].isdigit())
@@ -76,19 +80,19 @@ class GrowingTable:
     fold_at: int = 16
 
     def read(self) -> DataFrame:
-        return self._read([piece for tier in self._tiers() for piece in tier])
+        return self.commits.root.load_all([piece for tier in self._tiers() for piece in tier], self.schema)
 
     def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Store rows that become part of the table when the commit finishes, and return them as stored."""
-        piece = f"{commit.name}/{self.name}"
-        added = (self.commits.root / piece).save(rows.to(StructType.fromDDL(self.schema)))
+        root, piece = self.commits.root, f"{commit.name}/{self.name}"
+        added = (root / piece).save(rows.to(StructType.fromDDL(self.schema)))
         tiers = [*self._tiers(), []]
         for number, tier in enumerate(tiers, start=1):
             tier.append(piece)
             if len(tier) < self.fold_at:
                 break
             piece = f"{commit.name}/{self.name}_folded_{number}"
-            (self.commits.root / piece).save(self.fold(self._read(tier)))
+            (root / piece).save(self.fold(root.load_all(tier, self.schema)))
             tier.clear()
         commit.notes[self.name] = tiers if tiers[-1] else tiers[:-1]
         return added
@@ -96,9 +100,3 @@ class GrowingTable:
     def _tiers(self) -> list[list[str]]:
         last = self.commits.last()
         return last.notes[self.name] if last else []
-
-    def _read(self, pieces: list[str]) -> DataFrame:
-        root = self.commits.root
-        if not pieces:
-            return no_rows(root.spark, self.schema)
-        return root.spark.read.schema(self.schema).parquet(*((root / piece).uri for piece in pieces))

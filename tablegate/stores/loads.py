@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegate.operators.joins import spread_join
-from tablegate.sources.storage import Location, no_rows
+from tablegate.sources.storage import Location
 from tablegate.sources.tables import balanced
 from tablegate.sources.workspace import unique_name
 from tablegate.stores.commits import CommitLog, GrowingTable
@@ -62,10 +62,6 @@ class BatchLoader:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, with their ``load_id``."""
-        spark = self.commits.root.spark
-        folders = [(commit.folder / "rows").uri for commit in self.commits.newest_first()]
-        if not folders:
-            return no_rows(spark, self.schema).withColumn("load_id", F.lit(None).cast("string"))
-        rows = spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        rows = self.commits.read(self.commits.newest_first(), "rows", self.schema)
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/load_id=", -1), "/", 1)
         return rows.withColumn("load_id", folder)

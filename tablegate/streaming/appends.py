@@ -1,35 +1,29 @@
 """Jobs that append each row to a folder exactly once."""
 
-from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tablegate.operators.joins import spread_join
 from tablegate.operators.logs import LINE
 from tablegate.operators.objects import OBJECT, PATTERN, under_wildcards, watch_targets
+from tablegate.sources.datasets import SCHEMAS
 from tablegate.sources.delimited import parse_lines
 from tablegate.sources.storage import Location
 from tablegate.sources.tables import label_partition, restore_partition, verbatim_column
-from tablegate.sources.workspace import materialize_if_large
+from tablegate.stores.commits import CommitLog
 from tablegate.streaming.base import StreamJob
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str], remember: str | None) -> DataFrame:
-    """The first row of each key.
+class ObjectArrivals(StreamJob):
+    """Emits each object that matches a watch's wildcards once per watch, as it lands.
 
-    Keys are remembered for good, or for a span such as ``"30 days"`` after they were read. That span
-    runs on the time of reading and not on the rows' own, so no row is ever dropped for being late.
+    The state is one key per emitted row. It is kept for good, or for a span such as ``"30 days"`` to
+    ``remember``. That span runs on the time of reading, so no object is dropped for being late.
     """
-    if remember is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", remember)
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_read_at")
-
-
-class ObjectArrivals(StreamJob):
-    """Emits each object that matches a watch's wildcards once per watch, as it lands."""
 
     def __init__(self, root: Location, watches: DataFrame, remember: str | None = None):
         super().__init__(root)
@@ -38,29 +32,49 @@ class ObjectArrivals(StreamJob):
         self.output = root / "arrivals"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        patterns = materialize_if_large(self.patterns)
-        matches = under_wildcards(stream, patterns).join(patterns, PATTERN).select("watch_id", *OBJECT)
-        arrivals = first_copies(matches, ["watch_id", "object_key"], self.remember)
-        return arrivals.writeStream.format("parquet").option("path", self.output.uri)
+        arrival = ["watch_id", *OBJECT]
+        matches = spread_join(under_wildcards(stream, self.patterns), self.patterns, PATTERN).select(*arrival)
+        if self.remember:
+            timed = matches.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", self.remember)
+            first = timed.dropDuplicatesWithinWatermark(arrival).drop("read_at")
+        else:
+            first = matches.dropDuplicates()
+        return first.writeStream.format("parquet").option("path", self.output.uri)
 
     def read(self) -> DataFrame:
         return self.output.load("watch_id bigint, bucket string, object_key string")
 
 
 class LogArchive(StreamJob):
-    """Copies log lines to an archive, each once, however late it or its copies come."""
+    """Copies log lines to an archive, each once, however late it or its copies come.
 
-    def __init__(self, root: Location, remember: str | None = None):
+    Remembering every id would make a state as large as the logs, so the archive itself is the memory.
+    A copy has the ``ingested_at`` of its original. A batch is therefore compared only with the parts
+    of the archive that reach into its own span of ingestion, which is usually none or the last.
+    """
+
+    def __init__(self, root: Location):
         super().__init__(root)
-        self.remember = remember
-        self.output = root / "archive"
+        self.parts = CommitLog(root / "archive")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = first_copies(stream.select(*LINE), ["event_id"], self.remember)
-        return lines.writeStream.format("parquet").option("path", self.output.uri)
+        return stream.writeStream.foreachBatch(lambda events, _: self.add(events))
+
+    def add(self, events: DataFrame) -> None:
+        """Append the lines that the archive lacks. A replayed batch adds none."""
+        ingested = F.unix_micros("ingested_at")
+        earliest, newest = events.agg(F.min(ingested), F.max(ingested)).first()
+        if earliest is None:
+            return
+        overlapping = list(takewhile(lambda part: part.notes["newest"] >= earliest, self.parts.newest_first()))
+        archived = self.parts.read(overlapping, "lines", SCHEMAS["log_events"]).where(ingested >= earliest)
+        part = self.parts.begin()
+        (part.folder / "lines").save(events.distinct().join(archived, "event_id", "left_anti"))
+        part.notes["newest"] = max([newest, *(earlier.notes["newest"] for earlier in overlapping)])
+        part.finish()
 
     def read(self) -> DataFrame:
-        return self.output.load("event_id bigint, log_group string, log_stream string, ts_ms bigint, message string")
+        return self.parts.read(self.parts.newest_first(), "lines", SCHEMAS["log_events"]).select(*LINE)
 
 
 class DelimitedIngest(StreamJob):

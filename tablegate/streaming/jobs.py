@@ -27,9 +27,11 @@ from tablegate.streaming.upserts import DailyVolumeCheck, ObjectUpdates, ResultU
 DEFAULT_LATENESS_S = 2.0 * SECONDS_PER_DAY
 
 
-def follow_object_arrivals(spark: SparkSession, data_dir: str, landing: str, output: str) -> DataFrame:
+def follow_object_arrivals(
+    spark: SparkSession, data_dir: str, landing: str, output: str, remember: str | None = None
+) -> DataFrame:
     """Emit each object that matches a watch's wildcards once, as it lands."""
-    job = ObjectArrivals(Location(spark, output), read_watches(spark, data_dir, "wildcard"))
+    job = ObjectArrivals(Location(spark, output), read_watches(spark, data_dir, "wildcard"), remember)
     return _catch_up(job, landing, "store_objects")
 
 
@@ -39,9 +41,9 @@ def follow_object_updates(spark: SparkSession, data_dir: str, landing: str, outp
     return _catch_up(job, landing, "store_objects")
 
 
-def follow_logs(spark: SparkSession, landing: str, output: str, remember: str | None = None) -> DataFrame:
+def follow_logs(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Archive every log line exactly once."""
-    return _catch_up(LogArchive(Location(spark, output), remember), landing, "log_events")
+    return _catch_up(LogArchive(Location(spark, output)), landing, "log_events")
 
 
 def follow_results(spark: SparkSession, landing: str, output: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """Jobs that keep a stored table current, revising an answer whenever a late row calls for it."""
 
-from abc import abstractmethod
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,70 +7,59 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablegate.functions.rules import max_over_min
 from tablegate.functions.times import parse_day
 from tablegate.operators.checks import judge_change
-from tablegate.operators.objects import OBJECT
-from tablegate.operators.presence import has_pattern, is_new_enough, is_updated, named_object
+from tablegate.operators.freshness import first_fresh_versions
 from tablegate.operators.results import INLINE_LIMIT
 from tablegate.sources.storage import Location
+from tablegate.sources.workspace import short_lived_scratch
 from tablegate.stores.keyed import KeyedTable
 from tablegate.stores.results import ResultStore
 from tablegate.streaming.base import StreamJob
 
 
-class CurrentAnswers(StreamJob):
-    """A streaming aggregate whose changed rows, and only those, are merged into a keyed table."""
-
-    def __init__(self, root: Location, schema: str, keys: Sequence[str]):
-        super().__init__(root)
-        self.table = KeyedTable(root / "answers", f"{schema}, batch_id bigint", keys, order=["batch_id"])
-
-    @abstractmethod
-    def answers(self, stream: DataFrame) -> DataFrame:
-        """The aggregate."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def merge(changed: DataFrame, batch_id: int) -> None:
-            self.table.merge(changed.withColumn("batch_id", F.lit(batch_id)))
-
-        return self.answers(stream).writeStream.outputMode("update").foreachBatch(merge)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
-
-
-class ObjectUpdates(CurrentAnswers):
+class ObjectUpdates(StreamJob):
     """Each watched object's earliest version that is new enough.
 
-    For ``updated`` watches that is strictly after the cut-off. For ``pickup`` watches that name a
-    path it is at or after the cut-off, in whole seconds. The state is one row per answered watch.
+    The earliest of all is the earliest of the batches' own, so the stored table is the only state.
     """
 
+    _SCHEMA = "watch_id bigint, version_id bigint, modified_at timestamp, earliness array<bigint>"
+
     def __init__(self, root: Location, watches: DataFrame):
-        super().__init__(root, "watch_id bigint, version_id bigint, modified_at timestamp", ["watch_id"])
+        super().__init__(root)
         self.watches = watches
+        self.answers = KeyedTable(root / "answers", self._SCHEMA, keys=["watch_id"], order=["earliness"])
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        def merge(versions: DataFrame, _: int) -> None:
+            earliness = F.array(-F.unix_micros("modified_at"), F.bitwise_not("version_id"))
+            with short_lived_scratch():
+                self.answers.merge(first_fresh_versions(self.watches, versions).withColumn("earliness", earliness))
 
-    def answers(self, stream: DataFrame) -> DataFrame:
-        strict = F.col("kind") == "updated"
-        watched = named_object(self.watches.where(strict | ((F.col("kind") == "pickup") & ~has_pattern())))
-        qualifying = stream.join(watched, OBJECT).where(F.when(strict, is_updated()).otherwise(is_new_enough()))
-        earliest = F.min(F.struct("modified_at", "version_id")).alias("earliest")
-        return qualifying.groupBy("watch_id").agg(earliest).select("watch_id", "earliest.*")
+        return stream.writeStream.foreachBatch(merge)
+
+    def read(self) -> DataFrame:
+        return self.answers.read().drop("earliness")
 
 
-class DailyVolumeCheck(CurrentAnswers):
+class DailyVolumeCheck(StreamJob):
     """Each dataset's row count per day against ``days_back`` days earlier.
 
     The state is two counters per dataset and day. It has no watermark, so a row of any age corrects
-    both its own day and the day that uses it as a baseline.
+    both its own day and the day that uses it as a baseline. Only changed verdicts are written.
     """
 
-    SCHEMA = "dataset string, ds date, current_count bigint, baseline_count bigint, ratio double, status string"
+    _SCHEMA = """
+        dataset string, ds date, current_count bigint, baseline_count bigint, ratio double, status string,
+        batch_id bigint
+    """
 
     def __init__(self, root: Location, threshold: float, days_back: int):
-        super().__init__(root, self.SCHEMA, ["dataset", "ds"])
+        super().__init__(root)
         self.threshold = threshold
         self.days_back = abs(days_back)
+        self.verdicts = KeyedTable(root / "verdicts", self._SCHEMA, keys=["dataset", "ds"], order=["batch_id"])
 
-    def answers(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.select("dataset", parse_day(F.col("ds")).alias("day")).where(F.col("day").isNotNull())
         # Counting each row for both days that it bears on spares a join of the aggregate with itself.
         roles = F.posexplode(F.array("day", F.date_add("day", self.days_back))).alias("role", "ds")
@@ -85,8 +71,15 @@ class DailyVolumeCheck(CurrentAnswers):
                 F.count_if(F.col("role") == 1).alias("baseline_value"),
             )
         )
-        judged = judge_change(counts.where(F.col("current_value") > 0), max_over_min, self.threshold, True)
-        return judged.withColumnsRenamed({"current_value": "current_count", "baseline_value": "baseline_count"})
+        return counts.writeStream.outputMode("update").foreachBatch(self._merge)
+
+    def read(self) -> DataFrame:
+        return self.verdicts.read().drop("batch_id")
+
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
+        judged = judge_change(changed.where(F.col("current_value") > 0), max_over_min, self.threshold, True)
+        named = judged.withColumnsRenamed({"current_value": "current_count", "baseline_value": "baseline_count"})
+        self.verdicts.merge(named.withColumn("batch_id", F.lit(batch_id)))
 
 
 class ResultUpsert(StreamJob):

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate.operators import presence
+from tablegate.operators import freshness, presence
 from tablegate.operators.objects import common_prefixes, first_match, list_level
-from tablegate.sources.inventory import list_files
+from tablegate.sources.inventory import as_objects, list_files
 from tests.helpers import at, column_of, objects, rows_of, watches
 
 
@@ -60,7 +60,7 @@ def test_conditions_apply_to_the_matches_and_not_to_their_whole_folder(spark):
 
 def test_updated_means_strictly_after_and_missing_is_an_error(spark):
     asked = watches(spark, {"cutoff": at(-0.000001)}, {"cutoff": at(0)}, {}, {"subject": "gone"}, subject="k")
-    verdicts = presence.updated_after(asked, objects(spark, "k"))
+    verdicts = freshness.updated_after(asked, objects(spark, "k"))
     assert column_of(verdicts, "status") == ["success", "pending", "pending", "error"]
 
 
@@ -68,7 +68,7 @@ def test_a_stale_first_match_stays_pending_though_a_later_one_is_fresh(spark):
     stale, fresh = {"object_key": "in/a", "modified_at": at(5.9)}, {"object_key": "in/b", "modified_at": at(99)}
     stored = objects(spark, stale, fresh)
     asked = watches(spark, {"cutoff": at(5)}, {"cutoff": at(5.5)}, {"pattern": "c*"}, subject="in", pattern="*")
-    assert rows_of(presence.pick_up(asked, stored)) == [
+    assert rows_of(freshness.pick_up(asked, stored)) == [
         (1, "in/a", at(5.9), "success"),
         (2, "in/a", at(5.9), "pending"),
         (3, None, None, "pending"),
@@ -88,6 +88,14 @@ def test_inventory_lists_hidden_and_empty_files_at_any_depth(spark, tmp_path):
         assert modified_at.timestamp() == pytest.approx((root / key).stat().st_mtime, abs=0.001)
 
 
+def test_watches_can_wait_for_a_marker_in_a_real_folder(spark, tmp_path):
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "_SUCCESS").touch()
+    asked = watches(spark, {"targets": ["*/_SUCCESS"]}, {"targets": ["*.csv"]})
+    verdicts = presence.patterns_present(asked, as_objects(list_files(spark, str(tmp_path)), "b"))
+    assert column_of(verdicts, "status") == ["success", "pending"]
+
+
 def test_inventory_refuses_a_missing_root(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "absent"))

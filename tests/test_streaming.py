@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from tablegate.sources.storage import Location
 from tablegate.streaming.appends import DelimitedIngest, LogArchive, ObjectArrivals
 from tablegate.streaming.base import read_folder
 from tablegate.streaming.completion import KeysComplete, PartitionsComplete
@@ -40,20 +41,33 @@ def forget_last_commit(tmp_path):
         file.unlink(missing_ok=True)
 
 
-def test_an_object_arrives_once_per_watch(spark, root, deliver):
+@pytest.mark.parametrize("remember", [None, "1 day"])
+def test_an_object_arrives_once_per_watch(spark, root, deliver, remember):
     def job():
-        return ObjectArrivals(root, watches(spark, {"targets": ["*.csv", "a*"]}, {"targets": ["b*"]}))
+        return ObjectArrivals(root, watches(spark, {"targets": ["*.csv", "a*"]}, {"targets": ["b*"]}), remember)
 
     assert deliver(job, objects(spark, "a.csv", "a.csv", "c.txt")) == [(1, "b", "a.csv")]
     assert deliver(job, objects(spark, "a.csv", "b.csv")) == [(1, "b", "a.csv"), (1, "b", "b.csv"), (2, "b", "b.csv")]
 
 
-@pytest.mark.parametrize("remember", [None, "1 day"])
-def test_archive_keeps_late_lines_and_drops_copies(spark, root, deliver, remember):
-    new, old = {"event_id": 1, "ts_ms": 2**41}, {"event_id": 2, "ts_ms": 0}
-    deliver(lambda: LogArchive(root, remember), table(spark, "log_events", new))
-    archived = deliver(lambda: LogArchive(root, remember), table(spark, "log_events", new, old, old))
-    assert [line[0] for line in archived] == [1, 2]
+def test_a_stream_is_salted_against_watches_too_many_to_broadcast(cluster_like, tmp_path):
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    root = Location(cluster_like, str(tmp_path))
+    landed = (root / "landed").save(objects(cluster_like, *(f"{n}.csv" for n in range(50))))
+    job = ObjectArrivals(root, watches(cluster_like, {"targets": ["*.csv"]}))
+    job.catch_up(read_folder(cluster_like, (root / "landed").uri, landed.schema))
+    assert rows_of(job.read(), "object_key") == rows_of(landed, "object_key")
+
+
+def test_archive_keeps_late_lines_and_drops_copies_of_any_age(spark, root, tmp_path, deliver):
+    def lines(*seconds):
+        return table(spark, "log_events", *({"event_id": second, "ingested_at": at(second)} for second in seconds))
+
+    for batch in ([50, 50], [9000], [7], []):
+        deliver(lambda: LogArchive(root), lines(*batch))
+    deliver(lambda: LogArchive(root), lines(9000, 9001))
+    forget_last_commit(tmp_path)
+    assert [line[0] for line in deliver(lambda: LogArchive(root), lines(50, 7, 8))] == [7, 8, 50, 9000, 9001]
 
 
 def test_files_are_ingested_once_even_if_a_batch_is_replayed(spark, root, tmp_path, deliver):
