@@ -27,7 +27,7 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
     modified, is_updated = modification_times(objects), F.col("modified_at") >= updated_from()
     files = _all_targets(watches, modified, objects_exist=F.col("found"), objects_updated=is_updated)
     prefixes = watches.select("watch_id", F.col("scope").alias("bucket"), F.col("subject").alias("prefix"))
-    prefixes = with_found(prefixes, under_prefixes(objects, prefixes), PREFIX)
+    prefixes = with_found(prefixes, under_prefixes(objects.select(*OBJECT), prefixes), PREFIX)
     prefixes = prefixes.select("watch_id", F.col("found").alias("prefix_exists"))
     quiet = F.col("quiet_status")
     status = (

@@ -12,7 +12,8 @@ from tablegate.functions.paths import as_folder
 from tablegate.functions.status import ERROR, success_or_pending
 from tablegate.functions.times import instant, just_after, next_whole_second
 from tablegate.functions.values import is_true
-from tablegate.operators.joins import look_up, narrowed, spread_join, wildcard_join
+from tablegate.operators.joins import look_up, narrowed, spread_join
+from tablegate.operators.matching import wildcard_join
 from tablegate.operators.objects import OBJECT, VERSION_ORDER, modification_times, with_names
 from tablegate.operators.ordering import least_from
 
@@ -55,7 +56,8 @@ def pick_up(watches: DataFrame, objects: DataFrame) -> DataFrame:
     subject = F.col("subject")
     folder = F.when(subject == "", subject).otherwise(as_folder(subject))
     searches = watches.where(has_pattern()).withColumns({"bucket": F.col("scope"), "folder": folder})
-    matched = wildcard_join(with_names(objects), searches.select(*search).distinct(), ["bucket", "folder"], "name")
+    files = with_names(objects.select(*OBJECT, "modified_at"))
+    matched = wildcard_join(files, searches.select(*search).distinct(), ["bucket", "folder"], "name")
     first_key_newest_version = F.struct("object_key", -F.unix_micros("modified_at"))
     first = F.min_by(F.struct("object_key", "modified_at"), first_key_newest_version).alias("first")
     by_pattern = spread_join(searches, matched.groupBy(*search).agg(first).select(*search, "first.*"), search, "left")
@@ -76,6 +78,5 @@ def first_fresh_versions(watches: DataFrame, objects: DataFrame) -> DataFrame:
     kind = F.col("kind")
     since = F.when(kind == "updated", updated_from()).when((kind == "pickup") & ~has_pattern(), new_enough_from())
     probes = named_object(watches).select("watch_id", *OBJECT, since.alias("modified_at")).dropna()
-    versions = spread_join(narrowed(objects, probes, OBJECT), probes.select(*OBJECT).distinct(), OBJECT, "left_semi")
-    versions = versions.withColumn("version", F.struct(*VERSION_ORDER))
+    versions = narrowed(objects, probes, OBJECT).withColumn("version", F.struct(*VERSION_ORDER))
     return least_from(probes, versions, OBJECT, "modified_at", "version").select("watch_id", "version.*").dropna()

@@ -6,9 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.paths import folder_of
-from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
-from tablegate.sources.workspace import is_small, materialize_if_large
+from tablegate.sources.workspace import can_broadcast, is_small, materialize_if_large
 
 STREAM_SALTS = 16
 
@@ -26,16 +24,13 @@ def spread_join(
 
     A stream gets no adaptive execution, so on the left it is salted instead.
     """
-    if left.isStreaming and "_salt" not in on and not is_small(right := materialize_if_large(right)):
-        salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), STREAM_SALTS))
-        copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-        return spread_join(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
-    aliases = {name: f"_right_{name}" for name in on}
-    right = right.withColumnsRenamed(aliases)
-    equal = F.equal_null if nulls_match else operator.eq
-    same_hash = F.xxhash64(*on) == _hash_as(left, on, right, list(aliases.values()))
-    same_keys = [equal(F.col(name), F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right, [same_hash, *same_keys], how).drop(*aliases.values())
+    if left.isStreaming:
+        right = materialize_if_large(right)
+        if not can_broadcast(right):
+            salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), STREAM_SALTS))
+            copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+            return _join_by_hash(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
+    return _join_by_hash(left, right, on, how, nulls_match)
 
 
 def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -48,7 +43,16 @@ def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataF
     if is_small(facts):
         return facts
     wanted = materialize_if_large(questions.select(_hash_as(facts, on, questions, on).alias("_wanted")).distinct())
-    return facts.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi") if is_small(wanted) else facts
+    return facts.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi") if can_broadcast(wanted) else facts
+
+
+def without_copies(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The facts without their repeats, if joining them to the lookup will shuffle them.
+
+    Copies of one row compress so well that adaptive execution, which weighs bytes, would not see how
+    many of them go to one task. A broadcast join moves nothing, and they can wait for the next aggregate.
+    """
+    return facts if facts.isStreaming or is_small(facts) or can_broadcast(lookup) else facts.distinct()
 
 
 def look_up(questions: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -56,90 +60,17 @@ def look_up(questions: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFr
     return spread_join(questions, narrowed(facts, questions, on), on, "left")
 
 
+def _join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    aliases = {name: f"_right_{name}" for name in on}
+    right = right.withColumnsRenamed(aliases)
+    equal = F.equal_null if nulls_match else operator.eq
+    same_hash = F.xxhash64(*on) == _hash_as(left, on, right, list(aliases.values()))
+    same_keys = [equal(F.col(name), F.col(alias)) for name, alias in aliases.items()]
+    return left.join(right, [same_hash, *same_keys], how).drop(*aliases.values())
+
+
 def _hash_as(model: DataFrame, model_keys: Sequence[str], rows: DataFrame, keys: Sequence[str]) -> Column:
     """The hash of the rows' keys in the types of the model's, since an int hashes unlike an equal long."""
     own_types, model_types = dict(rows.dtypes), dict(model.dtypes)
     typed = ((name, model_types[model_key]) for name, model_key in zip(keys, model_keys))
     return F.xxhash64(*(name if own_types[name] == kind else F.col(name).try_cast(kind) for name, kind in typed))
-
-
-def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/") -> DataFrame:
-    """Each row once for every folder above its path, from the empty root down, as column ``name``."""
-    levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), _occurrences(path, F.lit(delimiter)))))
-    above = _before_nth(path, F.lit(delimiter), F.col("_level"))
-    folder = F.when(F.col("_level") == 0, "").otherwise(F.concat(above, F.lit(delimiter)))
-    return levels.withColumn(name, folder).drop("_level")
-
-
-def prefix_join(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Pair each object with the rows of ``prefixes`` whose ``prefix`` starts its key, per ``bucket``.
-
-    A key never meets a prefix that it does not start with. It learns, from each folder above it, how
-    long the prefixes ending in that folder are, is cut to those lengths, and joins on equality.
-    A folder's list of lengths is no longer than its longest name.
-    """
-    key = F.col("object_key")
-    prefixes = materialize_if_large(prefixes.withColumn("_anchor", folder_of(F.col("prefix"))))
-    lengths = prefixes.groupBy("bucket", "_anchor").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
-    probes = (
-        spread_join(with_ancestors(objects, key, "_anchor"), lengths, ["bucket", "_anchor"])
-        .withColumn("_length", F.explode("_lengths"))
-        .where(F.col("_length") <= F.length(key))
-        .select(*objects.columns, "_anchor", F.left(key, F.col("_length")).alias("prefix"))
-    )
-    return spread_join(probes, prefixes, ["bucket", "_anchor", "prefix"]).drop("_anchor")
-
-
-def regex_join(
-    rows: DataFrame, patterns: DataFrame, on: Sequence[str], text: Column, regex: Column, literals: Literals
-) -> DataFrame:
-    """Pair rows with the patterns that agree with them in ``on`` and whose regex accepts their text.
-
-    This is :func:`prefix_join` with three cuts instead of one. The regex runs only on pairs that
-    already agree in the pattern's literal head, its literal tail and the longest literal in between,
-    so even ``*2025-03-04*.csv`` meets just that day's CSV files. The number of cuts depends on the
-    lengths of the literals and not on how many patterns there are.
-    """
-    parts = {"_head": literals.head, "_middle": literals.middle, "_tail": literals.tail}
-    patterns = patterns.withColumns({**parts, "_regex": regex})
-    patterns = materialize_if_large(patterns.withColumn("_anchor", folder_of(F.col("_head"))))
-    widths = [F.length(part).alias(f"{part}_width") for part in parts]
-    shape = F.struct(*widths, F.substring("_middle", 1, 1).alias("_opener"))
-    shapes = patterns.groupBy(*on, "_anchor").agg(F.collect_set(shape).alias("_shapes"))
-
-    anchored = spread_join(with_ancestors(rows, text, "_anchor"), shapes, [*on, "_anchor"])
-    probes = _cut(anchored.select("*", F.inline("_shapes")), text).select(*rows.columns, "_anchor", *parts)
-    candidates = spread_join(probes, patterns, [*on, "_anchor", *parts])
-    return candidates.where(F.regexp_like(text, F.col("_regex"))).drop("_anchor", "_regex", *parts)
-
-
-def _cut(shaped: DataFrame, text: Column) -> DataFrame:
-    """Cut each text to the widths of its shape, once for every different middle that has the right opener."""
-    head, middle, tail = (F.col(f"_{part}_width") for part in ("head", "middle", "tail"))
-    opener, start = F.col("_opener"), F.col("_start")
-    openings = F.when(middle == 0, 1).otherwise(_occurrences(text, opener))
-    return (
-        shaped.where((head + middle + tail <= F.length(text)) & text.contains(opener))
-        .withColumn("_nth", F.explode(F.sequence(F.lit(1), openings)))
-        .withColumn("_start", F.length(_before_nth(text, opener, F.col("_nth"))) + 1)
-        .where(start + middle - 1 <= F.length(text))
-        .withColumn("_middle", F.substr(text, start, middle))
-        .where(F.instr(text, F.col("_middle")) == start)
-        .withColumns({"_head": F.left(text, head), "_tail": F.right(text, tail)})
-    )
-
-
-def _occurrences(text: Column, part: Column) -> Column:
-    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
-
-
-def _before_nth(text: Column, part: Column, nth: Column) -> Column:
-    return F.call_function("substring_index", text, part, nth)
-
-
-def wildcard_join(
-    objects: DataFrame, patterns: DataFrame, on: Sequence[str] = ("bucket",), text: str = "object_key"
-) -> DataFrame:
-    """Pair each object with the rows of ``patterns`` whose wildcard ``pattern`` matches it whole."""
-    pattern = F.col("pattern")
-    return regex_join(objects, patterns, on, F.col(text), wildcard_regex(pattern), wildcard_literals(pattern))

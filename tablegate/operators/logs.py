@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.values import or_zero
-from tablegate.operators.joins import spread_join, with_ancestors
+from tablegate.operators.joins import narrowed, spread_join, without_copies
+from tablegate.operators.matching import with_ancestors
 from tablegate.operators.ordering import first_rows, number_rows
 from tablegate.sources.workspace import materialize_if_large
 
@@ -36,9 +37,11 @@ def top_streams(events: DataFrame, ordering: str, count: int, prefix: str = "")
 
 def log_positions(events: DataFrame) -> DataFrame:
     """Each stream's cursor: its last timestamp, and how many lines with it a reader has to skip."""
-    ends = events.groupBy(*STREAM).agg(F.max("ts_ms").alias("ts_ms"))
+    end = [*STREAM, "ts_ms"]
+    ends = materialize_if_large(events.groupBy(*STREAM).agg(F.max("ts_ms").alias("ts_ms")))
+    candidates = without_copies(narrowed(events.select(*end, "event_id"), ends, end), ends)
     return (
-        spread_join(events, materialize_if_large(ends), [*STREAM, "ts_ms"], "left_semi")
+        spread_join(candidates, ends, end, "left_semi")
         .groupBy(*STREAM, F.col("ts_ms").alias("last_ts_ms"))
         .agg(F.count_distinct("event_id").alias("skip_count"))
     )
@@ -50,7 +53,7 @@ def resume_logs(events: DataFrame, positions: DataFrame) -> DataFrame:
     A line that turns up behind its cursor is not returned. To miss none, follow the order of arrival
     with :class:`~tablegate.stores.logs.LogCollector`.
     """
-    placed = spread_join(events.select(*LINE), positions, STREAM, "left")
+    placed = spread_join(without_copies(events.select(*LINE), positions), positions, STREAM, "left")
     placed = placed.fillna({"last_ts_ms": 0, "skip_count": 0})
     later = placed.where(F.col("ts_ms") > F.col("last_ts_ms")).select(*LINE).distinct()
     at_cursor = placed.where(F.col("ts_ms") == F.col("last_ts_ms")).distinct()
@@ -61,6 +64,7 @@ def resume_logs(events: DataFrame, positions: DataFrame) -> DataFrame:
 def advance_positions(positions: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The cursors after reading ``new_lines``. Lines at a cursor's own time add to its skip count."""
     both = positions.unionByName(log_positions(new_lines))
+    # A stream has at most two rows here, its old cursor and its new one.
     newest = F.col("last_ts_ms") == F.max("last_ts_ms").over(Window.partitionBy(*STREAM))
     kept = both.withColumn("newest", newest).where("newest")
     return kept.groupBy(*STREAM, "last_ts_ms").agg(F.sum("skip_count").alias("skip_count"))
@@ -71,9 +75,9 @@ def job_lines(events: DataFrame, jobs: DataFrame) -> DataFrame:
 
     A job's streams are those named ``<job_name>/...``, in any group.
     """
-    names = jobs.select("job_name", F.concat("job_name", F.lit("/")).alias("owner")).distinct()
-    owned = with_ancestors(events, F.col("log_stream"), "owner").where(F.col("owner") != "")
-    return spread_join(owned, materialize_if_large(names), ["owner"]).select("job_name", *events.columns)
+    names = materialize_if_large(jobs.select("job_name", F.concat("job_name", F.lit("/")).alias("owner")).distinct())
+    owned = with_ancestors(without_copies(events, names), F.col("log_stream"), "owner").where(F.col("owner") != "")
+    return spread_join(owned, names, ["owner"]).select("job_name", *events.columns)
 
 
 def log_tails(jobs: DataFrame, events: DataFrame, count: int) -> DataFrame:

@@ -14,7 +14,8 @@ from tablegate.functions.paths import after, folder_of, name_of
 from tablegate.functions.patterns import wildcard_regex
 from tablegate.functions.status import PENDING, SUCCESS
 from tablegate.functions.values import entries
-from tablegate.operators.joins import prefix_join, spread_join, wildcard_join
+from tablegate.operators.joins import spread_join
+from tablegate.operators.matching import prefix_join, wildcard_join
 from tablegate.operators.ordering import latest
 from tablegate.sources.workspace import materialize_if_large
 
@@ -102,7 +103,7 @@ def common_prefixes(watches: DataFrame, objects: DataFrame, delimiter: str = "/"
     prefixes = watch_targets(watches, "prefix")
     folder = F.concat("prefix", F.substring_index(_rest(), delimiter, 1), F.lit(delimiter))
     folders = (
-        under_prefixes(objects, prefixes)
+        under_prefixes(objects.select(*OBJECT), prefixes)
         .where(_rest().contains(delimiter))
         .groupBy(*PREFIX, folder.alias("folder"))
         .agg(F.count_distinct("object_key").alias("key_count"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import spread_join, without_copies
 from tablegate.sources.workspace import materialize, materialize_if_large
 
 SLICE_SECONDS = 600
@@ -47,8 +47,9 @@ def first_distinct_rows(rows: DataFrame, by: Sequence[str], row_id: str, count:
     the greatest of them bounds the ids that are wanted, and only rows within that bound move on.
     """
     least = rows.groupBy(*by, F.pmod(F.xxhash64(row_id), 2 * count)).agg(F.min(row_id).alias("_bound"))
-    bounds = first_rows(least, by, ["_bound"], count, name).where(F.col(name) == count).select(*by, "_bound")
-    bounded = spread_join(rows, materialize_if_large(bounds), by, "left", nulls_match=True)
+    nth_least = first_rows(least, by, ["_bound"], count, name).where(F.col(name) == count)
+    bounds = materialize_if_large(nth_least.select(*by, "_bound"))
+    bounded = spread_join(without_copies(rows, bounds), bounds, by, "left", nulls_match=True)
     wanted = bounded.where(F.col("_bound").isNull() | (F.col(row_id) <= F.col("_bound")))
     return first_rows(wanted.select(*rows.columns).distinct(), by, [row_id], count, name)
 
@@ -75,7 +76,8 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
 def look_back(rows: DataFrame, by: Sequence[str], time: str, folds: Mapping[str, Fold]) -> DataFrame:
     """Add a column per fold, aggregated over the earlier rows of the group; null for its first row.
 
-    A group has one row per instant, and no instant is null.
+    A group has one row per instant, and no instant is null. Unless all the input is small, each group
+    is cut into slices of time that are worked on side by side.
     """
     return _fold_over_time(rows, by, time, folds, F.asc_nulls_first)
 
@@ -98,7 +100,11 @@ def _fold_over_time(
         return {name: combine(name).over(preceding) for name, (combine, _) in folds.items()}
 
     inputs = {name: value for name, (_, value) in folds.items()}
-    sliced = rows.withColumns({**inputs, "_slice": F.floor(F.unix_seconds(time) / SLICE_SECONDS)})
+    if is_small(rows):
+        return rows.withColumns(inputs).withColumns(over_preceding(by, time))
+
+    time_slice = F.floor(F.unix_seconds(time) / SLICE_SECONDS)
+    sliced = materialize(rows).withColumns({**inputs, "_slice": time_slice})
     totals = [combine(name).alias(name) for name, (combine, _) in folds.items()]
     # What the slices before contribute enters each slice as one timeless row, which sorts first.
     carried = sliced.groupBy(*by, "_slice").agg(*totals).withColumns(over_preceding(by, "_slice"))

@@ -10,7 +10,8 @@ from tablegate.functions.paths import as_folder, folder_of, url_bucket, url_key
 from tablegate.functions.patterns import glob_literals, glob_regex
 from tablegate.functions.status import success_or_pending
 from tablegate.functions.values import count_of, entries, is_true, or_zero
-from tablegate.operators.joins import look_up, regex_join, spread_join, with_ancestors
+from tablegate.operators.joins import look_up, spread_join
+from tablegate.operators.matching import regex_join, with_ancestors
 from tablegate.operators.objects import (
     OBJECT,
     PATTERN,
@@ -55,13 +56,15 @@ def keys_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
 def patterns_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every wildcard in a watch's ``targets`` matches some object."""
     patterns = watch_targets(watches, "pattern")
-    return _all_found(watches, with_found(patterns, under_wildcards(objects, patterns), PATTERN), "pattern_count")
+    matches = under_wildcards(objects.select(*OBJECT), patterns)
+    return _all_found(watches, with_found(patterns, matches, PATTERN), "pattern_count")
 
 
 def prefixes_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every prefix in a watch's ``targets`` starts some key."""
     prefixes = watch_targets(watches, "prefix")
-    return _all_found(watches, with_found(prefixes, under_prefixes(objects, prefixes), PREFIX), "prefix_count")
+    matches = under_prefixes(objects.select(*OBJECT), prefixes)
+    return _all_found(watches, with_found(prefixes, matches, PREFIX), "prefix_count")
 
 
 def _all_found(watches: DataFrame, targets: DataFrame, total_name: str) -> DataFrame:
@@ -93,7 +96,7 @@ def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
     glob = ["bucket", "subject", "is_recursive"]
     asked = watches.withColumns({"bucket": F.col("scope"), "is_recursive": is_true(F.col("is_recursive"))})
     matched = regex_join(
-        objects.where(~F.col("object_key").endswith("/")),
+        objects.select(*OBJECT).where(~F.col("object_key").endswith("/")),
         asked.select(*glob).distinct(),
         ["bucket"],
         F.concat("object_key", F.lit("/")),

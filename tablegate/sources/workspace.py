@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,10 +90,20 @@ def short_lived_scratch() -> Iterator[None]:
             scratch.remove()
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark rates the rows small enough to broadcast them in a join."""
+    return _within_broadcast_limit(rows, [rows._jdf.queryExecution().optimizedPlan()])
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark rates the rows small enough to broadcast them."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the rows, or else all tables that they come from, are within the broadcast limit."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return _within_broadcast_limit(rows, map(inputs.apply, range(inputs.size()))) or can_broadcast(rows)
+
+
+def _within_broadcast_limit(rows: DataFrame, plans: Iterable[JavaObject]) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return all(int(str(plan.stats().sizeInBytes())) <= limit for plan in plans)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ class KeysUnchanged(SettlingJob):
         else:
             kept = step.recall("listings").withColumn("judged", polled_at < step.previous_frontier)
             clocks = step.recall("outcomes").where(F.col("status") == PENDING)
-        polls = spread_join(rows.unionByName(kept, allowMissingColumns=True), clocks, ["watch_id"])
+        polls = spread_join(rows.distinct().unionByName(kept, allowMissingColumns=True), clocks, ["watch_id"])
         needed = (polled_at == clock) | ((polled_at > clock) & ~is_true(F.col("judged")))
         polls = step.keep("listings", polls.where(needed).select(*listings.LISTING, "object_key"))
 

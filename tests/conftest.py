@@ -40,6 +40,14 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["as small", "as large"])
+def any_size(spark, request):
+    """One session to which the tests' tables are small, and one that can broadcast nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

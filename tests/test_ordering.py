@@ -21,10 +21,10 @@ def test_rows_are_numbered_across_pieces_even_if_all_times_tie(cluster_like):
         assert numbers == list(range(1, len(numbers) + 1))
 
 
-def test_folds_carry_across_time_slices(spark):
+def test_folds_carry_across_time_slices(any_size):
     rng = random.Random(2)
     rows = [(rng.choice(GROUPS), at(second), rng.choice([None, 1, 5])) for second in rng.sample(range(-3000, 3000), 80)]
-    table, folds = frame(spark, "g string, t timestamp, v int", *rows), {"total": (F.sum, F.col("v"))}
+    table, folds = frame(any_size, "g string, t timestamp, v int", *rows), {"total": (F.sum, F.col("v"))}
 
     def total(group, keep):
         return sum(v for g, t, v in rows if g == group and keep(t) and v) or None

@@ -7,7 +7,7 @@ from pathlib import Path
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tablegate.operators.joins import prefix_join, wildcard_join
+from tablegate.operators.matching import prefix_join, wildcard_join
 from tablegate.operators.presence import match_path_glob
 from tests.helpers import column_of, frame, objects, rows_of, watches
 

@@ -15,7 +15,7 @@ from tests.helpers import assert_matches_sql, frame, plan_of, rows_of
 SIZE_DEPENDENT_JOBS = """
     match_prefix match_wildcard remote_file_pickup named_partitions_present upstream_task_status check_interval_ratio
     upload_complete_gate job_outcomes failed_job_log_tail merge_log_streams table_preview
-    check_folders_with_user_function
+    check_folders_with_user_function job_wait_with_limits log_positions
 """.split()
 
 

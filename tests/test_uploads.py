@@ -24,7 +24,7 @@ def replay_one_by_one(watch, history, by_set):
 
 
 @pytest.mark.parametrize("by_set", [False, True])
-def test_replay_agrees_with_a_plain_loop(spark, by_set):
+def test_replay_agrees_with_a_plain_loop(any_size, by_set):
     rng = random.Random(3)
     asked, polls, expected = [], [], []
     for watch_id in range(1, 301):
@@ -41,7 +41,8 @@ def test_replay_agrees_with_a_plain_loop(spark, by_set):
             polls += [{"watch_id": watch_id, "polled_at": at(second), "object_key": key} for key in keys or [None]] * 2
         asked.append(watch)
         expected.append((watch_id, *replay_one_by_one(watch, history, by_set)))
-    assert rows_of(keys_unchanged(watches(spark, *asked), table(spark, "listing_polls", *polls), by_set)) == expected
+    verdicts = keys_unchanged(watches(any_size, *asked), table(any_size, "listing_polls", *polls), by_set)
+    assert rows_of(verdicts) == expected
 
 
 def test_a_swap_is_quiet_by_count_and_a_deletion_by_set(spark):
