@@ -51,11 +51,13 @@ def wildcard_literals(pattern: Column) -> Literals:
 
 def glob_literals(pattern: Column) -> Literals:
     """The same for the texts that :func:`glob_regex` accepts, which may end in anything."""
-    return _literals(F.concat(F.regexp_replace(pattern, _GLOB_SET, "?"), F.lit("/*")))
+    setless = F.concat(F.regexp_replace(pattern, _GLOB_SET, "?"), F.lit("/*"))
+    # "**" may match no name at all, and then its slash is not there either.
+    return _literals(F.replace(setless, F.lit("**/"), F.lit("*")))
 
 
 def _literals(setless: Column) -> Literals:
-    starred = F.translate(setless, "?", "*")
+    starred = F.replace(setless, F.lit("?"), F.lit("*"))
     head = F.substring_index(starred, "*", 1)
     rest = after(starred, head)
     inner = F.regexp_extract_all(rest, F.lit(r"[^*]++(?=\*)"), 0)

@@ -8,7 +8,15 @@ from tablegate.functions.values import entries, is_true
 from tablegate.operators.freshness import updated_from
 from tablegate.operators.joins import look_up
 from tablegate.operators.listings import keys_unchanged
-from tablegate.operators.objects import OBJECT, PREFIX, current_objects, modification_times, under_prefixes, with_found
+from tablegate.operators.objects import (
+    OBJECT,
+    PREFIX,
+    SIGHTING,
+    current_objects,
+    modification_times,
+    under_prefixes,
+    with_found,
+)
 
 
 def delivery_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame, larger_than: int) -> DataFrame:
@@ -27,7 +35,7 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
     modified, is_updated = modification_times(objects), F.col("modified_at") >= updated_from()
     files = _all_targets(watches, modified, objects_exist=F.col("found"), objects_updated=is_updated)
     prefixes = watches.select("watch_id", F.col("scope").alias("bucket"), F.col("subject").alias("prefix"))
-    prefixes = with_found(prefixes, under_prefixes(objects.select(*OBJECT), prefixes), PREFIX)
+    prefixes = with_found(prefixes, under_prefixes(objects.select(*SIGHTING), prefixes), PREFIX)
     prefixes = prefixes.select("watch_id", F.col("found").alias("prefix_exists"))
     quiet = F.col("quiet_status")
     status = (

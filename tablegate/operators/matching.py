@@ -3,6 +3,7 @@
 Rows that repeat may come out once or repeated, so callers reduce the matches to what they need.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.paths import folder_of
 from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
+from tablegate.functions.values import evaluated_once
 from tablegate.operators.joins import narrowed, spread_join, without_copies
 from tablegate.sources.workspace import is_small, materialize_if_large
 
@@ -48,28 +50,43 @@ def regex_join(
 
     This is :func:`prefix_join` with three cuts instead of one. The regex runs only on pairs that
     already agree in the pattern's literal head, its literal tail and the longest literal in between,
-    so even ``*2025-03-04*.csv`` meets just that day's CSV files. The number of cuts depends on the
-    lengths of the literals and not on how many patterns there are.
+    so even ``*2025-03-04*.csv`` meets just that day's CSV files. Patterns whose literals have the
+    same shape share their cuts, so the cuts of a key do not grow with the number of patterns.
     """
     parts = {"_head": literals.head, "_middle": literals.middle, "_tail": literals.tail}
-    patterns = patterns.withColumns({**parts, "_regex": regex})
+    compiled = F.struct(*(value.alias(name) for name, value in {**parts, "_regex": regex}.items()))
+    patterns = patterns.withColumn("_compiled", evaluated_once(compiled)).select(*patterns.columns, "_compiled.*")
     patterns = materialize_if_large(patterns.withColumn("_anchor", folder_of(F.col("_head"))))
-    widths = [F.length(part).alias(f"{part}_width") for part in parts]
-    shape = F.struct(*widths, F.substring("_middle", 1, 1).alias("_opener"))
+    # A middle can only be where its first character is.
+    finder = F.format_string(r"(?s)(?=(\Q%s\E.{%d}))", F.substring("_middle", 1, 1), F.length("_middle") - 1)
+    shape = F.struct(
+        F.length("_head").alias("_head_width"),
+        F.when(F.col("_middle") != "", finder).alias("_middle_finder"),
+        F.length("_tail").alias("_tail_width"),
+        F.substring("_tail", -1, 1).alias("_last_character"),
+    )
     shapes = patterns.groupBy(*on, "_anchor").agg(F.collect_set(shape).alias("_shapes"))
 
-    shaped = _anchored(rows, text, shapes, on).select("*", F.inline("_shapes"))
-    probes = _cut(shaped, text).select(*rows.columns, "_anchor", *parts)
+    middles = F.array_distinct(F.regexp_extract_all(text, F.col("_middle_finder"), 1))
+    head_width, tail_width = F.col("_head_width"), F.col("_tail_width")
+    probes = (
+        _anchored(rows, text, shapes, on)
+        .select("*", F.inline("_shapes"))
+        .where(text.endswith(F.col("_last_character")) & (head_width + tail_width <= F.length(text)))
+        .withColumns({"_head": F.left(text, head_width), "_tail": F.right(text, tail_width)})
+        .withColumn("_middle", F.explode(F.coalesce(middles, F.lit([""]))))
+        .select(*rows.columns, "_anchor", *parts)
+    )
     candidates = spread_join(probes, patterns, [*on, "_anchor", *parts])
     return candidates.where(F.regexp_like(text, F.col("_regex"))).drop("_anchor", "_regex", *parts)
 
 
 def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/") -> DataFrame:
     """Each row once for every folder above its path, from the empty root down, as column ``name``."""
-    levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), _occurrences(path, F.lit(delimiter)))))
-    above = _before_nth(path, F.lit(delimiter), F.col("_level"))
-    folder = F.when(F.col("_level") == 0, "").otherwise(F.concat(above, F.lit(delimiter)))
-    return levels.withColumn(name, folder).drop("_level")
+    split = rows.withColumn("_names", F.split(path, re.escape(delimiter)))
+    levels = split.select("*", F.posexplode("_names").alias("_level", "_name"))
+    folder = F.concat_ws(delimiter, F.slice("_names", 1, F.col("_level")), F.lit(""))
+    return levels.select(*rows.columns, folder.alias(name))
 
 
 def _anchored(rows: DataFrame, path: Column, anchors: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -79,27 +96,3 @@ def _anchored(rows: DataFrame, path: Column, anchors: DataFrame, on: Sequence[st
     if not (rows.isStreaming or is_small(anchors)):
         folders = narrowed(folders, anchors, anchor)
     return spread_join(folders, anchors, anchor)
-
-
-def _cut(shaped: DataFrame, text: Column) -> DataFrame:
-    """Cut each text to the widths of its shape, once for every different middle that has the right opener."""
-    head, middle, tail = (F.col(f"_{part}_width") for part in ("head", "middle", "tail"))
-    opener, start = F.col("_opener"), F.col("_start")
-    openings = F.when(middle == 0, 1).otherwise(_occurrences(text, opener))
-    return (
-        shaped.where((head + middle + tail <= F.length(text)) & text.contains(opener))
-        .withColumn("_nth", F.explode(F.sequence(F.lit(1), openings)))
-        .withColumn("_start", F.length(_before_nth(text, opener, F.col("_nth"))) + 1)
-        .where(start + middle - 1 <= F.length(text))
-        .withColumn("_middle", F.substr(text, start, middle))
-        .where(F.instr(text, F.col("_middle")) == start)
-        .withColumns({"_head": F.left(text, head), "_tail": F.right(text, tail)})
-    )
-
-
-def _occurrences(text: Column, part: Column) -> Column:
-    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
-
-
-def _before_nth(text: Column, part: Column, nth: Column) -> Column:
-    return F.call_function("substring_index", text, part, nth)

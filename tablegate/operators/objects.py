@@ -1,6 +1,6 @@
 """Listing an object store: its inventory, and the objects under prefixes and patterns.
 
-``objects`` has a row per version of a ``bucket`` and ``object_key``; a plain inventory will do as well.
+``objects`` has a row per version of a ``bucket`` and ``object_key``, like the table ``store_objects``.
 A watch looks into the bucket that its ``scope`` names, and watches that ask the same thing share one
 lookup. Versions are matched first and reduced to keys after, so only matches need a shuffle.
 """
@@ -22,6 +22,7 @@ from tablegate.sources.workspace import materialize_if_large
 OBJECT = ["bucket", "object_key"]
 PREFIX = ["bucket", "prefix"]
 PATTERN = ["bucket", "pattern"]
+SIGHTING = [*OBJECT, "modified_at"]
 VERSION_ORDER = ["modified_at", "version_id"]
 
 
@@ -62,8 +63,8 @@ def under_wildcards(objects: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def with_found(questions: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add ``found``: whether any of the matches belongs to the question."""
-    answered = matches.select(*on).distinct().withColumn("found", F.lit(True))
+    """Add whether any of the matches was ``found`` for a question, and when the first was ``seen_at``."""
+    answered = matches.groupBy(*on).agg(F.lit(True).alias("found"), F.min("modified_at").alias("seen_at"))
     return spread_join(questions, answered, on, "left").fillna({"found": False})
 
 
@@ -73,8 +74,8 @@ def match_prefix(watches: DataFrame, objects: DataFrame) -> DataFrame:
     keys = materialize_if_large(under_prefixes(objects.select(*OBJECT), prefixes).distinct())
     # An outer join from the prefixes could not split one that holds a whole bucket.
     matched = spread_join(keys, prefixes, PREFIX).withColumn("status", F.lit(SUCCESS))
-    waiting = with_found(prefixes, keys, PREFIX).where(~F.col("found")).withColumn("status", F.lit(PENDING))
-    both = matched.unionByName(waiting, allowMissingColumns=True)
+    waiting = spread_join(prefixes, keys.select(*PREFIX).distinct(), PREFIX, "left_anti")
+    both = matched.unionByName(waiting.withColumn("status", F.lit(PENDING)), allowMissingColumns=True)
     return both.select("watch_id", "prefix", "object_key", "status")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import spread_join, without_copies
-from tablegate.sources.workspace import materialize, materialize_if_large
+from tablegate.sources.workspace import is_small, materialize, materialize_if_large
 
 SLICE_SECONDS = 600
 

@@ -13,6 +13,7 @@ from tablegate.functions.values import entries, is_true, or_zero
 from tablegate.operators.joins import narrowed, spread_join
 from tablegate.operators.objects import current_objects, with_names
 from tablegate.operators.ordering import latest
+from tablegate.operators.verdicts import awaited_verdict
 
 TABLE = ["table_schema", "table_name"]
 REQUIREMENT = [*TABLE, "pieces"]
@@ -65,11 +66,10 @@ def partitions_present(watches: DataFrame, partitions: DataFrame) -> DataFrame:
         specs.clause_pieces(F.col("clause")).alias("pieces"),
     )
     valid = F.col("pieces").isNotNull()
-    return spread_join(asked, matching_partitions(asked, partitions), REQUIREMENT, "left").select(
-        "watch_id",
-        F.when(valid, or_zero("match_count")).alias("match_count"),
-        F.when(valid, success_or_pending(F.col("match_count") > 0)).otherwise(ERROR).alias("status"),
+    counted = spread_join(asked, matching_partitions(asked, partitions), REQUIREMENT, "left").select(
+        "watch_id", F.when(valid, or_zero("match_count")).alias("match_count"), "seen_at"
     )
+    return awaited_verdict(counted, F.col("match_count") > 0, F.col("match_count").isNotNull())
 
 
 def required_partitions(watches: DataFrame, *carried: Column | str) -> DataFrame:
@@ -86,17 +86,18 @@ def named_partitions_present(watches: DataFrame, partitions: DataFrame) -> DataF
     """Whether all partitions that ``targets`` name exist. No name, or a malformed one, is an error."""
     asked = required_partitions(watches)
     valid = F.col("pieces").isNotNull()
-    missing = F.count_if(valid & F.col("match_count").isNull())
-    return (
+    counted = (
         spread_join(asked, matching_partitions(asked, partitions), REQUIREMENT, "left")
         .groupBy("watch_id")
         .agg(
             F.count("target").alias("name_count"),
             F.count_if(F.col("target").isNotNull() & ~valid).alias("invalid_count"),
-            missing.alias("missing_count"),
-            F.when(F.bool_and(valid), success_or_pending(missing == 0)).otherwise(ERROR).alias("status"),
+            F.count_if(valid & F.col("match_count").isNull()).alias("missing_count"),
+            F.max("seen_at").alias("seen_at"),
         )
     )
+    well_named = (F.col("name_count") > 0) & (F.col("invalid_count") == 0)
+    return awaited_verdict(counted, F.col("missing_count") == 0, well_named)
 
 
 def partition_gaps(partitions: DataFrame, day_column: str = "ds") -> DataFrame:

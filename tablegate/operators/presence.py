@@ -1,6 +1,7 @@
 """Are the awaited objects there, and do they meet their conditions? One verdict per watch.
 
-``objects`` has a row per version of a key, as in :mod:`tablegate.operators.objects`.
+``objects`` has a row per version of a key, as in :mod:`tablegate.operators.objects`. Where a verdict
+has a ``ready_at``, that is when the last of the things awaited first appeared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from tablegate.functions.paths import as_folder, folder_of, url_bucket, url_key
 from tablegate.functions.patterns import glob_literals, glob_regex
 from tablegate.functions.status import success_or_pending
-from tablegate.functions.values import count_of, entries, is_true, or_zero
-from tablegate.operators.joins import look_up, spread_join
+from tablegate.functions.values import entries, is_true, or_zero
+from tablegate.operators.joins import narrowed, spread_join
 from tablegate.operators.matching import regex_join, with_ancestors
 from tablegate.operators.objects import (
     OBJECT,
     PATTERN,
     PREFIX,
+    SIGHTING,
     VERSION_ORDER,
     under_prefixes,
     under_wildcards,
@@ -23,6 +25,7 @@ from tablegate.operators.objects import (
     with_found,
 )
 from tablegate.operators.ordering import latest
+from tablegate.operators.verdicts import awaited_verdict
 
 
 def required_keys(watches: DataFrame, *carried: Column | str) -> DataFrame:
@@ -39,53 +42,53 @@ def required_keys(watches: DataFrame, *carried: Column | str) -> DataFrame:
 
 def keys_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether all of a watch's exact ``targets`` exist, and the first that does not."""
-    stored = objects.select(*OBJECT).distinct().withColumn("found", F.lit(True))
-    missing = F.when(F.col("found").isNull(), F.col("target"))
-    return (
-        look_up(required_keys(watches), stored, OBJECT)
+    required = required_keys(watches)
+    missing = F.when(~F.col("found"), F.col("target"))
+    counted = (
+        with_found(required, narrowed(objects, required, OBJECT), OBJECT)
         .groupBy("watch_id")
         .agg(
             F.count("target").alias("required_count"),
             F.count(missing).alias("missing_count"),
             F.min(missing).alias("first_missing"),
+            F.max("seen_at").alias("seen_at"),
         )
-        .withColumn("status", success_or_pending(F.col("missing_count") == 0))
     )
+    return awaited_verdict(counted, F.col("missing_count") == 0)
 
 
 def patterns_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every wildcard in a watch's ``targets`` matches some object."""
     patterns = watch_targets(watches, "pattern")
-    matches = under_wildcards(objects.select(*OBJECT), patterns)
+    matches = under_wildcards(objects.select(*SIGHTING), patterns)
     return _all_found(watches, with_found(patterns, matches, PATTERN), "pattern_count")
 
 
 def prefixes_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every prefix in a watch's ``targets`` starts some key."""
     prefixes = watch_targets(watches, "prefix")
-    matches = under_prefixes(objects.select(*OBJECT), prefixes)
+    matches = under_prefixes(objects.select(*SIGHTING), prefixes)
     return _all_found(watches, with_found(prefixes, matches, PREFIX), "prefix_count")
 
 
 def _all_found(watches: DataFrame, targets: DataFrame, total_name: str) -> DataFrame:
-    missing = targets.where(~F.col("found")).groupBy("watch_id").count()
-    return watches.join(missing, "watch_id", "left").select(
-        "watch_id",
-        count_of(entries("targets")).alias(total_name),
-        or_zero("count").alias("missing_count"),
-        success_or_pending(F.col("count").isNull()).alias("status"),
+    counted = targets.groupBy("watch_id").agg(
+        F.count("*").alias(total_name),
+        F.count_if(~F.col("found")).alias("missing_count"),
+        F.max("seen_at").alias("seen_at"),
     )
+    per_watch = watches.select("watch_id").join(counted, "watch_id", "left").fillna(0)
+    return awaited_verdict(per_watch, F.col("missing_count") == 0)
 
 
 def folders_present(watches: DataFrame, objects: DataFrame, delimiter: str = "/") -> DataFrame:
     """One row per watch and folder in its ``targets``: whether any key lies in it, at any depth."""
     folders = F.transform("targets", lambda target: as_folder(target, delimiter))
     awaited = watch_targets(watches.withColumn("targets", folders), "folder")
-    parents = objects.select("bucket", folder_of(F.col("object_key"), delimiter).alias("parent")).distinct()
-    ancestors = with_ancestors(parents, F.col("parent"), "folder", delimiter)
-    existing = ancestors.select("bucket", "folder", F.lit(True).alias("found")).distinct()
-    judged = spread_join(awaited, existing, ["bucket", "folder"], "left")
-    return judged.select("watch_id", "folder", success_or_pending(F.col("found")).alias("status"))
+    parent = folder_of(F.col("object_key"), delimiter).alias("parent")
+    parents = objects.groupBy("bucket", parent).agg(F.min("modified_at").alias("modified_at"))
+    judged = with_found(awaited, with_ancestors(parents, F.col("parent"), "folder", delimiter), ["bucket", "folder"])
+    return awaited_verdict(judged, F.col("found")).drop("bucket", "found")
 
 
 def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
@@ -96,21 +99,20 @@ def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
     glob = ["bucket", "subject", "is_recursive"]
     asked = watches.withColumns({"bucket": F.col("scope"), "is_recursive": is_true(F.col("is_recursive"))})
     matched = regex_join(
-        objects.select(*OBJECT).where(~F.col("object_key").endswith("/")),
+        objects.select(*SIGHTING).where(~F.col("object_key").endswith("/")),
         asked.select(*glob).distinct(),
         ["bucket"],
         F.concat("object_key", F.lit("/")),
         glob_regex(F.col("subject"), F.col("is_recursive")),
         glob_literals(F.col("subject")),
     )
-    keys = matched.select(*glob, "object_key").distinct()
-    found = keys.groupBy(*glob).agg(F.count("*").alias("files"), F.min("object_key").alias("first_key"))
-    return spread_join(asked, found, glob, "left").select(
-        "watch_id",
-        or_zero("files").alias("file_count"),
-        "first_key",
-        success_or_pending(F.col("files") > 0).alias("status"),
+    found = matched.groupBy(*glob).agg(
+        F.count_distinct("object_key").alias("file_count"),
+        F.min("object_key").alias("first_key"),
+        F.min("modified_at").alias("seen_at"),
     )
+    per_watch = spread_join(asked.select("watch_id", *glob), found, glob, "left").drop(*glob).fillna(0)
+    return awaited_verdict(per_watch, F.col("file_count") > 0)
 
 
 def check_objects(watches: DataFrame, objects: DataFrame, condition: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from tablegate.functions.status import PENDING, success_or_error
 from tablegate.functions.times import MICROS_PER_SECOND, Moment, instant, plus_seconds
 from tablegate.operators.joins import spread_join
 from tablegate.operators.matching import prefix_join
+from tablegate.operators.objects import SIGHTING
 
 # Watches that agree in these see the same bursts.
 UPLOAD = ["bucket", "prefix", "period_s"]
@@ -28,7 +29,7 @@ def watched_uploads(watches: DataFrame) -> DataFrame:
 
 def arrivals(uploads: DataFrame, versions: DataFrame) -> DataFrame:
     """When each key of each upload first appeared. Overwriting a key is not an arrival."""
-    watched = prefix_join(versions.select("bucket", "object_key", "modified_at"), uploads.select(*UPLOAD).distinct())
+    watched = prefix_join(versions.select(*SIGHTING), uploads.select(*UPLOAD).distinct())
     return watched.groupBy(*UPLOAD, "object_key").agg(F.min("modified_at").alias("arrived_at"))
 
 

@@ -16,17 +16,18 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
 
     The required dates are ``logical_dates`` less ``delta_s`` seconds. A date is settled once it has
     rows and all are in ``allowed_states`` or ``failed_states``, and good if all are allowed. A watch
-    stays pending while any date is unsettled, even if another has failed. The ledger is first cut
-    down to each date's distinct states, so a task that fans out widely weighs no more than another.
+    stays pending while any date is unsettled, even if another has failed; ``ready_at`` is when the last
+    one settled. The ledger is first cut down to each date's distinct states, so a task that fans out
+    widely weighs no more than another.
     """
     whole_run = F.lit(whole_run)
-    states = task_runs.select(
+    states = task_runs.groupBy(
         "dag_id",
         F.col("task_id").isNull().alias("whole_run"),
         F.coalesce("task_id", F.lit("")).alias("task_id"),
         "logical_date",
         "state",
-    ).distinct()
+    ).agg(F.max("updated_at").alias("updated_at"))
     allowed_states = F.when(F.array_size("allowed_states") > 0, F.col("allowed_states"))
     required = watches.withColumn("date", F.explode_outer(entries("logical_dates"))).select(
         "watch_id",
@@ -42,7 +43,11 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
     dates = (
         look_up(required, states, ["dag_id", "whole_run", "task_id", "logical_date"])
         .groupBy("watch_id", "logical_date")
-        .agg(F.bool_and(allowed | failed).alias("settled"), F.bool_and(allowed).alias("good"))
+        .agg(
+            F.bool_and(allowed | failed).alias("settled"),
+            F.bool_and(allowed).alias("good"),
+            F.max("updated_at").alias("updated_at"),
+        )
     )
     total, settled, good = F.count("logical_date"), F.count_if("settled"), F.count_if("good")
     return dates.groupBy("watch_id").agg(
@@ -50,4 +55,5 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
         settled.alias("settled_count"),
         good.alias("good_count"),
         F.when(settled < total, PENDING).otherwise(success_or_error(good == total)).alias("status"),
+        F.when(settled == total, F.max("updated_at")).alias("ready_at"),
     )

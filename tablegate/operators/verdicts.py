@@ -1,11 +1,11 @@
-"""Acting on verdicts: roll them up per gate, or stop the run on them."""
+"""Giving verdicts, rolling them up per gate, and stopping a run on them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablegate.functions.status import ERROR, PENDING, SUCCESS
+from tablegate.functions.status import ERROR, PENDING, SUCCESS, success_or_pending
 from tablegate.sources.workspace import materialize
 
 EXAMPLES_IN_MESSAGE = 5
@@ -21,6 +21,13 @@ class VerdictError(RuntimeError):
         self.examples = examples
 
 
+def awaited_verdict(findings: DataFrame, is_ready: Column, is_valid: Column | bool = True) -> DataFrame:
+    """Add the ``status`` of something awaited, and turn ``seen_at`` into a ``ready_at`` for those that succeed."""
+    status = F.when(F.lit(is_valid), success_or_pending(is_ready)).otherwise(ERROR)
+    ready_at = F.when(status == SUCCESS, F.col("seen_at"))
+    return findings.withColumns({"status": status, "ready_at": ready_at}).drop("seen_at")
+
+
 def require(
     verdicts: DataFrame, columns: Sequence[str] = ("status",), refuse: Sequence[str] = (ERROR,)
 ) -> DataFrame:

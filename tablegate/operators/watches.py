@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions import rules, settings, specs
-from tablegate.functions.status import ERROR, PENDING, SUCCESS, success_or_error, success_or_pending
+from tablegate.functions.status import ERROR, PENDING, SUCCESS, success_or_error
 from tablegate.functions.times import Moment, instant
 from tablegate.functions.values import entries, is_true
 from tablegate.operators import freshness, jobs, listings, partitions, presence, upstream, watch_checks
+from tablegate.operators.verdicts import awaited_verdict
 from tablegate.sources.storage import no_rows
 from tablegate.sources.workspace import materialize, side_by_side
 
@@ -64,13 +65,17 @@ class Facts:
         )
 
 
+Judge = Callable[[DataFrame, Facts, Moment], DataFrame]
+
+
 def judge_watches(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     """``status``, ``reason`` and ``decided_at`` of every watch, by the facts known at ``as_of``.
 
-    A watch whose settings make no sense is an error, and its reason starts with ``invalid``. The
-    others are looked at once, and one that is still pending at or after its deadline is an error
-    with the reason ``timeout``. Quiet periods and jobs are replayed from their history, so they must
-    also have been decided by the deadline. A watch created after ``as_of`` is pending (``not_started``).
+    A watch whose settings make no sense is an error, and its reason starts with ``invalid``. One that
+    is created after ``as_of`` is pending (``not_started``). A wait is decided at the time that the facts
+    themselves show, so it does not matter how late it is looked at. If that is after its deadline, or
+    it is still pending then, it is an error (``timeout``). Checks, tables and missing objects have no
+    such time and are decided at ``as_of``.
     """
     spark = watches.sparkSession
     checked = materialize(watches.withColumn("flaw", flaw()))
@@ -115,7 +120,7 @@ def _conclude(found: DataFrame, now: Column) -> DataFrame:
     invalid, waiting = F.col("flaw").isNotNull(), F.col("status") == PENDING
     timed_out = (waiting & (settings.deadline() <= now)) | (F.col("decided_at") > settings.deadline())
     reason = F.when(invalid, F.concat(F.lit("invalid: "), "flaw")).when(timed_out, "timeout")
-    decided_at = F.when(timed_out, settings.deadline()).when(invalid | ~waiting, F.coalesce("decided_at", now))
+    decided_at = F.when(invalid, now).when(timed_out, settings.deadline()).when(~waiting, F.coalesce("decided_at", now))
     return found.select(
         "watch_id",
         "gate_id",
@@ -130,23 +135,39 @@ def _explained(verdicts: DataFrame, reason: Column | str) -> DataFrame:
     return verdicts.withColumn("reason", F.when(F.col("status") != SUCCESS, reason))
 
 
-def _all_parts(verdicts: DataFrame, status: Callable[[Column], Column], reason: str) -> DataFrame:
-    together = status(F.bool_and(F.col("status") == SUCCESS))
-    return _explained(verdicts.groupBy("watch_id").agg(together.alias("status")), reason)
-
+def _dated(verdicts: DataFrame, watches: DataFrame) -> DataFrame:
+    """A wait ends when all that it awaits is there, but not before it began."""
+    ended = F.when(F.col("status") != PENDING, F.greatest("ready_at", "created_at"))
+    return verdicts.join(watches, "watch_id").withColumn("decided_at", ended)
 
-def _awaited(operator: Callable[[DataFrame, DataFrame], DataFrame], table: str) -> "Judge":
-    return lambda watches, facts, _: _explained(operator(watches, getattr(facts, table)), "missing")
 
-
-def _fresh(operator: Callable[[DataFrame, DataFrame], DataFrame]) -> "Judge":
+def _awaited(operator: Callable[[DataFrame, DataFrame], DataFrame], table: str) -> Judge:
     def judge(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
-        reason = F.when(F.col("modified_at").isNull(), "missing").otherwise("stale")
-        return _explained(operator(watches, facts.store_objects), reason)
+        return _dated(_explained(operator(watches, getattr(facts, table)), "missing"), watches)
 
     return judge
 
 
+def _all_folders_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
+    per_folder = watches.join(presence.folders_present(watches, objects), "watch_id", "left")
+    counted = per_folder.groupBy("watch_id").agg(
+        F.count_if(F.col("status") == PENDING).alias("missing_count"), F.max("ready_at").alias("seen_at")
+    )
+    return awaited_verdict(counted, F.col("missing_count") == 0)
+
+
+def _fresh(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
+    by_update, objects = F.col("kind") == "updated", facts.store_objects
+    updated = freshness.updated_after(watches.where(by_update), objects)
+    verdicts = materialize(updated.unionByName(freshness.pick_up(watches.where(~by_update), objects), True))
+    satisfied = watches.join(verdicts.where(F.col("status") == SUCCESS), "watch_id")
+    on_their_files = satisfied.withColumns({"subject": F.coalesce("object_key", "subject"), "pattern": F.lit("")})
+    since = freshness.first_fresh_versions(on_their_files, objects).join(watches, "watch_id")
+    decided = since.select("watch_id", F.greatest("modified_at", "created_at").alias("decided_at"))
+    reason = F.when(F.col("modified_at").isNull(), "missing").otherwise("stale")
+    return _explained(verdicts, reason).join(decided, "watch_id", "left")
+
+
 def _day_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
     kind = F.col("kind")
 
@@ -165,14 +186,8 @@ def _interval_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
         return by_difference.otherwise(rules.max_over_min(current, baseline))
 
     per_metric = watch_checks.interval_watches(watches, facts.measurements, formula)
-    return _all_parts(per_metric, success_or_error, "check_failed")
-
-
-def _folders(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
-    per_folder = presence.folders_present(watches, facts.store_objects).drop("folder")
-    # A watch that awaits no folder has nothing to wait for.
-    vacuous = watches.select("watch_id", F.lit(SUCCESS).alias("status"))
-    return _all_parts(per_folder.unionByName(vacuous), success_or_pending, "missing")
+    all_close = success_or_error(F.bool_and(F.col("status") == SUCCESS))
+    return _explained(per_metric.groupBy("watch_id").agg(all_close.alias("status")), "check_failed")
 
 
 def _quiet(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
@@ -181,30 +196,32 @@ def _quiet(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
 
 def _upstream(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
     verdicts = upstream.upstream_status(watches, facts.task_runs, F.col("kind") == "upstream_run")
-    return _explained(verdicts, F.when(F.col("status") == ERROR, "upstream_failed").otherwise("unfinished"))
+    reason = F.when(F.col("status") == ERROR, "upstream_failed").otherwise("unfinished")
+    return _dated(_explained(verdicts, reason), watches)
+
+
+def _tables(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
+    return _explained(partitions.tables_present(watches, facts.catalog_columns), "missing")
 
 
 def _jobs(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     return jobs.wait_for_jobs(watches, facts.job_polls, as_of)
 
 
-Judge = Callable[[DataFrame, Facts, Moment], DataFrame]
-
 # The longest-running families come first.
 _JUDGES: dict[tuple[str, ...], Judge] = {
+    ("updated", "pickup"): _fresh,
     ("job",): _jobs,
     _QUIET: _quiet,
     ("glob",): _awaited(presence.match_path_glob, "store_objects"),
     ("wildcard",): _awaited(presence.patterns_present, "store_objects"),
-    ("pickup",): _fresh(freshness.pick_up),
     ("partition",): _awaited(partitions.partitions_present, "table_partitions"),
     ("named_partition",): _awaited(partitions.named_partitions_present, "table_partitions"),
     ("prefix",): _awaited(presence.prefixes_present, "store_objects"),
-    ("folder",): _folders,
+    ("folder",): _awaited(_all_folders_present, "store_objects"),
     ("keys",): _awaited(presence.keys_present, "store_objects"),
-    ("updated",): _fresh(freshness.updated_after),
     _UPSTREAM: _upstream,
     _DAY_CHECKS: _day_checks,
     _INTERVAL_CHECKS: _interval_checks,
-    ("table",): _awaited(partitions.tables_present, "catalog_columns"),
+    ("table",): _tables,
 }

@@ -1,7 +1,8 @@
 """The SQL definitions of the jobs' results.
 
 A definition is brute-force DuckDB SQL over the input tables, in ``<job>.sql`` beside the job's code.
-It says what the job returns and nothing about how. Steps that several share are in ``views``.
+It says what the job returns and nothing about how. It may read the shared steps in ``views``, and the
+definitions of other jobs, by their names.
 """
 
 import inspect
@@ -9,7 +10,7 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_VIEWS = Path(__file__).with_name("views")
+_VIEWS = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def definition_of(job: Callable) -> str | None:
@@ -26,8 +27,7 @@ def _views_of(sql: str) -> dict[str, str]:
     """The views that a query reads, each after those that it reads itself."""
     views = {}
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-        file = _VIEWS / f"{name}.sql"
-        if file.exists():
-            body = file.read_text(encoding="utf-8")
+        if name in _VIEWS:
+            body = _VIEWS[name].read_text(encoding="utf-8")
             views |= {**_views_of(body), name: body}
     return views

@@ -49,13 +49,13 @@ def gate_release_status(
 def upstream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited upstream task finished well on every required date."""
     watches = read_watches(spark, data_dir, "upstream_task")
-    return upstream_status(watches, read_table(spark, data_dir, "task_runs"), whole_run=False)
+    return upstream_status(watches, read_table(spark, data_dir, "task_runs"), whole_run=False).drop("ready_at")
 
 
 def upstream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited workflow's whole runs finished well on every required date."""
     watches = read_watches(spark, data_dir, "upstream_run")
-    return upstream_status(watches, read_table(spark, data_dir, "task_runs"), whole_run=True)
+    return upstream_status(watches, read_table(spark, data_dir, "task_runs"), whole_run=True).drop("ready_at")
 
 
 def upstream_dependency_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -1 +1 @@
-SELECT * EXCLUDE (gate_id, kind) FROM upstream_verdicts WHERE kind = 'upstream_run'
+SELECT * EXCLUDE (gate_id, kind, updated_at) FROM upstream_verdicts WHERE kind = 'upstream_run'

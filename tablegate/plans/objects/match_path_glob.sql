@@ -1,20 +1,4 @@
--- Walks each glob and each key of its bucket side by side, until the glob's segments are used up.
-WITH RECURSIVE walk(watch_id, spans, object_key, segments, names) AS (
-    SELECT w.watch_id, w.is_recursive IS true, o.object_key,
-        string_split(w.subject, '/'), string_split(o.object_key, '/')
-    FROM watches w JOIN current_files o ON o.bucket = w.scope
-    WHERE w.kind = 'glob' AND starts_with(o.object_key || '/', regexp_extract(w.subject, '^[^*?\[]*'))
-    UNION
-    SELECT watch_id, spans, object_key, segments[1 + segments_used:], names[1 + names_used:]
-    FROM walk
-    JOIN wildcard_regexes r ON r.pattern = segments[1]
-    JOIN (VALUES (1, 1), (1, 0), (0, 1)) moves(segments_used, names_used)
-        ON (segments_used <> names_used) = (spans AND segments[1] = '**')
-    WHERE names_used = 0 OR (
-        names[1] <> '' AND (segments[1] LIKE '.%' OR names[1] NOT LIKE '.%') AND regexp_full_match(names[1], r.regex)
-    )
-)
-SELECT w.watch_id, count(DISTINCT object_key) AS file_count, min(object_key) AS first_key,
+SELECT watch_id, count(object_key) AS file_count, min(object_key) AS first_key,
     if(file_count > 0, 'success', 'pending') AS status
-FROM watches w LEFT JOIN walk ON walk.watch_id = w.watch_id AND len(segments) = 0
-WHERE w.kind = 'glob' GROUP BY w.watch_id
+FROM watches LEFT JOIN glob_matches USING (watch_id)
+WHERE kind = 'glob' GROUP BY watch_id

@@ -25,7 +25,8 @@ def match_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_path_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited path glob finds a file, itself or inside a folder that it matches."""
-    return presence.match_path_glob(read_watches(spark, data_dir, "glob"), _versions(spark, data_dir))
+    watches = read_watches(spark, data_dir, "glob")
+    return presence.match_path_glob(watches, _versions(spark, data_dir)).drop("ready_at")
 
 
 def list_folder_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +46,14 @@ def first_match_per_folder(spark: SparkSession, data_dir: str, pattern: str = "*
 
 def keys_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether all of each watch's exact keys exist, and which one is missing first."""
-    return presence.keys_present(read_watches(spark, data_dir, "keys"), _versions(spark, data_dir))
+    watches = read_watches(spark, data_dir, "keys")
+    return presence.keys_present(watches, _versions(spark, data_dir)).drop("ready_at")
 
 
 def patterns_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether every one of each watch's wildcards matches an object."""
-    return presence.patterns_present(read_watches(spark, data_dir, "wildcard"), _versions(spark, data_dir))
+    watches = read_watches(spark, data_dir, "wildcard")
+    return presence.patterns_present(watches, _versions(spark, data_dir)).drop("ready_at")
 
 
 def prefixes_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,8 @@ def prefixes_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folders_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each awaited folder exists."""
-    return presence.folders_present(read_watches(spark, data_dir, "folder"), _versions(spark, data_dir))
+    watches = read_watches(spark, data_dir, "folder")
+    return presence.folders_present(watches, _versions(spark, data_dir)).drop("ready_at")
 
 
 def check_object_sizes(spark: SparkSession, data_dir: str, larger_than: int = 1024) -> DataFrame:

@@ -1,14 +1,3 @@
-WITH clauses AS (
-    SELECT *, regexp_full_match(clause || ',', $$( *\w+ *= *'[^']*' *,)+$$) AS is_valid,
-        list_transform(
-            regexp_extract_all(clause, $$\w+ *= *'[^']*'$$),
-            lambda pair: regexp_extract(pair, '\w+') || '=' || split_part(pair, '''', 2)
-        ) AS pairs
-    FROM watches WHERE kind = 'partition'
-)
 SELECT watch_id, if(is_valid, count(DISTINCT spec), NULL) AS match_count,
     CASE WHEN match_count > 0 THEN 'success' WHEN match_count = 0 THEN 'pending' ELSE 'error' END AS status
-FROM clauses
-LEFT JOIN table_partitions ON table_schema = coalesce(scope, 'default') AND table_name = subject
-    AND list_has_all(string_split(spec, '/'), pairs)
-GROUP BY watch_id, is_valid
+FROM clause_matches GROUP BY watch_id, is_valid

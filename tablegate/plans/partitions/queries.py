@@ -15,13 +15,14 @@ def tables_present(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitions_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each watched table has a partition that satisfies the watch's clause."""
     registered = read_table(spark, data_dir, "table_partitions")
-    return partitions.partitions_present(read_watches(spark, data_dir, "partition"), registered)
+    return partitions.partitions_present(read_watches(spark, data_dir, "partition"), registered).drop("ready_at")
 
 
 def named_partitions_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether all the partitions that each watch names exist, across tables."""
+    watches = read_watches(spark, data_dir, "named_partition")
     registered = read_table(spark, data_dir, "table_partitions")
-    return partitions.named_partitions_present(read_watches(spark, data_dir, "named_partition"), registered)
+    return partitions.named_partitions_present(watches, registered).drop("ready_at")
 
 
 def partition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH required AS (
         if(len(allowed_states) > 0, allowed_states, ['success']) AS allowed
     FROM watches
 ), days AS (
-    SELECT w.watch_id, w.day,
+    SELECT w.watch_id, w.day, max(r.updated_at) AS updated_at,
         bool_and(list_contains(list_concat(w.allowed, coalesce(w.failed_states, [])), r.state) IS true) AS settled,
         bool_and(list_contains(w.allowed, r.state) IS true) AS good
     FROM required w
@@ -12,7 +12,7 @@ WITH required AS (
         AND if(w.kind = 'upstream_run', r.task_id IS NULL, r.task_id = w.subject)
     GROUP BY ALL
 )
-SELECT watch_id, gate_id, kind, count(day) AS date_count,
+SELECT watch_id, gate_id, kind, max(updated_at) AS updated_at, count(day) AS date_count,
     count(*) FILTER (settled) AS settled_count, count(*) FILTER (good) AS good_count,
     CASE WHEN settled_count < date_count THEN 'pending' WHEN good_count = date_count THEN 'success' ELSE 'error' END
         AS status

@@ -1,9 +1,8 @@
 """Building small tables and comparing results."""
 
-import io
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
@@ -72,9 +71,7 @@ def column_of(result: DataFrame, column: str, order_by: str = "watch_id") -> lis
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as adapted if the result has been collected."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every job against its SQL definition, on regular and on awkward tables, with a look at its plan."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablegate.plans.catalog import jobs_by_name
@@ -10,9 +12,28 @@ DEFINED = {name: job for name, job in jobs_by_name().items() if definition_of(jo
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_definition_says(spark, any_data, name):
-    result = DEFINED[name](spark, any_data)
-    assert_matches_sql(result, definition_of(DEFINED[name]), any_data)
+def compare(spark, job, data_dir):
+    result = job(spark, data_dir)
+    assert_matches_sql(result, definition_of(job), data_dir)
     plan = plan_of(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, since tables this small leave most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            compare, spark, DEFINED[case["name"]], request.getfixturevalue(case["data"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["regular_data", "awkward_data"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_returns_what_its_definition_says(comparisons, name, data):
+    comparisons[name, data].result()

@@ -11,9 +11,9 @@ def test_urls_name_their_own_bucket_and_nothing_in_a_key_is_special(spark):
     stored = objects(spark, "a?b#c", {"bucket": "other", "object_key": "k"})
     asked = watches(spark, {"targets": ["a?b#c", "store://other/k"]}, {"targets": ["k", "a*", None, "k"]}, {})
     assert rows_of(presence.keys_present(asked, stored)) == [
-        (1, 2, 0, None, "success"),
-        (2, 2, 2, "a*", "pending"),
-        (3, 0, 0, None, "success"),
+        (1, 2, 0, None, "success", at(0)),
+        (2, 2, 2, "a*", "pending", None),
+        (3, 0, 0, None, "success", None),
     ]
 
 

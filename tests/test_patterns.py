@@ -15,6 +15,10 @@ KEYS = st.sets(st.text("ab/.-]^\\\n😀", max_size=5), min_size=150, max_size=15
 SETS = ["[ab]", "[!a]", "[a-b]", "[^-]", "[]-a]", "[/a/]"]
 TOKENS = ["*", "*", "?", "a", "b", "/", "/a/", ".", "\\", "😀", "]", "[", *SETS]
 PATTERNS = st.sets(st.lists(st.sampled_from(TOKENS), max_size=4).map("".join), min_size=150, max_size=150)
+NAMES = ["a", "b", "ab", ".a", ""]
+PATHS = st.sets(st.lists(st.sampled_from(NAMES), min_size=1, max_size=4).map("/".join), min_size=100, max_size=100)
+SEGMENTS = st.sampled_from([*NAMES, "*", "**", "**", "a**", "?", ".*", "*b", "[!a]"])
+GLOBS = st.lists(st.tuples(st.lists(SEGMENTS, min_size=1, max_size=4), st.booleans()), min_size=200, max_size=200)
 FEW_LARGE_EXAMPLES = settings(
     max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
@@ -42,6 +46,24 @@ def test_prefix_join_finds_each_pair_once(spark, prefixes, keys):
     assert rows_of(pairs, "prefix", "object_key") == sorted((p, k) for p in prefixes for k in keys if k.startswith(p))
 
 
+@FEW_LARGE_EXAMPLES
+@given(GLOBS, PATHS)
+def test_globs_agree_with_a_walk_segment_by_segment(spark, globs, keys):
+    def reaches(segments, names, deep):
+        if not segments:
+            return True
+        first, name = segments[0], names[0] if names else ""
+        fits = bool(name) and fnmatchcase(name, first) and (first.startswith(".") or not name.startswith("."))
+        if deep and first == "**":
+            return reaches(segments[1:], names, deep) or (fits and reaches(segments, names[1:], deep))
+        return fits and reaches(segments[1:], names[1:], deep)
+
+    asked = watches(spark, *({"subject": "/".join(segments), "is_recursive": deep} for segments, deep in globs))
+    files = [key.split("/") for key in keys if not key.endswith("/")]
+    expected = [sum(reaches(segments, names, deep) for names in files) for segments, deep in globs]
+    assert column_of(match_path_glob(asked, objects(spark, *keys)), "file_count") == expected
+
+
 def test_odd_sets_behave_as_in_fnmatch(spark):
     patterns = r"[]] [!]] [] [!] [z-a] [!z-a] [a-] [-a] [a&&b] [[] [\] [a-c-e] \E".split()
     keys = [*"]!-&[\\abdez", "[]", "[!]", "\\E"]
@@ -57,7 +79,7 @@ def test_globs_count_the_files_that_python_finds_on_disk(spark, tmp_path):
     for key in keys:
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).touch()
-    subjects = "a a* *.csv a/* a/.* **/*.csv a/**/z.csv */b/* a/?/[!x].csv a/b/[[]1].txt b".split()
+    subjects = "a a* *.csv a/* a/.* **/*.csv a/**/z.csv **/a/x.csv */b/* a/?/[!x].csv a/b/[[]1].txt b".split()
     asked = [{"subject": subject, "is_recursive": deep} for subject in subjects for deep in (False, True)]
 
     def files_on_disk(subject, is_recursive):

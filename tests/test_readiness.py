@@ -1,6 +1,5 @@
 """Partitions, upstream runs and the evaluation of all kinds of watch together."""
 
-from collections import defaultdict
 from dataclasses import fields
 
 from pyspark.sql import functions as F
@@ -9,18 +8,8 @@ from tablegate.functions.specs import split_name
 from tablegate.operators.partitions import partitions_present
 from tablegate.operators.upstream import upstream_status
 from tablegate.operators.watches import Facts, judge_watches
-from tablegate.plans.catalog import jobs_by_name
-from tablegate.plans.definitions import definition_of
-from tablegate.plans.gates.queries import gate_release_status
 from tablegate.stores.verdicts import VerdictStore
-from tests.helpers import at, column_of, frame, listings, objects, query_duckdb, rows_of, table, watches
-
-SINGLE_KIND_JOBS = """
-    keys_present patterns_present prefixes_present folders_present match_path_glob objects_updated_after
-    remote_file_pickup keys_unchanged_by_count keys_unchanged_by_set tables_present partitions_present
-    named_partitions_present upstream_task_status upstream_run_status job_wait_with_limits check_truthy check_value
-    check_tolerance check_interval_ratio check_relative_diff
-""".split()
+from tests.helpers import at, column_of, frame, listings, objects, rows_of, table, watches
 
 
 def facts(spark, **given):
@@ -42,7 +31,8 @@ def test_all_pairs_of_a_clause_must_be_in_one_partition(spark):
     registered = table(spark, "table_partitions", *specs, table_schema="default", table_name="t")
     clauses = ({"clause": clause} for clause in ("a='1'", "b = '1', a='1'", "a='1', b='2'", "a=1"))
     verdicts = partitions_present(watches(spark, *clauses, scope=None, subject="t"), registered)
-    assert rows_of(verdicts) == [(1, 2, "success"), (2, 1, "success"), (3, 0, "pending"), (4, None, "error")]
+    assert column_of(verdicts, "match_count") == [2, 1, 0, None]
+    assert column_of(verdicts, "status") == ["success", "success", "pending", "error"]
 
 
 def test_upstream_waits_for_every_date_and_is_not_misled_by_repeated_rows(spark):
@@ -96,7 +86,7 @@ def test_quiet_that_comes_after_the_deadline_is_a_timeout(spark):
 
 def test_a_restart_judges_only_what_was_pending(spark, root):
     awaited = [{"targets": ["early"]}, {"targets": ["late"]}, {"targets": ["never"], "timeout_s": 150}]
-    late = {"object_key": "late", "seen_at": at(120)}
+    late = {"object_key": "late", "modified_at": at(90), "seen_at": at(120)}
     first_facts = facts(spark, store_objects=objects(spark, "early", late))
     VerdictStore(root).evaluate(watches(spark, *awaited, kind="keys"), first_facts, at(100))
     assert column_of(VerdictStore(root).read(), "status") == ["success", "pending", "pending"]
@@ -105,34 +95,18 @@ def test_a_restart_judges_only_what_was_pending(spark, root):
     asked = watches(spark, *awaited, {"targets": ["early"]}, kind="keys")
     VerdictStore(root).evaluate(asked, facts(spark, store_objects=objects(spark, late)), at(200))
     assert rows_of(VerdictStore(root).read(), "watch_id", "status", "reason", "decided_at", "attempts") == [
-        (1, "success", None, at(100), 1),
-        (2, "success", None, at(200), 2),
+        (1, "success", None, at(0), 1),
+        (2, "success", None, at(90), 2),
         (3, "error", "timeout", at(150), 2),
         (4, "pending", "missing", None, 1),
     ]
 
 
-def test_evaluating_all_kinds_agrees_with_the_definition_of_each(spark, regular_data, root):
-    as_of = at(22 * 86_400)
-    gates = gate_release_status(spark, regular_data, as_of, root.uri)
-    verdicts = rows_of(VerdictStore(root).read(), "watch_id", "gate_id", "kind", "status", "reason")
-    deadlines = dict(query_duckdb("SELECT watch_id, created_at + to_seconds(timeout_s) FROM watches", regular_data)[1])
-    assert [verdict[0] for verdict in verdicts] == sorted(deadlines)
-
-    # The statuses happen to sort from worst to best.
-    expected = dict.fromkeys(deadlines, "success")
-    for name in SINGLE_KIND_JOBS:
-        columns, rows = query_duckdb(definition_of(jobs_by_name()[name]), regular_data)
-        for row in (dict(zip(columns, values)) for values in rows):
-            deadline = deadlines[row["watch_id"]]
-            overdue = deadline <= as_of if row["status"] == "pending" else row.get("decided_at", deadline) > deadline
-            expected[row["watch_id"]] = min(expected[row["watch_id"]], "error" if overdue else row["status"])
-    valid = {watch: status for watch, _, _, status, reason in verdicts if not (reason or "").startswith("invalid")}
-    assert len(valid) > 0.95 * len(verdicts)
-    assert valid == {watch: expected[watch] for watch in valid}
-
-    blockers = defaultdict(list)
-    for watch, gate, kind, status, reason in verdicts:
-        blockers[gate].append((status, None, None, None) if status == "success" else (status, watch, kind, reason))
-    found = rows_of(gates, "gate_id", "status", "blocking_watch_id", "blocking_kind", "blocking_reason")
-    assert found == sorted((gate, *min(candidates)) for gate, candidates in blockers.items())
+def test_a_file_that_came_after_the_deadline_is_a_timeout_however_late_that_is_noticed(spark):
+    kinds = ["keys", "wildcard", "prefix", "glob", "updated", "pickup"]
+    asked = ({"kind": kind, "timeout_s": timeout} for timeout in (49, 50) for kind in kinds)
+    stored = objects(spark, *({"object_key": "k", "modified_at": at(second)} for second in (50, 70)))
+    verdicts = judge_watches(
+        watches(spark, *asked, targets=["k"], subject="k", cutoff=at(0)), facts(spark, store_objects=stored), at(999)
+    )
+    assert rows_of(verdicts, "reason", "decided_at") == [(None, at(50))] * 6 + [("timeout", at(49))] * 6
