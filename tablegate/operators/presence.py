@@ -23,6 +23,7 @@ from tablegate.operators.objects import (
     under_wildcards,
     watch_targets,
     with_found,
+    with_names,
 )
 from tablegate.operators.ordering import latest
 from tablegate.operators.verdicts import awaited_verdict
@@ -99,7 +100,7 @@ def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
     glob = ["bucket", "subject", "is_recursive"]
     asked = watches.withColumns({"bucket": F.col("scope"), "is_recursive": is_true(F.col("is_recursive"))})
     matched = regex_join(
-        objects.select(*SIGHTING).where(~F.col("object_key").endswith("/")),
+        with_names(objects).select(*SIGHTING),
         asked.select(*glob).distinct(),
         ["bucket"],
         F.concat("object_key", F.lit("/")),

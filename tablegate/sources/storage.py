@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri)
+        if re.search(r"[*?\[\]{}\\]", self.uri):
+            raise ValueError(f"Spark would write to {uri!r} literally but read it as a glob")
 
     def __truediv__(self, relative: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{relative}")
@@ -20,8 +23,12 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+    def _path(self, uri: str) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path for this place."""
+        path = self._path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> "Location":
@@ -43,9 +50,8 @@ class Location:
 
     def names(self, reverse: bool = False) -> Iterator[str]:
         """The names in a folder of commits or partitions, in order. Each is fetched only when asked for."""
-        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri))
-        system, everything = (literal / "*")._resolve()
-        entries = system.globStatus(everything)
+        system, _ = self._resolve()
+        entries = system.globStatus(self._path(f"{self.uri}/*"))
         return (entry.getPath().getName() for entry in (reversed(entries) if reverse else entries))
 
     def rename(self, target: "Location") -> None:

@@ -60,6 +60,11 @@ class BatchLoader:
         """The ``batch`` and ``load_id`` of every finished load."""
         return self.receipts.read().where(F.col("outcome") == LOADED).drop("outcome")
 
+    def summary(self) -> DataFrame:
+        """Per ``batch``, its number of ``finished_loads`` and the ``stored_rows`` counted in them."""
+        loads = self.finished().join(self.read().groupBy("load_id").count(), "load_id", "left")
+        return loads.groupBy("batch").agg(F.count("*").alias("finished_loads"), F.sum("count").alias("stored_rows"))
+
     def read(self) -> DataFrame:
         """The rows of all finished loads, with their ``load_id``."""
         rows = self.commits.read(self.commits.newest_first(), "rows", self.schema)

@@ -55,6 +55,11 @@ def test_staging_refuses_a_missing_root(root):
         TableStage(root / "absent")
 
 
+def test_a_place_that_could_not_be_read_back_is_refused(root):
+    with pytest.raises(ValueError):
+        root / "run[1]"
+
+
 def test_an_existing_folder_cannot_become_removable(root):
     with pytest.raises(FileExistsError):
         OwnFolder(root)
