@@ -12,7 +12,7 @@ from tablegate.functions.paths import as_folder
 from tablegate.functions.status import ERROR, success_or_pending
 from tablegate.functions.times import instant, just_after, next_whole_second
 from tablegate.functions.values import is_true
-from tablegate.operators.joins import look_up, narrowed, spread_join
+from tablegate.operators.joins import look_up, spread_join
 from tablegate.operators.matching import wildcard_join
 from tablegate.operators.objects import OBJECT, VERSION_ORDER, modification_times, with_names
 from tablegate.operators.ordering import least_from
@@ -78,5 +78,5 @@ def first_fresh_versions(watches: DataFrame, objects: DataFrame) -> DataFrame:
     kind = F.col("kind")
     since = F.when(kind == "updated", updated_from()).when((kind == "pickup") & ~has_pattern(), new_enough_from())
     probes = named_object(watches).select("watch_id", *OBJECT, since.alias("modified_at")).dropna()
-    versions = narrowed(objects, probes, OBJECT).withColumn("version", F.struct(*VERSION_ORDER))
+    versions = objects.withColumn("version", F.struct(*VERSION_ORDER))
     return least_from(probes, versions, OBJECT, "modified_at", "version").select("watch_id", "version.*").dropna()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.sources.workspace import can_broadcast, is_small, materialize_if_large
+from tablegate.sources.workspace import can_broadcast, is_small, materialize, materialize_if_large
 
 STREAM_SALTS = 16
 
@@ -40,9 +40,9 @@ def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataF
     scan, ahead of any aggregate on those keys. Otherwise all facts stay. None that is asked about is
     ever lost.
     """
-    if is_small(facts):
-        return facts
-    wanted = materialize_if_large(questions.select(_hash_as(facts, on, questions, on).alias("_wanted")).distinct())
+    wanted = questions.select(_hash_as(facts, on, questions, on).alias("_wanted"))
+    if not is_small(wanted):
+        wanted = materialize(wanted.distinct())
     return facts.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi") if can_broadcast(wanted) else facts
 
 

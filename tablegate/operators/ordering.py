@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import spread_join, without_copies
+from tablegate.operators.joins import narrowed, spread_join, without_copies
 from tablegate.sources.workspace import is_small, materialize, materialize_if_large
 
 SLICE_SECONDS = 600
@@ -122,7 +122,8 @@ def least_from(probes: DataFrame, events: DataFrame, by: Sequence[str], time: st
     This is a forward as-of join: probes and events share one timeline and are never paired up.
     """
     timeline = (
-        events.select(*by, time, value)
+        narrowed(events, probes, by)
+        .select(*by, time, value)
         .unionByName(probes.select(*by, time), allowMissingColumns=True)
         .groupBy(*by, time)
         .agg(F.min(value).alias(value))

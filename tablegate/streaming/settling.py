@@ -1,8 +1,8 @@
 """The frame for jobs whose verdicts are written once and never retracted.
 
 A verdict is final when no row that could change it can still arrive. The *frontier* says when that
-is: the latest event time seen, less the allowed ``lateness``. Unlike a watermark it drops nothing,
-and a row behind it still counts for whatever is undecided.
+is: the latest event time seen, less the allowed ``lateness``. Unlike a watermark it drops nothing
+by itself, so a job can still count a row behind it for whatever is undecided.
 
 What is undecided is kept in tables and advanced with the batch operators, one ``foreachBatch`` step
 at a time. A per-key state function would have to hold a whole listing in one task, would take all

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.status import PENDING
-from tablegate.functions.values import is_true
 from tablegate.operators import listings, sessions
 from tablegate.operators.joins import spread_join
 from tablegate.sources.storage import Location
@@ -53,6 +52,9 @@ class KeysUnchanged(SettlingJob):
     ``quiet_set`` watches compare sets of keys and the others their number. A listing may span
     batches and is judged once the frontier has passed it. Of a watch's judged listings only the one
     that last restarted its clock is kept. The watches are those that exist when the job first runs.
+
+    Rows that come later than ``lateness`` allows are ignored here. On its own, the straggler of a
+    listing would look as if all the listing's other keys had been deleted.
     """
 
     table = "listing_polls"
@@ -65,15 +67,14 @@ class KeysUnchanged(SettlingJob):
 
     def settle(self, rows: DataFrame, step: Step) -> DataFrame:
         polled_at, clock = F.col("polled_at"), F.col("clock_started_at")
-        if not step.previous:
-            kept = listings.known_keys(self.watches).withColumn("judged", F.lit(False))
-            clocks = kept.select("watch_id", polled_at.alias("clock_started_at")).distinct()
+        if step.previous:
+            kept, clocks = step.recall("listings"), step.recall("outcomes").where(F.col("status") == PENDING)
         else:
-            kept = step.recall("listings").withColumn("judged", polled_at < step.previous_frontier)
-            clocks = step.recall("outcomes").where(F.col("status") == PENDING)
-        polls = spread_join(rows.distinct().unionByName(kept, allowMissingColumns=True), clocks, ["watch_id"])
-        needed = (polled_at == clock) | ((polled_at > clock) & ~is_true(F.col("judged")))
-        polls = step.keep("listings", polls.where(needed).select(*listings.LISTING, "object_key"))
+            kept = listings.known_keys(self.watches)
+            clocks = self.watches.select("watch_id", listings.before_polling().alias("clock_started_at"))
+        unjudged = polled_at >= step.previous_frontier
+        polls = spread_join(rows.where(unjudged).distinct().unionByName(kept), clocks, ["watch_id"])
+        polls = step.keep("listings", polls.where(unjudged | (polled_at == clock)).select(*kept.columns))
 
         complete = polls.where((polled_at < step.frontier) | (polled_at == listings.before_polling()))
         outcomes = step.keep("outcomes", listings.replay(self.watches, complete, F.col("kind") == "quiet_set"))

@@ -185,6 +185,13 @@ def test_a_listing_may_span_batches_and_the_clock_survives_restarts(spark, root,
     assert deliver(job, listings(spark, (1200, ""))) == [(1, "success", "quiet", at(1000), 2)]
 
 
+def test_the_straggler_of_a_judged_listing_is_not_taken_for_a_deletion(spark, root):
+    job = KeysUnchanged(root, watches(spark, {"kind": "quiet_set", "period_s": 900, "allow_delete": False}), LATENESS)
+    job.take_batch(listings(spark, (0, "ab"), (200, "ab"), (400, "ab")), 0)
+    job.take_batch(listings(spark, (200, "a"), (900, "ab"), (1100, "ab")), 1)
+    assert rows_of(job.read()) == [(1, "success", "quiet", at(900), 2)]
+
+
 def test_a_running_job_removes_only_its_own_superseded_working_tables(root, tmp_path):
     JobOutcomes(root, LATENESS, LATENESS).advance_to(at(0))
     job = JobOutcomes(root, LATENESS, LATENESS)
