@@ -46,13 +46,24 @@ def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataF
     return facts.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi") if can_broadcast(wanted) else facts
 
 
-def without_copies(facts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The facts without their repeats, if joining them to the lookup will shuffle them.
+def attach(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """Join a lookup to facts whose repeats mean nothing, and which may therefore be dropped on the way.
 
-    Copies of one row compress so well that adaptive execution, which weighs bytes, would not see how
-    many of them go to one task. A broadcast join moves nothing, and they can wait for the next aggregate.
+    The lookup is sized first. If the facts have to be shuffled after all, their repeats are combined
+    beforehand: copies of a row compress so well that adaptive execution, which weighs bytes, would not
+    see how many of them go to one task.
     """
-    return facts if facts.isStreaming or is_small(facts) or can_broadcast(lookup) else facts.distinct()
+    lookup = materialize_if_large(lookup)
+    if must_shuffle(facts, lookup):
+        facts = (facts if how == "left" else narrowed(facts, lookup, on)).distinct()
+    return spread_join(facts, lookup, on, how, nulls_match)
+
+
+def must_shuffle(facts: DataFrame, lookup: DataFrame) -> bool:
+    """Whether joining the lookup would shuffle a large table of facts."""
+    return not (facts.isStreaming or is_small(facts) or can_broadcast(lookup))
 
 
 def look_up(questions: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:

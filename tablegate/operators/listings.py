@@ -14,9 +14,8 @@ from tablegate.functions import settings
 from tablegate.functions.status import PENDING, success_or_error
 from tablegate.functions.times import instant, plus_seconds
 from tablegate.functions.values import or_zero
-from tablegate.operators.joins import narrowed, spread_join, without_copies
+from tablegate.operators.joins import attach, narrowed, spread_join
 from tablegate.operators.ordering import look_ahead, look_back
-from tablegate.sources.workspace import materialize_if_large
 
 LISTING = ["watch_id", "polled_at"]
 
@@ -100,10 +99,9 @@ def replay(watches: DataFrame, polls: DataFrame, by_set: Column | bool) -> DataF
 def _key_history(polls: DataFrame) -> DataFrame:
     """Per listing and key: whether it is ``listed``, and whether it was ``listed_before`` that."""
     listings = polls.select(*LISTING).distinct()
-    following = {"next_at": (F.min, F.col("polled_at"))}
-    successors = materialize_if_large(look_ahead(listings, ["watch_id"], "polled_at", following))
+    successors = look_ahead(listings, ["watch_id"], "polled_at", {"next_at": (F.min, F.col("polled_at"))})
     # Each key is sent to its own listing (step 0) and to the next one (step 1).
-    sent = spread_join(without_copies(polls, successors), successors, LISTING).select(
+    sent = attach(polls, successors, LISTING).select(
         "watch_id", "object_key", F.posexplode(F.array("polled_at", "next_at")).alias("step", "polled_at")
     )
     is_key = F.col("object_key").isNotNull()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.values import or_zero
-from tablegate.operators.joins import narrowed, spread_join, without_copies
-from tablegate.operators.matching import with_ancestors
+from tablegate.operators.joins import attach, spread_join
+from tablegate.operators.matching import ancestor_join
 from tablegate.operators.ordering import first_rows, number_rows
 from tablegate.sources.workspace import materialize_if_large
 
@@ -25,26 +25,26 @@ def merge_logs(events: DataFrame) -> DataFrame:
     return numbered.select("log_group", "line_no", "event_id", "log_stream", "ts_ms", "message")
 
 
-def top_streams(events: DataFrame, ordering: str, count: int, prefix: str = "") -> DataFrame:
-    """The first ``count`` streams of each group that start with a prefix, by name or by last event."""
+def stream_ends(events: DataFrame) -> DataFrame:
+    """Each stream with its greatest timestamp, ``last_ts_ms``."""
+    return materialize_if_large(events.groupBy(*STREAM).agg(F.max("ts_ms").alias("last_ts_ms")))
+
+
+def top_streams(ends: DataFrame, ordering: str, count: int, prefix: str = "") -> DataFrame:
+    """Of :func:`stream_ends`, each group's first ``count`` with a prefix, by ``name`` or by ``last_event``."""
     if ordering not in STREAM_ORDERS:
         raise ValueError(f"ordering must be one of {sorted(STREAM_ORDERS)}, not {ordering!r}")
-    fitting = events.where(F.col("log_stream").startswith(prefix))
-    streams = fitting.groupBy(*STREAM).agg(F.max("ts_ms").alias("last_ts_ms"))
-    chosen = first_rows(streams, ["log_group"], STREAM_ORDERS[ordering], count, "stream_no")
+    fitting = ends.where(F.col("log_stream").startswith(prefix))
+    chosen = first_rows(fitting, ["log_group"], STREAM_ORDERS[ordering], count, "stream_no")
     return chosen.select("log_group", F.lit(ordering).alias("ordering"), "stream_no", "log_stream", "last_ts_ms")
 
 
 def log_positions(events: DataFrame) -> DataFrame:
     """Each stream's cursor: its last timestamp, and how many lines with it a reader has to skip."""
-    end = [*STREAM, "ts_ms"]
-    ends = materialize_if_large(events.groupBy(*STREAM).agg(F.max("ts_ms").alias("ts_ms")))
-    candidates = without_copies(narrowed(events.select(*end, "event_id"), ends, end), ends)
-    return (
-        spread_join(candidates, ends, end, "left_semi")
-        .groupBy(*STREAM, F.col("ts_ms").alias("last_ts_ms"))
-        .agg(F.count_distinct("event_id").alias("skip_count"))
-    )
+    ends = stream_ends(events)
+    ids = events.select(*STREAM, F.col("ts_ms").alias("last_ts_ms"), "event_id")
+    last_lines = attach(ids, ends, ends.columns, "left_semi")
+    return last_lines.groupBy(*ends.columns).agg(F.count_distinct("event_id").alias("skip_count"))
 
 
 def resume_logs(events: DataFrame, positions: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def resume_logs(events: DataFrame, positions: DataFrame) -> DataFrame:
     A line that turns up behind its cursor is not returned. To miss none, follow the order of arrival
     with :class:`~tablegate.stores.logs.LogCollector`.
     """
-    placed = spread_join(without_copies(events.select(*LINE), positions), positions, STREAM, "left")
-    placed = placed.fillna({"last_ts_ms": 0, "skip_count": 0})
+    placed = attach(events.select(*LINE), positions, STREAM, "left").fillna({"last_ts_ms": 0, "skip_count": 0})
     later = placed.where(F.col("ts_ms") > F.col("last_ts_ms")).select(*LINE).distinct()
     at_cursor = placed.where(F.col("ts_ms") == F.col("last_ts_ms")).distinct()
     unread = number_rows(at_cursor, STREAM, ["event_id"], "place").where(F.col("place") > F.col("skip_count"))
@@ -75,9 +74,10 @@ def job_lines(events: DataFrame, jobs: DataFrame) -> DataFrame:
 
     A job's streams are those named ``<job_name>/...``, in any group.
     """
-    names = materialize_if_large(jobs.select("job_name", F.concat("job_name", F.lit("/")).alias("owner")).distinct())
-    owned = with_ancestors(without_copies(events, names), F.col("log_stream"), "owner").where(F.col("owner") != "")
-    return spread_join(owned, names, ["owner"]).select("job_name", *events.columns)
+    owners = jobs.select("job_name", F.concat("job_name", F.lit("/")).alias("owner")).distinct()
+    # No job owns the root folder, and saying so keeps that copy of every line out of the join.
+    owned = ancestor_join(events, F.col("log_stream"), owners, "owner").where(F.col("owner") != "")
+    return owned.select("job_name", *events.columns)
 
 
 def log_tails(jobs: DataFrame, events: DataFrame, count: int) -> DataFrame:

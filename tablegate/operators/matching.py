@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tablegate.functions.paths import folder_of
 from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
 from tablegate.functions.values import evaluated_once
-from tablegate.operators.joins import narrowed, spread_join, without_copies
-from tablegate.sources.workspace import is_small, materialize_if_large
+from tablegate.operators.joins import must_shuffle, narrowed, spread_join
+from tablegate.sources.workspace import materialize_if_large
 
 
 def prefix_join(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def prefix_join(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
     prefixes = materialize_if_large(prefixes.withColumn("_anchor", folder_of(F.col("prefix"))))
     lengths = prefixes.groupBy("bucket", "_anchor").agg(F.collect_set(F.length("prefix")).alias("_lengths"))
     probes = (
-        _anchored(objects, key, lengths, ["bucket"])
+        ancestor_join(objects, key, lengths, "_anchor", ["bucket"])
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_length") <= F.length(key))
         .select(*objects.columns, "_anchor", F.left(key, F.col("_length")).alias("prefix"))
@@ -70,7 +70,7 @@ def regex_join(
     middles = F.array_distinct(F.regexp_extract_all(text, F.col("_middle_finder"), 1))
     head_width, tail_width = F.col("_head_width"), F.col("_tail_width")
     probes = (
-        _anchored(rows, text, shapes, on)
+        ancestor_join(rows, text, shapes, "_anchor", on)
         .select("*", F.inline("_shapes"))
         .where(text.endswith(F.col("_last_character")) & (head_width + tail_width <= F.length(text)))
         .withColumns({"_head": F.left(text, head_width), "_tail": F.right(text, tail_width)})
@@ -89,10 +89,11 @@ def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/
     return levels.select(*rows.columns, folder.alias(name))
 
 
-def _anchored(rows: DataFrame, path: Column, anchors: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each row with the entries of ``anchors`` for the folders above its path."""
-    anchors, anchor = materialize_if_large(anchors), [*on, "_anchor"]
-    folders = with_ancestors(without_copies(rows, anchors), path, "_anchor")
-    if not (rows.isStreaming or is_small(anchors)):
-        folders = narrowed(folders, anchors, anchor)
-    return spread_join(folders, anchors, anchor)
+def ancestor_join(rows: DataFrame, path: Column, folders: DataFrame, folder: str, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each row with the rows of ``folders`` that agree in ``on`` and whose ``folder`` is above its path."""
+    folders, keys = materialize_if_large(folders), [*on, folder]
+    if must_shuffle(rows, folders):
+        ancestors = narrowed(with_ancestors(rows.distinct(), path, folder), folders, keys)
+    else:
+        ancestors = with_ancestors(rows, path, folder)
+    return spread_join(ancestors, folders, keys)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import narrowed, spread_join, without_copies
+from tablegate.operators.joins import attach, narrowed, spread_join
 from tablegate.sources.workspace import is_small, materialize, materialize_if_large
 
 SLICE_SECONDS = 600
@@ -48,8 +48,7 @@ def first_distinct_rows(rows: DataFrame, by: Sequence[str], row_id: str, count:
     """
     least = rows.groupBy(*by, F.pmod(F.xxhash64(row_id), 2 * count)).agg(F.min(row_id).alias("_bound"))
     nth_least = first_rows(least, by, ["_bound"], count, name).where(F.col(name) == count)
-    bounds = materialize_if_large(nth_least.select(*by, "_bound"))
-    bounded = spread_join(without_copies(rows, bounds), bounds, by, "left", nulls_match=True)
+    bounded = attach(rows, nth_least.select(*by, "_bound"), by, "left", nulls_match=True)
     wanted = bounded.where(F.col("_bound").isNull() | (F.col(row_id) <= F.col("_bound")))
     return first_rows(wanted.select(*rows.columns).distinct(), by, [row_id], count, name)
 

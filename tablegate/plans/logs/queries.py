@@ -19,9 +19,8 @@ def merge_log_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_log_streams(spark: SparkSession, data_dir: str, prefix: str = "p", count: int = 3) -> DataFrame:
     """List each group's first streams with a prefix by name, and its longest-silent streams."""
-    events = read_table(spark, data_dir, "log_events")
-    by_name = logs.top_streams(events, "name", count, prefix)
-    return by_name.unionByName(logs.top_streams(events, "last_event", count))
+    ends = logs.stream_ends(read_table(spark, data_dir, "log_events"))
+    return logs.top_streams(ends, "name", count, prefix).unionByName(logs.top_streams(ends, "last_event", count))
 
 
 def log_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,12 +107,13 @@ def _within_broadcast_limit(rows: DataFrame, plans: Iterable[JavaObject]) -> boo
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Materialize rows that come from large inputs, and leave others lazy.
+    """Materialize rows that are computed from large inputs, and leave others as they are.
 
     Spark takes the aggregate of a large table for large, and would shuffle the table to join it back.
     Once stored, the aggregate is broadcast if it proves small, and is computed once in any case.
     """
-    return rows if is_small(rows) else materialize(rows)
+    is_stored = rows._jdf.queryExecution().analyzed().children().isEmpty()
+    return rows if is_stored or is_small(rows) else materialize(rows)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

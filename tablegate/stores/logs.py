@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.operators import logs
-from tablegate.operators.joins import spread_join, without_copies
+from tablegate.operators.joins import attach
 from tablegate.sources.storage import Location
 from tablegate.stores.commits import CommitLog, GrowingTable
 
@@ -58,7 +58,7 @@ class LogCollector:
         commit, positions = self.commits.begin(), self.commits.read_last("positions", POSITION_SCHEMA)
         lines = logs.job_lines(events.select(*logs.LINE, "ingested_at"), jobs)
         unread = F.col("read_through").isNull() | (F.col("ingested_at") > F.col("read_through"))
-        placed = spread_join(without_copies(lines, positions), positions, stream, "left")
+        placed = attach(lines, positions, stream, "left")
         fresh = self.lines.add(commit, placed.where(unread).select(*lines.columns).distinct())
         reached = positions.unionByName(fresh.select(*stream, F.col("ingested_at").alias("read_through")))
         (commit.folder / "positions").save(reached.groupBy(*stream).agg(F.max("read_through").alias("read_through")))

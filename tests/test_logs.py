@@ -24,7 +24,7 @@ def test_resuming_from_the_end_returns_nothing(spark):
 
 def test_an_unknown_ordering_is_refused(spark):
     with pytest.raises(ValueError):
-        logs.top_streams(events(spark), "size", 3)
+        logs.top_streams(logs.stream_ends(events(spark)), "size", 3)
 
 
 def test_cursors_count_up_while_time_stands_still(spark, root):
