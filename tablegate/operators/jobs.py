@@ -6,13 +6,14 @@ by ``polled_at`` and then ``poll_id``.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions import settings
 from tablegate.functions.status import CANCELLED, ERROR, PENDING, SUCCESS, success_or_error
-from tablegate.functions.times import Moment, instant
+from tablegate.functions.times import Moment, instant, plus_seconds
 from tablegate.functions.values import entries, is_true
 from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import latest, least_from, number_rows
@@ -99,6 +100,29 @@ def job_outcomes(polls: DataFrame, classes: StateClasses = COMMON_STATES) -> Dat
     )
 
 
+def within_timeout(jobs: DataFrame, timeout: timedelta) -> DataFrame:
+    """The verdicts that :func:`final_polls` lead to if a job has ``timeout`` from its first poll to end.
+
+    The ``reason`` is the final state as written, or else ``timeout``, which is decided at the deadline.
+    """
+    deadline = plus_seconds(F.col("started_at"), timeout // timedelta(seconds=1))
+    in_time = F.col("polled_at") <= deadline
+    return jobs.select(
+        *JOB,
+        F.when(in_time, F.col("status")).otherwise(ERROR).alias("status"),
+        F.when(in_time, F.col("state")).otherwise("timeout").alias("reason"),
+        F.least("polled_at", deadline).alias("decided_at"),
+    )
+
+
+def timed_outcomes(polls: DataFrame, classes: StateClasses, timeout: timedelta, as_of: Moment) -> DataFrame:
+    """Every job's verdict under a timeout. One that is not decided by ``as_of`` is pending."""
+    decided = F.col("decided_at") <= instant(as_of)
+    verdicts = within_timeout(final_polls(polls, classes), timeout)
+    so_far = {name: F.when(decided, F.col(name)) for name in ("status", "reason", "decided_at")}
+    return verdicts.withColumns(so_far).fillna({"status": PENDING})
+
+
 def wait_for_jobs(watches: DataFrame, polls: DataFrame, as_of: Moment) -> DataFrame:
     """Wait for the job ``subject`` of the service ``scope``, from ``created_at`` to the deadline.
 

@@ -7,6 +7,7 @@ has a ``ready_at``, that is when the last of the things awaited first appeared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions import settings
 from tablegate.functions.paths import as_folder, folder_of, url_bucket, url_key
 from tablegate.functions.patterns import glob_literals, glob_regex
 from tablegate.functions.status import success_or_pending
@@ -58,6 +59,21 @@ def keys_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     return awaited_verdict(counted, F.col("missing_count") == 0)
 
 
+def missing_keys(watches: DataFrame, objects: DataFrame) -> DataFrame:
+    """Every awaited key that does not exist, with the watches and gates it holds up and their first deadline."""
+    required = required_keys(watches, "gate_id", settings.deadline().alias("deadline")).dropna(subset=["target"])
+    stored = narrowed(objects, required, OBJECT).select(*OBJECT).distinct()
+    return (
+        spread_join(required, stored, OBJECT, "left_anti")
+        .groupBy(*OBJECT)
+        .agg(
+            F.count_distinct("watch_id").alias("watch_count"),
+            F.count_distinct("gate_id").alias("gate_count"),
+            F.min("deadline").alias("first_deadline"),
+        )
+    )
+
+
 def patterns_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether every wildcard in a watch's ``targets`` matches some object."""
     patterns = watch_targets(watches, "pattern")

@@ -1,5 +1,7 @@
 """How did remote jobs, statement batches and notebook runs end?"""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ def job_outcomes(
     return jobs.job_outcomes(read_table(spark, data_dir, "job_polls"), classes)
 
 
+def job_outcomes_with_timeout(
+    spark: SparkSession, data_dir: str, timeout_s: int = 6 * 3600, as_of: Moment = "2025-03-29"
+) -> DataFrame:
+    """Class every job by its first terminal state, and fail those that have not reached one in time."""
+    polls = read_table(spark, data_dir, "job_polls")
+    return jobs.timed_outcomes(polls, jobs.COMMON_STATES, timedelta(seconds=timeout_s), as_of)
+
+
 def job_wait_with_limits(spark: SparkSession, data_dir: str, as_of: Moment = "2025-03-29") -> DataFrame:
     """Wait for each watched job to reach the watch's own states, within its deadline and tries."""
     return jobs.wait_for_jobs(read_watches(spark, data_dir, "job"), read_table(spark, data_dir, "job_polls"), as_of)

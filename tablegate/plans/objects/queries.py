@@ -50,6 +50,11 @@ def keys_present(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.keys_present(watches, _versions(spark, data_dir)).drop("ready_at")
 
 
+def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the awaited keys that have not been delivered, with how much each holds up and by when it is due."""
+    return presence.missing_keys(read_watches(spark, data_dir, "keys"), _versions(spark, data_dir))
+
+
 def patterns_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether every one of each watch's wildcards matches an object."""
     watches = read_watches(spark, data_dir, "wildcard")

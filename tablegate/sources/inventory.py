@@ -4,8 +4,11 @@ Spark's own file sources leave out empty files and names that start with ``_`` o
 are the very markers that watches wait for.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,16 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablegate.sources.storage import Location
 from tablegate.sources.workspace import materialize
 
-_ENTRY = pa.schema(
-    [
-        ("object_key", pa.string()),
-        ("size", pa.int64()),
-        ("modified_at", pa.timestamp("us", "UTC")),
-        ("is_folder", pa.bool_()),
-    ]
-)
+Finder = Callable[[fs.FileSystem, str, str], Iterator[tuple]]
+
+_ENTRY = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 _ENTRIES_PER_BATCH = 10_000
-_FOLDERS_PER_TASK = 1_000
+_CALLS_PER_TASK = 10_000
 
 # Hadoop's names for the schemes that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -41,39 +39,58 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key`` (relative to the root), ``size`` and ``modified_at`` of every file below a root.
+    """List every file below a root, with its relative ``object_key``, ``size`` and ``modified_at``.
 
     The tree is walked level by level, and each level's folders are dealt out afresh, so a lopsided
-    tree is listed as evenly as a balanced one. No file is opened.
+    tree is listed as evenly as a balanced one. On a mounted file system each file's size costs a call
+    of its own, so those calls are dealt out too, whichever folder they belong to. No file is opened.
     """
     location = Location(spark, root)
     if not location.is_folder():
         raise FileNotFoundError(f"{root} is not a folder")
     uri = location.qualified().uri
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = open_file_system(uri)
-        entries = []
-        for folder in (key for batch in batches for key in batch.column(0).to_pylist()):
-            for found in system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True)):
-                is_folder = found.type == fs.FileType.Directory
-                key = folder + found.base_name + ("/" if is_folder else "")
-                entries.append(dict(zip(_ENTRY.names, (key, found.size, found.mtime, is_folder))))
-                if len(entries) == _ENTRIES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-                    entries = []
-        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key")), []
-    while True:
+    def on_executors(keys: DataFrame, count: int, find: Finder) -> DataFrame:
+        tasks = max(1, min(count, spark.sparkContext.defaultParallelism), count // _CALLS_PER_TASK)
+        dealt = keys.select("object_key").repartition(tasks, "object_key")
+        return dealt.mapInArrow(partial(_find_all, uri, find), from_arrow_schema(_ENTRY))
+
+    is_folder = F.col("object_key").endswith("/")
+    folders, folder_count = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key")), 1
+    levels, file_count = [], 0
+    while folder_count:
         seen = Observation()
-        listed = folders.mapInArrow(list_folders, from_arrow_schema(_ENTRY))
-        levels.append(materialize(listed.observe(seen, F.count_if("is_folder").alias("folders"))))
-        count = seen.get["folders"]
-        if count == 0:
-            return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
-        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // _FOLDERS_PER_TASK)
-        folders = levels[-1].where("is_folder").select("object_key").repartition(tasks, "object_key")
+        counts = F.count_if(is_folder).alias("folders"), F.count_if(~is_folder).alias("files")
+        levels.append(materialize(on_executors(folders, folder_count, _children).observe(seen, *counts)))
+        folders, folder_count = levels[-1].where(is_folder), seen.get["folders"]
+        file_count += seen.get["files"]
+    files = reduce(DataFrame.unionByName, levels).where(~is_folder)
+    return materialize(on_executors(files, file_count, _details)) if uri.startswith("file:") else files
+
+
+def _children(system: fs.FileSystem, base: str, folder: str) -> Iterator[tuple]:
+    """The entries of a folder. Those that are folders themselves end in a slash."""
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(f"{base}/{folder}") as entries:
+            for entry in entries:
+                yield (folder + entry.name + "/" * entry.is_dir(follow_symlinks=False),)
+    else:
+        for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True)):
+            yield folder + info.base_name + "/" * (info.type == fs.FileType.Directory), info.size, info.mtime
+
+
+def _details(system: fs.FileSystem, base: str, key: str) -> Iterator[tuple]:
+    info = system.get_file_info(f"{base}/{key}")
+    if info.is_file:
+        yield key, info.size, info.mtime
+
+
+def _find_all(uri: str, find: Finder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = open_file_system(uri)
+    keys = (key for batch in batches for key in batch.column(0).to_pylist())
+    entries = (dict(zip(_ENTRY.names, entry)) for key in keys for entry in find(system, base, key))
+    while chunk := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, _ENTRY)
 
 
 def as_objects(files: DataFrame, bucket: str) -> DataFrame:

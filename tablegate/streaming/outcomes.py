@@ -5,9 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.status import ERROR
-from tablegate.functions.times import plus_seconds
-from tablegate.operators.jobs import COMMON_STATES, JOB, StateClasses, terminal_poll
+from tablegate.operators.jobs import COMMON_STATES, JOB, StateClasses, terminal_poll, within_timeout
 from tablegate.sources.storage import Location
 from tablegate.streaming.settling import SettlingJob, Step
 
@@ -36,13 +34,5 @@ class JobOutcomes(SettlingJob):
             polls = polls.unionByName(step.recall("jobs"))
         jobs = polls.groupBy(*JOB).agg(F.min("started_at").alias("started_at"), F.min("final").alias("final"))
         jobs = step.keep("jobs", jobs.join(self.read(), JOB, "left_anti"))
-
-        deadline = plus_seconds(F.col("started_at"), self.timeout // timedelta(seconds=1))
-        in_time = F.col("final.polled_at") <= deadline
-        outlook = jobs.select(
-            *JOB,
-            F.when(in_time, F.col("final.status")).otherwise(ERROR).alias("status"),
-            F.when(in_time, F.col("final.state")).otherwise("timeout").alias("reason"),
-            F.least("final.polled_at", deadline).alias("decided_at"),
-        )
+        outlook = within_timeout(jobs.select(*JOB, "started_at", "final.*"), self.timeout)
         return outlook.where(F.col("decided_at") < step.frontier)

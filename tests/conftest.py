@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # No result may depend on the zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture

@@ -1,7 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tablegate import cli
-from tablegate.plans.catalog import jobs_by_name
+from tablegate.plans.catalog import file_jobs_by_name, jobs_by_name
 from tests.helpers import rows_of
 
 
@@ -10,6 +13,11 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
+def test_the_list_of_jobs_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- `(\w+)`", listed, re.MULTILINE)) == sorted(jobs_by_name() | file_jobs_by_name())
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,8 +1,10 @@
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tablegate.operators import freshness, presence
 from tablegate.operators.objects import common_prefixes, first_match, list_level
+from tablegate.sources import inventory
 from tablegate.sources.inventory import as_objects, list_files
 from tests.helpers import at, column_of, objects, rows_of, watches
 
@@ -82,6 +84,7 @@ def test_inventory_lists_hidden_and_empty_files_at_any_depth(spark, tmp_path):
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
     (root / "empty").mkdir()
+    (root / "a" / "loop").symlink_to(root)
     listed = rows_of(list_files(spark, str(root)))
     assert [(key, size) for key, size, _ in listed] == sorted((key, len(content)) for key, content in files.items())
     for key, _, modified_at in listed:
@@ -96,6 +99,14 @@ def test_watches_can_wait_for_a_marker_in_a_real_folder(spark, tmp_path):
     assert column_of(verdicts, "status") == ["success", "pending"]
 
 
+def test_a_remote_store_gives_sizes_along_with_its_listing(tmp_path):
+    (tmp_path / "day" / "inner").mkdir(parents=True)
+    (tmp_path / "day" / "x").write_bytes(b"12")
+    remote = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    entries = sorted(entry[:2] for entry in inventory._children(remote, tmp_path.name, "day/"))
+    assert entries == [("day/inner/", None), ("day/x", 2)]
+
+
 def test_inventory_refuses_a_missing_root(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "absent"))

@@ -3,13 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import narrowed, spread_join
+from tablegate.operators.ordering import number_rows
 from tablegate.plans.catalog import jobs_by_name
 from tablegate.plans.definitions import definition_of
 from tablegate.sources.storage import Location
+from tablegate.sources.tables import DeclaredTable
 from tablegate.sources.workspace import materialize, shared_folder, short_lived_scratch, side_by_side
+from tablegate.stores.loads import BatchLoader
 from tests.helpers import assert_matches_sql, frame, plan_of, rows_of
 
 SIZE_DEPENDENT_JOBS = """
@@ -64,6 +68,22 @@ def test_scans_read_only_the_needed_kind_and_columns(spark, small_data):
     assert "ReadSchema: struct<bucket:string,object_key:string>" in plan
 
 
+def test_tasks_that_die_midway_and_are_retried_count_no_row_twice(spark, root, database):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(1000, numPartitions=3).mapInArrow(die_on_first_attempt, "id bigint")
+    rows = rows.withColumn("g", F.nullif(F.col("id") % 4, F.lit(0)))
+    report = DeclaredTable(f"{database}.t", "id BIGINT, g BIGINT NOT NULL").append(rows)
+    assert (report.loaded, report.rejected, spark.table(f"{database}.t").count()) == (750, 250, 750)
+    assert rows_of(number_rows(rows, ["g"], ["id"], "no"), "id", "no") == [(n, n // 4 + 1) for n in range(1000)]
+    loader = BatchLoader(root, rows.schema, {})
+    loader.submit(rows, F.col("g"))
+    assert rows_of(loader.summary()) == [(batch, 1, 250) for batch in (None, "1", "2", "3")]
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
