@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Left alone, the parser rejects a string of more than 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -14,6 +17,6 @@ def parse_object(text: Column, schema: str) -> Column:
     # Spark's parsers stop after the first value. Inside a list, whatever trails it is an error.
     nothing_trails = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     parsed = F.try_variant_get(F.try_parse_json(text), "$", schema)
-    # JSON allows a name to occur twice in an object, which a variant does not.
+    # JSON allows a name to occur twice in an object, and strings of any length, which a variant does not.
     is_object = F.from_json(text, "map<string, string>", _STRICT).isNotNull()
-    return F.when(nothing_trails, F.coalesce(parsed, F.when(is_object, F.from_json(text, schema))))
+    return F.when(nothing_trails, F.coalesce(parsed, F.when(is_object, F.from_json(text, schema, _STRICT))))

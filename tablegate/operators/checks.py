@@ -6,6 +6,7 @@ see :mod:`tablegate.operators.watch_checks`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,16 +57,18 @@ def check_interval(
     days_back: int = DEFAULT_DAYS_BACK,
     ignore_zero: bool = True,
     formula: rules.RatioFormula = rules.max_over_min,
+    on: date | None = None,
 ) -> DataFrame:
     """Compare every metric of every group and day with its value ``days_back`` days earlier.
 
     ``threshold`` is one bound on the ratio, or a bound per metric. ``formula`` is
     :func:`~tablegate.functions.rules.max_over_min` or :func:`~tablegate.functions.rules.relative_diff`.
+    ``on`` checks a single day instead of the whole history, and reads only the two days involved.
     """
     names = list(dict.fromkeys(metrics))
     bounds = [float(threshold[name] if isinstance(threshold, Mapping) else threshold) for name in names]
     bound = F.map_from_arrays(F.lit(names), F.lit(bounds))[F.col("metric")]
-    paired = daily_metrics(rows, metrics, day, by, days_back)
+    paired = daily_metrics(rows, metrics, day, by, days_back, on)
     return judge_change(paired.withColumnRenamed("metric_value", "current_value"), formula, bound, ignore_zero)
 
 

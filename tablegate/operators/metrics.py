@@ -1,6 +1,7 @@
 """Aggregate metrics of a table, per group and per day."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +43,32 @@ def measure_nothing(rows: DataFrame, metrics: Metrics, view: View = unchanged) -
 
 
 def daily_metrics(
-    rows: DataFrame, metrics: Metrics, day: str, by: Sequence[str] = (), days_back: int | None = None
+    rows: DataFrame,
+    metrics: Metrics,
+    day: str,
+    by: Sequence[str] = (),
+    days_back: int | None = None,
+    on: date | None = None,
 ) -> DataFrame:
     """``metric`` and ``metric_value`` for every group on every day that any group has rows.
 
     A day on which a group is silent is the case that matters most, so it is there, with the metrics
     of no rows. Rows whose date column ``day`` is null belong to no day. With ``days_back``, the
     value so many days earlier comes along as ``baseline_value``. The table is scanned once.
+
+    ``on`` asks for one day, even if it is empty, and only that day and its baseline are read.
     """
-    measured = materialize(measure(rows, metrics, [*by, day]))
+    if on:
+        rows = rows.where(F.col(day).isin(on, on - timedelta(days=abs(days_back or 0))))
+    measured, empty_day = materialize(measure(rows, metrics, [*by, day])), measure_nothing(rows, metrics)
     # One entry per calendar day, whatever the size of the table.
-    days = measured.agg(F.collect_set(day)).scalar()
+    days = F.lit([on]) if on else measured.agg(F.collect_set(day)).scalar()
     grid = measured.groupBy(*by).count().select(*by, F.explode(days).alias(day))
 
     def with_metrics(left: DataFrame, on_day: Column, name: str) -> DataFrame:
         found = measured.select(*by, F.col(day).alias("_day"), F.col("metrics").alias(name))
         joined = spread_join(left.withColumn("_day", on_day), found, [*by, "_day"], "left", nulls_match=True)
-        return joined.withColumn(name, F.coalesce(name, measure_nothing(rows, metrics)))
+        return joined.withColumn(name, F.coalesce(name, empty_day))
 
     grid = with_metrics(grid, F.col(day), "_current")
     values = ["metric_value"]

@@ -1,4 +1,4 @@
-"""Jobs that run a caller's code or a model next to the data. A job that writes takes an ``output`` folder."""
+"""Jobs that run a caller's code or a model next to the data. A job that writes takes a new ``output`` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Loads into catalog tables. Each job takes a ``database``, and makes a new one without it."""
+"""Loads into catalog tables. Each job takes a ``database``, and makes a new one without it.
+
+A load appends to its table. To make a repeated load harmless, use :class:`~tablegate.stores.loads.BatchLoader`.
+"""
 
 import logging
 from datetime import date, timedelta

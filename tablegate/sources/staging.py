@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.functions.documents import ANY_LENGTH
 from tablegate.sources.storage import Location, OwnFolder
 from tablegate.sources.tables import balanced
 from tablegate.sources.workspace import unique_name
@@ -113,5 +114,5 @@ class JsonStage:
     def read(self, key: str, schema: StructType | str) -> DataFrame:
         """The rows staged under a key. A line that does not fit the schema fails the read."""
         files = "*.json.gz" if self.is_compressed(key) else "*.json"
-        reader = self.root.spark.read.options(**JSON_TIMES, mode="FAILFAST", pathGlobFilter=files)
+        reader = self.root.spark.read.options(**JSON_TIMES, **ANY_LENGTH, mode="FAILFAST", pathGlobFilter=files)
         return reader.schema(schema).json((self.root / key).uri)

@@ -35,7 +35,9 @@ class ValueStage:
     def restore(self, rows: DataFrame) -> DataFrame:
         """The inverse of :meth:`offload`. What an interrupted run left in the folder matches no row."""
         values = self.folder.load("write_id bigint, value_json string, stage_part string")
-        joined = rows.join(values.withColumnRenamed("value_json", "offloaded"), ["stage_part", "write_id"], "left")
+        # Large values can compress to almost nothing, so their size on disk must not get them broadcast.
+        values = values.withColumnRenamed("value_json", "offloaded").hint("shuffle_merge")
+        joined = rows.join(values, ["write_id", "stage_part"], "left")
         restored = joined.withColumn("value_json", F.coalesce("offloaded", "value_json"))
         return restored.select(*rows.columns).drop("stage_part")
 

@@ -124,6 +124,15 @@ def test_baseline_is_a_calendar_day_and_relative_change_is_not_symmetric(spark):
     assert rows_of(checks.check_report(verdicts)) == [(3, 4, "sum(v)", "error")]
 
 
+def test_a_single_day_is_judged_even_if_it_is_empty_and_other_days_are_not_read(spark, root, tmp_path):
+    frame(spark, "ds date, v int", (day(1), 2), (day(2), 1)).write.partitionBy("ds").parquet((root / "t").uri)
+    for file in (tmp_path / "t" / f"ds={day(2)}").glob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    rows = (root / "t").load("ds date, v int")
+    verdicts = checks.check_interval(rows, ["count(v)"], 1.5, ignore_zero=False, on=day(8))
+    assert rows_of(verdicts) == [(day(8), "count(v)", 0, 1, None, "error")]
+
+
 def test_saved_metrics_replace_the_earlier_table(spark, awkward_data, database):
     queries.daily_table_metrics(spark, awkward_data, database=database)
     queries.daily_table_metrics(spark, awkward_data, ["MAX(value)"], database)

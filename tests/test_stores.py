@@ -76,6 +76,12 @@ def test_json_stage_keeps_every_value_and_writes_iso_times(root, tmp_path, varie
     assert b'"2025-03-10T00:00:00.000001Z"' in (gzip.decompress(stored) if compressed else stored)
 
 
+def test_json_stage_reads_back_a_very_long_value(spark, root):
+    stage, long_value = JsonStage(root), spark.sql("SELECT repeat('x', 20000001) AS value")
+    stored = stage.read(stage.write(long_value, gzip=True), long_value.schema)
+    assert rows_of(stored.select(F.length("value"))) == [(20_000_001,)]
+
+
 def test_keyed_table_reads_the_same_before_and_after_its_pieces_are_folded(spark, root):
     schema, merged = "k int, version int", frame(spark, "k int, version int")
     for batch in ([(1, 1), (2, 5)], [(1, 2), (2, 4)], [(3, 1), (3, 1)], [(1, 3), (2, 1)]):
