@@ -8,21 +8,13 @@ from tablegate.functions.values import entries, is_true
 from tablegate.operators.freshness import updated_from
 from tablegate.operators.joins import look_up
 from tablegate.operators.listings import keys_unchanged
-from tablegate.operators.objects import (
-    OBJECT,
-    PREFIX,
-    SIGHTING,
-    current_objects,
-    modification_times,
-    under_prefixes,
-    with_found,
-)
+from tablegate.operators.objects import OBJECT, PREFIX, SIGHTING, current_objects, under_prefixes, with_found
 
 
 def delivery_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame, larger_than: int) -> DataFrame:
     """Wait until all ``targets`` exist and exceed a size, then for the number of files to settle."""
     is_large = F.col("size") > larger_than
-    files = _all_targets(watches, current_objects(objects), keys_ready=F.col("found"), sizes_ready=is_large)
+    files = _all_targets(watches, objects, keys_ready=_exists(), sizes_ready=is_large)
     status = F.when(F.col("sizes_ready"), F.col("quiet_status")).otherwise(PENDING)
     return files.join(_quiet_status(watches, polls, by_set=False), "watch_id").withColumn("status", status)
 
@@ -32,8 +24,8 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
 
     A missing target is an error at once, as is a failed quiet period.
     """
-    modified, is_updated = modification_times(objects), F.col("modified_at") >= updated_from()
-    files = _all_targets(watches, modified, objects_exist=F.col("found"), objects_updated=is_updated)
+    is_updated = F.col("modified_at") >= updated_from()
+    files = _all_targets(watches, objects, objects_exist=_exists(), objects_updated=is_updated)
     prefixes = watches.select("watch_id", F.col("scope").alias("bucket"), F.col("subject").alias("prefix"))
     prefixes = with_found(prefixes, under_prefixes(objects.select(*SIGHTING), prefixes), PREFIX)
     prefixes = prefixes.select("watch_id", F.col("found").alias("prefix_exists"))
@@ -47,15 +39,19 @@ def upload_gate(watches: DataFrame, objects: DataFrame, polls: DataFrame) -> Dat
     return findings.withColumn("status", status)
 
 
-def _all_targets(watches: DataFrame, inventory: DataFrame, **conditions: Column) -> DataFrame:
+def _all_targets(watches: DataFrame, objects: DataFrame, **conditions: Column) -> DataFrame:
     """Per watch and condition, whether it holds for every key in ``targets``; true without any."""
     keys = watches.withColumns({"bucket": F.col("scope"), "object_key": F.explode_outer(entries("targets"))})
-    looked_up = look_up(keys, inventory.withColumn("found", F.lit(True)), OBJECT)
+    looked_up = look_up(keys, objects, OBJECT, current_objects)
     no_target = F.col("object_key").isNull()
     return looked_up.groupBy("watch_id").agg(
         *(F.bool_and(no_target | is_true(condition)).alias(name) for name, condition in conditions.items())
     )
 
 
+def _exists() -> Column:
+    return F.col("modified_at").isNotNull()
+
+
 def _quiet_status(watches: DataFrame, polls: DataFrame, by_set: bool) -> DataFrame:
     return keys_unchanged(watches, polls, by_set).select("watch_id", F.col("status").alias("quiet_status"))

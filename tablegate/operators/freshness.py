@@ -40,7 +40,7 @@ def named_object(watches: DataFrame) -> DataFrame:
 
 def updated_after(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether the key ``subject`` was modified strictly after ``cutoff``. A missing one is an error."""
-    found = look_up(named_object(watches), modification_times(objects), OBJECT)
+    found = look_up(named_object(watches), objects, OBJECT, modification_times)
     updated = success_or_pending(F.col("modified_at") >= updated_from())
     status = F.when(F.col("modified_at").isNull(), ERROR).otherwise(updated)
     return found.select("watch_id", "modified_at", status.alias("status"))
@@ -61,7 +61,7 @@ def pick_up(watches: DataFrame, objects: DataFrame) -> DataFrame:
     first_key_newest_version = F.struct("object_key", -F.unix_micros("modified_at"))
     first = F.min_by(F.struct("object_key", "modified_at"), first_key_newest_version).alias("first")
     by_pattern = spread_join(searches, matched.groupBy(*search).agg(first).select(*search, "first.*"), search, "left")
-    by_path = look_up(named_object(watches.where(~has_pattern())), modification_times(objects), OBJECT)
+    by_path = look_up(named_object(watches.where(~has_pattern())), objects, OBJECT, modification_times)
     return by_path.unionByName(by_pattern.drop("folder")).select(
         "watch_id",
         F.when(F.col("modified_at").isNotNull(), F.col("object_key")).alias("object_key"),

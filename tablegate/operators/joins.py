@@ -1,7 +1,7 @@
 """Joins that stay spread over the cluster when one bucket, folder or key holds much of the data."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def spread_join(
     if left.isStreaming:
         right = materialize_if_large(right)
         if not can_broadcast(right):
-            salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), STREAM_SALTS))
+            salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), STREAM_SALTS))
             copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
             return _join_by_hash(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
     return _join_by_hash(left, right, on, how, nulls_match)
@@ -37,8 +37,7 @@ def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataF
     """The facts without most of the rows that no question asks about, where that costs no shuffle.
 
     If the hashes of the questions' keys are few enough to broadcast, they filter the facts at the
-    scan, ahead of any aggregate on those keys. Otherwise all facts stay. None that is asked about is
-    ever lost.
+    scan. Otherwise all facts stay. None that is asked about is ever lost.
     """
     wanted = questions.select(_hash_as(facts, on, questions, on).alias("_wanted"))
     if not is_small(wanted):
@@ -66,9 +65,19 @@ def must_shuffle(facts: DataFrame, lookup: DataFrame) -> bool:
     return not (facts.isStreaming or is_small(facts) or can_broadcast(lookup))
 
 
-def look_up(questions: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each question with the facts that share its keys, or with nulls if there are none."""
-    return spread_join(questions, narrowed(facts, questions, on), on, "left")
+def look_up(
+    questions: DataFrame, facts: DataFrame, on: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each question with the summary of the facts that share its keys, or with nulls if there are none."""
+    return spread_join(questions, summarize(narrowed(facts, questions, on)), on, "left")
+
+
+def not_in(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose keys a history lacks. For a few rows, a long history is scanned but not shuffled."""
+    if not is_small(history):
+        rows = materialize_if_large(rows)
+        history = narrowed(history, rows, on)
+    return spread_join(rows, history, on, "left_anti")
 
 
 def _join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.uris import STAGE_TIER, TABLE_TIER, UNMAPPED, result_key, uri_pairs, uri_parameters
 from tablegate.functions.values import evaluated_once, or_zero
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import look_up
 from tablegate.operators.ordering import latest
+from tablegate.sources.workspace import materialize_if_large
 
 RESULT_KEY = ["dag_id", "task_id", "run_id", "map_index", "result_key"]
 WRITE_ORDER = ["written_at", "write_id"]
@@ -41,9 +42,8 @@ def lookup_results(readers: DataFrame, writes: DataFrame) -> DataFrame:
     asked = readers.select("entry_id", F.col("input_uri").alias("key")).dropna().distinct()
     for parse in (uri_pairs, uri_parameters, result_key):
         asked = asked.withColumn("key", evaluated_once(parse(F.col("key"))))
-    key = F.struct(*asked.schema["key"].dataType.names).alias("key")
-    stored = winning_writes(writes).select(key, "write_id", "value_json")
-    outcome = F.when(F.col("key").isNull(), "invalid").when(F.col("write_id").isNull(), "missing")
-    return spread_join(asked, stored, ["key"], "left").select(
+    keys = materialize_if_large(asked.select("entry_id", "key.*"))
+    outcome = F.when(F.col("dag_id").isNull(), "invalid").when(F.col("write_id").isNull(), "missing")
+    return look_up(keys, writes.fillna({"map_index": UNMAPPED}), RESULT_KEY, winning_writes).select(
         "entry_id", outcome.otherwise("found").alias("outcome"), "write_id", "value_json"
     )

@@ -10,6 +10,8 @@ from tablegate.operators.joins import look_up
 
 DEFAULT_ALLOWED_STATES = ["success"]
 
+_DATE = ["dag_id", "whole_run", "task_id", "logical_date"]
+
 
 def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column | bool) -> DataFrame:
     """Judge the task ``subject`` of the workflow ``scope``, or its whole runs, on every required date.
@@ -21,13 +23,8 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
     widely weighs no more than another.
     """
     whole_run = F.lit(whole_run)
-    states = task_runs.groupBy(
-        "dag_id",
-        F.col("task_id").isNull().alias("whole_run"),
-        F.coalesce("task_id", F.lit("")).alias("task_id"),
-        "logical_date",
-        "state",
-    ).agg(F.max("updated_at").alias("updated_at"))
+    task = F.col("task_id")
+    ledger = task_runs.withColumns({"whole_run": task.isNull(), "task_id": F.coalesce(task, F.lit(""))})
     allowed_states = F.when(F.array_size("allowed_states") > 0, F.col("allowed_states"))
     required = watches.withColumn("date", F.explode_outer(entries("logical_dates"))).select(
         "watch_id",
@@ -41,7 +38,7 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
     allowed = is_true(F.array_contains("allowed_states", F.col("state")))
     failed = is_true(F.array_contains("failed_states", F.col("state")))
     dates = (
-        look_up(required, states, ["dag_id", "whole_run", "task_id", "logical_date"])
+        look_up(required, ledger, _DATE, _distinct_states)
         .groupBy("watch_id", "logical_date")
         .agg(
             F.bool_and(allowed | failed).alias("settled"),
@@ -57,3 +54,7 @@ def upstream_status(watches: DataFrame, task_runs: DataFrame, whole_run: Column
         F.when(settled < total, PENDING).otherwise(success_or_error(good == total)).alias("status"),
         F.when(settled == total, F.max("updated_at")).alias("ready_at"),
     )
+
+
+def _distinct_states(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(*_DATE, "state").agg(F.max("updated_at").alias("updated_at"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.operators.jobs import COMMON_STATES, JOB, StateClasses, terminal_poll, within_timeout
+from tablegate.operators.joins import not_in
 from tablegate.sources.storage import Location
 from tablegate.streaming.settling import SettlingJob, Step
 
@@ -33,6 +34,6 @@ class JobOutcomes(SettlingJob):
         if step.previous:
             polls = polls.unionByName(step.recall("jobs"))
         jobs = polls.groupBy(*JOB).agg(F.min("started_at").alias("started_at"), F.min("final").alias("final"))
-        jobs = step.keep("jobs", jobs.join(self.read(), JOB, "left_anti"))
+        jobs = step.keep("jobs", not_in(jobs, self.read(), JOB))
         outlook = within_timeout(jobs.select(*JOB, "started_at", "final.*"), self.timeout)
         return outlook.where(F.col("decided_at") < step.frontier)

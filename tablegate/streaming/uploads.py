@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.status import PENDING
 from tablegate.operators import listings, sessions
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import not_in, spread_join
 from tablegate.sources.storage import Location
 from tablegate.stores.commits import GrowingTable
 from tablegate.streaming.settling import SettlingJob, Step
@@ -37,7 +37,7 @@ class UploadSessions(SettlingJob):
         if step.previous:
             arrived = arrived.unionByName(step.recall("arrivals"))
         earliest = arrived.groupBy(*self._ARRIVAL).agg(F.min("arrived_at").alias("arrived_at"))
-        arrived = step.keep("arrivals", earliest.join(self.ledger.read(), self._ARRIVAL, "left_anti"))
+        arrived = step.keep("arrivals", not_in(earliest, self.ledger.read(), self._ARRIVAL))
 
         closed = step.keep("closed", sessions.bursts(arrived).where(sessions.closes_at() < step.frontier))
         ends = closed.groupBy(*sessions.UPLOAD).agg(F.max("last_at").alias("closed_through"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import narrowed, spread_join
+from tablegate.operators.joins import look_up, narrowed, spread_join
 from tablegate.operators.ordering import number_rows
 from tablegate.plans.catalog import jobs_by_name
 from tablegate.plans.definitions import definition_of
@@ -50,8 +50,7 @@ def test_join_matches_keys_of_different_widths_and_nulls_only_on_request(spark):
 
 
 def test_few_questions_narrow_the_facts_ahead_of_their_aggregate(cluster_like):
-    totals = cluster_like.range(100_000).groupBy("id").count()
-    few = narrowed(totals, cluster_like.range(3), ["id"])
+    few = look_up(cluster_like.range(3), cluster_like.range(100_000), ["id"], lambda facts: facts.groupBy("id").count())
     assert rows_of(few) == [(0, 1), (1, 1), (2, 1)]
     plan = plan_of(few)
     assert plan.index("partial_count") < plan.index("LeftSemi")
