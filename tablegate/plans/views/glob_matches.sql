@@ -2,7 +2,7 @@
 WITH RECURSIVE walk(watch_id, spans, object_key, segments, names) AS (
     SELECT w.watch_id, w.is_recursive IS true, o.object_key,
         string_split(w.subject, '/'), string_split(o.object_key, '/')
-    FROM watches w JOIN current_files o ON o.bucket = w.scope
+    FROM watches w JOIN current_objects o ON o.bucket = w.scope AND NOT ends_with(o.object_key, '/')
     WHERE w.kind = 'glob' AND starts_with(o.object_key || '/', regexp_extract(w.subject, '^[^*?\[]*'))
     UNION
     SELECT watch_id, spans, object_key, segments[1 + segments_used:], names[1 + names_used:]

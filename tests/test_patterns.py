@@ -4,7 +4,7 @@ import glob
 from fnmatch import fnmatchcase
 from pathlib import Path
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tablegate.operators.matching import prefix_join, wildcard_join
@@ -20,7 +20,12 @@ PATHS = st.sets(st.lists(st.sampled_from(NAMES), min_size=1, max_size=4).map("/"
 SEGMENTS = st.sampled_from([*NAMES, "*", "**", "**", "a**", "?", ".*", "*b", "[!a]"])
 GLOBS = st.lists(st.tuples(st.lists(SEGMENTS, min_size=1, max_size=4), st.booleans()), min_size=200, max_size=200)
 FEW_LARGE_EXAMPLES = settings(
-    max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    max_examples=4,
+    phases=[Phase.generate],
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 
 
