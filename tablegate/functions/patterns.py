@@ -20,7 +20,7 @@ class Literals(NamedTuple):
     """Text that every match of a pattern holds. A part that the pattern lacks is empty."""
 
     head: Column
-    middle: Column
+    middles: Column
     tail: Column
 
 
@@ -45,7 +45,7 @@ def glob_regex(pattern: Column, recursive: Column) -> Column:
 
 
 def wildcard_literals(pattern: Column) -> Literals:
-    """How every match of a wildcard starts and ends, and the longest text that it holds in between."""
+    """How every match of a wildcard starts and ends, and the texts that it holds in between."""
     return _literals(F.regexp_replace(pattern, _WILDCARD_SET, "?"))
 
 
@@ -61,8 +61,7 @@ def _literals(setless: Column) -> Literals:
     head = F.substring_index(starred, "*", 1)
     rest = after(starred, head)
     inner = F.regexp_extract_all(rest, F.lit(r"[^*]++(?=\*)"), 0)
-    longest = F.array_max(F.transform(inner, lambda text: F.struct(F.length(text), text.alias("text"))))
-    return Literals(head, F.coalesce(longest["text"], F.lit("")), F.substring_index(rest, "*", -1))
+    return Literals(head, F.array_distinct(inner), F.substring_index(rest, "*", -1))
 
 
 def _translate(pattern: Column, any_char: str, end: str) -> Column:

@@ -15,7 +15,7 @@ from tablegate.functions import settings
 from tablegate.functions.status import CANCELLED, ERROR, PENDING, SUCCESS, success_or_error
 from tablegate.functions.times import Moment, instant, plus_seconds
 from tablegate.functions.values import entries, is_true
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import attach, spread_join
 from tablegate.operators.ordering import latest, least_from, number_rows
 from tablegate.sources.workspace import materialize_if_large
 
@@ -134,8 +134,8 @@ def wait_for_jobs(watches: DataFrame, polls: DataFrame, as_of: Moment) -> DataFr
     Many watches on a much-polled job therefore cost their sum and not their product.
     """
     waits = watches.withColumns({"service": F.col("scope"), "job_name": F.col("subject")})
-    watched = spread_join(polls.select(*JOB, *POLL_ORDER, "state").distinct(), waits, JOB, "left_semi")
-    numbered = number_rows(watched, JOB, POLL_ORDER, "poll_no")
+    watched = attach(polls.select(*JOB, *POLL_ORDER, "state"), waits.select(*JOB).distinct(), JOB, "left_semi")
+    numbered = number_rows(watched.distinct(), JOB, POLL_ORDER, "poll_no")
 
     last_try = F.when(F.col("max_tries") >= 1, F.col("first_no") + F.col("max_tries") - 1)
     deciding = waits.join(_next_poll_numbers(waits, numbered), "watch_id").withColumn(

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tablegate.sources.workspace import can_broadcast, is_small, materialize, materialize_if_large
 
-STREAM_SALTS = 16
-
 
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -21,16 +19,13 @@ def spread_join(
     after, quietly rules that out. Joining on a hash of the keys as well gives the join a
     partitioning that nothing else shares, and sorts faster than keys with long common beginnings.
     In a left join the side that may be hot goes left. A side that is small is still broadcast.
-
-    A stream gets no adaptive execution, so on the left it is salted instead.
     """
-    if left.isStreaming:
-        right = materialize_if_large(right)
-        if not can_broadcast(right):
-            salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), STREAM_SALTS))
-            copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-            return _join_by_hash(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
-    return _join_by_hash(left, right, on, how, nulls_match)
+    aliases = {name: f"_right_{name}" for name in on}
+    right = right.withColumnsRenamed(aliases)
+    equal = F.equal_null if nulls_match else operator.eq
+    same_hash = F.xxhash64(*on) == _hash_as(left, on, right, list(aliases.values()))
+    same_keys = [equal(F.col(name), F.col(alias)) for name, alias in aliases.items()]
+    return left.join(right, [same_hash, *same_keys], how).drop(*aliases.values())
 
 
 def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -48,23 +43,17 @@ def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataF
 def attach(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join a lookup to facts whose repeats mean nothing, and which may therefore be dropped on the way.
+    """Join a lookup to a large table of facts, every one of which counts, repeats included.
 
-    The lookup is sized first. If the facts have to be shuffled after all, their repeats are combined
-    beforehand: copies of a row compress so well that adaptive execution, which weighs bytes, would not
-    see how many of them go to one task.
+    The lookup is sized first. If it is too large to broadcast, the hashes of its keys may still be few enough
+    to keep most facts that it does not match out of the shuffle.
     """
     lookup = materialize_if_large(lookup)
-    if must_shuffle(facts, lookup):
-        facts = (facts if how == "left" else narrowed(facts, lookup, on)).distinct()
+    if how != "left" and not (is_small(facts) or can_broadcast(lookup)):
+        facts = narrowed(facts, lookup, on)
     return spread_join(facts, lookup, on, how, nulls_match)
 
 
-def must_shuffle(facts: DataFrame, lookup: DataFrame) -> bool:
-    """Whether joining the lookup would shuffle a large table of facts."""
-    return not (facts.isStreaming or is_small(facts) or can_broadcast(lookup))
-
-
 def look_up(
     questions: DataFrame, facts: DataFrame, on: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -80,15 +69,6 @@ def not_in(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     return spread_join(rows, history, on, "left_anti")
 
 
-def _join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
-    aliases = {name: f"_right_{name}" for name in on}
-    right = right.withColumnsRenamed(aliases)
-    equal = F.equal_null if nulls_match else operator.eq
-    same_hash = F.xxhash64(*on) == _hash_as(left, on, right, list(aliases.values()))
-    same_keys = [equal(F.col(name), F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right, [same_hash, *same_keys], how).drop(*aliases.values())
-
-
 def _hash_as(model: DataFrame, model_keys: Sequence[str], rows: DataFrame, keys: Sequence[str]) -> Column:
     """The hash of the rows' keys in the types of the model's, since an int hashes unlike an equal long."""
     own_types, model_types = dict(rows.dtypes), dict(model.dtypes)

@@ -21,7 +21,7 @@ STREAM_ORDERS = {"name": ["log_stream"], "last_event": ["last_ts_ms", "log_strea
 
 def merge_logs(events: DataFrame) -> DataFrame:
     """Interleave each group's streams by time, then stream name and id, numbering lines from 1."""
-    numbered = number_rows(events.select(*LINE).distinct(), ["log_group"], LINE_ORDER, "line_no")
+    numbered = number_rows(events.select(*LINE), ["log_group"], LINE_ORDER, "line_no", drop_copies=True)
     return numbered.select("log_group", "line_no", "event_id", "log_stream", "ts_ms", "message")
 
 

@@ -1,19 +1,19 @@
 """Matching many prefixes or patterns against many keys, by equi-joins instead of by trying all pairs.
 
-Rows that repeat may come out once or repeated, so callers reduce the matches to what they need.
+As in any join, a row that repeats is matched as often as it is there.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablegate.functions.paths import folder_of
 from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
 from tablegate.functions.values import evaluated_once
-from tablegate.operators.joins import must_shuffle, narrowed, spread_join
-from tablegate.sources.workspace import materialize_if_large
+from tablegate.operators.joins import attach, spread_join
+from tablegate.sources.workspace import materialize, materialize_if_large
 
 
 def prefix_join(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -49,14 +49,12 @@ def regex_join(
     """Pair rows with the patterns that agree with them in ``on`` and whose regex accepts their text.
 
     This is :func:`prefix_join` with three cuts instead of one. The regex runs only on pairs that
-    already agree in the pattern's literal head, its literal tail and the longest literal in between,
+    already agree in the pattern's literal head, its literal tail and its rarest literal in between,
     so even ``*2025-03-04*.csv`` meets just that day's CSV files. Patterns whose literals have the
     same shape share their cuts, so the cuts of a key do not grow with the number of patterns.
     """
-    parts = {"_head": literals.head, "_middle": literals.middle, "_tail": literals.tail}
-    compiled = F.struct(*(value.alias(name) for name, value in {**parts, "_regex": regex}.items()))
-    patterns = patterns.withColumn("_compiled", evaluated_once(compiled)).select(*patterns.columns, "_compiled.*")
-    patterns = materialize_if_large(patterns.withColumn("_anchor", folder_of(F.col("_head"))))
+    parts = ["_head", "_middle", "_tail"]
+    patterns = _indexed(patterns, on, regex, literals).withColumn("_anchor", folder_of(F.col("_head")))
     # A middle can only be where its first character is.
     finder = F.format_string(r"(?s)(?=(\Q%s\E.{%d}))", F.substring("_middle", 1, 1), F.length("_middle") - 1)
     shape = F.struct(
@@ -81,6 +79,29 @@ def regex_join(
     return candidates.where(F.regexp_like(text, F.col("_regex"))).drop("_anchor", "_regex", *parts)
 
 
+def _indexed(patterns: DataFrame, on: Sequence[str], regex: Column, literals: Literals) -> DataFrame:
+    """The patterns with their regex, head and tail, and the middle that the fewest patterns like them have."""
+    parts = {"_head": literals.head, "_middles": literals.middles, "_tail": literals.tail, "_regex": regex}
+    compiled = evaluated_once(F.struct(*(value.alias(name) for name, value in parts.items())))
+    has_choice, seen = F.size("_middles") > 1, Observation()
+    stored = materialize(
+        patterns.withColumn("_compiled", compiled)
+        .select(*patterns.columns, "_compiled.*")
+        .observe(seen, F.count_if(has_choice).alias("choices"))
+    )
+    only = F.coalesce(F.get("_middles", 0), F.lit(""))
+    if not seen.get["choices"]:
+        return stored.withColumn("_middle", only).drop("_middles")
+
+    ends = [*on, "_head", "_tail"]
+    options = stored.select(*ends, "_middles", F.explode("_middles").alias("_middle"))
+    counted = spread_join(options.where(has_choice), options.groupBy(*ends, "_middle").count(), [*ends, "_middle"])
+    rarest = F.min(F.struct("count", -F.length("_middle"), "_middle"))["_middle"]
+    chosen = counted.groupBy(*ends, "_middles").agg(rarest.alias("_middle"))
+    decided = spread_join(stored, chosen, [*ends, "_middles"], "left")
+    return materialize(decided.withColumn("_middle", F.coalesce("_middle", only)).drop("_middles"))
+
+
 def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/") -> DataFrame:
     """Each row once for every folder above its path, from the empty root down, as column ``name``."""
     split = rows.withColumn("_names", F.split(path, re.escape(delimiter)))
@@ -91,9 +112,4 @@ def with_ancestors(rows: DataFrame, path: Column, name: str, delimiter: str = "/
 
 def ancestor_join(rows: DataFrame, path: Column, folders: DataFrame, folder: str, on: Sequence[str] = ()) -> DataFrame:
     """Pair each row with the rows of ``folders`` that agree in ``on`` and whose ``folder`` is above its path."""
-    folders, keys = materialize_if_large(folders), [*on, folder]
-    if must_shuffle(rows, folders):
-        ancestors = narrowed(with_ancestors(rows.distinct(), path, folder), folders, keys)
-    else:
-        ancestors = with_ancestors(rows, path, folder)
-    return spread_join(ancestors, folders, keys)
+    return attach(with_ancestors(rows, path, folder), folders, [*on, folder])

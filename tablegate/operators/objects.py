@@ -40,6 +40,11 @@ def modification_times(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*OBJECT).agg(F.max("modified_at").alias("modified_at"))
 
 
+def first_sightings(versions: DataFrame) -> DataFrame:
+    """When each key first appeared."""
+    return versions.groupBy(*OBJECT).agg(F.min("modified_at").alias("modified_at"))
+
+
 def with_names(objects: DataFrame) -> DataFrame:
     """The files, with their ``folder`` and ``name``. A key that only marks a folder is no file."""
     key = F.col("object_key")
@@ -58,7 +63,7 @@ def under_prefixes(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def under_wildcards(objects: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each object once for every distinct ``pattern`` of its bucket that it matches. It may be a stream."""
+    """Each object once for every distinct ``pattern`` of its bucket that it matches."""
     return wildcard_join(objects, patterns.select("bucket", "pattern").distinct())
 
 

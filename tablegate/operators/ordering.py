@@ -53,15 +53,18 @@ def first_distinct_rows(rows: DataFrame, by: Sequence[str], row_id: str, count:
     return first_rows(wanted.select(*rows.columns).distinct(), by, [row_id], count, name)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in column ``name``. ``order`` must leave no ties in a group.
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, drop_copies: bool = False
+) -> DataFrame:
+    """Number each group's rows from 1 in column ``name``. ``order`` must leave no ties but the copies to drop.
 
     One range-partitioned sort balances the work however the rows are distributed. It is stored,
     because a second evaluation could draw other range bounds. A row's number is then its place in
     its piece of the group plus the sizes of the pieces before.
     """
+    ranged = rows.repartitionByRange(*by, *order)
     placed = materialize(
-        rows.repartitionByRange(*by, *order)
+        (ranged.distinct() if drop_copies else ranged)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )

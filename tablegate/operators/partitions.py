@@ -54,17 +54,24 @@ def matching_partitions(requirements: DataFrame, partitions: DataFrame) -> DataF
     )
 
 
-def partitions_present(watches: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Whether the table ``subject`` in ``scope`` has a partition that satisfies the ``clause``.
-
-    A clause may name only some of the partition columns. A malformed one is an error.
-    """
-    asked = watches.select(
+def required_clauses(watches: DataFrame, *carried: Column | str) -> DataFrame:
+    """One row per watch, with its table and the pieces of its ``clause``, which are null if that is malformed."""
+    return watches.select(
         "watch_id",
+        F.col("clause").alias("target"),
         F.coalesce("scope", F.lit(specs.DEFAULT_SCHEMA)).alias("table_schema"),
         F.col("subject").alias("table_name"),
         specs.clause_pieces(F.col("clause")).alias("pieces"),
+        *carried,
     )
+
+
+def partitions_present(watches: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Whether the table ``subject`` in ``scope`` has a partition that satisfies the ``clause``.
+
+    A clause may name only some of the partition columns. A malformed one is an error.
+    """
+    asked = required_clauses(watches)
     valid = F.col("pieces").isNotNull()
     counted = spread_join(asked, matching_partitions(asked, partitions), REQUIREMENT, "left").select(
         "watch_id", F.when(valid, or_zero("match_count")).alias("match_count"), "seen_at"

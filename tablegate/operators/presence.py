@@ -4,6 +4,8 @@
 has a ``ready_at``, that is when the last of the things awaited first appeared.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tablegate.functions.paths import as_folder, folder_of, url_bucket, url_key
 from tablegate.functions.patterns import glob_literals, glob_regex
 from tablegate.functions.status import success_or_pending
 from tablegate.functions.values import entries, is_true, or_zero
-from tablegate.operators.joins import narrowed, spread_join
+from tablegate.operators.joins import attach, narrowed, spread_join
 from tablegate.operators.matching import regex_join, with_ancestors
 from tablegate.operators.objects import (
     OBJECT,
@@ -27,6 +29,10 @@ from tablegate.operators.objects import (
 )
 from tablegate.operators.ordering import latest
 from tablegate.operators.verdicts import awaited_verdict
+from tablegate.sources.workspace import materialize, materialize_if_large
+
+GLOB = ["bucket", "subject", "is_recursive"]
+TARGET = ["kind", "bucket", "wanted"]
 
 
 def required_keys(watches: DataFrame, *carried: Column | str) -> DataFrame:
@@ -41,6 +47,34 @@ def required_keys(watches: DataFrame, *carried: Column | str) -> DataFrame:
     return exploded.select("watch_id", "target", bucket.alias("bucket"), key.alias("object_key"), *carried)
 
 
+def required_objects(watches: DataFrame, *carried: Column | str) -> DataFrame:
+    """:func:`required_keys` for watches of any ``kind``, with the key, prefix or wildcard as ``wanted``."""
+    return required_keys(watches, "kind", *carried).withColumnRenamed("object_key", "wanted")
+
+
+def target_matches(required: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each object once for every distinct target of :func:`required_objects` that it satisfies."""
+
+    def under_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return attach(rows, keys.distinct(), OBJECT)
+
+    def matches(kind: str, name: str, under: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        found = under(objects, required.where(F.col("kind") == kind).select("bucket", F.col("wanted").alias(name)))
+        return found.select(*objects.columns, F.lit(kind).alias("kind"), F.col(name).alias("wanted"))
+
+    return (
+        matches("keys", "object_key", under_keys)
+        .union(matches("prefix", "prefix", under_prefixes))
+        .union(matches("wildcard", "pattern", under_wildcards))
+    )
+
+
+def question_id(*settings_asked: Column | str) -> Column:
+    """A digest of a watch's distinct targets and some other settings, by which watches share their work."""
+    asked = F.struct(*settings_asked, F.sort_array(entries("targets")).alias("targets"))
+    return F.unhex(F.sha2(F.to_json(asked), 256))
+
+
 def keys_present(watches: DataFrame, objects: DataFrame) -> DataFrame:
     """Whether all of a watch's exact ``targets`` exist, and the first that does not."""
     required = required_keys(watches)
@@ -107,27 +141,40 @@ def folders_present(watches: DataFrame, objects: DataFrame, delimiter: str = "/"
     return awaited_verdict(judged, F.col("found")).drop("bucket", "found")
 
 
-def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
-    """Whether the path glob in ``subject`` finds a file, itself or inside a folder that it matches.
+def watched_globs(watches: DataFrame) -> DataFrame:
+    """Each watch's bucket and path glob."""
+    recursive = is_true(F.col("is_recursive")).alias("is_recursive")
+    return watches.select("watch_id", F.col("scope").alias("bucket"), "subject", recursive)
 
-    ``**`` spans folders only for a watch that ``is_recursive``.
-    """
-    glob = ["bucket", "subject", "is_recursive"]
-    asked = watches.withColumns({"bucket": F.col("scope"), "is_recursive": is_true(F.col("is_recursive"))})
-    matched = regex_join(
-        objects.select(*SIGHTING).where(~F.col("object_key").endswith("/")),
-        asked.select(*glob).distinct(),
+
+def under_globs(objects: DataFrame, globs: DataFrame) -> DataFrame:
+    """Each file once for every distinct glob of its bucket that matches it or a folder above it."""
+    return regex_join(
+        objects.where(~F.col("object_key").endswith("/")),
+        globs.select(*GLOB).distinct(),
         ["bucket"],
         F.concat("object_key", F.lit("/")),
         glob_regex(F.col("subject"), F.col("is_recursive")),
         glob_literals(F.col("subject")),
     )
-    found = matched.groupBy(*glob).agg(
-        F.count_distinct("object_key").alias("file_count"),
-        F.min("object_key").alias("first_key"),
-        F.min("modified_at").alias("seen_at"),
+
+
+def match_path_glob(watches: DataFrame, objects: DataFrame) -> DataFrame:
+    """Whether the path glob in ``subject`` finds a file, itself or inside a folder that it matches.
+
+    ``**`` spans folders only for a watch that ``is_recursive``.
+    """
+    globs = watched_globs(watches)
+    found = (
+        under_globs(objects.select(*SIGHTING), globs)
+        .groupBy(*GLOB)
+        .agg(
+            F.count_distinct("object_key").alias("file_count"),
+            F.min("object_key").alias("first_key"),
+            F.min("modified_at").alias("seen_at"),
+        )
     )
-    per_watch = spread_join(asked.select("watch_id", *glob), found, glob, "left").drop(*glob).fillna(0)
+    per_watch = spread_join(globs, found, GLOB, "left").drop(*GLOB).fillna(0)
     return awaited_verdict(per_watch, F.col("file_count") > 0)
 
 
@@ -136,28 +183,38 @@ def check_objects(watches: DataFrame, objects: DataFrame, condition: Column) ->
 
     Objects for which the condition is unknown, as on a null size, are not judged. A watch succeeds
     once each wildcard in its ``targets`` has a match and no object fails the condition.
+
+    Watches never meet single objects. These are first counted by the set of patterns that they match. A
+    watch takes the totals of its broadest pattern whole, and visits only the sets that this one is not in.
     """
-    patterns = F.sort_array(entries("targets"))
-    asked = watches.select("watch_id", F.col("scope").alias("bucket"), patterns.alias("patterns"))
-    asked = asked.withColumn("question", F.unhex(F.sha2(F.to_json(F.struct("bucket", "patterns")), 256)))
-    parts = asked.select("question", "bucket", F.explode("patterns").alias("pattern"))
+    asked = watches.withColumns({"question": question_id("scope"), "targets": entries("targets")})
+    parts = asked.select("question", F.col("scope").alias("bucket"), F.explode("targets").alias("pattern")).distinct()
     versions = under_wildcards(objects.select(*OBJECT, *VERSION_ORDER, condition.alias("met")), parts)
-    current = latest(versions, [*PATTERN, "object_key"], VERSION_ORDER)
-    answers = (
-        spread_join(current, parts.distinct(), PATTERN)
+    current = latest(versions, OBJECT, VERSION_ORDER, F.sort_array(F.collect_set("pattern")).alias("matching"))
+    sets = current.groupBy("bucket", "matching").agg(
+        F.count("met").alias("objects"), F.bool_or("met").alias("any_met"), F.bool_and("met").alias("all_met")
+    )
+    members = materialize(sets).withColumn("pattern", F.explode("matching"))
+    met = [F.bool_or("any_met").alias("any_met"), F.bool_and("all_met").alias("all_met")]
+    totals = members.groupBy(*PATTERN).agg(F.count("*").alias("sets"), F.sum("objects").alias("objects"), *met)
+    answers = materialize_if_large(
+        spread_join(parts, totals, PATTERN)
         .groupBy("question")
-        .agg(
-            F.count_distinct("pattern").alias("patterns_matched"),
-            F.count_distinct(F.when(F.col("met").isNotNull(), F.col("object_key"))).alias("objects"),
-            F.bool_or("met").alias("any_met"),
-            F.bool_and("met").alias("all_met"),
-        )
+        .agg(F.count("*").alias("matched"), F.max(F.struct("sets", "objects", "pattern")).alias("broadest"), *met)
+    )
+    others = parts.join(answers.select("question", "broadest"), "question").where("pattern != broadest.pattern")
+    further = (
+        spread_join(members, others, PATTERN)
+        .where(~F.array_contains("matching", F.col("broadest.pattern")))
+        .dropDuplicates(["question", "matching"])
+        .groupBy("question")
+        .agg(F.sum("objects").alias("further"))
     )
     all_met = F.coalesce("all_met", F.lit(True))
-    return spread_join(asked, answers, ["question"], "left").select(
+    return spread_join(asked, answers.join(further, "question", "left"), ["question"], "left").select(
         "watch_id",
-        or_zero("objects").alias("object_count"),
+        (or_zero("broadest.objects") + or_zero("further")).alias("object_count"),
         is_true(F.col("any_met")).alias("any_met"),
         all_met.alias("all_met"),
-        success_or_pending(all_met & (or_zero("patterns_matched") == F.size("patterns"))).alias("status"),
+        success_or_pending(all_met & (or_zero("matched") == F.size("targets"))).alias("status"),
     )

@@ -1,10 +1,11 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import ModuleType
 from unittest import mock
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablegate.operators.joins import spread_join
 from tablegate.sources.datasets import SCHEMAS
 from tablegate.stores.commits import Commit
 
@@ -81,6 +83,13 @@ def crash_before_commit() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def largest_join(module: ModuleType) -> Iterator[Callable[[], int]]:
+    """Gives a function that counts the rows of the largest join that a module made in the block."""
+    with mock.patch.object(module, "spread_join", wraps=spread_join) as joins:
+        yield lambda: max(spread_join(*call.args, **call.kwargs).count() for call in joins.call_args_list)
+
+
 def query_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -6,10 +6,12 @@ from pathlib import Path
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tablegate.operators import matching, presence
 from tablegate.operators.matching import prefix_join, wildcard_join
-from tablegate.operators.presence import match_path_glob
-from tests.helpers import column_of, frame, objects, rows_of, watches
+from tablegate.operators.presence import check_objects, match_path_glob
+from tests.helpers import column_of, frame, largest_join, objects, rows_of, watches
 
 KEYS = st.sets(st.text("ab/.-]^\\\n😀", max_size=5), min_size=150, max_size=150)
 SETS = ["[ab]", "[!a]", "[a-b]", "[^-]", "[]-a]", "[/a/]"]
@@ -75,6 +77,22 @@ def test_odd_sets_behave_as_in_fnmatch(spark):
     assert wildcard_pairs(spark, patterns, keys) == sorted((p, k) for p in patterns for k in keys if fnmatchcase(k, p))
 
 
+def test_patterns_that_share_their_longest_literal_do_not_meet_every_key(spark):
+    patterns = [f"*/long_table_name/*/c{n:04d}/*.csv" for n in range(500)]
+    keys = [pattern.replace("*", "x") for pattern in patterns]
+    with largest_join(matching) as joined:
+        assert wildcard_pairs(spark, patterns, keys) == list(zip(patterns, keys))
+    assert joined() <= 2 * 500
+
+
+def test_watches_that_share_a_broad_pattern_do_not_meet_every_file(spark):
+    asked = watches(spark, *({"targets": ["*.csv", f"{n}.*"]} for n in range(300)))
+    stored = objects(spark, *(f"{n}.{kind}" for n in range(300) for kind in ("csv", "done")))
+    with largest_join(presence) as joined:
+        assert column_of(check_objects(asked, stored, F.col("size") > 0), "object_count") == [301] * 300
+    assert joined() <= 2 * 300
+
+
 def test_many_stars_do_not_backtrack_for_ever(spark):
     assert wildcard_pairs(spark, ["*a" * 30 + "*[b]"], ["a" * 800]) == []
 

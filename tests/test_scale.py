@@ -1,12 +1,15 @@
 """What happens once inputs are too large to broadcast, tried on a session with tiny limits."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import look_up, narrowed, spread_join
+from tablegate.operators import ordering
+from tablegate.operators.joins import attach, look_up, narrowed, spread_join
+from tablegate.operators.matching import ancestor_join
 from tablegate.operators.ordering import number_rows
 from tablegate.plans.catalog import jobs_by_name
 from tablegate.plans.definitions import definition_of
@@ -49,6 +52,18 @@ def test_join_matches_keys_of_different_widths_and_nulls_only_on_request(spark):
     assert rows_of(spread_join(left, right, ["k"], nulls_match=True)) == [(None, 6), (1, 5)]
 
 
+def test_joins_keep_repeated_rows_at_every_size(any_size):
+    rows = frame(any_size, "path string", *[("a/b",)] * 100)
+    assert attach(rows, rows.distinct(), ["path"]).count() == 100
+    assert ancestor_join(rows, F.col("path"), frame(any_size, "folder string", ("a/",)), "folder").count() == 100
+
+
+def test_merging_logs_shuffles_the_messages_once(spark, small_data):
+    with mock.patch.object(ordering, "materialize", wraps=materialize) as stored:
+        jobs_by_name()["merge_log_streams"](spark, small_data)
+    assert plan_of(stored.call_args.args[0]).count("Exchange") == 1
+
+
 def test_few_questions_narrow_the_facts_ahead_of_their_aggregate(cluster_like):
     few = look_up(cluster_like.range(3), cluster_like.range(100_000), ["id"], lambda facts: facts.groupBy("id").count())
     assert rows_of(few) == [(0, 1), (1, 1), (2, 1)]
