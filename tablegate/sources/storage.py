@@ -48,11 +48,11 @@ class Location:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def names(self, reverse: bool = False) -> Iterator[str]:
-        """The names in a folder of commits or partitions, in order. Each is fetched only when asked for."""
+    def names(self) -> Iterator[str]:
+        """The names in a folder of partitions, in order. Each is fetched only when asked for."""
         system, _ = self._resolve()
         entries = system.globStatus(self._path(f"{self.uri}/*"))
-        return (entry.getPath().getName() for entry in (reversed(entries) if reverse else entries))
+        return (entry.getPath().getName() for entry in entries)
 
     def rename(self, target: "Location") -> None:
         """Move to a place where nothing is yet."""
@@ -83,9 +83,9 @@ class Location:
         finally:
             stream.close()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, **options: object) -> DataFrame:
         """Write rows here as Parquet and return them as stored. The place must be new."""
-        rows.write.parquet(self.uri)
+        rows.write.options(**options).parquet(self.uri)
         return self.load(rows.schema)
 
     def load(self, schema: StructType | str) -> DataFrame:

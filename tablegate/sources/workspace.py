@@ -63,7 +63,7 @@ def output_database(spark: SparkSession, label: str, chosen: str | None = None)
     return name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: object) -> DataFrame:
     """Compute rows once into a scratch table, which goes away when the application ends.
 
     Unlike a cache, the table cuts the lineage, survives lost executors and tells the optimiser its
@@ -74,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         scratch.remove_at_exit()
     else:
         made_in_block.append(scratch)
-    return (scratch / "rows").save(rows)
+    return (scratch / "rows").save(rows, **write_options)
 
 
 @contextmanager

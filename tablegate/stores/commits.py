@@ -5,16 +5,15 @@ marked folders, so a job may die at any point and simply be run again. Nothing i
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tablegate.sources.storage import Location
-from tablegate.sources.workspace import unique_name
+from tablegate.sources.storage import Location, OwnFolder
 
 _MARKER = "_COMMITTED"
 
@@ -32,37 +31,52 @@ class Commit:
 
 
 class CommitLog:
-    """The attempts under a root folder, which is created if it is absent."""
+    """The attempts under a root folder, which is created if it is absent.
+
+    Attempts are numbered without gaps, so the newest is found by bisection and the folder is never listed.
+    """
 
     def __init__(self, root: Location):
         root.make_folder()
         self.root = root
 
     def begin(self) -> Commit:
-        newest = next(self._attempts(), "0")
-        name = unique_name(f"{int(newest.partition('_')[0]) + 1:010d}")
-        return Commit(name, self.root / name)
-
-    def newest_first(self) -> Iterator[Commit]:
-        """The finished commits. Markers are looked at only as far as the caller reads."""
-        for name in self._attempts():
-            marker = self.root / name / _MARKER
-            if marker.exists():
-                yield Commit(name, self.root / name, json.loads(marker.read_text()))
+        last, number = self.last(), self._attempts() + 1
+        abandoned = [*last.notes["abandoned"], *range(int(last.name) + 1, number)] if last else [*range(1, number)]
+        return Commit(_name(number), OwnFolder(self.root / _name(number)), {"abandoned": abandoned})
 
     def last(self) -> Commit | None:
-        return next(self.newest_first(), None)
+        for name in map(_name, range(self._attempts(), 0, -1)):
+            if (marker := self.root / name / _MARKER).exists():
+                return Commit(name, self.root / name, json.loads(marker.read_text()))
+        return None
 
-    def read(self, commits: Iterable[Commit], table: str, schema: StructType | str) -> DataFrame:
-        """One table of several commits in a single scan."""
-        return self.root.load_all([f"{commit.name}/{table}" for commit in commits], schema)
+    def note(self, name: str, default: Any = None) -> Any:
+        """A note of the last commit."""
+        return last.notes[name] if (last := self.last()) else default
+
+    def read_all(self, table: str, schema: StructType | str) -> DataFrame:
+        """One table of all finished commits in a single scan."""
+        last = self.last()
+        finished = set(range(1, int(last.name) + 1)).difference(last.notes["abandoned"]) if last else ()
+        return self.root.load_all([f"{_name(number)}/{table}" for number in sorted(finished)], schema)
 
     def read_last(self, table: str, schema: str) -> DataFrame:
         """A table as the last commit left it; empty before the first."""
-        return self.read(islice(self.newest_first(), 1), table, schema)
+        return self.root.load_all([f"{last.name}/{table}"] if (last := self.last()) else [], schema)
+
+    def _attempts(self) -> int:
+        def is_free(number: int) -> bool:
+            return not (self.root / _name(number)).exists()
 
-    def _attempts(self) -> Iterator[str]:
-        return (name for name in self.root.names(reverse=True) if name[0].isdigit())
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}"
 
 
 @dataclass(frozen=True)
@@ -70,7 +84,8 @@ class GrowingTable:
     """A table to which every commit of a log adds a piece.
 
     So that reads do not drown in small files, ``fold_at`` pieces are folded into one, and as many of
-    those again. A row is thus copied only a few times however long the table grows.
+    those again. A row is thus copied only a few times however long the table grows. The folded pieces
+    that this object wrote are removed at the next fold, which gives their readers time to finish.
     """
 
     commits: CommitLog
@@ -78,25 +93,40 @@ class GrowingTable:
     schema: str
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     fold_at: int = 16
+    write_options: dict[str, Any] = field(default_factory=dict)
+    _own_pieces: dict[str, OwnFolder] = field(default_factory=dict)
+
+    def pieces(self) -> list[str]:
+        return [piece for tier in self.commits.note(self.name, []) for piece in tier]
 
     def read(self) -> DataFrame:
-        return self.commits.root.load_all([piece for tier in self._tiers() for piece in tier], self.schema)
+        return self.commits.root.load_all(self.pieces(), self.schema)
 
     def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Store rows that become part of the table when the commit finishes, and return them as stored."""
-        root, piece = self.commits.root, f"{commit.name}/{self.name}"
-        added = (root / piece).save(rows.to(StructType.fromDDL(self.schema)))
-        tiers = [*self._tiers(), []]
+        tiers, piece = [*self.commits.note(self.name, []), []], f"{commit.name}/{self.name}"
+        if len(tiers[0]) + 1 >= self.fold_at:
+            for unused in self._own_pieces.keys() - self.pieces():
+                self._own_pieces.pop(unused).remove()
+        added = self._save(piece, rows.to(StructType.fromDDL(self.schema)))
         for number, tier in enumerate(tiers, start=1):
             tier.append(piece)
             if len(tier) < self.fold_at:
                 break
             piece = f"{commit.name}/{self.name}_folded_{number}"
-            (root / piece).save(self.fold(root.load_all(tier, self.schema)))
+            self._save(piece, self.fold(self.commits.root.load_all(tier, self.schema)))
             tier.clear()
         commit.notes[self.name] = tiers if tiers[-1] else tiers[:-1]
         return added
 
-    def _tiers(self) -> list[list[str]]:
-        last = self.commits.last()
-        return last.notes[self.name] if last else []
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """:meth:`add` in a commit of its own."""
+        commit = self.commits.begin()
+        added = self.add(commit, rows)
+        commit.notes.update(notes)
+        commit.finish()
+        return added
+
+    def _save(self, piece: str, rows: DataFrame) -> DataFrame:
+        self._own_pieces[piece] = OwnFolder(self.commits.root / piece)
+        return (self._own_pieces[piece] / "rows").save(rows, **self.write_options)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tablegate.operators.joins import narrowed
 from tablegate.operators.ordering import latest
 from tablegate.sources.storage import Location
 from tablegate.stores.commits import CommitLog, GrowingTable
@@ -20,17 +21,18 @@ class KeyedTable:
     def __init__(self, root: Location, schema: str, keys: Sequence[str], order: Sequence[str]):
         self.keys = keys
         self.order = order
-        self.commits = CommitLog(root)
-        self.pieces = GrowingTable(self.commits, "rows", schema, fold=self._winners)
+        self.pieces = GrowingTable(CommitLog(root), "rows", schema, fold=self._winners)
 
     def merge(self, updates: DataFrame) -> None:
         """Update the keys that the table has and insert the others."""
-        commit = self.commits.begin()
-        self.pieces.add(commit, updates)
-        commit.finish()
+        self.pieces.append(updates)
 
     def read(self) -> DataFrame:
         return self._winners(self.pieces.read())
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the wanted keys and perhaps others. For a few keys, the table is scanned but not shuffled."""
+        return self._winners(narrowed(self.pieces.read(), wanted, self.keys))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, self.order)

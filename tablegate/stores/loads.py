@@ -67,6 +67,6 @@ class BatchLoader:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads, with their ``load_id``."""
-        rows = self.commits.read(self.commits.newest_first(), "rows", self.schema)
+        rows = self.commits.read_all("rows", self.schema)
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/load_id=", -1), "/", 1)
         return rows.withColumn("load_id", folder)

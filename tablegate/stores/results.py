@@ -1,59 +1,71 @@
 """Stored task results in two tiers: small values in a table, large ones in a stage folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.uris import STAGE_TIER
+from tablegate.functions.values import is_true
+from tablegate.operators.joins import narrowed, spread_join
 from tablegate.operators.results import INLINE_LIMIT, RESULT_KEY, WRITE_ORDER, winning_writes, with_tier
 from tablegate.sources.storage import Location
-from tablegate.sources.workspace import unique_name
+from tablegate.sources.workspace import materialize, short_lived_scratch
+from tablegate.stores.commits import CommitLog, GrowingTable
 from tablegate.stores.keyed import KeyedTable
 
-TABLE_SCHEMA = """
+WRITE_SCHEMA = """
     dag_id string, task_id string, run_id string, map_index int, result_key string, write_id bigint,
-    written_at timestamp, tier string, value_json string, stage_part string
+    written_at timestamp, tier string, value_json string
 """
+# Parquet normally weighs a page only every hundred rows, which for large values could be gigabytes.
+LARGE_VALUES = {"parquet.page.size.row.check.min": 1}
 
 
 class ValueStage:
-    """A folder for the values that are too large for a table. It is created if it is absent."""
+    """A folder for the values that are too large for a table. It is created if it is absent.
+
+    As its pieces are folded, only the writes that are ``still_needed`` stay.
+    """
 
-    def __init__(self, folder: Location):
-        folder.make_folder()
-        self.folder = folder
+    def __init__(self, folder: Location, still_needed: Callable[[DataFrame], DataFrame] = lambda writes: writes):
+        self.values = GrowingTable(CommitLog(folder), "values", WRITE_SCHEMA, still_needed, write_options=LARGE_VALUES)
 
     def offload(self, tiered: DataFrame) -> DataFrame:
-        """Store the values of the stage tier, and return all rows with a ``stage_part`` in their place."""
-        part, offloaded = unique_name("part"), F.col("tier") == STAGE_TIER
-        values = tiered.where(offloaded).select("write_id", "value_json").distinct()
-        # Parquet normally weighs a page only every hundred rows, which here could be gigabytes.
-        values.write.option("parquet.page.size.row.check.min", 1).parquet((self.folder / f"stage_part={part}").uri)
-        return tiered.withColumns(
-            {"value_json": F.when(~offloaded, F.col("value_json")), "stage_part": F.when(offloaded, part)}
-        )
+        """Store the values of the stage tier, and return all rows with null in their place."""
+        offloaded = F.col("tier") == STAGE_TIER
+        self.values.append(tiered.where(offloaded).dropDuplicates(["write_id"]))
+        return tiered.withColumn("value_json", F.when(~offloaded, F.col("value_json")))
 
     def restore(self, rows: DataFrame) -> DataFrame:
-        """The inverse of :meth:`offload`. What an interrupted run left in the folder matches no row."""
-        values = self.folder.load("write_id bigint, value_json string, stage_part string")
+        """The inverse of :meth:`offload`. An interrupted run may have left a value twice, or one that no row has."""
+        wanted = narrowed(self.values.read(), rows.where(F.col("tier") == STAGE_TIER), ["write_id"])
+        values = wanted.groupBy("write_id").agg(F.first("value_json").alias("offloaded"))
         # Large values can compress to almost nothing, so their size on disk must not get them broadcast.
-        values = values.withColumnRenamed("value_json", "offloaded").hint("shuffle_merge")
-        joined = rows.join(values, ["write_id", "stage_part"], "left")
-        restored = joined.withColumn("value_json", F.coalesce("offloaded", "value_json"))
-        return restored.select(*rows.columns).drop("stage_part")
+        joined = rows.join(values.hint("shuffle_merge"), "write_id", "left")
+        return joined.withColumn("value_json", F.coalesce("offloaded", "value_json")).select(*rows.columns)
 
 
 class ResultStore:
     """The last written value of every result key."""
 
     def __init__(self, root: Location, limit: int = INLINE_LIMIT):
-        self.table = KeyedTable(root / "table", TABLE_SCHEMA, RESULT_KEY, WRITE_ORDER)
-        self.stage = ValueStage(root / "stage")
+        self.table = KeyedTable(root / "table", WRITE_SCHEMA, RESULT_KEY, WRITE_ORDER)
+        self.stage = ValueStage(root / "stage", self._unbeaten)
         self.limit = limit
 
     def merge(self, writes: DataFrame) -> None:
-        """Apply writes in any order. Values are offloaded first, so no row points at a missing one."""
-        self.table.merge(winning_writes(self.stage.offload(with_tier(writes, self.limit))))
+        """Apply writes in any order. Only winners are stored, their values first, so no row lacks its value."""
+        with short_lived_scratch():
+            winners = materialize(winning_writes(writes), **LARGE_VALUES)
+            self.table.merge(self.stage.offload(with_tier(self._unbeaten(winners), self.limit)))
 
     def read(self) -> DataFrame:
         """One row per key, with its value from whichever tier holds it."""
         return self.stage.restore(self.table.read())
+
+    def _unbeaten(self, writes: DataFrame) -> DataFrame:
+        """The writes for whose key the table holds no later one."""
+        standing = self.table.read_keys(writes).select(*RESULT_KEY, F.struct(*WRITE_ORDER).alias("standing"))
+        compared = spread_join(writes, standing, RESULT_KEY, "left", nulls_match=True)
+        return compared.where(~is_true(F.col("standing") > F.struct(*WRITE_ORDER))).drop("standing")

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tablegate.functions.uris import ResultHome
 from tablegate.operators.results import lookup_results, upsert, with_tier
 from tablegate.sources.staging import Address, JsonStage, TableStage
 from tablegate.sources.storage import OwnFolder
+from tablegate.stores.commits import CommitLog
 from tablegate.stores.keyed import KeyedTable
 from tablegate.stores.loads import BatchLoader
 from tablegate.stores.results import ResultStore
@@ -116,6 +118,30 @@ def test_large_values_live_in_the_stage_and_move_between_tiers(spark, root):
     assert rows_of(store.table.read(), "value_json") == [(None,)] * 3
 
 
+def test_stored_values_follow_the_live_data_and_losing_writes_are_never_staged(spark, root, tmp_path):
+    store = ResultStore(root, limit=1)
+    store.stage.values = replace(store.stage.values, fold_at=2)
+
+    def staged():
+        files = (tmp_path / "stage").rglob("*.parquet")
+        return {write_id for file in files for write_id in pq.read_table(file)["write_id"].to_pylist()}
+
+    for write_id in (10, 20, 30, 40, 50, 60, 5):
+        store.merge(writes(spark, *({"write_id": n, "result_key": "k", "value_json": "v"} for n in (write_id, 1))))
+    assert 60 in staged() and staged().isdisjoint({1, 5, 10, 20})
+    assert rows_of(store.read(), "write_id", "value_json") == [(60, "v")]
+
+
+def test_the_last_commit_is_found_past_abandoned_attempts(root):
+    log = CommitLog(root)
+    for number in range(1, 12):
+        attempt = log.begin()
+        if number % 3 == 0:
+            attempt.finish()
+        assert (int(log.last().name) if number > 2 else log.last() or 0) == number // 3 * 3
+    assert log.note("abandoned") == [1, 2, 4, 5, 7, 8]
+
+
 def test_a_uri_finds_exactly_the_write_it_was_made_for(spark):
     stored = writes(
         spark,
