@@ -15,6 +15,7 @@ FOLDERS = {
     "folder": "the folder that holds the input files",
     "root": "the folder to list",
     "landing": "the folder in which the stream's files arrive",
+    "watch_landing": "the folder in which files of new watches arrive",
     "output": "the folder for the job's progress and results, the same on every run",
 }
 

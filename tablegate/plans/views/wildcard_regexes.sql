@@ -16,6 +16,7 @@ SELECT pattern, coalesce(array_to_string(list_transform(
 ), ''), '') AS regex
 FROM (
     SELECT target AS pattern FROM watch_targets WHERE kind = 'wildcard'
+    UNION SELECT regexp_replace(target, '^store://[^/]+/', '') FROM watch_targets WHERE kind = 'wildcard'
     UNION SELECT pattern FROM watches WHERE kind = 'pickup'
     UNION SELECT unnest(string_split(subject, '/')) FROM watches WHERE kind = 'glob'
 )

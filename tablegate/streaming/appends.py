@@ -1,80 +1,117 @@
 """Jobs that append each row to a folder exactly once."""
 
-from itertools import takewhile
+from abc import abstractmethod
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tablegate.operators.joins import spread_join
+from tablegate.operators.joins import not_in, spread_join
 from tablegate.operators.logs import LINE
-from tablegate.operators.objects import OBJECT, PATTERN, under_wildcards, watch_targets
+from tablegate.operators.objects import OBJECT, PATTERN, PREFIX, under_prefixes, under_wildcards, watch_targets
+from tablegate.operators.presence import GLOB, under_globs, watched_globs
 from tablegate.sources.datasets import SCHEMAS
 from tablegate.sources.delimited import parse_lines
 from tablegate.sources.storage import Location
 from tablegate.sources.tables import label_partition, restore_partition, verbatim_column
-from tablegate.stores.commits import CommitLog
+from tablegate.sources.workspace import materialize_if_large, short_lived_scratch
+from tablegate.stores.commits import CommitLog, GrowingTable
 from tablegate.streaming.base import StreamJob
 
 
-class ObjectArrivals(StreamJob):
-    """Emits each object that matches a watch's wildcards once per watch, as it lands.
+class Arrivals(StreamJob):
+    """Emits each object that a watch matches once per watch, as it lands.
 
-    The state is one key per emitted row. It is kept for good, or for a span such as ``"30 days"`` to
-    ``remember``. That span runs on the time of reading, so no object is dropped for being late.
+    A batch's keys are made distinct before they meet the watches. What has been emitted is its own memory,
+    so there is no state besides the output, and a replayed batch adds nothing.
     """
 
-    def __init__(self, root: Location, watches: DataFrame, remember: str | None = None):
+    def __init__(self, root: Location, watches: DataFrame):
         super().__init__(root)
-        self.patterns = watch_targets(watches, "pattern")
-        self.remember = remember
-        self.output = root / "arrivals"
+        self.watches = watches
+        schema = "watch_id bigint, bucket string, object_key string"
+        self.arrivals = GrowingTable(CommitLog(root / "arrivals"), "arrivals", schema)
+
+    @abstractmethod
+    def matches(self, keys: DataFrame) -> DataFrame:
+        """Each key with the ``watch_id`` of every watch that matches it, once or more."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        arrival = ["watch_id", *OBJECT]
-        matches = spread_join(under_wildcards(stream, self.patterns), self.patterns, PATTERN).select(*arrival)
-        if self.remember:
-            timed = matches.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", self.remember)
-            first = timed.dropDuplicatesWithinWatermark(arrival).drop("read_at")
-        else:
-            first = matches.dropDuplicates()
-        return first.writeStream.format("parquet").option("path", self.output.uri)
+        return stream.writeStream.foreachBatch(lambda versions, _: self.add(versions))
+
+    def add(self, versions: DataFrame) -> None:
+        with short_lived_scratch():
+            keys = materialize_if_large(versions.select(*OBJECT).distinct())
+            found = self.matches(keys).select("watch_id", *OBJECT).distinct()
+            self.arrivals.append(not_in(found, self.read(), found.columns))
 
     def read(self) -> DataFrame:
-        return self.output.load("watch_id bigint, bucket string, object_key string")
+        return self.arrivals.read()
+
+
+class ObjectArrivals(Arrivals):
+    """The objects that match a wildcard in a watch's ``targets``."""
+
+    def matches(self, keys: DataFrame) -> DataFrame:
+        patterns = watch_targets(self.watches, "pattern")
+        return spread_join(under_wildcards(keys, patterns), patterns, PATTERN)
+
+
+class PathArrivals(Arrivals):
+    """The objects under a ``prefix`` watch's targets, and the files that a ``glob`` watch's subject finds."""
+
+    def matches(self, keys: DataFrame) -> DataFrame:
+        prefixes = watch_targets(self.watches.where(F.col("kind") == "prefix"), "prefix")
+        globs = watched_globs(self.watches.where(F.col("kind") == "glob"))
+        by_prefix = spread_join(under_prefixes(keys, prefixes), prefixes, PREFIX)
+        return by_prefix.unionByName(spread_join(under_globs(keys, globs), globs, GLOB), allowMissingColumns=True)
 
 
 class LogArchive(StreamJob):
     """Copies log lines to an archive, each once, however late it or its copies come.
 
     Remembering every id would make a state as large as the logs, so the archive itself is the memory.
-    A copy has the ``ingested_at`` of its original. A batch is therefore compared only with the parts
-    of the archive that reach into its own span of ingestion, which is usually none or the last.
+    A copy has the ``ingested_at`` of its original. Each piece of the archive notes its span of ingestion,
+    and a batch is compared only with the pieces, and the rows in them, that its own lines fall into.
     """
 
     def __init__(self, root: Location):
         super().__init__(root)
-        self.parts = CommitLog(root / "archive")
+        # Bounds on a number reach Parquet however the session stores timestamps.
+        self.lines = GrowingTable(CommitLog(root / "archive"), "lines", f"{SCHEMAS['log_events']}, micros bigint")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda events, _: self.add(events))
 
     def add(self, events: DataFrame) -> None:
         """Append the lines that the archive lacks. A replayed batch adds none."""
-        ingested = F.unix_micros("ingested_at")
-        earliest, newest = events.agg(F.min(ingested), F.max(ingested)).first()
-        if earliest is None:
+        timed = events.withColumn("micros", F.unix_micros("ingested_at"))
+        span, archived = self.overlap(timed)
+        if span[0] is None:
             return
-        overlapping = list(takewhile(lambda part: part.notes["newest"] >= earliest, self.parts.newest_first()))
-        archived = self.parts.read(overlapping, "lines", SCHEMAS["log_events"]).where(ingested >= earliest)
-        part = self.parts.begin()
-        (part.folder / "lines").save(events.distinct().join(archived, "event_id", "left_anti"))
-        part.notes["newest"] = max([newest, *(earlier.notes["newest"] for earlier in overlapping)])
-        part.finish()
+        spans, commit = self.lines.commits.note("spans", {}), self.lines.commits.begin()
+        with short_lived_scratch():
+            self.lines.add(commit, not_in(timed.distinct(), archived.select("event_id"), ["event_id"]))
+        # The one new piece holds this batch and all pieces that were folded with it.
+        pieces = [piece for tier in commit.notes["lines"] for piece in tier]
+        ends = [*span, *(end for piece in spans.keys() - pieces for end in spans[piece])]
+        commit.notes["spans"] = {piece: spans.get(piece, [min(ends), max(ends)]) for piece in pieces}
+        commit.finish()
+
+    def overlap(self, timed: DataFrame) -> tuple[list[int | None], DataFrame]:
+        """The span of some lines' ``micros``, and the archived lines among which their copies would be."""
+        micros, spans = F.col("micros"), self.lines.commits.note("spans", {})
+        within = [micros, *(F.when(micros.between(*span), micros) for span in spans.values())]
+        whole, *parts = timed.agg(*(F.array(F.min(value), F.max(value)) for value in within)).first()
+        touched = {piece: part for piece, part in zip(spans, parts) if part[0] is not None}
+        in_bounds = reduce(or_, (micros.between(*part) for part in touched.values()), F.lit(False))
+        return whole, self.lines.commits.root.load_all(list(touched), self.lines.schema).where(in_bounds)
 
     def read(self) -> DataFrame:
-        return self.parts.read(self.parts.newest_first(), "lines", SCHEMAS["log_events"]).select(*LINE)
+        return self.lines.read().select(*LINE)
 
 
 class DelimitedIngest(StreamJob):

@@ -1,83 +1,117 @@
 """One verdict per watch: everything that it requires has been seen, or its time has run out."""
 
 from abc import abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tablegate.functions import settings
 from tablegate.functions.status import success_or_error
+from tablegate.functions.times import Moment, instant
 from tablegate.functions.values import is_true
-from tablegate.operators.joins import spread_join
-from tablegate.operators.objects import OBJECT
-from tablegate.operators.partitions import REQUIREMENT, matching_partitions, required_partitions
-from tablegate.operators.presence import required_keys
+from tablegate.operators.joins import narrowed, spread_join
+from tablegate.operators.objects import OBJECT, first_sightings, with_found
+from tablegate.operators.partitions import (
+    REQUIREMENT,
+    TABLE,
+    matching_partitions,
+    required_clauses,
+    required_partitions,
+)
+from tablegate.operators.presence import TARGET, required_keys, required_objects, target_matches
+from tablegate.sources.datasets import SCHEMAS
 from tablegate.sources.storage import Location
-from tablegate.streaming.settling import SettlingJob, Step
+from tablegate.sources.workspace import materialize
+from tablegate.stores.commits import CommitLog, GrowingTable
+from tablegate.streaming.base import StreamJob
+from tablegate.streaming.settling import WatchingJob
 
+LIMITS = ["created_at", "timeout_s"]
 
-class Completion(SettlingJob):
-    """Keeps a row per requirement of each undecided watch, with the earliest time it was seen.
 
-    What was once seen stays seen. The watches are those that exist when the job first runs.
-    """
-
-    identity: list[str]
-
-    def __init__(self, root: Location, watches: DataFrame, lateness: timedelta):
-        super().__init__(root, lateness)
-        self.watches = watches.withColumn("deadline", settings.deadline())
+class Completion(WatchingJob):
+    """Succeeds when the last thing required was first seen, if that is by the deadline. What was seen stays seen."""
 
     @abstractmethod
-    def requirements(self) -> DataFrame:
-        """Per watch and ``target``: its identity, ``is_valid``, ``created_at`` and ``deadline``."""
+    def requirements(self, watches: DataFrame, facts: DataFrame) -> DataFrame:
+        """Per watch and ``target``: the watch's limits, whether the target ``is_valid`` and when it was ``seen_at``."""
 
-    @abstractmethod
-    def sightings(self, rows: DataFrame, awaited: DataFrame) -> DataFrame:
-        """Per identity, the earliest time ``seen_at`` in a batch."""
-
-    def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        if not step.previous:
-            awaited = self.requirements().withColumn("first_seen_at", F.lit(None).cast("timestamp"))
-        else:
-            decided = self.commits.read_last("verdicts", self.verdict_schema)
-            awaited = spread_join(step.recall("awaited"), decided, ["watch_id"], "left_anti")
-        sighted = spread_join(awaited, self.sightings(rows, awaited), self.identity, "left")
-        sighted = sighted.withColumn("first_seen_at", F.least("first_seen_at", "seen_at"))
-        awaited = step.keep("awaited", sighted.select(*awaited.columns))
-
-        in_time = is_true(F.col("first_seen_at") <= F.col("deadline"))
-        missing = F.count_if(F.col("target").isNotNull() & ~in_time)
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        waiting = materialize(self.undecided(self.watches.where(F.col("created_at") <= instant(moment))))
+        missing = F.count_if(F.col("target").isNotNull() & ~is_true(F.col("seen_at") <= settings.deadline()))
         invalid = ~F.bool_and("is_valid")
         reason = F.when(invalid, "invalid").when(missing > 0, "timeout")
         decided_at = (
             F.when(invalid, F.col("created_at"))
-            .when(missing > 0, F.col("deadline"))
-            .otherwise(F.greatest(F.max("first_seen_at"), "created_at"))
+            .when(missing > 0, settings.deadline())
+            .otherwise(F.greatest(F.max("seen_at"), "created_at"))
         )
-        outlook = awaited.groupBy("watch_id", "created_at", "deadline").agg(
-            success_or_error(reason.isNull()).alias("status"),
-            reason.alias("reason"),
-            decided_at.alias("decided_at"),
-            missing.alias("missing_count"),
+        outlook = (
+            self.requirements(waiting, facts)
+            .groupBy("watch_id", *LIMITS)
+            .agg(
+                success_or_error(reason.isNull()).alias("status"),
+                reason.alias("reason"),
+                decided_at.alias("decided_at"),
+                missing.alias("missing_count"),
+            )
         )
-        return outlook.where(F.col("decided_at") < step.frontier)
+        return outlook.where(F.col("decided_at") <= instant(moment))
 
 
-class KeysComplete(Completion):
-    """Fires when all of a watch's exact keys have landed by its deadline."""
-
+class ObjectCompletion(Completion):
     table = "store_objects"
     event_time = "modified_at"
-    verdict_schema = "watch_id bigint, status string, reason string, decided_at timestamp, missing_count bigint"
-    identity = OBJECT
 
-    def requirements(self) -> DataFrame:
-        return required_keys(self.watches, "created_at", "deadline", F.lit(True).alias("is_valid"))
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return first_sightings(rows)
+
+
+class KeysComplete(ObjectCompletion):
+    """Fires when all of a watch's exact keys have landed by its deadline."""
+
+    verdict_schema = f"{Completion.verdict_schema}, missing_count bigint"
+
+    def requirements(self, watches: DataFrame, facts: DataFrame) -> DataFrame:
+        required = required_keys(watches, *LIMITS, F.lit(True).alias("is_valid"))
+        return with_found(required, narrowed(facts, required, OBJECT), OBJECT)
+
+
+class WatchRegistry(StreamJob):
+    """Keeps the watches that arrive on a stream."""
 
-    def sightings(self, rows: DataFrame, awaited: DataFrame) -> DataFrame:
-        return rows.groupBy(*OBJECT).agg(F.min("modified_at").alias("seen_at"))
+    def __init__(self, root: Location):
+        super().__init__(root)
+        self.watches = GrowingTable(CommitLog(root / "watches"), "watches", SCHEMAS["watches"])
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        def register(watches: DataFrame, _: int) -> None:
+            self.watches.append(watches)
+
+        return stream.writeStream.foreachBatch(register)
+
+    def read(self) -> DataFrame:
+        return self.watches.read().dropDuplicates(["watch_id"])
+
+
+class LiveWatches(ObjectCompletion):
+    """A standing wait for keys, prefixes and wildcards, which watches join through its ``registry``.
+
+    A new watch is judged by all objects so far, and gets its verdict at the next declaration of completeness.
+    """
+
+    def __init__(self, root: Location):
+        self.registry = WatchRegistry(root / "registry")
+        super().__init__(root, self.registry.read())
+
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        self.watches = self.registry.read().where(F.col("kind").isin("keys", "prefix", "wildcard"))
+        return super().due(facts, moment)
+
+    def requirements(self, watches: DataFrame, facts: DataFrame) -> DataFrame:
+        required = required_objects(watches, *LIMITS, F.lit(True).alias("is_valid"))
+        return with_found(required, target_matches(required, facts), TARGET)
 
 
 class PartitionsComplete(Completion):
@@ -85,12 +119,17 @@ class PartitionsComplete(Completion):
 
     table = "table_partitions"
     event_time = "created_at"
-    verdict_schema = "watch_id bigint, status string, reason string, decided_at timestamp"
-    identity = REQUIREMENT
+    required = staticmethod(required_partitions)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TABLE, "spec").agg(F.min("created_at").alias("created_at"))
+
+    def requirements(self, watches: DataFrame, facts: DataFrame) -> DataFrame:
+        required = self.required(watches, *LIMITS).withColumn("is_valid", F.col("pieces").isNotNull())
+        return spread_join(required, matching_partitions(required, facts), REQUIREMENT, "left")
+
 
-    def requirements(self) -> DataFrame:
-        is_valid = F.col("pieces").isNotNull().alias("is_valid")
-        return required_partitions(self.watches, "created_at", "deadline", is_valid)
+class ClauseSatisfied(PartitionsComplete):
+    """Fires when a watch's table gets a partition that satisfies its clause."""
 
-    def sightings(self, rows: DataFrame, awaited: DataFrame) -> DataFrame:
-        return matching_partitions(awaited, rows)
+    required = staticmethod(required_clauses)

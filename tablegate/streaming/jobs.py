@@ -3,9 +3,9 @@
 Each call takes in the files that have arrived in the folder ``landing`` since the last call with the
 same ``output`` folder, and returns all that the job has stored. Watches come from ``data_dir``.
 
-Jobs that give final verdicts hold each one back for ``lateness_s`` seconds of event time. If the source
-has gone silent, ``complete_until`` vouches that nothing older is still to come; at its end, pass a
-time beyond every deadline.
+Jobs that give final verdicts count every row, however late, and so write a verdict only when told that its
+time is complete. ``complete_until`` vouches that all rows up to that time have landed; at the stream's end,
+pass a time beyond every deadline. Rows that break the promise are logged and kept under ``overdue``.
 """
 
 from datetime import timedelta
@@ -13,25 +13,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.times import SECONDS_PER_DAY, Moment
+from tablegate.functions.times import Moment
 from tablegate.sources.datasets import FEED_SCHEMAS, SCHEMAS, read_watches
 from tablegate.sources.storage import Location
-from tablegate.streaming.appends import DelimitedIngest, LogArchive, ObjectArrivals
+from tablegate.streaming.appends import DelimitedIngest, LogArchive, ObjectArrivals, PathArrivals
 from tablegate.streaming.base import StreamJob, read_folder
-from tablegate.streaming.completion import KeysComplete, PartitionsComplete
-from tablegate.streaming.outcomes import JobOutcomes
+from tablegate.streaming.completion import ClauseSatisfied, KeysComplete, LiveWatches, PartitionsComplete
+from tablegate.streaming.outcomes import JobOutcomes, JobWaits
 from tablegate.streaming.settling import SettlingJob
 from tablegate.streaming.uploads import KeysUnchanged, UploadSessions
 from tablegate.streaming.upserts import DailyVolumeCheck, ObjectUpdates, ResultUpsert
 
-DEFAULT_LATENESS_S = 2.0 * SECONDS_PER_DAY
 
-
-def follow_object_arrivals(
-    spark: SparkSession, data_dir: str, landing: str, output: str, remember: str | None = None
-) -> DataFrame:
+def follow_object_arrivals(spark: SparkSession, data_dir: str, landing: str, output: str) -> DataFrame:
     """Emit each object that matches a watch's wildcards once, as it lands."""
-    job = ObjectArrivals(Location(spark, output), read_watches(spark, data_dir, "wildcard"), remember)
+    job = ObjectArrivals(Location(spark, output), read_watches(spark, data_dir, "wildcard"))
+    return _catch_up(job, landing, "store_objects")
+
+
+def follow_path_arrivals(spark: SparkSession, data_dir: str, landing: str, output: str) -> DataFrame:
+    """Emit each object that lands under a watched prefix or matches a watched path glob once."""
+    job = PathArrivals(Location(spark, output), read_watches(spark, data_dir, "prefix", "glob"))
     return _catch_up(job, landing, "store_objects")
 
 
@@ -67,71 +69,67 @@ def follow_postal_files(spark: SparkSession, landing: str, output: str) -> DataF
 
 
 def follow_keys_complete(
-    spark: SparkSession,
-    data_dir: str,
-    landing: str,
-    output: str,
-    lateness_s: float = DEFAULT_LATENESS_S,
-    complete_until: Moment | None = None,
+    spark: SparkSession, data_dir: str, landing: str, output: str, complete_until: Moment | None = None
 ) -> DataFrame:
     """Give each watch one verdict: its keys have all landed, or its time has run out."""
-    job = KeysComplete(Location(spark, output), read_watches(spark, data_dir, "keys"), timedelta(seconds=lateness_s))
+    job = KeysComplete(Location(spark, output), read_watches(spark, data_dir, "keys"))
+    return _settle(job, landing, complete_until)
+
+
+def follow_live_watches(
+    spark: SparkSession, watch_landing: str, landing: str, output: str, complete_until: Moment | None = None
+) -> DataFrame:
+    """Take in new watches for keys, prefixes and wildcards too, and give each one verdict by all objects so far."""
+    job = LiveWatches(Location(spark, output))
+    _catch_up(job.registry, watch_landing, "watches")
     return _settle(job, landing, complete_until)
 
 
 def follow_partitions_complete(
-    spark: SparkSession,
-    data_dir: str,
-    landing: str,
-    output: str,
-    lateness_s: float = DEFAULT_LATENESS_S,
-    complete_until: Moment | None = None,
+    spark: SparkSession, data_dir: str, landing: str, output: str, complete_until: Moment | None = None
 ) -> DataFrame:
     """Give each watch one verdict: its partitions are all registered, or its time has run out."""
-    watches = read_watches(spark, data_dir, "named_partition")
-    job = PartitionsComplete(Location(spark, output), watches, timedelta(seconds=lateness_s))
+    job = PartitionsComplete(Location(spark, output), read_watches(spark, data_dir, "named_partition"))
+    return _settle(job, landing, complete_until)
+
+
+def follow_partition_clauses(
+    spark: SparkSession, data_dir: str, landing: str, output: str, complete_until: Moment | None = None
+) -> DataFrame:
+    """Give each watch one verdict: a partition satisfies its clause, or its time has run out."""
+    job = ClauseSatisfied(Location(spark, output), read_watches(spark, data_dir, "partition"))
     return _settle(job, landing, complete_until)
 
 
 def follow_upload_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    landing: str,
-    output: str,
-    lateness_s: float = DEFAULT_LATENESS_S,
-    complete_until: Moment | None = None,
+    spark: SparkSession, data_dir: str, landing: str, output: str, complete_until: Moment | None = None
 ) -> DataFrame:
     """Emit each burst of uploads under a watched prefix once it has gone quiet."""
-    watches = read_watches(spark, data_dir, "quiet_count", "quiet_set")
-    job = UploadSessions(Location(spark, output), watches, timedelta(seconds=lateness_s))
+    job = UploadSessions(Location(spark, output), read_watches(spark, data_dir, "quiet_count", "quiet_set"))
     return _settle(job, landing, complete_until)
 
 
 def follow_listings(
-    spark: SparkSession,
-    data_dir: str,
-    landing: str,
-    output: str,
-    lateness_s: float = DEFAULT_LATENESS_S,
-    complete_until: Moment | None = None,
+    spark: SparkSession, data_dir: str, landing: str, output: str, complete_until: Moment | None = None
 ) -> DataFrame:
     """Give each watch one verdict when its listings go quiet or lose a key that they must not."""
-    watches = read_watches(spark, data_dir, "quiet_count", "quiet_set")
-    job = KeysUnchanged(Location(spark, output), watches, timedelta(seconds=lateness_s))
+    job = KeysUnchanged(Location(spark, output), read_watches(spark, data_dir, "quiet_count", "quiet_set"))
+    return _settle(job, landing, complete_until)
+
+
+def follow_job_waits(
+    spark: SparkSession, data_dir: str, landing: str, output: str, complete_until: Moment | None = None
+) -> DataFrame:
+    """Give each watch one verdict: its job has reached a listed state, or its tries or time have run out."""
+    job = JobWaits(Location(spark, output), read_watches(spark, data_dir, "job"))
     return _settle(job, landing, complete_until)
 
 
 def follow_job_outcomes(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    timeout_s: int = 6 * 3600,
-    lateness_s: float = DEFAULT_LATENESS_S,
-    complete_until: Moment | None = None,
+    spark: SparkSession, landing: str, output: str, timeout_s: int = 6 * 3600, complete_until: Moment | None = None
 ) -> DataFrame:
     """Give each remote job one final verdict, or a timeout."""
-    job = JobOutcomes(Location(spark, output), timedelta(seconds=timeout_s), timedelta(seconds=lateness_s))
-    return _settle(job, landing, complete_until)
+    return _settle(JobOutcomes(Location(spark, output), timedelta(seconds=timeout_s)), landing, complete_until)
 
 
 def _catch_up(job: StreamJob, landing: str, table: str) -> DataFrame:

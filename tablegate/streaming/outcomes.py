@@ -1,39 +1,60 @@
-"""One final verdict per remote job, from a stream of status polls."""
+"""Final verdicts on remote jobs, from a stream of status polls."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.jobs import COMMON_STATES, JOB, StateClasses, terminal_poll, within_timeout
-from tablegate.operators.joins import not_in
+from tablegate.functions.times import Moment, instant
+from tablegate.operators import jobs
+from tablegate.operators.jobs import COMMON_STATES, JOB, POLL_ORDER, StateClasses
 from tablegate.sources.storage import Location
-from tablegate.streaming.settling import SettlingJob, Step
+from tablegate.sources.workspace import materialize_if_large
+from tablegate.streaming.settling import SettlingJob, WatchingJob
 
 
 class JobOutcomes(SettlingJob):
     """A job's first terminal poll decides if it comes within ``timeout`` of its first poll.
 
     Otherwise the job is an error with the reason ``timeout``, whether it is still being polled or
-    has gone silent. One row is kept per undecided job.
+    has gone silent. A batch leaves one row per job, which is kept until the job's verdict.
     """
 
     table = "job_polls"
     event_time = "polled_at"
     verdict_schema = "service string, job_name string, status string, reason string, decided_at timestamp"
+    key = JOB
 
-    def __init__(
-        self, root: Location, timeout: timedelta, lateness: timedelta, classes: StateClasses = COMMON_STATES
-    ):
-        super().__init__(root, lateness)
+    def __init__(self, root: Location, timeout: timedelta, classes: StateClasses = COMMON_STATES):
         self.timeout = timeout
         self.classes = classes
+        super().__init__(root)
 
-    def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        polls = rows.select(*JOB, F.col("polled_at").alias("started_at"), terminal_poll(self.classes).alias("final"))
-        if step.previous:
-            polls = polls.unionByName(step.recall("jobs"))
-        jobs = polls.groupBy(*JOB).agg(F.min("started_at").alias("started_at"), F.min("final").alias("final"))
-        jobs = step.keep("jobs", not_in(jobs, self.read(), JOB))
-        outlook = within_timeout(jobs.select(*JOB, "started_at", "final.*"), self.timeout)
-        return outlook.where(F.col("decided_at") < step.frontier)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        final = jobs.terminal_poll(self.classes)
+        return _earliest(rows.select(*JOB, F.col("polled_at").alias("started_at"), final.alias("final")))
+
+    def compact(self, facts: DataFrame) -> DataFrame:
+        return self.undecided(_earliest(facts))
+
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        outlook = jobs.within_timeout(self.compact(facts).select(*JOB, "started_at", "final.*"), self.timeout)
+        return outlook.where(F.col("decided_at") <= instant(moment))
+
+
+class JobWaits(WatchingJob):
+    """Fires once per watch when its job reaches one of the watch's own states, or its tries or time run out."""
+
+    table = "job_polls"
+    event_time = "polled_at"
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*JOB, *POLL_ORDER, "state").distinct()
+
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        waiting = materialize_if_large(self.undecided(self.watches))
+        return jobs.wait_for_jobs(waiting, facts, moment).where(F.col("decided_at") <= instant(moment))
+
+
+def _earliest(polls: DataFrame) -> DataFrame:
+    return polls.groupBy(*JOB).agg(F.min("started_at").alias("started_at"), F.min("final").alias("final"))

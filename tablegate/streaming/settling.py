@@ -1,75 +1,60 @@
 """The frame for jobs whose verdicts are written once and never retracted.
 
-A verdict is final when no row that could change it can still arrive. The *frontier* says when that
-is: the latest event time seen, less the allowed ``lateness``. Unlike a watermark it drops nothing
-by itself, so a job can still count a row behind it for whatever is undecided.
-
-What is undecided is kept in tables and advanced with the batch operators, one ``foreachBatch`` step
-at a time. A per-key state function would have to hold a whole listing in one task, would take all
-rows of a hot key unaggregated, and could never time out a watch for which no row arrives.
+Any row may change a verdict, however late it comes, so the rows themselves never tell that a verdict is
+final. Only the caller can, by declaring the input complete up to a time. Until then, each batch is merely
+reduced to the facts that matter and appended to a table. A declaration runs the batch operator over those
+facts, and writes the verdicts that are due. The order of the batches therefore changes nothing.
 """
 
+import logging
 import threading
 from abc import abstractmethod
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tablegate.functions.times import Moment, epoch_micros
+from tablegate.functions.times import Moment, epoch_micros, instant
+from tablegate.operators.joins import not_in
 from tablegate.sources.datasets import SCHEMAS
-from tablegate.sources.storage import Location, OwnFolder, no_rows
+from tablegate.sources.storage import Location, no_rows
 from tablegate.sources.workspace import short_lived_scratch
 from tablegate.stores.commits import CommitLog, GrowingTable
 from tablegate.streaming.base import StreamJob
 
-_NO_PROGRESS = {"batch_id": -1, "frontier": epoch_micros(datetime.min)}
-
-
-class Step:
-    """One commit in the making: how far the job has come, and its working tables."""
-
-    def __init__(self, commits: CommitLog, **progress: int):
-        self.previous = commits.last()
-        self.commit = commits.begin()
-        before = self.previous.notes if self.previous else _NO_PROGRESS
-        reached = {name: max(before[name], progress.get(name, before[name])) for name in _NO_PROGRESS}
-        self.commit.notes.update(reached, schemas={})
-        self.frontier = F.timestamp_micros(F.lit(reached["frontier"]))
-        self.previous_frontier = F.timestamp_micros(F.lit(before["frontier"]))
-        self.working_tables = OwnFolder(self.commit.folder / "open")
-
-    def recall(self, name: str) -> DataFrame:
-        """A table that the previous step kept."""
-        schema = StructType.fromJson(self.previous.notes["schemas"][name])
-        return (self.previous.folder / "open" / name).load(schema)
-
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table for the next step, and return it as stored."""
-        self.commit.notes["schemas"][name] = rows.schema.jsonValue()
-        return (self.working_tables / name).save(rows)
+log = logging.getLogger(__name__)
 
 
 class SettlingJob(StreamJob):
-    """Subclasses name their input ``table``, its ``event_time`` and their ``verdict_schema``."""
+    """Subclasses name their input ``table``, its ``event_time``, and the schema and ``key`` of their verdicts."""
 
     table: str
     event_time: str
-    verdict_schema: str
+    verdict_schema = "watch_id bigint, status string, reason string, decided_at timestamp"
+    key = ["watch_id"]
+    # Whether a row that comes after its time was declared complete still counts for the verdicts not yet written.
+    counts_overdue_rows = True
 
-    def __init__(self, root: Location, lateness: timedelta):
+    def __init__(self, root: Location):
         super().__init__(root)
-        self.lateness = lateness
-        self.commits = CommitLog(root / "steps")
-        self.verdicts = GrowingTable(self.commits, "verdicts", self.verdict_schema)
+        fact_schema = self.summarize(no_rows(self.spark, SCHEMAS[self.table])).schema.toNullable().toDDL()
+        self.facts = GrowingTable(CommitLog(root / "facts"), "facts", fact_schema, fold=self.compact)
+        self.verdicts = GrowingTable(CommitLog(root / "verdicts"), "verdicts", self.verdict_schema)
+        self.overdue = GrowingTable(CommitLog(root / "overdue"), "overdue", SCHEMAS[self.table])
         self._one_step_at_a_time = threading.Lock()
-        self._own_working_tables: OwnFolder | None = None
 
     @abstractmethod
-    def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        """Take in a batch, keep what is undecided, and return the verdicts that have become final."""
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """What needs keeping of a batch. Keeping it twice must not change any verdict."""
+
+    def compact(self, facts: DataFrame) -> DataFrame:
+        """What needs keeping of the summaries of many batches."""
+        return self.summarize(facts)
+
+    @abstractmethod
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        """The verdicts not yet written that no row after a moment could change."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take_batch)
@@ -77,28 +62,41 @@ class SettlingJob(StreamJob):
     def read(self) -> DataFrame:
         return self.verdicts.read()
 
+    def read_overdue(self) -> DataFrame:
+        """The rows that came although their time had been declared complete. Verdicts may have missed them."""
+        return self.overdue.read().distinct()
+
+    def undecided(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key has no verdict yet."""
+        return not_in(rows, self.read().select(*self.key), self.key) if self.verdicts.pieces() else rows
+
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Run one step, unless it is a replay of a batch that was committed before a stop."""
-        last = self.commits.last()
-        if last and last.notes["batch_id"] >= batch_id:
-            return
-        behind = F.unix_micros(F.max(self.event_time)) - self.lateness // timedelta(microseconds=1)
-        frontier = rows.agg(F.coalesce(behind, F.lit(_NO_PROGRESS["frontier"]))).first()[0]
-        self._step(rows, batch_id=batch_id, frontier=frontier)
+        """Store a batch's facts, unless it is a replay of one that was stored before a stop."""
+        with self._one_step_at_a_time, short_lived_scratch():
+            if self.facts.commits.note("batch_id", -1) >= batch_id:
+                return
+            if declared := self.verdicts.commits.note("complete_until"):
+                is_overdue = F.col(self.event_time) <= instant(declared)
+                if count := rows.where(is_overdue).count():
+                    log.warning("%d rows came for times that were declared complete, up to %s", count, declared)
+                    self.overdue.append(rows.where(is_overdue))
+                    rows = rows if self.counts_overdue_rows else rows.where(~is_overdue)
+            self.facts.append(self.summarize(rows), batch_id=batch_id)
 
     def advance_to(self, moment: Moment) -> None:
-        """Declare that all rows before a moment are in. A timer calls this when the source is silent."""
-        self._step(no_rows(self.spark, SCHEMAS[self.table]), frontier=epoch_micros(moment))
+        """Declare that all rows up to and including a moment have been taken in, and write the verdicts due by then."""
+        with self._one_step_at_a_time, short_lived_scratch():
+            moment = str(max(moment, self.verdicts.commits.note("complete_until", moment), key=epoch_micros))
+            self.verdicts.append(self.due(self.facts.read(), moment), complete_until=moment)
 
     def close(self) -> None:
         """Declare the stream ended, which passes every deadline."""
         self.advance_to(datetime.max)
 
-    def _step(self, rows: DataFrame, **progress: int) -> None:
-        with self._one_step_at_a_time, short_lived_scratch():
-            step = Step(self.commits, **progress)
-            self.verdicts.add(step.commit, self.settle(rows, step))
-            step.commit.finish()
-            superseded, self._own_working_tables = self._own_working_tables, step.working_tables
-            if superseded:
-                superseded.remove()
+
+class WatchingJob(SettlingJob):
+    """A job that judges watches. The facts are kept apart from them, so a watch may be added at any time."""
+
+    def __init__(self, root: Location, watches: DataFrame):
+        super().__init__(root)
+        self.watches = watches

@@ -1,81 +1,54 @@
 """Has an upload gone quiet? From a stream of arrivals, or from a stream of listings."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.status import PENDING
-from tablegate.operators import listings, sessions
-from tablegate.operators.joins import not_in, spread_join
-from tablegate.sources.storage import Location
-from tablegate.stores.commits import GrowingTable
-from tablegate.streaming.settling import SettlingJob, Step
+from tablegate.functions.times import Moment, instant
+from tablegate.operators.listings import keys_unchanged
+from tablegate.operators.objects import first_sightings
+from tablegate.operators.sessions import upload_sessions
+from tablegate.sources.workspace import materialize_if_large
+from tablegate.streaming.settling import WatchingJob
 
 
-class UploadSessions(SettlingJob):
-    """Emits each burst of arrivals under a watch's prefix once its quiet period has passed.
+class UploadSessions(WatchingJob):
+    """Emits each burst of arrivals under a watch's prefix once its quiet period has been declared complete.
 
-    The arrivals of open bursts are kept key by key, because a late version can still move one to an
-    earlier time. Keys of closed bursts go to a ledger, so that overwriting them starts no new burst.
+    Overdue rows are only reported here. Counting them would move or merge bursts that are already written.
     """
 
     table = "store_objects"
     event_time = "modified_at"
     verdict_schema = "watch_id bigint, first_at timestamp, last_at timestamp, object_count bigint, status string"
+    key = ["watch_id", "first_at"]
+    counts_overdue_rows = False
 
-    _ARRIVAL = [*sessions.UPLOAD, "object_key"]
-    _LEDGER_SCHEMA = "bucket string, prefix string, period_s int, object_key string"
-
-    def __init__(self, root: Location, watches: DataFrame, lateness: timedelta):
-        super().__init__(root, lateness)
-        self.uploads = sessions.watched_uploads(watches)
-        self.ledger = GrowingTable(self.commits, "ledger", self._LEDGER_SCHEMA)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return first_sightings(rows)
 
-    def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        arrived = sessions.arrivals(self.uploads, rows)
-        if step.previous:
-            arrived = arrived.unionByName(step.recall("arrivals"))
-        earliest = arrived.groupBy(*self._ARRIVAL).agg(F.min("arrived_at").alias("arrived_at"))
-        arrived = step.keep("arrivals", not_in(earliest, self.ledger.read(), self._ARRIVAL))
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        return self.undecided(upload_sessions(self.watches, facts, moment).where(F.col("status") != PENDING))
 
-        closed = step.keep("closed", sessions.bursts(arrived).where(sessions.closes_at() < step.frontier))
-        ends = closed.groupBy(*sessions.UPLOAD).agg(F.max("last_at").alias("closed_through"))
-        done = spread_join(arrived, ends, sessions.UPLOAD).where(F.col("arrived_at") <= F.col("closed_through"))
-        self.ledger.add(step.commit, done)
-        return sessions.judge_bursts(closed, self.uploads, is_closed=F.lit(True))
 
-
-class KeysUnchanged(SettlingJob):
+class KeysUnchanged(WatchingJob):
     """Fires once per watch when its listings have gone quiet or show a forbidden deletion.
 
-    ``quiet_set`` watches compare sets of keys and the others their number. A listing may span
-    batches and is judged once the frontier has passed it. Of a watch's judged listings only the one
-    that last restarted its clock is kept. The watches are those that exist when the job first runs.
-
-    Rows that come later than ``lateness`` allows are ignored here. On its own, the straggler of a
-    listing would look as if all the listing's other keys had been deleted.
+    ``quiet_set`` watches compare sets of keys and the others their number. A listing may span batches,
+    and is judged once its time has been declared complete. A watch's listings are kept until its verdict.
     """
 
     table = "listing_polls"
     event_time = "polled_at"
-    verdict_schema = "watch_id bigint, status string, reason string, decided_at timestamp, object_count bigint"
+    verdict_schema = f"{WatchingJob.verdict_schema}, object_count bigint"
 
-    def __init__(self, root: Location, watches: DataFrame, lateness: timedelta):
-        super().__init__(root, lateness)
-        self.watches = watches
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
 
-    def settle(self, rows: DataFrame, step: Step) -> DataFrame:
-        polled_at, clock = F.col("polled_at"), F.col("clock_started_at")
-        if step.previous:
-            kept, clocks = step.recall("listings"), step.recall("outcomes").where(F.col("status") == PENDING)
-        else:
-            kept = listings.known_keys(self.watches)
-            clocks = self.watches.select("watch_id", listings.before_polling().alias("clock_started_at"))
-        unjudged = polled_at >= step.previous_frontier
-        polls = spread_join(rows.where(unjudged).distinct().unionByName(kept), clocks, ["watch_id"])
-        polls = step.keep("listings", polls.where(unjudged | (polled_at == clock)).select(*kept.columns))
+    def compact(self, facts: DataFrame) -> DataFrame:
+        return self.undecided(facts)
 
-        complete = polls.where((polled_at < step.frontier) | (polled_at == listings.before_polling()))
-        outcomes = step.keep("outcomes", listings.replay(self.watches, complete, F.col("kind") == "quiet_set"))
-        return outcomes.where(F.col("status") != PENDING)
+    def due(self, facts: DataFrame, moment: Moment) -> DataFrame:
+        waiting = materialize_if_large(self.undecided(self.watches))
+        complete = facts.where(F.col("polled_at") <= instant(moment))
+        return keys_unchanged(waiting, complete, F.col("kind") == "quiet_set").where(F.col("status") != PENDING)

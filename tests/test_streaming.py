@@ -2,20 +2,22 @@
 
 import os
 import uuid
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablegate.sources.storage import Location
-from tablegate.streaming.appends import DelimitedIngest, LogArchive, ObjectArrivals
+from tablegate.streaming.appends import DelimitedIngest, LogArchive, ObjectArrivals, PathArrivals
 from tablegate.streaming.base import read_folder
-from tablegate.streaming.completion import KeysComplete, PartitionsComplete
-from tablegate.streaming.outcomes import JobOutcomes
+from tablegate.streaming.completion import ClauseSatisfied, KeysComplete, LiveWatches, PartitionsComplete
+from tablegate.streaming.outcomes import JobOutcomes, JobWaits
 from tablegate.streaming.uploads import KeysUnchanged, UploadSessions
 from tablegate.streaming.upserts import DailyVolumeCheck, ObjectUpdates, ResultUpsert
-from tests.helpers import at, crash_before_commit, frame, listings, objects, rows_of, table, watches
+from tests.helpers import at, crash_before_commit, frame, listings, objects, plan_of, rows_of, table, watches
 
-LATENESS = timedelta(seconds=100)
+DAY = 86_400
 
 
 @pytest.fixture
@@ -41,16 +43,16 @@ def forget_last_commit(tmp_path):
         file.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("remember", [None, "1 day"])
-def test_an_object_arrives_once_per_watch(spark, root, deliver, remember):
+def test_an_object_arrives_once_per_watch(spark, root, tmp_path, deliver):
     def job():
-        return ObjectArrivals(root, watches(spark, {"targets": ["*.csv", "a*"]}, {"targets": ["b*"]}), remember)
+        return ObjectArrivals(root, watches(spark, {"targets": ["*.csv", "a*"]}, {"targets": ["b*"]}))
 
     assert deliver(job, objects(spark, "a.csv", "a.csv", "c.txt")) == [(1, "b", "a.csv")]
+    forget_last_commit(tmp_path)
     assert deliver(job, objects(spark, "a.csv", "b.csv")) == [(1, "b", "a.csv"), (1, "b", "b.csv"), (2, "b", "b.csv")]
 
 
-def test_a_stream_is_salted_against_watches_too_many_to_broadcast(cluster_like, tmp_path):
+def test_objects_arrive_for_watches_too_many_to_broadcast(cluster_like, tmp_path):
     cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     root = Location(cluster_like, str(tmp_path))
     landed = (root / "landed").save(objects(cluster_like, *(f"{n}.csv" for n in range(50))))
@@ -59,6 +61,30 @@ def test_a_stream_is_salted_against_watches_too_many_to_broadcast(cluster_like,
     assert rows_of(job.read(), "object_key") == rows_of(landed, "object_key")
 
 
+def test_objects_arrive_under_prefixes_and_globs(spark, root, deliver):
+    def job():
+        glob = {"kind": "glob", "subject": "**/in", "is_recursive": True}
+        return PathArrivals(root, watches(spark, {"kind": "prefix", "targets": ["a", "a/"]}, glob))
+
+    deliver(job, objects(spark, "a/in/", "a/in/x", ".h/in/x"))
+    found = deliver(job, objects(spark, "a/in/x", "in"))
+    assert found == [(1, "b", "a/in/"), (1, "b", "a/in/x"), (2, "b", "a/in/x"), (2, "b", "in")]
+
+
+def test_an_old_line_is_compared_only_with_the_piece_that_can_hold_its_copy(spark, root):
+    def lines(*seconds):
+        return table(spark, "log_events", *({"event_id": second, "ingested_at": at(second)} for second in seconds))
+
+    archive = LogArchive(root)
+    archive.lines = replace(archive.lines, fold_at=2)
+    for batch in ([0, 9], [10, 19], [20, 29]):
+        archive.add(lines(*batch))
+    _, compared = archive.overlap(lines(9, 99).withColumn("micros", F.unix_micros("ingested_at")))
+    assert rows_of(compared, "event_id") == [(9,)]
+    assert all("folded" in file for file in compared.inputFiles())
+    assert "GreaterThanOrEqual(micros" in plan_of(compared)
+
+
 def test_archive_keeps_late_lines_and_drops_copies_of_any_age(spark, root, tmp_path, deliver):
     def lines(*seconds):
         return table(spark, "log_events", *({"event_id": second, "ingested_at": at(second)} for second in seconds))
@@ -113,88 +139,142 @@ def test_neither_an_older_write_nor_a_replay_changes_the_store(spark, root, tmp_
     assert deliver(lambda: ResultUpsert(root), write(2, 40)) == stored
 
 
-def test_keys_complete_fires_when_final_and_times_out_in_silence(spark, root, deliver):
+def polls(spark, *answers):
+    records = ({"poll_id": s, "job_name": job, "polled_at": at(s), "state": state} for job, s, state in answers)
+    return table(spark, "job_polls", *records, service="b")
+
+
+def registered(spark, *specs):
+    records = ({"spec": spec, "created_at": at(second)} for spec, second in specs)
+    return table(spark, "table_partitions", *records, table_schema="default", table_name="t")
+
+
+def test_no_row_decides_anything_until_its_time_is_declared_complete(spark, root, deliver):
     def job():
-        asked = watches(spark, {"targets": ["a", "b"]}, {"targets": ["never"]}, timeout_s=1000)
-        return KeysComplete(root, asked, LATENESS)
+        return KeysComplete(root, watches(spark, {"targets": ["a", "b"]}, {"targets": ["never"]}, timeout_s=1000))
 
-    assert deliver(job, versions(spark, ("a", 10), ("b", 90))) == []
+    assert deliver(job, versions(spark, ("a", 10), ("b", 30 * DAY), ("far ahead", 3650 * DAY))) == []
+    assert deliver(job, versions(spark, ("b", 20))) == []
+    job().advance_to(at(999))
     success = (1, "success", None, at(20), 0)
-    assert deliver(job, versions(spark, ("b", 20), ("other", 500))) == [success]
-    job().advance_to(at(1001))
+    assert rows_of(job().read()) == [success]
+    job().advance_to(at(1000))
     assert rows_of(job().read()) == [success, (2, "error", "timeout", at(1000), 1)]
 
 
+def test_a_row_that_breaks_the_promise_is_reported_and_retracts_nothing(spark, root, caplog):
+    job = KeysComplete(root, watches(spark, {"timeout_s": 10}, {"timeout_s": 99}, targets=["a"]))
+    job.advance_to(at(10))
+    job.take_batch(versions(spark, ("a", 5), ("b", 11)), 0)
+    job.close()
+    assert rows_of(job.read(), "status", "decided_at") == [("error", at(10)), ("success", at(5))]
+    assert rows_of(job.read_overdue(), "object_key") == [("a",)]
+    assert "declared complete" in caplog.text
+
+
+def test_watches_join_a_running_wait_and_see_earlier_objects(spark, root, deliver):
+    def join(*records):
+        new = (root / "new_watches" / uuid.uuid4().hex).save(watches(spark, *records, timeout_s=100))
+        LiveWatches(root).registry.catch_up(read_folder(spark, (root / "new_watches").uri, new.schema))
+
+    first = {"watch_id": 1, "kind": "keys", "targets": ["a/1.csv"]}
+    join(first)
+    deliver(lambda: LiveWatches(root), versions(spark, ("a/1.csv", 5)))
+    LiveWatches(root).advance_to(at(5))
+    wildcard = {"watch_id": 2, "kind": "wildcard", "scope": "x", "targets": ["store://b/*.csv"], "created_at": at(50)}
+    join(first, wildcard, {"watch_id": 3, "kind": "prefix", "targets": ["a/", "z"]})
+    LiveWatches(root).advance_to(at(100))
+    found = rows_of(LiveWatches(root).read())
+    assert found == [(1, "success", None, at(5)), (2, "success", None, at(50)), (3, "error", "timeout", at(100))]
+
+
 def test_partitions_once_seen_stay_seen(spark, root, deliver):
     def job():
-        return PartitionsComplete(root, watches(spark, {"targets": ["t/a=1", "t/a=2"]}, {"targets": ["t"]}), LATENESS)
-
-    def registered(spec, second):
-        record = {"table_schema": "default", "table_name": "t", "spec": spec, "created_at": at(second)}
-        return table(spark, "table_partitions", record)
+        return PartitionsComplete(root, watches(spark, {"targets": ["t/a=1", "t/a=2"]}, {"targets": ["t"]}))
 
-    assert deliver(job, registered("a=1/b=0", 200)) == [(2, "error", "invalid", at(0))]
-    deliver(job, registered("b=0/a=2", -5000))
+    deliver(job, registered(spark, ("a=1/b=0", 200), ("a=3", 3650 * DAY)))
+    deliver(job, registered(spark, ("b=0/a=2", -30 * DAY)))
     job().close()
     assert rows_of(job().read()) == [(1, "success", None, at(200)), (2, "error", "invalid", at(0))]
 
 
-def test_a_job_gets_one_verdict_across_a_crash_and_a_replay(spark, root, tmp_path, deliver):
+def test_a_clause_is_satisfied_by_its_earliest_partition(spark, root, deliver):
     def job():
-        return JobOutcomes(root, timedelta(seconds=1000), LATENESS)
+        clauses = ({"clause": clause} for clause in ("b='0', a='1'", "a='2'", "a=1"))
+        return ClauseSatisfied(root, watches(spark, *clauses, scope=None, subject="t", timeout_s=100))
+
+    deliver(job, registered(spark, ("a=1/b=0/c=9", 101), ("a=2", 101)))
+    job().advance_to(at(0))
+    assert deliver(job, registered(spark, ("a=1/b=0", 100))) == [(3, "error", "invalid", at(0))]
+    job().close()
+    assert rows_of(job().read())[:2] == [(1, "success", None, at(100)), (2, "error", "timeout", at(100))]
 
-    def polls(*answers):
-        records = ({"job_name": name, "polled_at": at(second), "state": state} for name, second, state in answers)
-        return table(spark, "job_polls", *records, service="s")
 
-    assert deliver(job, polls(("a", 50, "FAILED"), ("silent", 0, None))) == []
-    decisive = polls(("a", 40, "done"), ("b", 300, "RUNNING"))
+def test_a_job_gets_one_verdict_across_a_crash_and_a_replay(spark, root, tmp_path, deliver):
+    def job():
+        return JobOutcomes(root, timedelta(seconds=1000))
+
+    deliver(job, polls(spark, ("a", 50, "FAILED"), ("silent", 0, None), ("ahead", 3650 * DAY, None)))
+    decisive = polls(spark, ("a", 40, "done"))
     with crash_before_commit():
         job().take_batch(decisive, 1)
+    deliver(job, decisive)
+    with crash_before_commit():
+        job().advance_to(at(40))
     assert rows_of(job().read()) == []
-    success = ("s", "a", "success", "done", at(40))
-    assert deliver(job, decisive) == [success]
+    job().advance_to(at(40))
     forget_last_commit(tmp_path)
-    assert deliver(job, polls(("a", 1, "FAILED"), ("b", 1200, None))) == [
-        success,
-        ("s", "silent", "error", "timeout", at(1000)),
-    ]
+    success = ("b", "a", "success", "done", at(40))
+    assert deliver(job, polls(spark, ("a", 60, "FAILED"))) == [success]
+    job().advance_to(at(1000))
+    assert rows_of(job().read()) == [success, ("b", "silent", "error", "timeout", at(1000))]
+    assert job().read_overdue().isEmpty()
 
 
-def test_a_late_version_moves_an_arrival_and_an_overwrite_starts_no_session(spark, root, deliver):
+def test_a_late_poll_counts_as_a_try_and_a_repeated_one_does_not(spark, root, deliver):
     def job():
-        return UploadSessions(root, watches(spark, {"subject": "p", "period_s": 30}), LATENESS)
+        return JobWaits(root, watches(spark, {"max_tries": 2}, {"max_tries": 3}, subject="j", allowed_states=["UP"]))
 
-    assert deliver(job, versions(spark, ("pa", 0), ("pb", 90))) == []
-    first = (1, at(0), at(30), 2, "success")
-    assert deliver(job, versions(spark, ("pb", 30), ("pc", 200))) == [first]
-    deliver(job, versions(spark, ("pa", 300)))
+    deliver(job, polls(spark, ("j", 20, "BUSY"), ("j", 30, "UP")))
+    deliver(job, polls(spark, ("j", 10, "BUSY"), ("j", 20, "BUSY")))
+    job().advance_to(at(29))
+    assert rows_of(job().read()) == [(1, "error", "max_tries", at(20))]
     job().close()
-    assert rows_of(job().read()) == [first, (1, at(200), at(200), 1, "success")]
+    assert rows_of(job().read()) == [(1, "error", "max_tries", at(20)), (2, "success", "reached", at(30))]
 
 
-def test_a_listing_may_span_batches_and_the_clock_survives_restarts(spark, root, deliver):
+def test_a_late_version_joins_two_bursts_and_an_overwrite_starts_no_session(spark, root, deliver):
     def job():
-        asked = watches(spark, {"kind": "quiet_set", "period_s": 1000, "allow_delete": False, "previous_keys": ["a"]})
-        return KeysUnchanged(root, asked, LATENESS)
+        return UploadSessions(root, watches(spark, {"subject": "p", "period_s": 30, "min_objects": 2}))
 
-    assert deliver(job, listings(spark, (0, "ab"), (200, "ab"), (400, "a"))) == []
-    assert deliver(job, listings(spark, (400, "b"), (999, "ab"), (1000, "ab"))) == []
-    kept = (job().commits.last().folder / "open" / "listings").load("polled_at timestamp")
-    assert (at(200),) not in rows_of(kept)
-    assert deliver(job, listings(spark, (1200, ""))) == [(1, "success", "quiet", at(1000), 2)]
+    deliver(job, versions(spark, ("pa", 0), ("pb", 60), ("pc", 30 * DAY)))
+    deliver(job, versions(spark, ("pc", 30)))
+    job().advance_to(at(90))
+    first = (1, at(0), at(60), 3, "success")
+    assert deliver(job, versions(spark, ("pa", 300), ("pd", 200), ("p overdue", -1))) == [first]
+    job().close()
+    assert rows_of(job().read()) == [first, (1, at(200), at(200), 1, "error")]
 
 
-def test_the_straggler_of_a_judged_listing_is_not_taken_for_a_deletion(spark, root):
-    job = KeysUnchanged(root, watches(spark, {"kind": "quiet_set", "period_s": 900, "allow_delete": False}), LATENESS)
-    job.take_batch(listings(spark, (0, "ab"), (200, "ab"), (400, "ab")), 0)
-    job.take_batch(listings(spark, (200, "a"), (900, "ab"), (1100, "ab")), 1)
-    assert rows_of(job.read()) == [(1, "success", "quiet", at(900), 2)]
+def test_a_listing_may_span_batches_and_a_late_deletion_is_seen(spark, root, deliver):
+    def job():
+        rules = {"kind": "quiet_set", "period_s": 1000, "allow_delete": False, "previous_keys": ["a"]}
+        return KeysUnchanged(root, watches(spark, rules, rules))
+
+    newer = [(400, "a"), (1000, "ab"), (30 * DAY, "ab")]
+    deliver(job, listings(spark, *newer).union(listings(spark, *newer, watch_id=2)))
+    deliver(job, listings(spark, (0, "ab"), (400, "b")).union(listings(spark, (0, "ab"), watch_id=2)))
+    job().advance_to(at(999))
+    deleted = (2, "error", "deleted", at(400), 1)
+    assert rows_of(job().read()) == [deleted]
+    job().close()
+    assert rows_of(job().read()) == [(1, "success", "quiet", at(1000), 2), deleted]
 
 
-def test_a_running_job_removes_only_its_own_superseded_working_tables(root, tmp_path):
-    JobOutcomes(root, LATENESS, LATENESS).advance_to(at(0))
-    job = JobOutcomes(root, LATENESS, LATENESS)
-    for second in (1, 2):
-        job.advance_to(at(second))
-    assert [(step / "open").exists() for step in sorted((tmp_path / "steps").iterdir())] == [True, False, True]
+def test_folding_forgets_the_jobs_that_have_their_verdict(spark, root):
+    job = JobOutcomes(root, timedelta(seconds=1000))
+    job.facts = replace(job.facts, fold_at=2)
+    job.take_batch(polls(spark, ("a", 0, "DONE"), ("b", 0, None)), 0)
+    job.advance_to(at(0))
+    job.take_batch(polls(spark, ("b", 5, None)), 1)
+    assert rows_of(job.facts.read(), "job_name", "started_at") == [("b", at(0))]
