@@ -3,6 +3,9 @@
 A watch judges the rows whose ``dataset`` is its ``scope`` and whose ``ds`` is its ``check_day``,
 written yyyy-MM-dd. Its ``targets`` pick from the metrics that the caller offers; text from the
 watches table is never run as SQL. The rows are aggregated once, however many watches there are.
+
+A ``timely`` check counts only the rows whose ``loaded_at`` is by its own deadline. That works for the metrics
+in ``ALL_METRICS``, which can be kept as running totals.
 """
 
 from collections.abc import Callable
@@ -12,14 +15,17 @@ from pyspark.sql import functions as F
 
 from tablegate.functions import rules, settings
 from tablegate.functions.status import success_or_error
-from tablegate.functions.times import days_before
+from tablegate.functions.times import days_before, just_after
 from tablegate.functions.values import as_cell, count_of, entries
 from tablegate.operators.checks import judge_change
 from tablegate.operators.joins import narrowed, spread_join
 from tablegate.operators.metrics import Metrics, View, measure, measure_nothing, unchanged
+from tablegate.operators.ordering import look_back
+from tablegate.sources.workspace import materialize
 
 NUMERIC_METRICS = ("COUNT(*)", "COUNT(DISTINCT name)", "SUM(value)", "MIN(value)")
 ALL_METRICS = (*NUMERIC_METRICS, "MAX(name)")
+DATASET_DAY = ["dataset", "ds"]
 
 
 def chosen_metrics(offered: Metrics) -> Column:
@@ -53,14 +59,19 @@ def tolerance_watches(watches: DataFrame, rows: DataFrame, metrics: Metrics = AL
 
 
 def interval_watches(
-    watches: DataFrame, rows: DataFrame, formula: rules.RatioFormula, metrics: Metrics = NUMERIC_METRICS
+    watches: DataFrame,
+    rows: DataFrame,
+    formula: rules.RatioFormula,
+    metrics: Metrics = NUMERIC_METRICS,
+    timely: bool = False,
 ) -> DataFrame:
     """One row per watch and metric, which passes if it stays close to its value ``days_back`` earlier.
 
     Close means a ratio strictly below the watch's ``threshold``; ``ignore_zero`` decides about zeros.
     """
     baseline_day = days_before(F.col("check_day"), settings.days_back())
-    both = _with_metrics(watches, rows, metrics, unchanged, current=F.col("check_day"), baseline=baseline_day)
+    with_metrics = _with_timely_metrics if timely else _with_metrics
+    both = with_metrics(watches, rows, metrics, unchanged, current=F.col("check_day"), baseline=baseline_day)
     pairs = both.withColumn("metric", F.explode(chosen_metrics(metrics))).withColumns(
         {f"{side}_value": F.col(side)[F.col("metric")] for side in ("current", "baseline")}
     )
@@ -69,12 +80,18 @@ def interval_watches(
 
 
 def judge_cells(
-    watches: DataFrame, rows: DataFrame, metrics: Metrics, passes: Callable[[Column], Column], *shown: Column
+    watches: DataFrame,
+    rows: DataFrame,
+    metrics: Metrics,
+    passes: Callable[[Column], Column],
+    *shown: Column,
+    timely: bool = False,
 ) -> DataFrame:
     """Pass a watch only if it has metrics and each, as a cell, ``passes``. ``shown`` adds columns."""
     chosen = chosen_metrics(metrics)
     failed = F.filter(chosen, lambda metric: ~passes(F.col("cells")[metric]))
-    counted = _with_metrics(watches, rows, metrics, as_cell, cells=F.col("check_day")).select(
+    with_metrics = _with_timely_metrics if timely else _with_metrics
+    counted = with_metrics(watches, rows, metrics, as_cell, cells=F.col("check_day")).select(
         "watch_id", *shown, count_of(chosen).alias("metric_count"), count_of(failed).alias("failed_count")
     )
     passed = (F.col("metric_count") > 0) & (F.col("failed_count") == 0)
@@ -86,12 +103,50 @@ def _with_metrics(
 ) -> DataFrame:
     """Give each watch, under the name of each of ``days``, the map of its dataset's metrics that day."""
     asked_days = F.explode(F.array(*days.values()).cast("array<string>")).alias("ds")
-    relevant = narrowed(rows, watches.select(F.col("scope").alias("dataset"), asked_days), ["dataset", "ds"])
-    measured = measure(relevant, metrics, ["dataset", "ds"], view)
+    relevant = narrowed(rows, watches.select(F.col("scope").alias("dataset"), asked_days), DATASET_DAY)
+    measured = measure(relevant, metrics, DATASET_DAY, view)
     empty_day = measure_nothing(rows, metrics, view)
     for name, day in days.items():
         asked = watches.withColumns({"dataset": F.col("scope"), "ds": day.cast("string")})
         found = measured.select("dataset", F.col("ds").cast("string"), F.col("metrics").alias(name))
-        joined = spread_join(asked, found, ["dataset", "ds"], "left")
+        joined = spread_join(asked, found, DATASET_DAY, "left")
         watches = joined.withColumn(name, F.coalesce(name, empty_day))
     return watches
+
+
+def _with_timely_metrics(
+    watches: DataFrame, rows: DataFrame, metrics: Metrics, view: View, **days: Column
+) -> DataFrame:
+    """:func:`_with_metrics` as of each watch's deadline. Deadlines and loads share a timeline and are never paired."""
+    moment = [*DATASET_DAY, "loaded_at"]
+    watches = watches.withColumns({"dataset": F.col("scope"), "loaded_at": just_after(settings.deadline())})
+    probes = watches.withColumn("ds", F.explode(F.array(*days.values()).cast("array<string>"))).select(*moment)
+    loaded_at = F.coalesce("loaded_at", F.timestamp_seconds(F.lit(0))).alias("loaded_at")
+    loads = rows.select("dataset", F.col("ds").cast("string"), loaded_at, "value", "name")
+    loads = narrowed(loads, probes, DATASET_DAY)
+    debuts = loads.dropna(subset="name").groupBy(*DATASET_DAY, F.col("name").alias("debut"))
+    timeline = (
+        loads.withColumn("row", F.lit(1))
+        .unionByName(debuts.agg(F.min("loaded_at").alias("loaded_at")), allowMissingColumns=True)
+        .unionByName(probes.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+    )
+    steps = {
+        "COUNT(*)": (F.sum, F.count("row")),
+        "COUNT(DISTINCT name)": (F.sum, F.count("debut")),
+        "SUM(value)": (F.sum, F.sum("value")),
+        "MIN(value)": (F.min, F.min("value")),
+        "MAX(name)": (F.max, F.max("name")),
+    }
+    names = {metric: f"metric_{number}" for number, metric in enumerate(metrics)}
+    instants = timeline.groupBy(*moment).agg(
+        F.max("is_asked").alias("is_asked"), *(steps[metric][1].alias(name) for metric, name in names.items())
+    )
+    folds = {name: (steps[metric][0], F.col(name)) for metric, name in names.items()}
+    totals = look_back(instants, DATASET_DAY, "loaded_at", folds).where("is_asked")
+    totals = totals.fillna(0, [name for metric, name in names.items() if metric.startswith("COUNT")])
+    values = F.array(*(view(F.col(name), totals.schema[name].dataType) for name in names.values()))
+    measured = materialize(totals.select(*moment, F.map_from_arrays(F.lit(list(names)), values).alias("metrics")))
+    for name, day in days.items():
+        asked = watches.withColumn("ds", day.cast("string"))
+        watches = spread_join(asked, measured.withColumnRenamed("metrics", name), moment, "left")
+    return watches

@@ -74,8 +74,11 @@ def judge_watches(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     A watch whose settings make no sense is an error, and its reason starts with ``invalid``. One that
     is created after ``as_of`` is pending (``not_started``). A wait is decided at the time that the facts
     themselves show, so it does not matter how late it is looked at. If that is after its deadline, or
-    it is still pending then, it is an error (``timeout``). Checks, tables and missing objects have no
-    such time and are decided at ``as_of``.
+    it is still pending then, it is an error (``timeout``).
+
+    A check sees only the rows loaded by its deadline. Before then, one that fails is pending, since more
+    rows may mend it. It is decided at ``as_of`` or its deadline, whichever is earlier, and so is a missing
+    object. The catalog has no times, so a table that it holds counts as there since the watch began.
     """
     spark = watches.sparkSession
     checked = materialize(watches.withColumn("flaw", flaw()))
@@ -120,7 +123,8 @@ def _conclude(found: DataFrame, now: Column) -> DataFrame:
     invalid, waiting = F.col("flaw").isNotNull(), F.col("status") == PENDING
     timed_out = (waiting & (settings.deadline() <= now)) | (F.col("decided_at") > settings.deadline())
     reason = F.when(invalid, F.concat(F.lit("invalid: "), "flaw")).when(timed_out, "timeout")
-    decided_at = F.when(invalid, now).when(timed_out, settings.deadline()).when(~waiting, F.coalesce("decided_at", now))
+    dated = F.coalesce("decided_at", F.least(now, settings.deadline()))
+    decided_at = F.when(invalid, now).when(timed_out, settings.deadline()).when(~waiting, dated)
     return found.select(
         "watch_id",
         "gate_id",
@@ -168,7 +172,13 @@ def _fresh(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
     return _explained(verdicts, reason).join(decided, "watch_id", "left")
 
 
-def _day_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
+def _checked(verdicts: DataFrame, watches: DataFrame, as_of: Moment) -> DataFrame:
+    may_yet_pass = (F.col("status") == ERROR) & (instant(as_of) < settings.deadline())
+    status = F.when(may_yet_pass, PENDING).otherwise(F.col("status"))
+    return _explained(verdicts, "check_failed").join(watches, "watch_id").withColumn("status", status)
+
+
+def _day_checks(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     kind = F.col("kind")
 
     def passes(cell: Column) -> Column:
@@ -176,18 +186,18 @@ def _day_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
         as_expected = rules.meets_expectation(cell, F.col("pass_value"), tolerance)
         return F.when(kind == "truthy", cell["truthy"]).otherwise(as_expected)
 
-    verdicts = watch_checks.judge_cells(watches, facts.measurements, watch_checks.ALL_METRICS, passes)
-    return _explained(verdicts, "check_failed")
+    verdicts = watch_checks.judge_cells(watches, facts.measurements, watch_checks.ALL_METRICS, passes, timely=True)
+    return _checked(verdicts, watches, as_of)
 
 
-def _interval_checks(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
+def _interval_checks(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:
     def formula(current: Column, baseline: Column) -> Column:
         by_difference = F.when(F.col("kind") == "interval_diff", rules.relative_diff(current, baseline))
         return by_difference.otherwise(rules.max_over_min(current, baseline))
 
-    per_metric = watch_checks.interval_watches(watches, facts.measurements, formula)
+    per_metric = watch_checks.interval_watches(watches, facts.measurements, formula, timely=True)
     all_close = success_or_error(F.bool_and(F.col("status") == SUCCESS))
-    return _explained(per_metric.groupBy("watch_id").agg(all_close.alias("status")), "check_failed")
+    return _checked(per_metric.groupBy("watch_id").agg(all_close.alias("status")), watches, as_of)
 
 
 def _quiet(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
@@ -201,7 +211,8 @@ def _upstream(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
 
 
 def _tables(watches: DataFrame, facts: Facts, _: Moment) -> DataFrame:
-    return _explained(partitions.tables_present(watches, facts.catalog_columns), "missing")
+    verdicts = partitions.tables_present(watches, facts.catalog_columns).withColumn("ready_at", F.lit(None))
+    return _dated(_explained(verdicts, "missing"), watches)
 
 
 def _jobs(watches: DataFrame, facts: Facts, as_of: Moment) -> DataFrame:

@@ -6,6 +6,6 @@ SELECT watch_id, low, high,
 FROM (
     SELECT *, least(expected * (1 - tolerance), expected * (1 + tolerance)) AS low,
         greatest(expected * (1 - tolerance), expected * (1 + tolerance)) AS high
-    FROM watch_cells WHERE kind = 'tolerance'
+    FROM watch_cells WHERE NOT by_deadline AND kind = 'tolerance'
 )
 GROUP BY watch_id, low, high

@@ -20,12 +20,13 @@ WITH checked AS (
                 THEN 'no known metric'
         END AS flaw,
         CASE
-            WHEN status = 'pending' OR is_check OR kind = 'table' OR (kind = 'updated' AND status = 'error') THEN NULL
+            WHEN status = 'pending' OR is_check OR (kind = 'updated' AND status = 'error') THEN NULL
             ELSE coalesce(ended_at, greatest(ready_at, created_at))
         END AS wait_ended_at
     FROM watches LEFT JOIN watch_findings USING (watch_id) LEFT JOIN watch_ready_times USING (watch_id)
 )
-SELECT watch_id, gate_id, kind, if(flaw IS NOT NULL OR timed_out, 'error', c.status) AS status,
+SELECT watch_id, gate_id, kind,
+    CASE WHEN flaw IS NOT NULL OR timed_out THEN 'error' WHEN may_yet_pass THEN 'pending' ELSE c.status END AS status,
     CASE
         WHEN flaw IS NOT NULL THEN 'invalid: ' || flaw
         WHEN timed_out THEN 'timeout'
@@ -34,9 +35,11 @@ SELECT watch_id, gate_id, kind, if(flaw IS NOT NULL OR timed_out, 'error', c.sta
     CASE
         WHEN flaw IS NOT NULL THEN as_of
         WHEN timed_out THEN deadline
-        WHEN c.status <> 'pending' THEN coalesce(wait_ended_at, as_of)
+        WHEN c.status <> 'pending' AND NOT may_yet_pass THEN coalesce(wait_ended_at, least(as_of, deadline))
     END AS decided_at,
     as_of AS evaluated_at, 1 AS attempts
 FROM (
-    SELECT *, if(status = 'pending', deadline <= as_of, wait_ended_at > deadline) AS timed_out FROM checked
+    SELECT *, if(status = 'pending', deadline <= as_of, wait_ended_at > deadline) AS timed_out,
+        is_check AND status = 'error' AND as_of < deadline AS may_yet_pass
+    FROM checked
 ) c

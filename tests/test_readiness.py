@@ -110,3 +110,24 @@ def test_a_file_that_came_after_the_deadline_is_a_timeout_however_late_that_is_n
         watches(spark, *asked, targets=["k"], subject="k", cutoff=at(0)), facts(spark, store_objects=stored), at(999)
     )
     assert rows_of(verdicts, "reason", "decided_at") == [(None, at(50))] * 6 + [("timeout", at(49))] * 6
+
+
+def test_a_check_sees_only_the_rows_loaded_by_its_deadline(any_size):
+    loads = [("2025-03-09", -9, "a"), ("2025-03-10", 10, "a"), ("2025-03-10", 20, "a"), ("2025-03-10", 60, "b")]
+    records = ({"ds": day, "loaded_at": at(second), "name": name} for day, second, name in loads)
+    known = facts(any_size, measurements=table(any_size, "measurements", *records, dataset="b"))
+    kinds = [{"kind": "value", "pass_value": "2"}, {"kind": "interval_ratio", "threshold": 1.5, "days_back": 1}]
+    timed = ({**kind, "timeout_s": timeout} for kind in kinds for timeout in (59, 60))
+    asked = watches(any_size, *timed, check_day=at(0).date(), targets=["COUNT(DISTINCT name)"])
+
+    def verdicts(second):
+        return [row[1:] for row in rows_of(judge_watches(asked, known, at(second)), "watch_id", "status", "decided_at")]
+
+    assert verdicts(30) == [("pending", None)] * 2 + [("success", at(30))] * 2
+    assert verdicts(99_999) == [("error", at(59)), ("success", at(60)), ("success", at(59)), ("error", at(60))]
+
+
+def test_a_table_in_the_catalog_counts_from_the_start_of_its_watch(spark):
+    known = facts(spark, catalog_columns=table(spark, "catalog_columns", {"table_schema": "b", "table_name": "t"}))
+    verdicts = judge_watches(watches(spark, {"subject": "t"}, {"subject": "u"}, kind="table"), known, at(99_999))
+    assert rows_of(verdicts, "reason", "decided_at") == [(None, at(0)), ("timeout", at(3600))]
