@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tablegate.operators.joins import spread_join
-from tablegate.sources.workspace import materialize_if_large
-
 Record = dict[str, Any]
 
-ROWS_PER_CALL = 250_000
 _ROWS_PER_BATCH = 4096
 
 # Left to itself, pandas turns these into floats or objects in just those batches that hold a null.
@@ -51,38 +47,45 @@ def apply_python(
 
 
 def check_groups(
+    rows: DataFrame, by: Sequence[str], judge: Callable[[Iterator[Record]], Record], schema: str
+) -> DataFrame:
+    """One row per group, with the fields of ``schema`` from what ``judge`` finds in the group's rows.
+
+    ``judge`` is called once per group with all its rows, as dicts of the columns outside ``by``. They are
+    read as it iterates, so a group of any size takes no more memory than the function itself keeps. One
+    call runs on one task. To spread a very large group over many, use :func:`fold_groups`.
+    """
+    return _per_group(rows, by, judge, StructType.fromDDL(schema).fields)
+
+
+def fold_groups(
     rows: DataFrame,
     by: Sequence[str],
-    judge: Callable[[list[Record]], Record],
-    merge: Callable[[Record, Record], Record],
+    summarize: Callable[[Iterator[Record]], Any],
+    merge: Callable[[Any, Any], Any],
+    finish: Callable[[Any], Record],
     schema: str,
-    rows_per_call: int = ROWS_PER_CALL,
+    shares: int = 256,
 ) -> DataFrame:
-    """One row per group, with the fields of ``schema`` from what ``judge`` finds in the group's rows.
+    """:func:`check_groups` for a judgement that can be made in parts.
 
-    ``judge`` gets all of a group's rows, as dicts of the columns outside ``by``, normally in one call.
-    A group of more than ``rows_per_call`` rows is handed over in shares of about that size, on as
-    many tasks, and ``merge`` makes one finding out of two. For that, a finding may carry more fields
-    than ``schema``.
+    Every group, small or large, is dealt by a hash of its rows into up to ``shares`` shares. Each is
+    summarized, the summaries are merged in any order, and ``finish`` turns the last into the group's row.
     """
-    rows = materialize_if_large(rows)
-    sizes = rows.groupBy(*by).agg(F.ceil(F.count("*") / rows_per_call).alias("_shares"))
-    hot = materialize_if_large(sizes.where(F.col("_shares") > 1))
-    share = F.pmod(F.xxhash64(*rows.columns), F.col("_shares")).alias("_share")
-    shared = spread_join(rows, hot, by, "left", nulls_match=True).select(*rows.columns, share)
 
-    def judge_share(records: list[Record]) -> Record:
-        return {"finding": pickle.dumps(judge(records))}
+    def summarize_share(records: Iterator[Record]) -> Record:
+        return {"summary": pickle.dumps(summarize(records))}
 
-    def merge_shares(records: list[Record]) -> Record:
-        return reduce(merge, (pickle.loads(record["finding"]) for record in records))
+    def merge_shares(records: Iterator[Record]) -> Record:
+        return finish(reduce(merge, (pickle.loads(record["summary"]) for record in records)))
 
-    findings = _per_group(shared, [*by, "_share"], judge_share, [StructField("finding", BinaryType())])
-    return _per_group(findings.drop("_share"), by, merge_shares, StructType.fromDDL(schema).fields)
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), shares))
+    summaries = _per_group(dealt, [*by, "_share"], summarize_share, [StructField("summary", BinaryType())])
+    return check_groups(summaries.drop("_share"), by, merge_shares, schema)
 
 
 def _per_group(
-    rows: DataFrame, by: Sequence[str], function: Callable[[list[Record]], Record], fields: list[StructField]
+    rows: DataFrame, by: Sequence[str], function: Callable[[Iterator[Record]], Record], fields: list[StructField]
 ) -> DataFrame:
     """A grouped map over sorted partitions, which spares millions of small groups a batch each."""
     schema = StructType([*(rows.schema[name] for name in by), *fields])
@@ -96,7 +99,7 @@ def _per_group(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(keyed_records(batches), itemgetter(0))
-        results = (function([record for _, record in members]) | dict(zip(by, key)) for key, members in groups)
+        results = (function(map(itemgetter(1), members)) | dict(zip(by, key)) for key, members in groups)
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

@@ -1,7 +1,9 @@
 """Functions of the kind that callers bring. They run inside tasks and know nothing of Spark."""
 
 import re
+from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 
 from tablegate.functions.status import PENDING, SUCCESS
@@ -24,23 +26,23 @@ def rescale_and_clean(rows: pd.DataFrame, factor: float, *, offset: float = 0.0)
     )
 
 
-def judge_numbering(files: list[Record]) -> Record:
+def judge_numbering(files: Iterable[Record]) -> Record:
     """A folder is complete when its ``part-NNNNN.`` files are numbered from 0 without a gap."""
-    matches = (_NUMBERED_NAME.match(file["object_key"].rpartition("/")[2]) for file in files)
-    return _numbering(len(files), {int(match[1]) for match in matches if match})
-
-
-def merge_numberings(one: Record, other: Record) -> Record:
-    """What :func:`judge_numbering` would have found in two shares of a folder together."""
-    return _numbering(one["file_count"] + other["file_count"], one["numbers"] | other["numbers"])
-
-
-def _numbering(file_count: int, numbers: set[int]) -> Record:
+    file_count, numbers = 0, set()
+    for file in files:
+        file_count += 1
+        if match := _NUMBERED_NAME.match(file["object_key"].rpartition("/")[2]):
+            numbers.add(int(match[1]))
     missing_count = max(numbers, default=-1) + 1 - len(numbers)
     return {
         "file_count": file_count,
-        "numbers": numbers,
         "number_count": len(numbers),
         "missing_count": missing_count,
         "status": SUCCESS if numbers and not missing_count else PENDING,
     }
+
+
+def has_no_runt(files: Iterable[Record]) -> bool:
+    """A delivery is sound when it has files and none is smaller than half their median size."""
+    sizes = np.sort(np.fromiter((file["size"] for file in files), np.int64))
+    return len(sizes) > 0 and 4 * int(sizes[0]) >= int(sizes[(len(sizes) - 1) // 2]) + int(sizes[len(sizes) // 2])

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.values import evaluated_once
+from tablegate.operators.acceptance import accept_deliveries
 from tablegate.operators.neighbours import ModelSettings, NeighbourModel
 from tablegate.operators.objects import current_objects, with_names
 from tablegate.operators.user_code import apply_python, check_groups
 from tablegate.plans.compute import examples
-from tablegate.sources.datasets import FEED_SCHEMAS, read_feed, read_table
+from tablegate.sources.datasets import FEED_SCHEMAS, read_feed, read_table, read_watches
 from tablegate.sources.delimited import split_fields, typed_fields
 from tablegate.sources.storage import Location
 from tablegate.sources.workspace import output_folder
@@ -32,11 +33,16 @@ def check_folders_with_user_function(spark: SparkSession, data_dir: str) -> Data
         files.select("bucket", "folder", "object_key", "size"),
         by=["bucket", "folder"],
         judge=examples.judge_numbering,
-        merge=examples.merge_numberings,
         schema=examples.NUMBERING_SCHEMA,
     )
 
 
+def check_delivery_with_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a Python function accept or refuse each watch's complete files, here that none is suspiciously small."""
+    watches = read_watches(spark, data_dir, "keys", "wildcard")
+    return accept_deliveries(watches, read_table(spark, data_dir, "store_objects"), examples.has_no_runt)
+
+
 def knn_fit_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a nearest-neighbour model, a uniform sample of the valid training lines, and return it."""
     model = _stored_model(_parsed(spark, data_dir, "train"), LINE_MODEL, output_folder(spark, "model", output))

@@ -1,4 +1,6 @@
+import operator
 import random
+import statistics
 import unicodedata
 from collections import Counter
 from dataclasses import replace
@@ -7,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tablegate.operators.neighbours import ModelSettings, NeighbourModel
-from tablegate.operators.user_code import apply_python, check_groups
+from tablegate.operators.user_code import apply_python, check_groups, fold_groups
 from tablegate.plans.compute import examples, queries
 from tablegate.plans.compute.words import count_words_to_folder
 from tests.helpers import frame, query_duckdb, rows_of
@@ -48,17 +50,26 @@ def test_an_exception_in_the_function_fails_the_job(spark):
         apply_python(spark.range(1, numPartitions=1), lambda batch: 1 / 0, "id bigint").collect()
 
 
-def test_a_hot_folder_is_judged_in_bounded_shares_with_the_same_result(spark):
-    keys = [f"hot/part-{n:05d}.{kind}" for n in range(500) if n != 7 for kind in ("csv", "crc")]
-    rows = frame(spark, "folder string, object_key string", *(("hot", key) for key in keys), (None, "part-00000.x"))
+def test_a_judge_sees_all_files_of_a_very_large_folder_in_one_call(spark):
+    rows = spark.range(300_002).selectExpr(
+        "if(id = 0, null, 'hot') AS folder", "if(id = 77, '_SUCCESS', string(id)) AS name", "id AS size"
+    )
 
     def judge(files):
-        if len(files) > 200:
-            raise MemoryError
-        return examples.judge_numbering(files)
+        names, sizes = zip(*((file["name"], file["size"]) for file in files))
+        return {"marked": "_SUCCESS" in names, "median": statistics.median(sizes)}
 
-    verdicts = check_groups(rows, ["folder"], judge, examples.merge_numberings, examples.NUMBERING_SCHEMA, 100)
-    assert rows_of(verdicts) == [(None, 1, 1, 0, "success"), ("hot", 998, 499, 1, "pending")]
+    verdicts = check_groups(rows, ["folder"], judge, "marked boolean, median bigint")
+    assert rows_of(verdicts) == [(None, False, 0), ("hot", True, 150_001)]
+
+
+def test_a_fold_merges_shares_of_small_groups_too(spark):
+    def summarize(records):
+        return Counter(calls=1, total=sum(record["id"] for record in records))
+
+    rows = spark.range(100).selectExpr("id < 1 AS is_first", "id")
+    folded = fold_groups(rows, ["is_first"], summarize, operator.add, dict, "calls int, total int", shares=4)
+    assert rows_of(folded) == [(False, 4, 4950), (True, 1, 0)]
 
 
 @pytest.mark.parametrize("leave_self_out", [False, True])
