@@ -1,44 +1,115 @@
 """The table names in SQL text, found by the keywords that precede them.
 
-This is pattern matching, not parsing. It sees through comments, string literals, subqueries, comma
-lists, quoting and common table expressions, but not through views, procedures or dynamic SQL.
+This is pattern matching, not parsing. Comments, strings and quoted names are first made harmless, and
+parentheses are peeled off from the inside, so that every pattern works on flat text. Strings take single or
+double quotes, and names backticks. Views, procedures and dynamic SQL are not seen through.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PART = r'(?:`[^`]++`|"[^"]++"|[\w$][\w$-]*+)'
-_NAME = rf"{_PART}(?:\s*+\.\s*+{_PART})*+"
-_ALIAS = rf"(?:\s++(?:AS\s++)?{_PART})?"
-
-# Group 1 is a quoted name, which stays. The rest are comments and string literals, which go.
-_NOISE = r"""(?s)(`[^`]*+`|"[^"]*+")|--[^\n]*+|#[^\n]*+|/\*.*?\*/|'(?:[^'\\]++|\\.)*+'"""
-_FROM_WITHOUT_TABLE = r"(?iU)\b(?:(?:EXTRACT|SUBSTRING|TRIM|OVERLAY)\s*+\([^()]*?|DISTINCT\s++|DELETE\s++)\bFROM\b"
-_COMMON_TABLE = rf"(?iU)(?:\bWITH(?:\s++RECURSIVE)?\s|,)\s*+({_PART})\s*+(?:\([^()]*+\)\s*+)?AS\s*+\("
-_READ = rf"(?iU)\b(?:FROM|JOIN|USING)\s++((?:{_NAME}{_ALIAS}\s*+,\s*+)*+(?:{_NAME}(?!\s*+\())?)"
-_LISTED = rf"(?U)(?:\A|,)\s*+({_NAME})"
-_WRITTEN = (
-    r"(?iU)\b(?:INSERT\s++(?:INTO|OVERWRITE)(?:\s++TABLE)?|MERGE(?:\s++INTO)?|DELETE\s++FROM"
-    r"|TRUNCATE\s++TABLE|UPDATE(?!\s++SET\b)"
-    r"|CREATE(?:\s++OR\s++REPLACE)?(?:\s++TEMP(?:ORARY)?|\s++MATERIALIZED)?\s++(?:TABLE|VIEW)"
-    rf"(?:\s++IF\s++NOT\s++EXISTS)?)\s++({_NAME})"
+_NAME = r"[\w$][\w$-]*+(?:\s*+\.\s*+[\w$][\w$-]*+)*+"
+_QUOTED_NAME = r"`[^`]*+`"
+_NOISE = r"""--[^\n]*+|#[^\n]*+|/\*.*?\*/|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+_UNCLOSED = r"""(?:['"`]|/\*).*+"""
+# What stands for a quoted name, followed by its bytes in hexadecimal; for a peeled group; and for unclosed text.
+_ESCAPE, _GROUP, _BROKEN = "$$", "§", "¤"
+
+_IF = r"(?:\s++IF(?:\s++NOT)?\s++EXISTS)?"
+_WRITES = (
+    r"(?:INSERT(?:\s++INTO|\s++OVERWRITE)?(?:\s++TABLE)?|MERGE(?:\s++INTO)?|DELETE(?:\s++FROM)?|UPDATE"
+    r"|(?:TRUNCATE|ALTER|DROP|CREATE(?:\s++OR\s++REPLACE)?)(?:\s++TEMP(?:ORARY)?|\s++MATERIALIZED|\s++EXTERNAL)?"
+    rf"\s++(?:TABLE|VIEW){_IF})"
 )
+_WRITTEN = rf"(?isU)\A\s*+(?:WITH\b.*?{_GROUP}\s*+)??{_WRITES}\s++({_NAME})"
+_KNOWN = rf"(?iU)\A\s*+(?:{_GROUP}|(?:SELECT|WITH|DECLARE|SET|BEGIN\s++TRANSACTION|COMMIT|ROLLBACK)\b|{_WRITES}\s)"
+_UNFINISHED = rf"(?iU)[(){_BROKEN}]|(?:[,.]|\b(?:SELECT|FROM|JOIN|USING|INTO|TABLE|WHERE|AS|ON))\s*+\Z"
+
+_FROM_WITHOUT_TABLE = r"(?iU)\b(?:IS(?:\s++NOT)?\s++DISTINCT|DELETE)\s++FROM\b"
+_AFTER_TABLES = r"WHERE|GROUP|HAVING|QUALIFY|WINDOW|ORDER|LIMIT|UNION|INTERSECT|EXCEPT|SET|WHEN\s++(?:NOT\s++)?MATCHED"
+# Outside a query, as in EXTRACT and TRIM, a FROM names no table. Joins may stand in parentheses of their own.
+_HAS_TABLES = r"(?iU)(?<!\.)\b(?:SELECT|UPDATE|MERGE|DELETE)\b"
+_BARE_JOIN = r"(?iU)(?<!\.)\bJOIN\b"
+_TABLE_LIST = rf"(?isU)(?<!\.)\b(?:FROM|USING)\b(.*?)(?=(?<!\.)\b(?:{_AFTER_TABLES})\b(?!\.)|\z)"
+_BETWEEN_TABLES = r"(?iU),|(?<!\.)\bJOIN\b"
+_TABLE = rf"(?U)\A\s*+({_NAME})(?!\s*+{_GROUP})"
+_ALIAS = rf"(?iU)\A\s*+(?:{_NAME})?+\s*+{_GROUP}?+\s*+(?:AS\s++)?([\w$]++)"
+
+
+def statements(sql: Column) -> Column:
+    """The statements of a script, without comments and strings, and with quoted names as plain words."""
+
+    def harmless(token: Column) -> Column:
+        escaped = F.concat(F.lit(f" {_ESCAPE}"), F.hex(F.btrim(token, F.lit("`"))), F.lit(" "))
+        return (
+            F.when(token.rlike(rf"\A{_QUOTED_NAME}\z"), escaped)
+            .when(token.rlike(rf"(?s)\A(?:{_NOISE})\z"), F.when(token.rlike(r"""\A['"]"""), " ? ").otherwise(" "))
+            .when(token.rlike(rf"\A{_UNCLOSED}"), _BROKEN)
+            .otherwise(token)
+        )
+
+    tokens = F.regexp_extract_all(sql, F.lit(rf"""(?s){_QUOTED_NAME}|{_NOISE}|{_UNCLOSED}|[^-#/'"`]++|."""), 0)
+    return F.filter(F.split(F.array_join(F.transform(tokens, harmless), ""), ";"), lambda text: text.rlike(r"\S"))
+
+
+def scopes(statement: Column) -> Column:
+    """A statement as flat texts: that within each pair of parentheses, and last the outermost."""
+    innermost = r"\(([^()]*+)\)"
+
+    def peel(state: Column, _: Column) -> Column:
+        text, found = state["text"], state["found"]
+        inner, rest = F.regexp_extract_all(text, F.lit(innermost), 1), F.regexp_replace(text, innermost, f" {_GROUP} ")
+        return (
+            F.when(text.isNull(), state)
+            .when(text.rlike(innermost), F.struct(rest.alias("text"), F.concat(found, inner).alias("found")))
+            .otherwise(F.struct(F.lit(None).cast("string").alias("text"), F.array_append(found, text).alias("found")))
+        )
+
+    start = F.struct(statement, F.array()).cast("struct<text: string, found: array<string>>")
+    return F.aggregate(F.sequence(F.lit(0), F.regexp_count(statement, F.lit(r"\("))), start, peel)["found"]
 
 
-def bare_sql(sql: Column) -> Column:
-    """The text without its comments and string literals."""
-    return F.regexp_replace(sql, _NOISE, "$1 ")
+def is_readable(flat: Column) -> Column:
+    """Whether the :func:`scopes` are those of a whole statement of a kind that the patterns know."""
+    return _outermost(flat).rlike(_KNOWN) & ~_outermost(flat).rlike(_UNFINISHED)
 
 
-def tables_read(bare: Column) -> Column:
-    """The distinct tables that bare SQL reads, as written but unquoted."""
-    lists = F.regexp_extract_all(F.regexp_replace(bare, _FROM_WITHOUT_TABLE, " "), F.lit(_READ), 1)
-    return F.array_except(_names(F.array_join(lists, ","), _LISTED), _names(bare, _COMMON_TABLE))
+def table_written(flat: Column) -> Column:
+    """The table that a statement's :func:`scopes` create or change, as written but unquoted; null if none."""
+    return _unquoted(F.nullif(F.regexp_extract(_outermost(flat), _WRITTEN, 1), F.lit("")))
 
 
-def tables_written(bare: Column) -> Column:
-    """The distinct tables that bare SQL creates or changes, as written but unquoted."""
-    return F.array_distinct(_names(bare, _WRITTEN))
+def tables_read(flat: Column) -> Column:
+    """The distinct tables that a statement's :func:`scopes` read, as written but unquoted.
+
+    The name of a common table expression is no table, and nor is a path below an alias, in any case of letters.
+    """
+
+    def listed(scope: Column) -> Column:
+        lists = F.regexp_extract_all(F.regexp_replace(scope, _FROM_WITHOUT_TABLE, " "), F.lit(_TABLE_LIST), 1)
+        return F.when(scope.rlike(_HAS_TABLES), F.array_join(lists, ",")).when(scope.rlike(_BARE_JOIN), scope)
+
+    def entry(text: Column) -> Column:
+        name, alias = (_unquoted(F.regexp_extract(text, pattern, 1)) for pattern in (_TABLE, _ALIAS))
+        return F.struct(name.alias("name"), F.lower(alias).alias("alias"))
+
+    def tables(known: Column) -> Column:
+        def is_table(item: Column) -> Column:
+            first = F.lower(F.substring_index(item["name"], ".", 1))
+            below_alias = F.array_contains(known["entries"]["alias"], first) & (first != item["alias"])
+            is_local = F.when(item["name"].contains("."), below_alias).otherwise(F.array_contains(known["own"], first))
+            return (item["name"] != "") & ~is_local
+
+        return F.array_distinct(F.filter(known["entries"], is_table)["name"])
+
+    defined = rf"(?iU)(?:\bWITH(?:\s++RECURSIVE)?\s|,)\s*+([\w$]++)\s*+{_GROUP}?\s*+AS\s*+{_GROUP}"
+    own = F.regexp_extract_all(F.array_join(flat, ";"), F.lit(defined), 1)
+    items = F.split(F.array_join(F.transform(flat, listed), ","), _BETWEEN_TABLES)
+    known = F.struct(
+        F.transform(items, entry).alias("entries"), F.transform(own, lambda name: F.lower(_unquoted(name))).alias("own")
+    )
+    # As the element of a list, the lookups are computed once and not once per entry.
+    return F.transform(F.array(known), tables)[0]
 
 
 def qualify(name: Column, project: Column, dataset: Column) -> Column:
@@ -48,6 +119,13 @@ def qualify(name: Column, project: Column, dataset: Column) -> Column:
     return F.coalesce(F.concat(project, F.lit("."), in_dataset), in_dataset, name)
 
 
-def _names(text: Column, regex: str) -> Column:
-    found = F.regexp_extract_all(text, F.lit(regex), 1)
-    return F.transform(found, lambda name: F.regexp_replace(name, r'[`"]|\s*+(\.)\s*+', "$1"))
+def _outermost(flat: Column) -> Column:
+    return F.element_at(flat, -1)
+
+
+def _unquoted(name: Column) -> Column:
+    def restored(part: Column) -> Column:
+        spelt = F.unhex(F.substr(part, F.lit(len(_ESCAPE) + 1))).cast("string")
+        return F.when(part.startswith(_ESCAPE), spelt).otherwise(part)
+
+    return F.array_join(F.transform(F.split(name, r"\s*\.\s*"), restored), ".")

@@ -5,10 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablegate.operators.joins import spread_join
+from tablegate.functions.values import is_true
+from tablegate.operators.joins import look_up, spread_join
 from tablegate.sources.workspace import materialize, side_by_side
 
-# Strides stop doubling once the longer jumps would outnumber the edges by this factor and are no small join.
+# A level of jumps outnumbers the edges by at most this factor, unless it is a small join anyway.
 JUMP_GROWTH_LIMIT = 4
 SMALL_JOIN_ROWS = 1_000_000
 MAX_STORED_LEVELS = 16
@@ -20,60 +21,62 @@ def distances(edges: DataFrame, origins: DataFrame, nearest_only: bool = False)
     ``edges`` has a ``source`` and a ``target``, and ``origins`` is one column of nodes. With
     ``nearest_only`` a node keeps just its nearest origin, the least on a tie.
 
-    The search is breadth-first with a growing stride. Each pass extends the last ``stride`` levels
-    by jumps of exactly ``stride`` edges, and joining the jumps to themselves doubles the stride, so
-    a chain of a thousand tables takes ten passes. That join is sized beforehand. Where a hub would
-    make it pair up its many inputs and outputs, the search simply goes on at the stride it has.
+    Each pass extends what the last one found or shortened, by edges and by jumps of 2, 4, 8 and more edges.
+    A pass adds a level of jumps, so a chain of a thousand tables takes about ten. Jumps through a hub would
+    pair its many inputs and outputs, so they only start or end there, and the rest of the graph keeps doubling.
     """
-    found = ["node"] if nearest_only else ["node", "origin"]
+    pair = ["node"] if nearest_only else ["node", "origin"]
     start = origins.toDF("node").distinct().select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
-    levels, jumps = [materialize(start)], edges.select("source", "target")
-    stride, depth, budget = 1, 0, max(JUMP_GROWTH_LIMIT * jumps.count(), SMALL_JOIN_ROWS)
+    found, longest = [materialize(start)], edges.select("source", "target", F.lit(1).alias("length"))
+    fresh, jumps, budget = found[0], longest, max(JUMP_GROWTH_LIMIT * longest.count(), SMALL_JOIN_ROWS)
 
     while True:
-        known = reduce(DataFrame.unionByName, levels)
-        if len(levels) > MAX_STORED_LEVELS:
-            levels = [known := materialize(known)]
-        frontier = known.where(F.col("hops") > depth - stride)
-        (fresh, deepest), longer = side_by_side(
-            edges.sparkSession,
-            [partial(_extend, known, frontier, jumps, stride, found), partial(_doubled_within, jumps, budget)],
+        known = reduce(DataFrame.unionByName, found)
+        if len(found) > MAX_STORED_LEVELS:
+            found = [known := materialize(_nearest(known, pair))]
+        (fresh, count), longest = side_by_side(
+            edges.sparkSession, [partial(_extend, known, fresh, jumps, pair), partial(_doubled, longest, budget)]
         )
-        levels.append(fresh)
-        depth += stride
-        if deepest != depth:
-            return known.unionByName(fresh)
-        if longer is None:
-            budget = 0
-        else:
-            jumps, stride = longer, 2 * stride
+        if not count:
+            return _nearest(known, pair)
+        found.append(fresh)
+        jumps = jumps if longest is None else jumps.unionByName(longest)
 
 
-def _extend(
-    known: DataFrame, frontier: DataFrame, jumps: DataFrame, stride: int, found: list[str]
-) -> tuple[DataFrame, int | None]:
-    """What one jump from the frontier reaches that is not yet known, and the most hops among that."""
-    reached = spread_join(frontier.withColumnRenamed("node", "source"), jumps, ["source"]).select(
-        F.col("target").alias("node"), "origin", (F.col("hops") + stride).alias("hops")
+def _nearest(paths: DataFrame, pair: list[str]) -> DataFrame:
+    best = paths.groupBy(*pair).agg(F.min(F.struct("hops", "origin")).alias("best"))
+    return best.select("node", "best.origin", "best.hops")
+
+
+def _extend(known: DataFrame, fresh: DataFrame, jumps: DataFrame, pair: list[str]) -> tuple[DataFrame, int]:
+    """The paths, one jump on from the fresh ones, that are new or better than known, and their number."""
+    reached = spread_join(fresh.withColumnRenamed("node", "source"), jumps, ["source"]).select(
+        F.col("target").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops")
+    )
+    path, seen = F.struct("hops", "origin"), Observation()
+    compared = look_up(
+        _nearest(reached, pair), known, pair, lambda paths: paths.groupBy(*pair).agg(F.min(path).alias("known"))
     )
-    best = reached.groupBy(*found).agg(F.min(F.struct("hops", "origin")).alias("best"))
-    fresh = best.join(known, found, "left_anti").select("node", "best.origin", "best.hops")
-    deepest = Observation()
-    return materialize(fresh.observe(deepest, F.max("hops").alias("hops"))), deepest.get["hops"]
+    better = compared.where(~is_true(F.col("known") <= path)).drop("known")
+    return materialize(better.observe(seen, F.count("*").alias("paths"))), seen.get["paths"]
 
 
-def _doubled_within(jumps: DataFrame, budget: int) -> DataFrame | None:
-    """The jumps of twice the length, unless making them would take a join of more than ``budget`` rows."""
-    if not budget:
+def _doubled(jumps: DataFrame | None, budget: int) -> DataFrame | None:
+    """The jumps of twice the length through all but the busiest nodes, within a budget of rows; None if none."""
+    if jumps is None:
         return None
-    ends = jumps.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
+    ends = jumps.select(F.posexplode(F.array("source", "target")).alias("is_target", "via"))
     paths_through = F.sum("is_target").cast("double") * F.sum(1 - F.col("is_target"))
-    size = ends.groupBy("node").agg(paths_through.alias("paths")).agg(F.sum("paths")).first()[0] or 0
-    return materialize(_doubled(jumps)) if size <= budget else None
-
-
-def _doubled(jumps: DataFrame) -> DataFrame:
-    first, second = jumps.toDF("source", "via"), jumps.toDF("via", "target")
+    nodes = ends.groupBy("via").agg(paths_through.alias("paths")).withColumn("rank", F.floor(F.log2("paths"))).dropna()
+    admitted = None
+    # There is one row per power of two.
+    for rank, paths in sorted(nodes.groupBy("rank").agg(F.sum("paths")).collect()):
+        if (budget := budget - paths) >= 0:
+            admitted = rank
+    if admitted is None:
+        return None
+    first = spread_join(jumps.toDF("source", "via", "half"), nodes.where(F.col("rank") <= admitted), ["via"])
+    joined = spread_join(first, jumps.toDF("via", "target", "length"), ["via"])
     # A jump that returns to its start is part of no shortest path.
-    joined = spread_join(first, second, ["via"]).where(F.col("source") != F.col("target"))
-    return joined.select("source", "target").distinct()
+    onward = joined.where(F.col("source") != F.col("target")).withColumn("length", 2 * F.col("length"))
+    return materialize(onward.select("source", "target", "length").distinct())

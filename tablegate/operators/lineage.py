@@ -4,8 +4,6 @@
 Documents are parsed where they are read, so only their few extracted fields are ever shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ DOCUMENT_SCHEMA = f"""struct<
         query: string, defaultDataset: struct<datasetId: string>, destinationTable: {_TABLE}
     >>,
     statistics: struct<query: struct<
-        totalBytesBilled: string, numDmlAffectedRows: string, referencedTables: array<{_TABLE}>
+        totalBytesBilled: variant, numDmlAffectedRows: variant, referencedTables: array<{_TABLE}>
     >>
 >"""
 _SOURCES = "doc.statistics.query.referencedTables"
@@ -73,21 +71,30 @@ def edges_from_sql(jobs: DataFrame) -> DataFrame:
     """The tables that each job's SQL text names, for the directions on which its document is silent.
 
     The rows have the shape of :func:`table_edges` and complement them. Short names are completed
-    with the job's project and default dataset.
+    with the job's project and default dataset. Nothing is guessed from a statement that is cut off or of
+    an unknown kind: the job gets a row with the direction ``unreadable``, as it does if it has no SQL.
     """
-    query = F.col("doc.configuration.query")
-    project, dataset = F.col("doc.jobReference.projectId"), query["defaultDataset"]["datasetId"]
-
-    def edges(direction: str, is_silent: Column, find: Callable[[Column], Column]) -> Column:
-        def edge(name: Column) -> Column:
-            table_name = sql_text.qualify(name, project, dataset)
-            return F.struct(F.lit(direction).alias("direction"), table_name.alias("table_name"))
-
-        return entries(F.when(is_silent, F.transform(find(sql_text.bare_sql(query["query"])), edge)))
-
-    read = edges("input", F.size(_inputs()) == 0, sql_text.tables_read)
-    written = edges("output", _output().isNull(), sql_text.tables_written)
-    return _documents(jobs).select("job_id", F.inline(F.concat(read, written))).distinct()
+    query, flat = F.col("doc.configuration.query"), F.col("scopes")
+    silent = {"lacks_inputs": F.size(_inputs()) == 0, "lacks_output": _output().isNull()}
+    defaults = {"project": F.col("doc.jobReference.projectId"), "dataset": query["defaultDataset"]["datasetId"]}
+    statements = (
+        _documents(jobs)
+        .withColumns({**silent, **defaults})
+        .where("lacks_inputs OR lacks_output")
+        .select("job_id", *silent, *defaults, F.explode_outer(sql_text.statements(query["query"])).alias("sql"))
+        .withColumn("scopes", evaluated_once(sql_text.scopes(F.col("sql"))))
+    )
+    tables = F.create_map(
+        F.lit("input"),
+        F.when(F.col("lacks_inputs"), sql_text.tables_read(flat)),
+        F.lit("output"),
+        F.when(F.col("lacks_output"), F.array_compact(F.array(sql_text.table_written(flat)))),
+    )
+    flagged = F.create_map(F.lit(UNREADABLE), F.array(F.lit(None).cast("string")))
+    found = F.explode(F.when(sql_text.is_readable(flat), tables).otherwise(flagged)).alias("direction", "names")
+    named = statements.select("job_id", *defaults, found).withColumn("name", F.explode("names"))
+    table_name = sql_text.qualify(F.col("name"), F.col("project"), F.col("dataset")).alias("table_name")
+    return named.select("job_id", "direction", table_name).distinct()
 
 
 def usage_by_dataset(jobs: DataFrame) -> DataFrame:
@@ -162,7 +169,9 @@ def _documents(jobs: DataFrame) -> DataFrame:
 
 def _events(jobs: DataFrame) -> DataFrame:
     def count(name: str) -> Column:
-        text = F.col(f"doc.statistics.query.{name}")
+        value = F.col(f"doc.statistics.query.{name}")
+        # As text, the number 1.0 would lose its fraction.
+        text = F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
         return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("long"))
 
     readable, error = F.col("doc").isNotNull(), F.col("doc.status.errorResult")

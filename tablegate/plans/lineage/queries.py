@@ -29,8 +29,13 @@ def lineage_with_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_from_sql_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from a job's SQL text the tables that its document does not list."""
-    return lineage.edges_from_sql(read_table(spark, data_dir, "query_jobs"))
+    """Derive from a job's SQL text the tables that its document does not list, for both warehouse services."""
+
+    def edges(table: str) -> DataFrame:
+        jobs = read_table(spark, data_dir, table).withColumn("job_id", F.col("job_id").cast("string"))
+        return lineage.edges_from_sql(jobs).withColumn("job_table", F.lit(table))
+
+    return edges("query_jobs").union(edges("sql_jobs"))
 
 
 def job_usage_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

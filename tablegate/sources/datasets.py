@@ -45,6 +45,7 @@ SCHEMAS = {
         ingested_at timestamp
     """,
     "query_jobs": "job_id string, fetched_at timestamp, document string, result_pages array<string>",
+    "sql_jobs": "job_id bigint, fetched_at timestamp, document string",
     "measurements": """
         row_id bigint, dataset string, value bigint, name string, ds string, loaded_at timestamp
     """,

@@ -3,23 +3,28 @@ import random
 from collections import deque
 from unittest import mock
 
-import pytest
 from pyspark.sql import functions as F
 
-from tablegate.functions import sql_text
 from tablegate.operators import graph, lineage
 from tablegate.sources.datasets import read_table
 from tests.helpers import frame, rows_of, table
 
 SQL_CASES = [
     ("SELECT * FROM a.x CROSS JOIN `p-1.b.y` JOIN c . z USING (k)", ["a.x", "c.z", "p-1.b.y"], []),
-    ('select 1 from x AS l, "My Table" r, unnest(r.v) where a is distinct from b', ["My Table", "x"], []),
+    ("select 1 from x AS l, `My Table` r, unnest(r.v) where a is distinct from b", ["My Table", "x"], []),
     ("SELECT 'FROM no' /* FROM no */, EXTRACT(DAY FROM ts) -- JOIN no\nFROM(SELECT * FROM x)", ["x"], []),
     ("WITH t AS (SELECT * FROM x), u(k) AS (SELECT * FROM t) INSERT INTO y (k) SELECT * FROM u", ["x"], ["y"]),
     ("CREATE OR REPLACE TABLE d.y AS SELECT * FROM x ORDER BY a, b", ["x"], ["d.y"]),
     ("MERGE INTO y USING x ON y.k = x.k WHEN MATCHED THEN UPDATE SET v = 1", ["x"], ["y"]),
     ("DELETE FROM y WHERE k IN (SELECT k FROM x); UPDATE z SET v = 1", ["x"], ["y", "z"]),
     ("SELECT 1", [], []),
+    ("INSERT ds.t1 VALUES (1, 'a;b'); DELETE ds.t WHERE true", [], ["ds.t", "ds.t1"]),
+    ("SELECT * FROM (SELECT * FROM a) x, d.b, UNNEST(x.v) u, c JOIN e ON f(1, 2), g", ["a", "c", "d.b", "e", "g"], []),
+    ("WITH Recent AS (SELECT * FROM x) SELECT * FROM recent; SELECT * FROM Recent", ["Recent", "x"], []),
+    ("SELECT * FROM (x JOIN y ON true)", ["x", "y"], []),
+    ('SELECT "copied from backup", TRIM(LOWER(x) FROM y), `from` FROM d.a t, T.items', ["d.a"], []),
+    (r"UPDATE `p`.d.`a (copy); from` SET v = 'it\'s from z' FROM d.d d, b", ["b", "d.d"], ["p.d.a (copy); from"]),
+    ("MERGE y USING (SELECT * FROM x) s ON true WHEN NOT MATCHED THEN INSERT (a, b) VALUES (1, 2)", ["x"], ["y"]),
 ]
 
 
@@ -52,21 +57,41 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes = mock.Mock(wraps=graph._extend)
     monkeypatch.setattr(graph, "_extend", passes)
     assert distances(spark, [(n, n + 1) for n in range(300)], [0]) == [(n, 0, n) for n in range(301)]
-    assert passes.call_count == 9
+    assert passes.call_count <= 10
 
 
-def test_a_hub_is_never_joined_with_itself(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_doubled", lambda _: pytest.fail("the hub's inputs and outputs were paired up"))
-    edges = [(-n, 0) for n in range(1, 2000)] + [(0, n) for n in range(1, 2000)]
+def test_a_hub_is_never_joined_with_itself_and_slows_no_chain(spark, monkeypatch):
+    passes = mock.Mock(wraps=graph._extend)
+    monkeypatch.setattr(graph, "_extend", passes)
+    hub = [(-n, 0) for n in range(1, 1100)] + [(0, n) for n in range(1, 1100)]
+    edges = hub + [(n, n + 1) for n in range(1099, 1099 + 24)]
     assert distances(spark, edges, [-1]) == sorted(search_one_by_one(edges, [-1]))
+    assert passes.call_count <= 7
+    assert passes.call_args.args[2].count() < 2 * len(edges)
+
+
+def edges_of(spark, *texts):
+    documents = ({"document": json.dumps({"configuration": {"query": {"query": sql}}})} for sql in texts)
+    found = lineage.edges_from_sql(table(spark, "sql_jobs", *documents))
+    return [(texts[number - 1], *edge) for number, *edge in rows_of(found)]
 
 
 def test_tables_are_found_in_sql_text(spark):
-    bare = sql_text.bare_sql(F.col("sql"))
-    found = frame(spark, "sql string", *SQL_CASES).withColumns(
-        {"read": F.sort_array(sql_text.tables_read(bare)), "written": F.sort_array(sql_text.tables_written(bare))}
-    )
-    assert rows_of(found) == sorted(SQL_CASES)
+    expected = [
+        (sql, direction, name)
+        for sql, *names in SQL_CASES
+        for direction, listed in zip(("input", "output"), names)
+        for name in listed
+    ]
+    assert edges_of(spark, *(sql for sql, _, _ in SQL_CASES)) == expected
+
+
+def test_statements_that_cannot_be_read_are_flagged_and_not_guessed_at(spark):
+    # Made-up statements, cut off on purpose.
+    broken = ["SELECT * FROM `d.t", "SELECT 'a FROM x", "SELECT f(1 FROM x", "SELECT 1 /* a", "CALL p()", "", None]
+    partly = "SELECT * FROM x; SELECT * FROM y JOIN"
+    flagged = [(sql, "unreadable", None) for sql in [partly, *broken]]
+    assert edges_of(spark, partly, *broken) == [(partly, "input", "x"), *flagged]
 
 
 def test_sql_fills_in_only_what_the_document_lacks(spark):
@@ -80,6 +105,7 @@ def test_sql_fills_in_only_what_the_document_lacks(spark):
         ("1", "output", "p.home.y"),
         ("2", "input", "p.d.x"),
         ("2", "input", "q.e.z"),
+        ("3", "unreadable", None),
     ]
 
 
