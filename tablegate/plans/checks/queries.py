@@ -1,5 +1,9 @@
 """Do the numbers look right?"""
 
+import tomllib
+from importlib.resources import files
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from tablegate.operators import watch_checks
 from tablegate.operators.checks import check_interval, check_report
 from tablegate.operators.metrics import Metrics, daily_metrics, sketch_profile
 from tablegate.operators.pages import check_first_rows
+from tablegate.operators.sql_checks import SqlCheck, run_checks
 from tablegate.operators.verdicts import require
 from tablegate.sources.datasets import read_dated_measurements, read_table, read_watches
 from tablegate.sources.tables import save_table
@@ -97,6 +102,18 @@ def query_result_check(spark: SparkSession, data_dir: str, strict: bool = False)
     return require(verdicts) if strict else verdicts
 
 
+def sql_check_suite(spark: SparkSession, data_dir: str, suite: str | None = None, strict: bool = False) -> DataFrame:
+    """Run a suite of SQL checks on tables of the data folder, and judge the first row of each.
+
+    ``suite`` is a TOML file that names the tables and gives each check's SQL, expected value and tolerance.
+    The default, ``order_checks.toml`` in this package, shows the form.
+    """
+    file = Path(suite) if suite else files(__package__) / "order_checks.toml"
+    declared = tomllib.loads(file.read_text(encoding="utf-8"))
+    tables = {name: read_table(spark, data_dir, name) for name in declared.get("tables", [])}
+    return run_checks(spark, [SqlCheck(**check) for check in declared["checks"]], tables, strict)
+
+
 def approx_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct names and value percentiles per dataset and day, without shuffling the rows."""
     return sketch_profile(

@@ -37,6 +37,8 @@ KINDS = """keys wildcard prefix folder glob updated pickup quiet_count quiet_set
 SHARED_SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, event_type string",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double",
+    "lineitem": "l_orderkey bigint, l_quantity double, l_discount double, l_returnflag string",
+    "customer": "c_custkey bigint",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
@@ -72,6 +74,8 @@ class _Maker(random.Random):
             "orders": [self.order(n) for n in range(40)],
             "documents": [{"doc_id": n, "text": self.maybe(self.text())} for n in range(30)],
             "embeddings": [self.embedding(n) for n in range(40)],
+            "lineitem": self.with_repeats([self.line_item() for _ in range(60)]),
+            "customer": [{"c_custkey": n} for n in (1, 2)],
         }
 
     def pick(self, *options):
@@ -322,6 +326,10 @@ class _Maker(random.Random):
         values = n, self.pick(1, 2, 3, None), self.pick("F", "O", "f", None), self.pick(0.5, 2.25, None)
         return dict(zip(("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice"), values))
 
+    def line_item(self) -> dict:
+        values = self.randint(0, 45), self.pick(20.0, 30.0, None), self.pick(0.5, None), self.pick("", "é", "R", None)
+        return dict(zip(("l_orderkey", "l_quantity", "l_discount", "l_returnflag"), values))
+
     def text(self) -> str:
         return "".join(self.some(list('aA,"\\\ufeffé\x0b\xa0  \t\r\n\f'), 12))
 
