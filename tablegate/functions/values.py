@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablegate.functions.times import parse_day
+
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -37,6 +39,8 @@ def parse_as(text: Column, data_type: T.DataType, padded: bool = False) -> Colum
         return parse_decimal(text, data_type, padded)
     if isinstance(data_type, T.BooleanType):
         return parse_boolean(text, padded)
+    if isinstance(data_type, T.DateType):
+        return parse_day(text)
     return text.try_cast(data_type)
 
 

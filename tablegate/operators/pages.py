@@ -45,13 +45,17 @@ def decode_cells(jobs: DataFrame) -> DataFrame:
 
 
 def decode_rows(jobs: DataFrame, schema: str) -> DataFrame:
-    """One row per result row, with the columns of ``schema`` found by name in each page's own schema."""
+    """One row per result row, with the columns of ``schema`` found by name in each page's own schema.
+
+    ``declared_fields`` tells how many of those the page has, so a row of another shape is not taken for nulls.
+    """
 
     def text_of(name: str) -> Column:
         return F.get("cells", (F.array_position("fields.name", name) - 1).cast("int"))
 
     columns = [parse_as(text_of(f.name), f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return _rows(jobs).select("job_id", "page_no", "row_no", *columns)
+    found = count_of(F.array_intersect(F.lit(StructType.fromDDL(schema).names), "fields.name"))
+    return _rows(jobs).select("job_id", "page_no", "row_no", *columns, or_zero(found).alias("declared_fields"))
 
 
 def check_first_rows(jobs: DataFrame) -> DataFrame:

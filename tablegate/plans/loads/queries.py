@@ -68,7 +68,7 @@ def warehouse_load_and_check(
     database = output_database(spark, "warehouse", database)
     raw = read_table(spark, data_dir, "measurements")
     table = DeclaredTable(f"{database}.measurements", "dataset STRING, value BIGINT NOT NULL, name STRING, ds STRING")
-    table.append(raw)
+    table.replace(raw)
     copy = save_query(spark, "SELECT * FROM IDENTIFIER(:t)", f"{table.name}_copy", {"t": table.name}, "overwrite")
     log.info("first stored rows: %s", scan_table(copy, ["value", "name"], max_results=10).collect())
 
@@ -109,7 +109,7 @@ def day_partitioned_load(
     table.create(spark)
     if not spark.catalog.tableExists(name):
         raise RuntimeError(f"the catalog does not show the table {name}")
-    table.append(read_dated_measurements(spark, data_dir))
+    table.replace(read_dated_measurements(spark, data_dir))
 
     days = F.sequence(F.lit(date.fromisoformat(first_day)), F.lit(date.fromisoformat(last_day)))
     expected = spark.range(1, numPartitions=1).select(F.explode(days).alias("ds"))

@@ -9,5 +9,6 @@ SELECT job_id, page_no::INT AS page_no, row_no::INT AS row_no,
     cells[list_position(names, 'name')] AS name,
     try_cast(regexp_extract(cells[list_position(names, 'value')], '^[+-]?\d+$') AS BIGINT) AS value,
     try_cast(regexp_extract(cells[list_position(names, 'share')], '^[-+.eE\d]+$') AS DOUBLE) AS share,
-    try_cast(regexp_extract(cells[list_position(names, 'is_full')], '^(true|false)$') AS BOOLEAN) AS is_full
+    try_cast(regexp_extract(cells[list_position(names, 'is_full')], '^(true|false)$') AS BOOLEAN) AS is_full,
+    len([name FOR name IN ['ds', 'name', 'value', 'share', 'is_full'] IF list_contains(names, name)]) AS declared_fields
 FROM page_rows

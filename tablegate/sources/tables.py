@@ -51,6 +51,13 @@ class DeclaredTable:
 
     def append(self, rows: DataFrame) -> AppendReport:
         """Create the table if need be, add the complete rows, and count those and the others."""
+        return self._insert(rows, overwrite=False)
+
+    def replace(self, rows: DataFrame) -> AppendReport:
+        """As :meth:`append`, in place of the rows that the table has, so that a retry loads nothing twice."""
+        return self._insert(rows, overwrite=True)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> AppendReport:
         self.create(rows.sparkSession)
         stored = rows.sparkSession.table(self.name).schema
         counts = Observation()
@@ -59,7 +66,7 @@ class DeclaredTable:
             balanced(rows.select(*stored.names), self.partition_by)
             .observe(counts, F.count_if(complete).alias("loaded"), F.count_if(~complete).alias("rejected"))
             .where(complete)
-            .write.insertInto(self.name)
+            .write.insertInto(self.name, overwrite)
         )
         report = AppendReport(**counts.get)
         log.info("%s: loaded %d rows and rejected %d", self.name, report.loaded, report.rejected)
