@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from tablegate.sources.workspace import materialize, short_lived_scratch
 KEY = ["doc", "version"]
 KEY_SCHEMA = "doc bigint, version int"
 
+# A filter is broadcast as at most this many rows of two numbers. It still pays off at eight times its share of keys.
+MAX_FILTER_CELLS = 1 << 20
+KEYS_PER_CELL, BITS_PER_KEY, MAX_CROWDING = 4, 3, 8
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,9 +47,34 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """An inner, left or left anti join by key, of rows that hold whole texts with stored findings about a few.
+
+    A Bloom filter of the findings' keys keeps nearly all other texts out of the shuffle. Findings too many
+    for the largest filter are joined with all rows.
+    """
+
+    def joined(part: DataFrame) -> DataFrame:
+        # Findings can hold long lists that compress well, so their size on disk must not get them broadcast.
+        return spread_join(part, findings.hint("shuffle_merge"), KEY, how)
+
+    cells = findings.count() // KEYS_PER_CELL + 1
+    if cells > MAX_CROWDING * MAX_FILTER_CELLS:
+        return joined(rows)
+    hashed = F.xxhash64(*KEY)
+    cell = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % min(cells, MAX_FILTER_CELLS)
+    places = (F.shiftright(hashed, 6 * part).bitwiseAND(63).cast("int") for part in range(BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    bloom = F.broadcast(findings.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    found = joined(rows.join(bloom, passes, "left_semi"))
+    return found if how == "inner" else found.unionByName(rows.join(bloom, passes, "left_anti"), True)
+
+
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not among the given ones."""
-    return spread_join(keyed_rows(docs), materialize(keys.select(*KEY).distinct()), KEY, "left_anti").select("row.*")
+    return join_findings(keyed_rows(docs), materialize(keys.select(*KEY).distinct()), "left_anti").select("row.*")
 
 
 def host_of(address: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tablegate.llm.components import component_roots
-from tablegate.llm.corpus import KEY, KEY_SCHEMA, keyed_rows, keyed_texts, stored, with_shard, without
+from tablegate.llm.corpus import KEY, KEY_SCHEMA, join_findings, keyed_rows, keyed_texts, stored, with_shard, without
 from tablegate.llm.kernels.arrays import list_array, list_parts, offsets_of, slices, unroll, with_columns
 from tablegate.llm.kernels.incidence import CELLS_AT_ONCE, Block, overlaps, shingle_sets, unite
 from tablegate.operators.joins import spread_join
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     classes = _classes(keyed_texts(docs), shingle_words, threshold, BLOCK_WEIGHT)
     keys = classes.groupBy(*KEY, "is_first").count()
     contested = materialize(keys.where(~F.col("is_first") | (F.col("count") > 1)))
-    repeated = spread_join(keyed_rows(docs), materialize(contested.where("is_first").select(*KEY)), KEY)
+    repeated = join_findings(keyed_rows(docs), contested.where("is_first"), "inner")
     once = repeated.groupBy(*KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return without(docs, contested).union(once.select("row.*"))
 
@@ -140,7 +140,7 @@ def _possibly_linked(sets: DataFrame, similarity: Fraction) -> DataFrame:
 @stored
 def _matrix(texts: DataFrame, rows: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """The rows that share enough for a link, each with the ``columns`` that it shares, the rarest first."""
-    chosen = spread_join(texts, rows.select(*KEY, "row"), KEY).select("row", "text").dropDuplicates(["row"])
+    chosen = join_findings(texts, rows.select(*KEY, "row"), "inner").select("row", "text").dropDuplicates(["row"])
     shingled = chosen.mapInArrow(partial(_shingle, length=shingle_words), "row bigint, shingles array<bigint>")
     ones = materialize(shingled).select("row", F.explode("shingles").alias("shingle"))
     shared = ones.groupBy("shingle").count().where(F.col("count") > 1)
