@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tablegate.llm.corpus import KEY, KEY_SCHEMA, host_of, key_columns, stored, text_bytes
+from tablegate.llm.corpus import KEY, KEY_SCHEMA, host_of, join_findings, key_columns, stored, text_bytes
 from tablegate.llm.kernels.alignment import common_blocks, common_prefix
 from tablegate.llm.kernels.arrays import slices, with_columns
 from tablegate.llm.kernels.html_lines import BODY, CERTAIN, Page, read_page
-from tablegate.operators.joins import spread_join
 from tablegate.operators.ordering import number_rows
 from tablegate.sources.workspace import materialize
 
@@ -44,20 +43,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     columns = [F.col("page_id").cast("long"), F.col("url").cast("string")]
     keyed = pages.select(*key_columns("page_id", ["url", "html"]), *columns, text_bytes("html"))
-    lines = keyed.mapInArrow(_lines, f"{KEY_SCHEMA}, page_id bigint, url string, lines array<string>")
-    deleted = F.coalesce("deleted", F.array())
-    kept = F.filter("lines", lambda _, number: ~F.get(deleted, number).eqNullSafe(True))
-    return spread_join(lines, _template_lines(keyed), KEY, "left").select(
-        "page_id",
-        "url",
-        F.array_join(kept, "\n").alias("text"),
-        F.size(F.array_remove(deleted, False)).cast("long").alias("n_template_lines"),
-    )
+    decided = join_findings(keyed, _template_lines(keyed), "left")
+    return decided.mapInArrow(_main_text, "page_id bigint, url string, text string, n_template_lines bigint")
 
 
 @stored
 def _template_lines(pages: DataFrame) -> DataFrame:
-    """Per page that has lines of a template, which of its lines are ``deleted`` as such."""
+    """Per page that has lines of a template, the numbers of these ``deleted`` lines."""
     path = F.regexp_extract("url", r"^(?:[^/?#]*//)?[^/?#]*([^#]*)", 1).cast("binary")
     located = pages.select(*KEY, host_of(F.col("url")).alias("host"), path.alias("path"), "html").dropna(subset="host")
     schema = f"""
@@ -74,7 +66,7 @@ def _template_lines(pages: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct(step, "path", "outline.title", "outline.lines")).alias("neighbours"))
     )
     paired = ranked.join(neighbours, ["host", "rank"]).select(*KEY, "path", "outline", "neighbours")
-    return paired.mapInArrow(_difference, f"{KEY_SCHEMA}, deleted array<boolean>")
+    return paired.mapInArrow(_difference, f"{KEY_SCHEMA}, deleted array<bigint>")
 
 
 def _read(batch: pa.RecordBatch) -> list[Page]:
@@ -85,11 +77,17 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's lines, with nulls for its furniture."""
+def _main_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text(page: Page, deleted: set[int]) -> str:
+        return "\n".join(line.text for n, line in enumerate(page.lines) if not line.is_furniture and n not in deleted)
+
     for batch in slices(batches, "html"):
-        lines = [[None if line.is_furniture else line.text for line in page.lines] for page in _read(batch)]
-        yield with_columns(batch.drop_columns("html"), lines=pa.array(lines, pa.list_(pa.string())))
+        deleted = [set(numbers or ()) for numbers in batch["deleted"].to_pylist()]
+        yield with_columns(
+            batch.select(["page_id", "url"]),
+            text=pa.array(map(text, _read(batch), deleted), pa.string()),
+            n_template_lines=pa.array(map(len, deleted), pa.int64()),
+        )
 
 
 def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +106,11 @@ def _difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = zip(batch["path"], batch["outline"], batch["neighbours"])
         deleted = [_deleted_lines(*(value.as_py() for value in page)) for page in pages]
-        flags = pa.array(deleted, pa.list_(pa.bool_()))
-        yield with_columns(batch.select(KEY), deleted=flags).filter(pa.array(map(any, deleted), pa.bool_()))
+        found = with_columns(batch.select(KEY), deleted=pa.array(deleted, NUMBERS))
+        yield found.filter(pa.array(map(bool, deleted), pa.bool_()))
 
 
-def _deleted_lines(path: bytes, page: dict, neighbours: list[dict]) -> list[bool]:
+def _deleted_lines(path: bytes, page: dict, neighbours: list[dict]) -> list[int]:
     for neighbour in sorted(neighbours, key=lambda other: (-common_prefix(path, other["path"]), other["step"])):
         shared = [False] * len(page["lines"])
         for start, _, size in common_blocks(page["lines"], neighbour["lines"]):
@@ -123,5 +121,5 @@ def _deleted_lines(path: bytes, page: dict, neighbours: list[dict]) -> list[bool
                 own[box] += size
         if own and (page["title"] != neighbour["title"] or own.total() >= COPY_SHARE * sum(page["sizes"])):
             article = {CERTAIN, *(own if page["marked"] else [max(own, key=own.get)])} - {BODY}
-            return [is_shared and size > 0 and box not in article for box, size, is_shared in lines]
+            return [n for n, (box, size, is_shared) in enumerate(lines) if is_shared and size and box not in article]
     return []

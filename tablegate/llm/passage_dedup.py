@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm.corpus import KEY, KEY_SCHEMA, doc_id, key_columns, keyed_texts, stored, with_shard
+from tablegate.llm.corpus import KEY, KEY_SCHEMA, doc_id, join_findings, key_columns, keyed_texts, stored, with_shard
 from tablegate.llm.kernels.arrays import slices, with_columns
 from tablegate.llm.kernels.chaining import aligned_passages, collinear_chains, find_seeds
 from tablegate.llm.kernels.spans import cut_out, merged
@@ -90,7 +90,7 @@ def _deduplicate(docs: DataFrame, carried: Column, matching: Matching) -> DataFr
         passages array<struct<source_id: bigint, start: bigint, stop: bigint, source_start: bigint, identity: double>>,
         text binary
     """
-    with_chains = spread_join(rows, _chains_to_align(keyed_texts(docs), matching), KEY, "left").drop(*KEY)
+    with_chains = join_findings(rows, _chains_to_align(keyed_texts(docs), matching), "left").drop(*KEY)
     found = with_chains.mapInArrow(partial(_align_and_cut, matching=matching), schema)
     return found.withColumn("text", F.col("text").cast("string"))
 
@@ -106,7 +106,7 @@ def _chains_to_align(texts: DataFrame, matching: Matching, words_per_task: int =
         .agg(F.collect_list(F.struct(*KEY, "xs", "ys")).alias("requests"))
         .toDF(*KEY, "shard", "requests")
     )
-    sources = spread_join(texts, materialize(requests), KEY).dropDuplicates([*KEY, "shard"])
+    sources = join_findings(texts, materialize(requests), "inner").dropDuplicates([*KEY, "shard"])
     schema = f"{KEY_SCHEMA}, xs array<int>, ys array<int>, source_id bigint, origin bigint, words array<int>"
     fetched = sources.mapInArrow(partial(_fetch, margin=matching.margin), schema)
     return fetched.groupBy(*KEY).agg(F.collect_list(F.struct(*fetched.drop(*KEY).columns)).alias("chains"))

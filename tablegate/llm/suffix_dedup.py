@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tablegate.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, stored
+from tablegate.llm.corpus import KEY, KEY_SCHEMA, join_findings, keyed_texts, stored
 from tablegate.llm.kernels.arrays import run_starts, slices, whole_groups, with_columns
 from tablegate.llm.kernels.prefix_free import find_triggers, order_suffixes, trigger_width
 from tablegate.llm.kernels.spans import SPANS, cut_out, merged
@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int
     texts = keyed_texts(docs)
     spans = _repeated_spans(texts.drop("doc_id"), min_bytes, max_bucket_bytes)
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
-    return spread_join(texts, spans, KEY, "left").drop(*KEY).mapInArrow(_cut, schema)
+    return join_findings(texts, spans, "left").drop(*KEY).mapInArrow(_cut, schema)
 
 
 @stored
@@ -99,8 +99,9 @@ def _excerpts_to_sort(texts: DataFrame, distinct: DataFrame, max_bucket_bytes: i
         .agg(F.collect_list(F.struct("trigger", "oversized", "start", "stop")).alias("wanted"))
     )
     schema = f"{KEY_SCHEMA}, trigger bigint, oversized boolean, start bigint, bytes binary"
+    cut = join_findings(texts, materialize(wanted), "inner").mapInArrow(_excerpts, schema)
     # A repeated row would hand in its excerpts once per copy.
-    return spread_join(texts, materialize(wanted), KEY).mapInArrow(_excerpts, schema).dropDuplicates([*KEY, "start"])
+    return cut.dropDuplicates([*KEY, "start"])
 
 
 def _ties_in_oversized(excerpts: DataFrame, depth: int) -> DataFrame:
@@ -111,10 +112,8 @@ def _ties_in_oversized(excerpts: DataFrame, depth: int) -> DataFrame:
     )
     tied = suffixes.groupBy("trigger", "head").count().where(F.col("count") > 1)
     reach = spread_join(suffixes, tied, ["trigger", "head"]).groupBy(*KEY, F.col("start").alias("origin"))
-    origin = F.col("origin")
-    return reach.agg((origin + F.min(offset)).alias("start"), (origin + F.max(offset) + depth).alias("stop")).select(
-        *SPAN
-    )
+    start, stop = F.col("origin") + F.min(offset), F.col("origin") + F.max(offset) + depth
+    return reach.agg(start.alias("start"), stop.alias("stop")).select(*SPAN)
 
 
 def _parse(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
