@@ -42,9 +42,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), *key_columns(), text_bytes())
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
+def keyed_rows(docs: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
     """The key, and all columns packed into the struct ``row``, where their names can clash with nothing."""
-    return docs.select(*key_columns(), F.struct("*").alias("row"))
+    return docs.select(*key_columns(content=content), F.struct("*").alias("row"))
 
 
 def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
@@ -72,9 +72,10 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return found if how == "inner" else found.unionByName(rows.join(bloom, passes, "left_anti"), True)
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+def without(docs: DataFrame, keys: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
     """The documents, with all their columns, whose key is not among the given ones."""
-    return join_findings(keyed_rows(docs), materialize(keys.select(*KEY).distinct()), "left_anti").select("row.*")
+    unwanted = materialize(keys.select(*KEY).distinct())
+    return join_findings(keyed_rows(docs, content), unwanted, "left_anti").select("row.*")
 
 
 def host_of(address: Column) -> Column:

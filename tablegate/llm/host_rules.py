@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm.corpus import doc_id, host_of
+from tablegate.llm.corpus import doc_id, host_of, key_columns, without
 from tablegate.operators.joins import spread_join
 from tablegate.sources.workspace import materialize
 
@@ -70,30 +70,16 @@ def judge_documents(
     out as often as it is there. Texts of any length are measured whole. Other columns are ignored, and no
     rows give no rows.
     """
-    checked = _check(docs, F.struct(doc_id()), host, rules)
-    hosts = materialize(_judge_hosts(checked, rules, max_failure_rate).select("host", "host_rate", "host_rejected"))
-    rejected = F.coalesce("host_rejected", F.lit(False))
-    return spread_join(checked, hosts, ["host"], "left").select(
-        "row.doc_id",
-        *MEASURES,
-        "failed_rules",
-        "host",
-        "host_rate",
-        rejected.alias("host_rejected"),
-        ((F.size("failed_rules") == 0) & ~rejected).alias("kept"),
-    )
+    return _verdicts(docs, [doc_id()], host, rules, max_failure_rate)
 
 
 def keep_good_documents(
     docs: DataFrame, host: str = "source", rules: Mapping[str, str] = RULES, max_failure_rate: float = 0.5
 ) -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns, whatever these are named.
-
-    Only the rejected hosts are joined, so the texts are not shuffled unless those are very many.
-    """
-    checked = _check(docs, F.struct("*"), host, rules)
-    rejected = materialize(_judge_hosts(checked, rules, max_failure_rate).where("host_rejected").select("host"))
-    return spread_join(checked.where(F.size("failed_rules") == 0), rejected, ["host"], "left_anti").select("row.*")
+    """The rows that :func:`judge_documents` keeps, with all their columns, whatever these are named."""
+    judged = ["text", host]
+    verdicts = _verdicts(docs, key_columns(content=judged), host, rules, max_failure_rate)
+    return without(docs, verdicts.where(~F.col("kept")), judged)
 
 
 def judge_hosts(
@@ -107,6 +93,23 @@ def judge_hosts(
     return _judge_hosts(_check(docs, F.lit(0), host, rules), rules, max_failure_rate)
 
 
+def _verdicts(
+    docs: DataFrame, carried: list[Column], host: str, rules: Mapping[str, str], max_failure_rate: float
+) -> DataFrame:
+    checked = _check(docs, F.struct(*carried), host, rules)
+    hosts = materialize(_judge_hosts(checked, rules, max_failure_rate).select("host", "host_rate", "host_rejected"))
+    rejected = F.coalesce("host_rejected", F.lit(False))
+    return spread_join(checked, hosts, ["host"], "left").select(
+        "row.*",
+        *MEASURES,
+        "failed_rules",
+        "host",
+        "host_rate",
+        rejected.alias("host_rejected"),
+        ((F.size("failed_rules") == 0) & ~rejected).alias("kept"),
+    )
+
+
 def _judge_hosts(checked: DataFrame, rules: Mapping[str, str], max_failure_rate: float) -> DataFrame:
     failed = [F.size("failed_rules") > 0, *(F.array_contains("failed_rules", name) for name in rules)]
     counts = materialize(
