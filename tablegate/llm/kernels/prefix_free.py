@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tablegate.llm.kernels.arrays import offsets_of, run_starts, sliding_min, unroll
+from tablegate.llm.kernels.arrays import SLICE_BYTES, offsets_of, run_starts, sliding_min, unroll
 from tablegate.llm.kernels.words import eight_bytes_at
 
 HASH_FACTOR = 0x9E3779B97F4A7C15
@@ -32,16 +32,22 @@ def find_triggers(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.nd
     Like the usual test for a zero remainder, this looks at the string alone, which makes the parse
     prefix-free. Unlike that test, it cannot fail ``width`` times in a row, which bounds every phrase.
     """
+    data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+    stretches = range(0, len(data) + 1, SLICE_BYTES)
+    found = np.concatenate([at + _triggers_in(data[at : at + SLICE_BYTES + width - 1], width) for at in stretches])
+    text = np.searchsorted(bounds, found, "right") - 1
+    inside = found + width <= bounds[text + 1]
+    return text[inside], (found - bounds[text])[inside]
+
+
+def _triggers_in(data: bytes, width: int) -> np.ndarray:
     rolled = min(8, width // 2)
     reach = width - rolled
-    windows = eight_bytes_at(b"".join(texts)) & ((1 << 8 * rolled) - 1)
+    windows = eight_bytes_at(data) & ((1 << 8 * rolled) - 1)
     hashes = ((windows * HASH_FACTOR) >> 32).astype(np.uint32)
     least = sliding_min(hashes, reach + 1)
     found = np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[reach:]))
-    bounds = offsets_of([len(text) for text in texts])
-    text = np.searchsorted(bounds, found, "right") - 1
-    inside = found + width <= bounds[text + 1]
-    return text[inside], (found - bounds[text])[inside]
+    return found[found + width <= len(data)]
 
 
 def suffix_ranks(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -65,7 +65,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 
     A passage names the document that it repeats, its range of words, where it starts there, and the share
     of equal words. Words are split at white space and compared with A to Z in lower case. The document
-    with the least id keeps the passage, and what a text repeats only within itself stays.
+    with the least id keeps the passage, and what a text repeats only within itself stays. So of a run of
+    one word over and over, the part beyond the length of the earlier document's run may stay.
 
     A null text stays null, an empty one stays empty, and long ones are searched whole. Rows with a null
     id come after the others, in an order given by their texts. Rows with the same id, or without one and
