@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablegate.functions.documents import ANY_LENGTH
 from tablegate.sources.storage import Location, OwnFolder
 from tablegate.sources.tables import balanced
-from tablegate.sources.workspace import unique_name
+from tablegate.sources.workspace import side_by_side, unique_name
 
 # ISO-8601 with microseconds. Spark's default form stops at milliseconds.
 JSON_TIMES = {
@@ -71,11 +72,11 @@ class TableStage:
         # In hexadecimal, any run id passes through a partition folder's name unchanged.
         run = F.when(run_id != "", F.hex(run_id)).otherwise(F.raise_error("a row has no run id"))
         balanced(rows.withColumn("_run", run), ["_run"]).write.partitionBy("_run").parquet(tables.uri)
-        addresses = []
-        for name in tables.names():
-            if name.startswith("_run="):
-                addresses.append(Address(dag_id, task_id, bytes.fromhex(name.removeprefix("_run=")).decode(), key))
-                self._place(tables / name, addresses[-1])
+        names = [name for name in tables.names() if name.startswith("_run=")]
+        run_ids = (bytes.fromhex(name.removeprefix("_run=")).decode() for name in names)
+        addresses = [Address(dag_id, task_id, each, key) for each in run_ids]
+        moves = (partial(self._place, tables / name, address) for name, address in zip(names, addresses))
+        side_by_side(self.root.spark, moves)
         draft.remove()
         return addresses
 
