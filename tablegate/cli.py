@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tablegate.operators.verdicts import VerdictError
 from tablegate.plans.catalog import Job, file_jobs_by_name, jobs_by_name
@@ -20,9 +20,9 @@ FOLDERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if it is strict and meets an error verdict."""
-    settings = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the library's jobs, or of the given ones. The exit code is 1 if a strict job meets an error."""
+    settings = vars(_parser(jobs or jobs_by_name() | file_jobs_by_name()).parse_args(arguments))
     job, save_to, show = (settings.pop(name) for name in ("job", "save_to", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tablegate").setLevel(logging.INFO)
@@ -38,10 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablegate", description="Data readiness and data quality on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in (jobs_by_name() | file_jobs_by_name()).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--save-to", help="write the result as Parquet to this new folder")

@@ -21,16 +21,16 @@ def jobs_by_name() -> dict[str, Job]:
     """The jobs that need only a data folder: the public functions of every subject's ``queries`` module."""
     subjects = (found.name for found in pkgutil.iter_modules(plans.__path__) if found.ispkg)
     modules = (importlib.import_module(f"{plans.__name__}.{subject}.queries") for subject in subjects)
-    return {job.__name__: job for module in modules for job in _public_functions(module)}
+    return {job.__name__: job for module in modules for job in public_functions(module)}
 
 
 def file_jobs_by_name() -> dict[str, Job]:
     """The jobs that work on a folder of delivered files, once or as a stream."""
-    jobs = (list_files, load_by_state, count_words_to_folder, *_public_functions(streaming_jobs))
+    jobs = (list_files, load_by_state, count_words_to_folder, *public_functions(streaming_jobs))
     return {job.__name__: job for job in jobs}
 
 
-def _public_functions(module: ModuleType) -> list[Job]:
+def public_functions(module: ModuleType) -> list[Job]:
     return [
         member
         for name, member in vars(module).items()

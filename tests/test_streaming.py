@@ -3,12 +3,17 @@
 import os
 import uuid
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablegate.plans.catalog import jobs_by_name
+from tablegate.sources.datasets import read_table, read_watches
 from tablegate.sources.storage import Location
+from tablegate.sources.workspace import materialize
 from tablegate.streaming.appends import DelimitedIngest, LogArchive, ObjectArrivals, PathArrivals
 from tablegate.streaming.base import read_folder
 from tablegate.streaming.completion import ClauseSatisfied, KeysComplete, LiveWatches, PartitionsComplete
@@ -278,3 +283,20 @@ def test_folding_forgets_the_jobs_that_have_their_verdict(spark, root):
     job.advance_to(at(0))
     job.take_batch(polls(spark, ("b", 5, None)), 1)
     assert rows_of(job.facts.read(), "job_name", "started_at") == [("b", at(0))]
+
+
+@pytest.mark.parametrize("twin", ["upload_sessions", "keys_unchanged_by_set", "job_outcomes_with_timeout"])
+def test_batches_in_reverse_order_give_the_verdicts_of_the_batch_job(spark, root, awkward_data, twin):
+    asked = partial(read_watches, spark, awkward_data)
+    job, settings = {
+        "upload_sessions": lambda: (UploadSessions(root, asked("quiet_count", "quiet_set")), {"as_of": datetime.max}),
+        "keys_unchanged_by_set": lambda: (KeysUnchanged(root, asked("quiet_set")), {}),
+        "job_outcomes_with_timeout": lambda: (JobOutcomes(root, timedelta(hours=6)), {"as_of": datetime.max}),
+    }[twin]()
+    rows = read_table(spark, awkward_data, job.table)
+    thirds = materialize(rows.withColumn("third", F.ntile(3).over(Window.orderBy(F.desc(job.event_time)))))
+    for number in (1, 2, 3):
+        job.take_batch(thirds.where(F.col("third") == number).drop("third"), number)
+    job.close()
+    expected = jobs_by_name()[twin](spark, awkward_data, **settings).where("status != 'pending'")
+    assert rows_of(job.read()) == rows_of(expected) != []
