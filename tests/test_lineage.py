@@ -125,6 +125,18 @@ def test_sql_recovers_the_inputs_that_are_held_out_of_real_documents(spark, regu
     assert len(expected) > 0.95 * len(derived)
 
 
+def test_sql_scripts_give_the_inputs_that_their_documents_list(spark, regular_data):
+    jobs = read_table(spark, regular_data, "sql_jobs")
+    blinded = jobs.withColumn("document", F.replace("document", F.lit("referencedTables"), F.lit("heldOut")))
+
+    def inputs(edges):
+        tables = edges.where("direction = 'input'").select("job_id", F.lower(F.substring_index("table_name", ".", -1)))
+        return set(rows_of(tables))
+
+    listed = inputs(lineage.table_edges(jobs))
+    assert {edge for edge in inputs(lineage.edges_from_sql(blinded)) if edge[0] in dict(listed)} == listed != set()
+
+
 def test_unreadable_documents_do_not_stop_the_run(spark):
     # Made-up documents, corrupt on purpose but for the last.
     documents = [None, "", '{"status": {', "{} trailing", "[{}]", "{'a': 1}", '{"a": NaN}', '{"status": 5}']
