@@ -48,11 +48,13 @@ def ranges_within(weights: np.ndarray, budget: int) -> Iterator[tuple[int, int]]
     return pairwise([*run_starts(offsets_of(weights)[:-1] // budget).tolist(), len(weights)])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about a megabyte of text. No text is ever cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of text. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, stop in ranges_within(sizes, SLICE_BYTES):
+        for start, stop in ranges_within(sizes, size):
             yield batch.slice(start, stop - start)
 
 

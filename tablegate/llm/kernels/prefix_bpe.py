@@ -5,27 +5,22 @@ of the tokens that end a prefix can follow the last token of what precedes it, a
 last token. The table of last tokens holds the encoding of every prefix, and an append only extends it.
 """
 
-import re
-import struct
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain, pairwise, repeat
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tablegate.llm.kernels.alignment import common_prefix
+from tablegate.llm.kernels.arrays import list_array, offsets_of
+from tablegate.llm.kernels.pieces import WHITE, split_pieces
+from tablegate.llm.kernels.words import eight_bytes_at
 
-# The pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECE = regex.compile(SPLIT_PATTERN)
-# No piece runs on from other characters into white space, so a text can be cut there into words that split alone.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
-WORD_END = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])|\\Z")
-
-NO_TOKEN = -1
-# All that an encoder has worked out is forgotten beyond this many entries, which is about 70 MB.
-MAX_REMEMBERED = 400_000
+NO_TOKEN, NO_MERGE = -1, 1 << 29
+# The pairs and steps that an encoder has worked out are forgotten beyond this many, which take about 60 MB.
+MAX_REMEMBERED = 1_000_000
 
 
 class _Memo(dict):
@@ -44,18 +39,33 @@ class _Memo(dict):
 class PrefixEncoder:
     """Encodes by a list of tokens in order of rank, which has every single byte."""
 
-    def __init__(self, tokens: Sequence[bytes]):
-        self.tokens = tokens
+    def __init__(self, tokens: Sequence[bytes], character_classes: np.ndarray):
+        self.tokens, self.character_classes = tokens, character_classes
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.sizes = [len(token) for token in tokens]
         self.beginnings = {token[:size] for token in tokens for size in range(1, len(token) + 1)}
-        self._forget()
+        self.histories = _Memo(self._history)
+        self.may_follow = _Memo(lambda token: _Memo(partial(self._may_follow, token)))
+        self.states = _Memo(self._state)
+        self.remembered = 0
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as little-endian unsigned 32-bit numbers."""
-        if self.remembered > MAX_REMEMBERED:
-            self._forget()
-        return b"".join(map(self.encoded.__getitem__, WORD.findall(text)))
+    def encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each piece. Taken in order, a piece is an append to what it shares with the one before."""
+        order = pc.sort_indices(pieces).to_numpy()
+        ordered = pieces.take(order).to_numpy(zero_copy_only=False).tolist()
+        states, last, backwards, ends = [self.states[b""]], [NO_TOKEN], [], [0]
+        for piece, known in zip(ordered, _shared_beginnings(ordered).tolist()):
+            del states[known + 1 :], last[known + 1 :]
+            self._extend(states, last, piece[known:])
+            # A piece that is a token is that token, even if no merges lead to it.
+            token, end = self.ranks.get(piece, last[-1]), len(piece)
+            while end:
+                backwards.append(token)
+                end -= self.sizes[token]
+                token = last[end]
+            ends.append(len(backwards))
+        encoded = list_array(len(backwards) - np.array(ends[::-1]), np.array(backwards[::-1], np.int32))
+        return encoded.take(np.argsort(order[::-1]))
 
     def table(self, text: str) -> list[int]:
         """For each byte of a text, the last token of its piece up to there."""
@@ -63,16 +73,26 @@ class PrefixEncoder:
 
     def edited_table(self, text: str, table: list[int], start: int, stop: int, replacement: str) -> list[int]:
         """The table once some characters are replaced. Only the words that the edit touches are looked at."""
-        if self.remembered > MAX_REMEMBERED:
-            self._forget()
-        left = next((at for at in range(start - 1, 0, -1) if WORD_END.match(text, at)), 0)
-        right = WORD_END.search(text, min(stop + 1, len(text))).start()
+
+        # No piece runs on from other characters into white space, so both sides of such a place split alone.
+        def ends_word(at: int) -> bool:
+            return self.character_classes[ord(text[at - 1])] != WHITE == self.character_classes[ord(text[at])]
+
+        def pieces(part: str) -> list[bytes]:
+            return split_pieces([part], self.character_classes)[0].to_pylist()
+
+        left = next(filter(ends_word, range(start - 1, 0, -1)), 0)
+        right = next(filter(ends_word, range(stop + 1, len(text))), len(text))
         offset = len(text[:left].encode())
         before, after = table[:offset], table[offset + len(text[left:right].encode()) :]
-        old_pieces = chain(map(str.encode, PIECE.findall(text[left:right])), repeat(b""))
-        new_pieces = map(str.encode, PIECE.findall(text[left:start] + replacement + text[stop:right]))
-        for piece, old in zip(new_pieces, old_pieces):
-            before += self._last_tokens(piece, table[offset : offset + common_prefix(piece, old[:-1])])
+        old_pieces = chain(pieces(text[left:right]), repeat(b""))
+        for piece, old in zip(pieces(text[left:start] + replacement + text[stop:right]), old_pieces):
+            known, state = common_prefix(piece, old[:-1]), self.states[b""]
+            for byte in piece[:known]:
+                state = state[byte]
+            last = [NO_TOKEN, *table[offset : offset + known]]
+            self._extend([state], last, piece[known:])
+            before += [*last[1:-1], self.ranks.get(piece, last[-1])]
             offset += len(old)
         return before + after
 
@@ -84,33 +104,19 @@ class PrefixEncoder:
             end -= self.sizes[token]
         return found[::-1]
 
-    def _last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
-        """The last token of each prefix of a piece, going on from those that are known."""
-        state, last = self.states[b""], [NO_TOKEN, *known]
-        for byte in piece[: len(known)]:
-            state = state[byte]
-        for byte in piece[len(known) :]:
-            state = state[byte]
+    def _extend(self, states: list[_Memo], last: list[int], more: bytes) -> None:
+        """Append the matcher's state and the last token for each further byte of a piece."""
+        if self.remembered > MAX_REMEMBERED:
+            self.remembered = 0
+            for memo in chain(self.states.values(), self.may_follow.values()):
+                memo.clear()
+        state = states[-1]
+        for byte in more:
+            states.append(state := state[byte])
             for token, back, may_follow in state.endings:
                 if may_follow[last[back]]:
                     last.append(token)
                     break
-        # A piece that is a token is that token, even if no merges lead to it.
-        last[-1] = self.ranks.get(piece, last[-1])
-        return last[1:]
-
-    def _forget(self) -> None:
-        self.remembered = 0
-        self.encoded = _Memo(self._encode_word)
-        self.may_follow = _Memo(lambda token: _Memo(partial(self._is_valid_pair, second=token)))
-        self.states = _Memo(self._state)
-
-    def _encode_word(self, word: str) -> bytes:
-        self.remembered += 1 + len(word) // 32
-        if not word.removeprefix(" ").isalpha() and len(pieces := PIECE.findall(word)) > 1:
-            return b"".join(map(self.encoded.__getitem__, pieces))
-        ids = self.ids(self._last_tokens(word.encode()))
-        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _state(self, seen: bytes) -> _Memo:
         """A state of an Aho-Corasick matcher: the longest end of the input that begins some token."""
@@ -125,14 +131,44 @@ class PrefixEncoder:
             seen = seen[1:]
         return self.states[seen]
 
-    def _is_valid_pair(self, first: int, second: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends with those two."""
-        self.remembered += 1
-        wanted = [self.tokens[token] for token in (first, second) if token != NO_TOKEN]
-        parts, unranked = [bytes([byte]) for byte in b"".join(wanted)], len(self.tokens)
+    def _history(self, token: int) -> list[tuple[int, bytes, bytes]]:
+        """How a token's bytes merge, lowest rank first: each merge's rank, and the first and last part before it.
+
+        The history is empty if merging does not end in the token.
+        """
+        parts, history = [bytes([byte]) for byte in self.tokens[token]], []
         while True:
-            ranks = [self.ranks.get(left + right, unranked) for left, right in pairwise(parts)]
-            if (best := min(ranks, default=unranked)) == unranked:
-                return parts == wanted
+            ranks = [self.ranks.get(left + right, NO_MERGE) for left, right in pairwise(parts)]
+            history.append((best := min(ranks, default=NO_MERGE), parts[0], parts[-1]))
+            if best == NO_MERGE:
+                return history if len(parts) == 1 else []
             at = ranks.index(best)
             parts[at : at + 2] = [self.tokens[best]]
+
+    def _may_follow(self, second: int, first: int) -> bool:
+        """Whether two tokens can both be merged side by side without a merge across them coming first."""
+        self.remembered += 1
+        right = self.histories[second]
+        if first == NO_TOKEN or not right:
+            return bool(right)
+        left, i, j = self.histories[first], 0, 0
+        while True:
+            (left_rank, _, left_edge), (right_rank, right_edge, _) = left[i], right[j]
+            across = self.ranks.get(left_edge + right_edge, NO_MERGE)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                j += 1
+            elif left_rank < NO_MERGE:
+                i += 1
+            else:
+                return True
+
+
+def _shared_beginnings(pieces: list[bytes]) -> np.ndarray:
+    """How many of its first sixteen bytes each piece has in common with the one before."""
+    sizes = np.fromiter(map(len, pieces), np.int64)
+    starts, chunks = offsets_of(sizes)[:-1], eight_bytes_at(b"".join(pieces) + bytes(8))
+    differences = (chunks[starts[1:] + at] ^ chunks[starts[:-1] + at] for at in (0, 8))
+    first, second = (np.bitwise_count((bits & -bits) - 1) // 8 for bits in differences)
+    return np.append(0, np.minimum(first + second * (first == 8), np.minimum(sizes[1:], sizes[:-1])))

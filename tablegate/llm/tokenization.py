@@ -1,6 +1,6 @@
 """Byte-level BPE over a corpus: encoding, decoding, and keeping encodings current under appends and edits.
 
-None of it shuffles. The vocabulary is broadcast, and each task remembers the words that it has encoded.
+None of it shuffles. The vocabulary is broadcast, and a task encodes a piece once however often it occurs nearby.
 """
 
 import base64
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tablegate.llm.corpus import doc_id
 from tablegate.llm.kernels.arrays import list_array, list_parts, offsets_of, slices, with_columns
+from tablegate.llm.kernels.pieces import character_classes, split_pieces
 from tablegate.llm.kernels.prefix_bpe import PrefixEncoder
 
 MAX_VOCABULARY_BYTES = 1 << 26
+# The distinct pieces of this much text are encoded together.
+DICTIONARY_BYTES = 12 << 20
 IDS = pa.list_(pa.int32())
 
 
@@ -44,7 +47,7 @@ def encode_documents(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     Ids are only carried along, so they may be null and rows may repeat. Other columns are ignored, and no
     rows give no rows.
     """
-    encode = partial(_encode, vocabulary=docs.sparkSession.sparkContext.broadcast(tokens))
+    encode = partial(_encode, vocabulary=_broadcast(docs, tokens))
     return docs.select(doc_id(), _valid("text")).mapInArrow(encode, "doc_id bigint, token_ids array<int>")
 
 
@@ -90,7 +93,7 @@ def apply_edits(tables: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     stop = F.least(F.greatest("stop", start), size)
     table, places = F.col("last_tokens").cast("array<int>"), [start.alias("start"), stop.alias("stop")]
     edits = tables.select(doc_id(), _valid("text"), table, *places, _valid("replacement"))
-    edit = partial(_edit, vocabulary=tables.sparkSession.sparkContext.broadcast(tokens))
+    edit = partial(_edit, vocabulary=_broadcast(tables, tokens))
     return edits.mapInArrow(edit, "doc_id bigint, text string, last_tokens array<int>, token_ids array<int>")
 
 
@@ -98,17 +101,24 @@ def _valid(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def _broadcast(docs: DataFrame, tokens: Sequence[bytes]) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast((tokens, character_classes()))
+
+
 def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in slices(batches):
-        encoder = encoder or PrefixEncoder(vocabulary.value)
-        encoded = [encoder.encode(text) for text in batch["text"].to_pylist()]
-        ids = list_array(offsets_of([len(found) // 4 for found in encoded]), np.frombuffer(b"".join(encoded), "<i4"))
-        yield with_columns(batch.select(["doc_id"]), token_ids=ids)
+    for batch in slices(batches, size=DICTIONARY_BYTES):
+        encoder, parts = encoder or PrefixEncoder(*vocabulary.value), list(slices([batch]))
+        pieces, counts = zip(*(split_pieces(part["text"].to_pylist(), encoder.character_classes) for part in parts))
+        coded = pa.concat_arrays(pieces).dictionary_encode()
+        encoded = encoder.encode_pieces(coded.dictionary)
+        for part, count, first in zip(parts, counts, offsets_of([len(found) for found in pieces])):
+            offsets, ids = list_parts(encoded.take(coded.indices.slice(first, count.sum())))
+            yield with_columns(part.select(["doc_id"]), token_ids=list_array(offsets[offsets_of(count)], ids))
 
 
 def _edit(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    encoder = PrefixEncoder(vocabulary.value)
+    encoder = PrefixEncoder(*vocabulary.value)
     for batch in slices(slices(batches), "replacement"):
         texts, tables = [], []
         for _, text, table, start, stop, replacement in zip(*batch.to_pydict().values()):

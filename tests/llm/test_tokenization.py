@@ -3,13 +3,15 @@ from hashlib import sha256
 from unittest import mock
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablegate.llm.kernels import prefix_bpe
-from tablegate.llm.kernels.prefix_bpe import SPLIT_PATTERN, PrefixEncoder
+from tablegate.llm.kernels.pieces import SPLIT_PATTERN, character_classes, split_pieces
+from tablegate.llm.kernels.prefix_bpe import PrefixEncoder
 from tablegate.llm.length_histogram import length_histogram, length_quantiles, token_length_histogram, truncated_totals
 from tablegate.llm.queries import VOCABULARY, token_lengths, token_round_trip
 from tablegate.llm.tokenization import apply_edits, decoded, encode_documents, prefix_tables, read_vocabulary
@@ -17,6 +19,7 @@ from tablegate.sources.datasets import read_table
 from tests.helpers import frame, rows_of
 from tests.llm.texts import documents, text, with_clashing_columns
 
+CLASSES = character_classes()
 TRICKY = st.text("aets'lrv \u3000\xa0\n\t\x1c\x85 0½.é漢😀<|>", max_size=40)
 
 
@@ -37,24 +40,37 @@ def encode(tokens):
 
 @pytest.fixture(scope="module")
 def encoder(tokens):
-    return PrefixEncoder(tokens)
+    return PrefixEncoder(tokens, CLASSES)
 
 
 def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def ids_of(encoder: PrefixEncoder, body: str) -> list[int]:
+    return encoder.encode_pieces(split_pieces([body], CLASSES)[0]).flatten().to_pylist()
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(TRICKY | st.text("'sle \n\0", max_size=8), min_size=1, max_size=4))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    expected = [regex.findall(SPLIT_PATTERN, body) for body in texts]
+    pieces, counts = split_pieces(texts, CLASSES)
+    assert [piece.decode() for piece in pieces.to_pylist()] == sum(expected, [])
+    assert counts.tolist() == list(map(len, expected))
+
+
 @settings(max_examples=1000, deadline=None)
 @given(TRICKY | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
 def test_encoding_matches_tiktoken(encoder, encode, body):
-    assert encoder.encode(body) == pack(encode(body))
+    assert ids_of(encoder, body) == encode(body)
 
 
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab ", max_size=30))
 def test_any_ranking_of_tokens_encodes_as_merging_does(merges, body):
     vocabulary = [bytes([byte]) for byte in range(256)] + [merge.encode() for merge in merges]
-    assert PrefixEncoder(vocabulary).encode(body) == pack(expected_encoder(vocabulary).encode_ordinary(body))
+    assert ids_of(PrefixEncoder(vocabulary, CLASSES), body) == expected_encoder(vocabulary).encode_ordinary(body)
 
 
 @settings(max_examples=1000, deadline=None)
@@ -74,7 +90,7 @@ def test_an_edit_leaves_the_rest_of_the_table_unread(encoder):
 
 def test_forgetting_changes_no_encoding(encoder, encode):
     with mock.patch.object(prefix_bpe, "MAX_REMEMBERED", 10):
-        assert all(encoder.encode(text(seed, 50)) == pack(encode(text(seed, 50))) for seed in range(5))
+        assert all(ids_of(encoder, text(seed, 50)) == encode(text(seed, 50)) for seed in range(5))
 
 
 def test_sample_corpus_round_trips(spark, small_data, encode):
