@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.llm.tokenization import encode_documents
+from tablegate.llm.tokenization import count_tokens
 from tablegate.sources.workspace import materialize
 
 # Sums run within bands of this many lengths, and only one row per band passes through a single task.
@@ -23,7 +23,7 @@ def token_length_histogram(docs: DataFrame, tokens: Sequence[bytes]) -> DataFram
     A null or empty text has length 0. Every row counts, repeated or not and whatever its id. Other columns
     are ignored, and no rows give no rows.
     """
-    return length_histogram(encode_documents(docs, tokens), F.size("token_ids"))
+    return length_histogram(count_tokens(docs, tokens), F.col("n_tokens"))
 
 
 def length_histogram(rows: DataFrame, length: Column) -> DataFrame:

@@ -51,6 +51,12 @@ def encode_documents(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     return docs.select(doc_id(), _valid("text")).mapInArrow(encode, "doc_id bigint, token_ids array<int>")
 
 
+def count_tokens(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
+    """As :func:`encode_documents`, with only the number ``n_tokens`` of each document's ids."""
+    count = partial(_count, vocabulary=_broadcast(docs, tokens))
+    return docs.select(doc_id(), _valid("text")).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+
+
 def decoded(spark: SparkSession, ids: Column, tokens: Sequence[bytes]) -> Column:
     """The bytes that a list of ids stands for. A null list gives no bytes, and an unknown id fails the job."""
     vocabulary = spark.sparkContext.broadcast(pa.array(tokens, pa.binary()))
@@ -106,15 +112,29 @@ def _broadcast(docs: DataFrame, tokens: Sequence[bytes]) -> Broadcast:
 
 
 def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    for docs, bounds, pieces, encodings in _encoded_pieces(batches, vocabulary):
+        offsets, ids = list_parts(encodings.take(pieces))
+        yield with_columns(docs, token_ids=list_array(offsets[bounds], ids))
+
+
+def _count(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    for docs, bounds, pieces, encodings in _encoded_pieces(batches, vocabulary):
+        offsets = offsets_of(encodings.value_lengths().take(pieces).to_numpy())
+        yield with_columns(docs, n_tokens=np.diff(offsets[bounds]))
+
+
+def _encoded_pieces(
+    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array, pa.ListArray]]:
+    """Per slice: the ids, where each text's pieces begin, the pieces as numbers, and the encoding of each number."""
     encoder = None
     for batch in slices(batches, size=DICTIONARY_BYTES):
         encoder, parts = encoder or PrefixEncoder(*vocabulary.value), list(slices([batch]))
         pieces, counts = zip(*(split_pieces(part["text"].to_pylist(), encoder.character_classes) for part in parts))
         coded = pa.concat_arrays(pieces).dictionary_encode()
-        encoded = encoder.encode_pieces(coded.dictionary)
+        encodings = encoder.encode_pieces(coded.dictionary)
         for part, count, first in zip(parts, counts, offsets_of([len(found) for found in pieces])):
-            offsets, ids = list_parts(encoded.take(coded.indices.slice(first, count.sum())))
-            yield with_columns(part.select(["doc_id"]), token_ids=list_array(offsets[offsets_of(count)], ids))
+            yield part.select(["doc_id"]), offsets_of(count), coded.indices.slice(first, count.sum()), encodings
 
 
 def _edit(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
