@@ -15,6 +15,8 @@ MARKUP = re.compile(
     r"|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
+# Eight digits are already beyond every character, and Python refuses to convert thousands.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 HIDING = re.compile(r"""(?:^|["'])\s+hidden(?![\w-])|aria-hidden=.?true|display:\s*none|visibility:\s*hidden""")
@@ -93,7 +95,7 @@ class _Reader:
 
     def _add_text(self, text: str) -> None:
         if not self.hidden:
-            self.pieces.append(text := unescape(text))
+            self.pieces.append(text := unescape(DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             if not self.has_plain_text and not self.depths["a"]:
                 self.has_plain_text = any(map(str.isalnum, text))
 

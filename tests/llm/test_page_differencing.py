@@ -36,9 +36,10 @@ def texts_of(spark, *pages: tuple[str | None, str | None]) -> list[str]:
         ("<article><p><a>link</a><ul><li><a>menu</a><li>item</ul><button>Go</button></article>", ["link", "item"]),
         ("<main><article><h1>T</h1>a</article><article>a longer comment</article></main>", ["T", "a"]),
         ("<a " * 50_000, []),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_what_markup_alone_keeps(markup, expected):
     assert [line.text for line in read_page(markup).lines if not line.is_furniture] == expected
