@@ -76,16 +76,15 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_weigh
     similarity = Fraction(threshold).limit_denominator(10_000)
     sketch = partial(_sketch, length=shingle_words, stripe=min(STRIPE_MARGIN * (1 - threshold), 1))
     schema = f"doc_id bigint, {KEY_SCHEMA}, size bigint, digest binary, stripe array<bigint>"
-    sketches = materialize(texts.mapInArrow(sketch, schema))
+    sketches = materialize(texts.mapInArrow(sketch, schema).withColumn("row", F.monotonically_increasing_id()))
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, "doc_id")
     sets = materialize(
         sketches.where(F.col("size") > 0)
         .groupBy("digest", "size")
-        .agg(F.count("*").alias("copies"), F.min(identity).alias("first"), F.first("stripe").alias("stripe"))
-        .withColumn("row", F.monotonically_increasing_id())
+        .agg(F.count("*").alias("copies"), F.min(identity).alias("first"), F.min("row").alias("row"))
     )
 
-    matrix = _matrix(texts, _possibly_linked(sets, similarity), shingle_words, similarity)
+    matrix = _matrix(texts, _possibly_linked(sets, sketches, similarity), shingle_words, similarity)
     tiles = _tiles(matrix, similarity, block_weight).groupBy("low", "high")
 
     def multiply(tile: pa.Table) -> pa.Table:
@@ -94,8 +93,7 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_weigh
     found = materialize(tiles.applyInArrow(multiply, "row bigint, connected_to bigint, links bigint"))
     roots = component_roots(found.select("row", "connected_to")).toDF("row", "root")
     linked = materialize(
-        sets.drop("stripe")
-        .join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+        sets.join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
         .join(roots, "row", "left")
         .select(
             "digest",
@@ -106,7 +104,7 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, block_weigh
         .where(F.col("n_links") > 0)
     )
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
-    members = spread_join(sketches.drop("stripe"), spread_join(linked, leaders, ["root"]), ["digest"], "left")
+    members = spread_join(sketches, spread_join(linked, leaders, ["root"]), ["digest"], "left")
     leader = F.coalesce("leader", identity)
     return members.select(
         "doc_id",
@@ -122,18 +120,20 @@ def _reaches(part: Column, whole: Column, similarity: Fraction) -> Column:
     return part.cast("long") * similarity.denominator >= whole * similarity.numerator
 
 
-def _possibly_linked(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The sets that could still be linked without those shingles of the stripe that no other set has."""
+def _possibly_linked(sets: DataFrame, sketches: DataFrame, similarity: Fraction) -> DataFrame:
+    """The sets that could still be linked without those shingles of the stripe that no other set has.
+
+    A shingle is a set's own if it has no more documents than the set has copies.
+    """
     own = (
-        sets.select("row", F.explode("stripe").alias("shingle"))
+        sketches.select("row", F.explode("stripe").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("row").alias("row"), F.count("*").alias("rows"))
-        .where(F.col("rows") == 1)
-        .groupBy("row")
+        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+        .groupBy("row", "copies")
         .agg(F.count("*").alias("own"))
     )
     shareable = F.col("size") - F.coalesce("own", F.lit(0))
-    hopeful = sets.join(own, "row", "left").where(_reaches(shareable, F.col("size"), similarity))
+    hopeful = sets.join(own, ["row", "copies"], "left").where(_reaches(shareable, F.col("size"), similarity))
     return materialize(hopeful.select("first.doc", "first.version", "row", "size", "copies"))
 
 
