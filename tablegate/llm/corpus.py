@@ -19,6 +19,7 @@ KEY_SCHEMA = "doc bigint, version int"
 MAX_FILTER_CELLS = 1 << 20
 KEYS_PER_CELL, BITS_PER_KEY, MAX_CROWDING = 4, 3, 8
 
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -94,6 +95,15 @@ def with_shard(rows: DataFrame, by: Sequence[str], member: Sequence[str], weight
     return sized.withColumn("shard", F.pmod(F.xxhash64(*member), F.coalesce("shard", F.lit(1))))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has a limit of its own.
+
+    Several batches per task are held outside the heap, which at Spark's default size takes hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job of many steps store its result in the shared folder and leave nothing else behind.
 
@@ -103,6 +113,7 @@ def stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(job)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        limit_batches(rows.sparkSession)
         callers_scope = copy_context()
         with short_lived_scratch(), _releasing_shuffles(rows.sparkSession):
             return callers_scope.run(materialize, job(rows, *args, **kwargs))

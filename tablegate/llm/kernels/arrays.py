@@ -1,5 +1,7 @@
 """Ragged arrays, and cutting a task's Arrow batches into slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -56,6 +58,14 @@ def slices(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in ranges_within(sizes, size):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each stay at their largest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:

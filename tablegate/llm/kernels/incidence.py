@@ -11,7 +11,7 @@ from tablegate.llm.kernels.words import place_weights, split_words
 
 # A column that adds to more than this share of a product's cells is multiplied as a dense one.
 DENSE_SHARE = 1 / 256
-CELLS_AT_ONCE = 1 << 20
+CELLS_AT_ONCE = 1 << 18
 
 
 class Block(NamedTuple):

@@ -5,7 +5,7 @@ None of it shuffles. The vocabulary is broadcast, and a task encodes a piece onc
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -16,14 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.corpus import doc_id
+from tablegate.llm.corpus import doc_id, limit_batches
 from tablegate.llm.kernels.arrays import list_array, list_parts, offsets_of, slices, with_columns
 from tablegate.llm.kernels.pieces import character_classes, split_pieces
 from tablegate.llm.kernels.prefix_bpe import PrefixEncoder
 
 MAX_VOCABULARY_BYTES = 1 << 26
 # The distinct pieces of this much text are encoded together.
-DICTIONARY_BYTES = 12 << 20
+DICTIONARY_BYTES = 8 << 20
 IDS = pa.list_(pa.int32())
 
 
@@ -47,14 +47,12 @@ def encode_documents(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     Ids are only carried along, so they may be null and rows may repeat. Other columns are ignored, and no
     rows give no rows.
     """
-    encode = partial(_encode, vocabulary=_broadcast(docs, tokens))
-    return docs.select(doc_id(), _valid("text")).mapInArrow(encode, "doc_id bigint, token_ids array<int>")
+    return _map(docs.select(doc_id(), _valid("text")), _encode, tokens, "token_ids array<int>")
 
 
 def count_tokens(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     """As :func:`encode_documents`, with only the number ``n_tokens`` of each document's ids."""
-    count = partial(_count, vocabulary=_broadcast(docs, tokens))
-    return docs.select(doc_id(), _valid("text")).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    return _map(docs.select(doc_id(), _valid("text")), _count, tokens, "n_tokens bigint")
 
 
 def decoded(spark: SparkSession, ids: Column, tokens: Sequence[bytes]) -> Column:
@@ -99,16 +97,17 @@ def apply_edits(tables: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     stop = F.least(F.greatest("stop", start), size)
     table, places = F.col("last_tokens").cast("array<int>"), [start.alias("start"), stop.alias("stop")]
     edits = tables.select(doc_id(), _valid("text"), table, *places, _valid("replacement"))
-    edit = partial(_edit, vocabulary=_broadcast(tables, tokens))
-    return edits.mapInArrow(edit, "doc_id bigint, text string, last_tokens array<int>, token_ids array<int>")
+    return _map(edits, _edit, tokens, "text string, last_tokens array<int>, token_ids array<int>")
 
 
 def _valid(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
-def _broadcast(docs: DataFrame, tokens: Sequence[bytes]) -> Broadcast:
-    return docs.sparkSession.sparkContext.broadcast((tokens, character_classes()))
+def _map(rows: DataFrame, function: Callable, tokens: Sequence[bytes], columns: str) -> DataFrame:
+    limit_batches(rows.sparkSession)
+    vocabulary = rows.sparkSession.sparkContext.broadcast((tokens, character_classes()))
+    return rows.mapInArrow(partial(function, vocabulary=vocabulary), f"doc_id bigint, {columns}")
 
 
 def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
