@@ -1,14 +1,10 @@
-"""Seeds, collinear chains and alignments, for finding what two texts have in common despite edits."""
+"""Collinear chains and alignments, for finding what two texts have in common despite edits."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
-import numpy as np
-
 from tablegate.llm.kernels.alignment import Block, common_blocks
-from tablegate.llm.kernels.arrays import places_in_runs, run_starts, sliding_min
-from tablegate.llm.kernels.words import Words
 
 # An alignment ends where its score falls by the cost of this many edits, so longer insertions are never swallowed.
 MAX_EDIT_RUN = 8
@@ -24,28 +20,6 @@ class Passage(NamedTuple):
     identity: float
 
 
-def find_seeds(words: Words, length: int, window: int, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word and hash of the least n-gram of every window of n-grams, and a hash of its context.
-
-    The context is the ``context`` words from the seed on, and how often the text has had them before. It is
-    masked where the text ends too soon. Of the many equal seeds of periodic text, one per window is kept.
-    """
-    at, hashes = words.grams(range(length))
-    text = words.text[at]
-    least = sliding_min(hashes >> 32 << 32 | np.arange(len(at), dtype=np.uint64), window)
-    chosen = least[text[: len(least)] == text[window - 1 :]].astype(np.uint32).astype(np.int64)
-    chosen = chosen[run_starts(chosen)]
-    run_origin = chosen[np.arange(len(chosen)) - places_in_runs(text[chosen], hashes[chosen])]
-    chosen = chosen[run_starts(run_origin, (chosen - run_origin) // window)]
-
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
-    end, text_end = chosen + context - length + 1, np.searchsorted(text, text[chosen], "right")
-    contexts = running[np.minimum(end, text_end)] - running[chosen]
-    order = np.argsort(contexts, kind="stable")
-    contexts[order] += places_in_runs(contexts[order], text[chosen][order]).astype(np.uint64)
-    return at[chosen], hashes[chosen].view(np.int64), np.ma.array(contexts.astype(np.int32), mask=end > text_end)
-
-
 class PrefixMaximum:
     """A Fenwick tree: the greatest value that has been put below a given slot."""
 

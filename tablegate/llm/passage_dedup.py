@@ -3,10 +3,15 @@
 This is seed, chain and align, as in mapping DNA reads, with words for bases:
 
 1. Every text gives a thin set of seeds, chosen so that texts with a common stretch choose the same ones.
-2. Each seed is joined to its first occurrence in the corpus, and to its first occurrence in the same
-   context. That makes two anchors per seed at most, however many documents share it.
-3. The anchors between two documents are chained. A chain too short for a passage ends there.
-4. Only then are words fetched: those around each chain, which are aligned to find the passage's true extent.
+2. Each seed is joined to its first occurrence in the corpus, and to its first in the same context, so the
+   anchors grow with the corpus and not with the pairs of documents that share a seed.
+3. Where the occurrences of a context differ in the words around it, the first may be a mere scrap of what later
+   ones share. There, every stretch of a passage's least length is joined to its own first occurrence.
+4. The anchors between two documents are chained. A chain too short for a passage ends there.
+5. Only then are words fetched: those around each chain, which are aligned to find the passage's true extent.
+   An alignment uses each of these words once, so any further exact repeats of them are looked up.
+
+So no exact repeat is missed. An edited passage is found if enough of its seeds survive the edits.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.corpus import KEY, KEY_SCHEMA, doc_id, join_findings, key_columns, keyed_texts, stored, with_shard
-from tablegate.llm.kernels.arrays import slices, with_columns
-from tablegate.llm.kernels.chaining import aligned_passages, collinear_chains, find_seeds
-from tablegate.llm.kernels.spans import cut_out, merged
+from tablegate.llm.kernels.arrays import list_parts, slices, with_columns
+from tablegate.llm.kernels.chaining import aligned_passages, collinear_chains
+from tablegate.llm.kernels.seeds import equal_stretches, find_seeds, stretches_of
+from tablegate.llm.kernels.spans import Span, cut_out, merged
 from tablegate.llm.kernels.words import Words, split_words
 from tablegate.operators.joins import spread_join
 from tablegate.sources.workspace import materialize
@@ -65,8 +71,8 @@ def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) ->
 
     A passage names the document that it repeats, its range of words, where it starts there, and the share
     of equal words. Words are split at white space and compared with A to Z in lower case. The document
-    with the least id keeps the passage, and what a text repeats only within itself stays. So of a run of
-    one word over and over, the part beyond the length of the earlier document's run may stay.
+    with the least id keeps the passage, and what a text repeats only within itself stays. If ids are
+    distinct, every run of ``min_words`` words that a document with a lesser id has is removed.
 
     A null text stays null, an empty one stays empty, and long ones are searched whole. Rows with a null
     id come after the others, in an order given by their texts. Rows with the same id, or without one and
@@ -116,15 +122,10 @@ def _chains_to_align(texts: DataFrame, matching: Matching, words_per_task: int =
 @stored
 def _chains(texts: DataFrame, matching: Matching) -> DataFrame:
     """A row per chain: the two documents, and the anchors' places ``xs`` in the later and ``ys`` in the earlier."""
-    schema = f"{KEY_SCHEMA}, place int, seed bigint, context int"
-    seeds = materialize(texts.mapInArrow(partial(_seeds, matching=matching), schema))
-    common = seeds.groupBy("seed").agg((F.min("doc") < F.max("doc")).alias("is_shared")).where("is_shared")
-    shared = materialize(spread_join(seeds, common.select("seed"), ["seed"]))
-
-    in_context = F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context"))
+    shared = _shared_seeds(texts, matching)
+    in_context = F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context", "repeat"))
     keys = shared.select(*KEY, "place", F.posexplode(F.array("seed", in_context)).alias("in_context", "key")).dropna()
-    firsts = keys.groupBy("key").agg(F.min(F.struct(*KEY, "place")).alias("first"))
-    anchors = spread_join(keys, firsts.select("key", "first.*").toDF("key", *SOURCE, "y"), ["key"])
+    anchors = _with_first(keys).unionByName(_contested_anchors(texts, shared, matching))
     pairs = (
         anchors.where(F.col("source_doc") < F.col("doc"))
         .repartition(*KEY)
@@ -140,13 +141,61 @@ def _chains(texts: DataFrame, matching: Matching) -> DataFrame:
     return pairs.mapInArrow(partial(_chain, matching=matching), schema)
 
 
+@stored
+def _shared_seeds(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Every occurrence of the seeds that more than one document has."""
+    schema = f"{KEY_SCHEMA}, place int, seed bigint, context int, extent int, repeat int"
+    seeds = materialize(texts.mapInArrow(partial(_seeds, matching=matching), schema))
+    common = seeds.groupBy("seed").agg((F.min("doc") < F.max("doc")).alias("is_shared")).where("is_shared")
+    return spread_join(seeds, common.select("seed"), ["seed"])
+
+
+@stored
+def _contested_anchors(texts: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Anchors for the seeds whose context occurs three times or more, and not always amid the same words.
+
+    Those amid the same words are anchored to their first, and only that one is looked up stretch by stretch.
+    """
+    placed = seeds.dropna().select(*KEY, "place", "extent", F.xxhash64("seed", "context").alias("context"))
+    varies = (F.count("*") > 2) & (F.min("extent") < F.max("extent")) & (F.min("doc") < F.max("doc"))
+    contexts = materialize(placed.groupBy("context").agg(varies.alias("varies")).where("varies").select("context"))
+    contested = spread_join(placed, contexts, ["context"])
+    alike = materialize(_with_first(contested.select(*KEY, "place", F.xxhash64("context", "extent").alias("key"))))
+
+    is_first = F.struct(*KEY, "place") == F.struct(*SOURCE, "y")
+    requests = materialize(alike.where(is_first).groupBy(*KEY).agg(F.collect_list("place").alias("places")))
+    requested = join_findings(texts, requests, "inner")
+    stretches = requested.mapInArrow(partial(_stretches, matching=matching), f"{KEY_SCHEMA}, place int, key bigint")
+    anchors = alike.unionByName(_with_first(materialize(stretches))).where(F.col("source_doc") < F.col("doc"))
+    return anchors.distinct().withColumn("in_context", F.lit(1))
+
+
+def _with_first(occurrences: DataFrame) -> DataFrame:
+    """Replace each occurrence's ``key`` by the source document and the place ``y`` where that key comes first."""
+    firsts = occurrences.groupBy("key").agg(F.min(F.struct(*KEY, "place")).alias("first"))
+    return spread_join(occurrences, firsts.select("key", "first.*").toDF("key", *SOURCE, "y"), ["key"]).drop("key")
+
+
 def _seeds(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    context_words = matching.min_words - matching.window + 1
     for batch in slices(batches):
         words = split_words(batch["text"].to_pylist())
-        at, seed, context = find_seeds(words, matching.seed_words, matching.window, context_words)
-        place = (at - words.offsets[words.text[at]]).astype(np.int32)
-        yield with_columns(batch.select(KEY).take(words.text[at]), place=place, seed=seed, context=pa.array(context))
+        at, seed, context, extent, repeat = find_seeds(words, matching.seed_words, matching.window, matching.min_words)
+        located = _located(batch, words, at)
+        yield with_columns(located, seed=seed, context=pa.array(context), extent=pa.array(extent), repeat=repeat)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words, (offsets, places) = split_words(batch["text"].to_pylist()), list_parts(batch["places"])
+        seeds = places + np.repeat(words.offsets[:-1], np.diff(offsets))
+        at, hashes = stretches_of(words, seeds, matching.seed_words, matching.window, matching.min_words)
+        yield with_columns(_located(batch, words, at), key=hashes)
+
+
+def _located(batch: pa.RecordBatch, words: Words, at: np.ndarray) -> pa.RecordBatch:
+    """For some of a batch's words, the key of their document and their ``place`` in it."""
+    text = words.text[at]
+    return with_columns(batch.select(KEY).take(text), place=(at - words.offsets[text]).astype(np.int32))
 
 
 def _chain(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -186,8 +235,10 @@ def _align_and_cut(batches: Iterable[pa.RecordBatch], matching: Matching) -> Ite
         words = split_words([text or b"" for text in texts])
         codes, removed, passages = words.codes, np.zeros(len(batch), np.int64), [[] for _ in texts]
         for number in np.flatnonzero(batch["chains"].is_valid()):
-            own = codes[words.offsets[number] : words.offsets[number + 1]].tolist()
-            found = (passage for chain in batch["chains"][number].values for passage in _align(own, chain, matching))
+            own = codes[words.offsets[number] : words.offsets[number + 1]]
+            chains, listed = list(batch["chains"][number].values), own.tolist()
+            found = [passage for chain in chains for passage in _align(listed, chain, matching)]
+            found += _further_repeats(own, chains, merged(passage[1:3] for passage in found), matching.min_words)
             passages[number] = sorted(set(found), key=lambda passage: (passage[1:], passage[0] or 0))
             spans = merged(passage[1:3] for passage in passages[number])
             removed[number] = sum(stop - start for start, stop in spans)
@@ -210,7 +261,19 @@ def _align(words: list[int], chain: pa.StructScalar, matching: Matching) -> Iter
             yield chain["source_id"].as_py(), found.start, found.stop, origin + found.source_start, found.identity
 
 
-def _without_words(text: bytes, words: Words, number: int, spans: list[tuple[int, int]]) -> bytes:
+def _further_repeats(words: np.ndarray, chains: list[pa.StructScalar], spans: list[Span], length: int) -> list[tuple]:
+    """Passages for the runs of ``length`` words that no span holds whole, but that a chain's source has exactly."""
+    is_open = np.ones(max(len(words) - length + 1, 0), bool)
+    for start, stop in spans:
+        is_open[start : stop - length + 1] = False
+    sources = [chain["words"].values.to_numpy() for chain in chains]
+    return [
+        (chains[source]["source_id"].as_py(), x, x + length, chains[source]["origin"].as_py() + y, 1.0)
+        for x, source, y in equal_stretches(words, np.flatnonzero(is_open), sources, length)
+    ]
+
+
+def _without_words(text: bytes, words: Words, number: int, spans: list[Span]) -> bytes:
     """Cut each span of words with the white space after it, or with that before it at the end of the text."""
     own = slice(words.offsets[number], words.offsets[number + 1])
     starts, stops = words.starts[own], [0, *words.stops[own].tolist()]

@@ -52,6 +52,40 @@ def test_a_passage_is_found_although_all_its_seeds_came_earlier_in_scraps(spark)
     assert passages_of(spark, *scraps, passage, passage) == [[]] * 8 + [[(7, 0, 60, 0)]]
 
 
+def test_a_passage_is_found_although_all_but_one_of_its_words_came_earlier(any_size):
+    texts, expected = [], []
+    for n in range(20):
+        passage = prose(n, 50)
+        quotes = [passage[:-1], passage[1:], passage, passage]
+        texts += [prose(100 + 4 * n + k, 20) + quote + prose(200 + 4 * n + k, 20) for k, quote in enumerate(quotes)]
+        expected += [[], [], [], [(4 * n + 2, 20, 70, 20)]]
+    assert passages_of(any_size, *texts) == expected
+
+
+def test_a_run_of_one_word_goes_whole_although_the_earlier_run_is_shorter(spark):
+    texts = [f"{text(n, 9)} {'echo ' * run}{text(10 + n, 9)}" for n, run in enumerate([49, 50, 333, 49])]
+    found = rows_of(find_repeated_passages(documents(spark, texts)), "doc_id", "n_removed_words")
+    assert found == [(0, 0), (1, 0), (2, 333), (3, 0)]
+
+
+def test_no_exact_repeat_is_left_in_texts_patched_from_scraps_and_periodic_runs(spark):
+    draw = random.Random(11)
+    stock = [prose(n, 150) for n in range(12)] + [prose(50 + n, n) * 150 for n in (1, 2, 3, 5, 9, 17)]
+    stock += [draw.choices("ab", [12, 1], k=150) for _ in range(4)]
+
+    def scrap() -> list[str]:
+        start = draw.randrange(80)
+        return draw.choice(stock)[start : start + draw.randint(30, 62)] + prose(draw.getrandbits(30), draw.randrange(3))
+
+    texts, first = [[word for _ in range(draw.randint(1, 4)) for word in scrap()] for _ in range(400)], {}
+    for number, (words, passages) in enumerate(zip(texts, passages_of(spark, *texts))):
+        removed = {place for _, start, stop, _ in passages for place in range(start, stop)}
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), number) < number:
+                assert removed.issuperset(range(at, at + 50)), (number, at)
+        assert all(source < number and words[x] == texts[source][y] for source, x, _, y in passages)
+
+
 def test_cuts_keep_own_text_and_its_layout(spark):
     shared, own = text(0, 60), text(1, 12).replace(" ", "  ")
     texts = [f"{shared}\n{shared}", f"Intro.\n{shared.title()}\n{own}\n{shared}\n", "echo " * 300, "echo " * 300]
