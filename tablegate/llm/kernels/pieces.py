@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from tablegate.llm.kernels.arrays import offsets_of
 
@@ -13,14 +13,21 @@ from tablegate.llm.kernels.arrays import offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 OTHER, LETTER, NUMBER, WHITE = range(4)
+SURROGATES = slice(0xD800, 0xE000)
+# These control characters are white space to Arrow, but not to the pattern.
+INFORMATION_SEPARATORS = slice(0x1C, 0x20)
 
 
 def character_classes() -> np.ndarray:
-    """The class of every code point."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(everything), OTHER, np.uint8)
-    for run in regex.finditer(r"(\p{L}+)|(\p{N}+)|(\s+)|[^\s\p{L}\p{N}]+", everything):
-        classes[run.start() : run.end()] = run.lastindex or OTHER
+    """The class of every code point, by Arrow's Unicode tables."""
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), SURROGATES)
+    data = points.tobytes().decode("utf-32-le").encode()
+    offsets = pa.py_buffer(_character_starts(data + b"\0").astype(np.int32))
+    characters = pa.StringArray.from_buffers(len(points), offsets, pa.py_buffer(data))
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, belongs in [(LETTER, pc.utf8_is_alpha), (NUMBER, pc.utf8_is_numeric), (WHITE, pc.utf8_is_space)]:
+        classes[points[belongs(characters).to_numpy(zero_copy_only=False)]] = kind
+    classes[INFORMATION_SEPARATORS] = OTHER
     return classes
 
 
@@ -47,6 +54,10 @@ def split_pieces(texts: Sequence[str], classes: np.ndarray) -> tuple[pa.BinaryAr
         opens[found + 1], opens[found + len(letters) + 1] = False, True
 
     data, starts = f"{joined}\0".encode(), np.flatnonzero(opens)
-    offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[starts].astype(np.int32)
+    offsets = _character_starts(data)[starts].astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     return pieces, np.diff(np.searchsorted(starts, bounds))
+
+
+def _character_starts(data: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)

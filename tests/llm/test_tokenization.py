@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablegate.llm.kernels import prefix_bpe
-from tablegate.llm.kernels.pieces import SPLIT_PATTERN, character_classes, split_pieces
+from tablegate.llm.kernels.pieces import LETTER, NUMBER, SPLIT_PATTERN, WHITE, character_classes, split_pieces
 from tablegate.llm.kernels.prefix_bpe import PrefixEncoder
 from tablegate.llm.length_histogram import length_histogram, length_quantiles, token_length_histogram, truncated_totals
 from tablegate.llm.queries import VOCABULARY, token_lengths, token_round_trip
@@ -61,11 +61,20 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(TRICKY | st.text(st.characters(exclude_categories=["Cn", "Cs"])))
+@given(TRICKY | st.text(st.characters(exclude_categories=["Cs"])))
 def test_encoding_matches_tiktoken(encoder, encode, body):
     assert ids_of(encoder, body) == encode(body)
 
 
+def test_every_code_point_has_the_class_that_tiktoken_gives_it():
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")]:
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        members = matcher.decode(matcher.encode_ordinary(everything))
+        assert (CLASSES == kind).nonzero()[0].tolist() == list(map(ord, members))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab ", max_size=30))
 def test_any_ranking_of_tokens_encodes_as_merging_does(merges, body):
