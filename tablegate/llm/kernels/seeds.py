@@ -8,11 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tablegate.llm.kernels.arrays import offsets_of, places_in_runs, run_starts, sliding_min, unroll
+from tablegate.llm.kernels.arrays import offsets_of, places_in_runs, ranges_within, run_starts, sliding_min, unroll
 from tablegate.llm.kernels.words import Words
 
 # The base of the polynomial hash. It is odd, and so has an inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
+WORDS_AT_ONCE = 1 << 17
 
 
 class Seeds(NamedTuple):
@@ -66,23 +67,23 @@ def stretches_of(words: Words, seeds: np.ndarray, length: int, window: int, stre
     return chosen[wanted], RangeHashes(words.hashes).of(starts[wanted], starts[wanted] + stretch)
 
 
-def equal_stretches(
-    target: np.ndarray, starts: np.ndarray, sources: list[np.ndarray], stretch: int
-) -> list[tuple[int, int, int]]:
+def equal_stretches(target: np.ndarray, starts: np.ndarray, sources: list[np.ndarray], stretch: int) -> list[list[int]]:
     """Enough of a text's stretches at ``starts`` to cover all those that a source has: start, source, start there."""
-    sizes = np.array([len(source) for source in sources])
-    source, place = unroll(np.maximum(sizes - stretch + 1, 0))
-    if not len(starts) or not len(source):
+    if not len(starts):
         return []
-    at = offsets_of(sizes)[source] + place
-    known, first = np.unique(RangeHashes(np.concatenate(sources)).of(at, at + stretch), return_index=True)
-    sought = RangeHashes(target).of(starts, starts + stretch)
-    slot = np.minimum(known.searchsorted(sought), len(known) - 1)
-    is_known = known[slot] == sought
-    starts, match = starts[is_known], first[slot[is_known]]
-    in_run = places_in_runs(starts - np.arange(len(starts)))
-    needed = (in_run % stretch == 0) | (np.diff(in_run, append=0) <= 0)
-    return list(zip(starts[needed].tolist(), source[match[needed]].tolist(), place[match[needed]].tolist()))
+    sought, kind = np.unique(RangeHashes(target).of(starts, starts + stretch), return_inverse=True)
+    found, sizes = np.full((len(sought), 2), -1), np.array([len(source) for source in sources])
+    for first, stop in ranges_within(sizes, WORDS_AT_ONCE):
+        source, place = unroll(np.maximum(sizes[first:stop] - stretch + 1, 0))
+        at = offsets_of(sizes[first:stop])[source] + place
+        offered = RangeHashes(np.concatenate(sources[first:stop])).of(at, at + stretch)
+        slot = np.minimum(sought.searchsorted(offered), len(sought) - 1)
+        hits = np.flatnonzero(sought[slot] == offered)
+        hits = hits[np.unique(slot[hits], return_index=True)[1]]
+        found[slot[hits]] = np.column_stack([first + source[hits], place[hits]])
+    matches = np.column_stack([starts, found[kind]])[found[kind, 0] >= 0]
+    in_run = places_in_runs(matches[:, 0] - np.arange(len(matches)))
+    return matches[(in_run % stretch == 0) | (np.diff(in_run, append=0) <= 0)].tolist()
 
 
 def _least_grams(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

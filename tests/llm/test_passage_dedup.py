@@ -1,8 +1,11 @@
 import random
+from unittest import mock
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tablegate.llm.kernels import seeds
 from tablegate.llm.kernels.chaining import collinear_chains
 from tablegate.llm.passage_dedup import cut_repeated_passages, find_repeated_passages
 from tablegate.sources.datasets import read_table
@@ -25,6 +28,18 @@ def test_first_chain_has_the_best_score_of_the_quadratic_recurrence(anchors):
     assert sorted(anchor for chain in chains for anchor in chain) == sorted(anchors)
 
 
+@given(st.lists(st.lists(st.integers(-1, 1), max_size=25), min_size=2, max_size=5))
+def test_equal_stretches_cover_all_that_any_source_has(texts):
+    target, *sources = texts
+    starts, arrays = np.arange(len(target) - 3), [np.array(words, np.int32) for words in texts]
+    with mock.patch.object(seeds, "WORDS_AT_ONCE", 20):
+        found = seeds.equal_stretches(arrays[0], starts, arrays[1:], 4)
+    known = [words[at : at + 4] for words in sources for at in range(len(words))]
+    assert all(target[x : x + 4] == sources[source][y : y + 4] for x, source, y in found)
+    expected = {x + step for x in starts if target[x : x + 4] in known for step in range(4)}
+    assert {x + step for x, _, _ in found for step in range(4)} == expected
+
+
 def test_fifty_words_are_a_passage_and_forty_nine_are_not(any_size):
     source = prose(0, 400)
     quotes = [prose(n, 30) + source[n : n + 49 + n % 2] + prose(100 + n, 30) for n in range(1, 41)]
