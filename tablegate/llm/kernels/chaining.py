@@ -1,7 +1,7 @@
 """Collinear chains and alignments, for finding what two texts have in common despite edits."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from tablegate.llm.kernels.alignment import Block, common_blocks
@@ -73,19 +73,34 @@ def collinear_chains(anchors: Iterable[Anchor], max_gap: int) -> Iterator[list[A
 
 
 def aligned_passages(
-    target: list[int], source: list[int], chain: list[Anchor], margin: int, min_identity: float
+    target: list[int], source: list[int], chain: list[Anchor], margin: int, min_identity: float, min_words: int
 ) -> Iterator[Passage]:
-    """The stretches along a chain, and a margin beyond it, in which two lists of words agree well enough."""
+    """The stretches along a chain, and a margin beyond it, in which two lists of words agree long and well enough."""
     (x, y), (last_x, last_y) = chain[0], chain[-1]
     # The words before the chain are aligned outwards from it, like those after it.
     backwards = common_blocks(target[max(x - margin, 0) : x][::-1], source[max(y - margin, 0) : y][::-1])
     blocks = [(x - back_x - size, y - back_y - size, size) for back_x, back_y, size in reversed(backwards)]
     for (x, y), (next_x, next_y) in pairwise([*chain, (last_x + margin, last_y + margin)]):
         blocks += common_blocks(target[x:next_x], source[y:next_y], x, y)
-    return _best_stretches(blocks, edit_cost=min_identity / (1 - min_identity))
+    unused = 0
+    for first, last, identity in _best_stretches(blocks, _edit_cost(min_identity)):
+        best = _passage(blocks[first], blocks[last], identity)
+        if best.stop - best.start >= min_words:
+            yield from _weaker_passages(blocks[unused:first], min_identity, min_words)
+            yield best
+            unused = last + 1
+    yield from _weaker_passages(blocks[unused:], min_identity, min_words)
 
 
-def _best_stretches(blocks: list[Block], edit_cost: float) -> Iterator[Passage]:
+def _edit_cost(min_identity: float) -> float:
+    return min_identity / (1 - min_identity)
+
+
+def _passage(first: Block, last: Block, identity: float) -> Passage:
+    return Passage(first[0], last[0] + last[2], first[1], identity)
+
+
+def _best_stretches(blocks: list[Block], edit_cost: float) -> Iterator[tuple[int, int, float]]:
     """Runs of blocks with a locally best score, where an equal word earns one. A positive score is identity enough."""
     first = 0
     while first < len(blocks):
@@ -99,5 +114,42 @@ def _best_stretches(blocks: list[Block], edit_cost: float) -> Iterator[Passage]:
             matches += next_size
             if matches - edit_cost * edits > best:
                 best, last, identity = matches - edit_cost * edits, following, matches / (matches + edits)
-        yield Passage(blocks[first][0], blocks[last][0] + blocks[last][2], blocks[first][1], identity)
+        yield first, last, identity
         first = last + 1
+
+
+def _weaker_passages(blocks: list[Block], min_identity: float, min_words: int) -> Iterator[Passage]:
+    """The passages that are long enough only with ends that lower their score, the best first.
+
+    An end has at least as many equal words as edits part it from the rest, so stray matches do not pad a short quote.
+    """
+    runs = _joined(blocks)
+    gaps = [max(next_x - x, next_y - y) - size for (x, y, size), (next_x, next_y, _) in pairwise(runs)]
+    equal, edited = [0, *accumulate(size for _, _, size in runs)], [0, *accumulate(gaps)]
+    found, taken = [], set()
+    for first, gap in enumerate(gaps):
+        if runs[first][2] < gap:
+            continue
+        for last in range(first + 1, len(runs)):
+            if gaps[last - 1] > MAX_EDIT_RUN or runs[last][0] - runs[first][0] > 2 * min_words:
+                break
+            matches, edits = equal[last + 1] - equal[first], edited[last] - edited[first]
+            passage = _passage(runs[first], runs[last], matches / (matches + edits))
+            is_passage = passage.stop - passage.start >= min_words and passage.identity >= min_identity
+            if is_passage and runs[last][2] >= gaps[last - 1]:
+                found.append((matches - _edit_cost(min_identity) * edits, first, last, passage))
+    for _, first, last, passage in sorted(found, reverse=True):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            yield passage
+
+
+def _joined(blocks: list[Block]) -> list[Block]:
+    """The blocks, with those that touch in both texts made one."""
+    runs: list[Block] = []
+    for x, y, size in blocks:
+        if runs and x - runs[-1][0] == y - runs[-1][1] == runs[-1][2]:
+            runs[-1] = (*runs[-1][:2], runs[-1][2] + size)
+        else:
+            runs.append((x, y, size))
+    return runs

@@ -7,7 +7,7 @@ This is seed, chain and align, as in mapping DNA reads, with words for bases:
    anchors grow with the corpus and not with the pairs of documents that share a seed.
 3. Where the occurrences of a context differ in the words around it, the first may be a mere scrap of what later
    ones share. There, every stretch of a passage's least length is joined to its own first occurrence.
-4. The anchors between two documents are chained. A chain too short for a passage ends there.
+4. The anchors between two documents are chained. Any two in line are followed up, and so is one in context.
 5. Only then are words fetched: those around each chain, which are aligned to find the passage's true extent.
    An alignment uses each of these words once, so any further exact repeats of them are looked up.
 
@@ -49,21 +49,17 @@ class Matching:
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 6
-    window: int = 16
+    window: int = 8
 
     def __post_init__(self):
-        if not 0 < self.min_identity < 1 or min(self.seed_words, self.window) < 1 or self.min_reach < 0:
+        two_windows = self.seed_words + 2 * (self.window - 1)
+        if not 0 < self.min_identity < 1 or min(self.seed_words, self.window) < 1 or self.min_words < two_windows:
             raise ValueError("min_identity must lie between 0 and 1, and a passage must hold two windows of seeds")
 
-    @property
-    def min_reach(self) -> int:
-        """The least distance between the first and last seed of a passage without edits."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
-
     @property
     def margin(self) -> int:
         """How far beyond its chain a passage is followed."""
-        return self.min_words + self.window
+        return self.min_words + 2 * self.window
 
 
 def find_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -130,11 +126,8 @@ def _chains(texts: DataFrame, matching: Matching) -> DataFrame:
         anchors.where(F.col("source_doc") < F.col("doc"))
         .repartition(*KEY)
         .groupBy(*KEY, *SOURCE)
-        .agg(
-            F.collect_set(F.struct("place", "y", "in_context")).alias("anchors"),
-            ((F.max("in_context") == 1) | (F.max("place") - F.min("place") >= matching.min_reach)).alias("hopeful"),
-        )
-        .where("hopeful")
+        .agg(F.collect_set(F.struct("place", "y", "in_context")).alias("anchors"))
+        .where((F.size("anchors") > 1) | F.array_contains("anchors.in_context", 1))
         .select(*KEY, *SOURCE, "anchors.place", "anchors.y", "anchors.in_context")
     )
     schema = f"{KEY_SCHEMA}, source_doc bigint, source_version int, xs array<int>, ys array<int>"
@@ -147,7 +140,7 @@ def _shared_seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     schema = f"{KEY_SCHEMA}, place int, seed bigint, context int, extent int, repeat int"
     seeds = materialize(texts.mapInArrow(partial(_seeds, matching=matching), schema))
     common = seeds.groupBy("seed").agg((F.min("doc") < F.max("doc")).alias("is_shared")).where("is_shared")
-    return spread_join(seeds, common.select("seed"), ["seed"])
+    return spread_join(seeds, materialize(common.select("seed")), ["seed"])
 
 
 @stored
@@ -206,7 +199,7 @@ def _chain(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa
             anchors = list(zip(places, source_places))
             long_matches = set(compress(anchors, in_context))
             for chain in collinear_chains(set(anchors), 2 * matching.margin):
-                if chain[-1][0] - chain[0][0] >= matching.min_reach or not long_matches.isdisjoint(chain):
+                if len(chain) > 1 or not long_matches.isdisjoint(chain):
                     pair.append(number)
                     xs.append([x for x, _ in chain])
                     ys.append([y for _, y in chain])
@@ -256,9 +249,8 @@ def _align(words: list[int], chain: pa.StructScalar, matching: Matching) -> Iter
     xs, ys, source = (chain[name].values.to_numpy().tolist() for name in ("xs", "ys", "words"))
     origin = chain["origin"].as_py()
     anchors = [(x, y - origin) for x, y in zip(xs, ys)]
-    for found in aligned_passages(words, source, anchors, matching.margin, matching.min_identity):
-        if found.stop - found.start >= matching.min_words:
-            yield chain["source_id"].as_py(), found.start, found.stop, origin + found.source_start, found.identity
+    for found in aligned_passages(words, source, anchors, matching.margin, matching.min_identity, matching.min_words):
+        yield chain["source_id"].as_py(), found.start, found.stop, origin + found.source_start, found.identity
 
 
 def _further_repeats(words: np.ndarray, chains: list[pa.StructScalar], spans: list[Span], length: int) -> list[tuple]:

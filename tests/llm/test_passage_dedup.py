@@ -61,6 +61,20 @@ def test_most_passages_with_a_word_in_twenty_changed_are_found(spark):
     assert sum(stop - start for passages in found for _, start, stop, _ in passages) > 0.95 * 50 * 120
 
 
+def test_short_passages_are_found_although_edits_leave_seeds_in_one_part_only(spark):
+    # The edits are made up for the test. Only the first 21 words hold six unchanged ones in a row.
+    sources = [prose(n, 56) for n in range(30)]
+    found = passages_of(spark, *sources, *(replaced(words, *range(21, 52, 5)) for words in sources))
+    assert [[(source, start) for source, start, _, _ in copy] for copy in found[30:]] == [[(n, 0)] for n in range(30)]
+
+
+def test_fifty_words_are_a_passage_with_ten_edits_and_not_with_eleven(spark):
+    # The edits are made up for the test, and crowd at both ends.
+    first, second, edits = prose(0, 50), prose(1, 50), (1, 3, 5, 7, 9, 40, 42, 44, 46, 48)
+    found = passages_of(spark, first, second, replaced(first, *edits), replaced(second, 11, *edits))
+    assert found == [[], [], [(0, 0, 50, 0)], []]
+
+
 def test_a_passage_is_found_although_all_its_seeds_came_earlier_in_scraps(spark):
     passage = prose(0, 60)
     scraps = [passage[start : start + 30] for start in range(0, 31, 5)]
