@@ -67,6 +67,13 @@ def stretches_of(words: Words, seeds: np.ndarray, length: int, window: int, stre
     return chosen[wanted], RangeHashes(words.hashes).of(starts[wanted], starts[wanted] + stretch)
 
 
+def pairs_apart(places: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of any two of some sorted places that lie from ``least`` to ``most`` apart."""
+    first = places.searchsorted(places + least)
+    near, step = unroll(places.searchsorted(places + most, "right") - first)
+    return near, first[near] + step
+
+
 def equal_stretches(target: np.ndarray, starts: np.ndarray, sources: list[np.ndarray], stretch: int) -> list[list[int]]:
     """Enough of a text's stretches at ``starts`` to cover all those that a source has: start, source, start there."""
     if not len(starts):

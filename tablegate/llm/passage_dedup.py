@@ -7,11 +7,14 @@ This is seed, chain and align, as in mapping DNA reads, with words for bases:
    anchors grow with the corpus and not with the pairs of documents that share a seed.
 3. Where the occurrences of a context differ in the words around it, the first may be a mere scrap of what later
    ones share. There, every stretch of a passage's least length is joined to its own first occurrence.
-4. The anchors between two documents are chained. Any two in line are followed up, and so is one in context.
-5. Only then are words fetched: those around each chain, which are aligned to find the passage's true extent.
+4. Edits break contexts and stretches, and leave single seeds pointing to scraps. So pairs of seeds that lie
+   some way apart are joined to their first occurrence too, whatever stands between them.
+5. The anchors between two documents are chained. Any two in line are followed up, and so is one in context.
+6. Only then are words fetched: those around each chain, which are aligned to find the passage's true extent.
    An alignment uses each of these words once, so any further exact repeats of them are looked up.
 
-So no exact repeat is missed. An edited passage is found if enough of its seeds survive the edits.
+So no exact repeat is missed. An edited passage is aligned with its source if two of its seeds survive the edits
+and came first in that source, each by itself or as a pair.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,11 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.corpus import KEY, KEY_SCHEMA, doc_id, join_findings, key_columns, keyed_texts, stored, with_shard
-from tablegate.llm.kernels.arrays import list_parts, slices, with_columns
+from tablegate.llm.kernels.arrays import list_parts, ranges_within, release_memory, slices, with_columns
 from tablegate.llm.kernels.chaining import aligned_passages, collinear_chains
-from tablegate.llm.kernels.seeds import equal_stretches, find_seeds, stretches_of
+from tablegate.llm.kernels.seeds import equal_stretches, find_seeds, pairs_apart, stretches_of
 from tablegate.llm.kernels.spans import Span, cut_out, merged
-from tablegate.llm.kernels.words import Words, split_words
+from tablegate.llm.kernels.words import Words, mix, split_words
 from tablegate.operators.joins import spread_join
 from tablegate.sources.workspace import materialize
 
@@ -37,6 +40,7 @@ SOURCE = ["source_doc", "source_version"]
 PLACES = pa.list_(pa.int32())
 PASSAGE_FIELDS = {"source_id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "source_start": pa.int64()}
 PASSAGES = pa.list_(pa.struct({**PASSAGE_FIELDS, "identity": pa.float64()}))
+SEEDS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,11 @@ class Matching:
         if not 0 < self.min_identity < 1 or min(self.seed_words, self.window) < 1 or self.min_words < two_windows:
             raise ValueError("min_identity must lie between 0 and 1, and a passage must hold two windows of seeds")
 
+    @property
+    def pair_gaps(self) -> tuple[int, int]:
+        """How far apart paired seeds lie: beyond a usual line, and up to more than any scrap of a passage can hold."""
+        return 3 * self.min_words // 10, self.min_words + self.window
+
     @property
     def margin(self) -> int:
         """How far beyond its chain a passage is followed."""
@@ -119,9 +128,11 @@ def _chains_to_align(texts: DataFrame, matching: Matching, words_per_task: int =
 def _chains(texts: DataFrame, matching: Matching) -> DataFrame:
     """A row per chain: the two documents, and the anchors' places ``xs`` in the later and ``ys`` in the earlier."""
     shared = _shared_seeds(texts, matching)
-    in_context = F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context", "repeat"))
-    keys = shared.select(*KEY, "place", F.posexplode(F.array("seed", in_context)).alias("in_context", "key")).dropna()
-    anchors = _with_first(keys).unionByName(_contested_anchors(texts, shared, matching))
+    single = materialize(_with_first(shared.select(*KEY, "place", F.col("seed").alias("key"))))
+    contexts = shared.dropna().select(*KEY, "place", F.xxhash64("seed", "context", "repeat").alias("key"))
+    exact = materialize(_with_first(contexts)).unionByName(_contested_anchors(texts, shared, matching))
+    loose = single.unionByName(_paired_anchors(single, matching))
+    anchors = exact.withColumn("in_context", F.lit(1)).unionByName(loose.withColumn("in_context", F.lit(0)))
     pairs = (
         anchors.where(F.col("source_doc") < F.col("doc"))
         .repartition(*KEY)
@@ -160,7 +171,25 @@ def _contested_anchors(texts: DataFrame, seeds: DataFrame, matching: Matching) -
     requested = join_findings(texts, requests, "inner")
     stretches = requested.mapInArrow(partial(_stretches, matching=matching), f"{KEY_SCHEMA}, place int, key bigint")
     anchors = alike.unionByName(_with_first(materialize(stretches))).where(F.col("source_doc") < F.col("doc"))
-    return anchors.distinct().withColumn("in_context", F.lit(1))
+    return anchors.distinct()
+
+
+@stored
+def _paired_anchors(single: DataFrame, matching: Matching) -> DataFrame:
+    """From the anchors of single seeds, those of both seeds of each pair to where the two first stood together.
+
+    A seed has a bounded number of partners, so the pairs grow with the corpus and no faster.
+    """
+    seed = F.struct("place", F.xxhash64(*SOURCE).alias("source"), "y")
+    per_text = single.repartition(*KEY).groupBy(*KEY).agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
+    schema = f"{KEY_SCHEMA}, near int, far int, key bigint"
+    pairs = materialize(per_text.mapInArrow(partial(_seed_pairs, matching=matching), schema))
+    # Both places travel as one number.
+    packed = F.shiftleft(F.col("near").cast("long"), 32) + F.col("far")
+    found = _with_first(pairs.select(*KEY, packed.alias("place"), "key")).where(F.col("source_doc") < F.col("doc"))
+    near = F.struct(*(F.shiftright(name, 32).cast("int").alias(name) for name in ("place", "y")))
+    far = F.struct(*((F.col(name) % (1 << 32)).cast("int").alias(name) for name in ("place", "y")))
+    return materialize(found).select(*KEY, *SOURCE, F.inline(F.array(near, far))).distinct()
 
 
 def _with_first(occurrences: DataFrame) -> DataFrame:
@@ -177,6 +206,25 @@ def _seeds(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa
         yield with_columns(located, seed=seed, context=pa.array(context), extent=pa.array(extent), repeat=repeat)
 
 
+def _seed_pairs(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    least, most = matching.pair_gaps
+    for batch in batches:
+        sizes = batch["seeds"].value_lengths().to_numpy()
+        for start, stop in ranges_within(sizes, SEEDS_AT_ONCE):
+            place, source, y = (field.to_numpy() for field in batch["seeds"][start:stop].flatten().flatten())
+            text = np.repeat(np.arange(start, stop), sizes[start:stop])
+            near, far = pairs_apart((text << 32) + place, least, most)
+            # Two seeds that each came first as part of this very pair are anchored to it already.
+            gap = y[far] - y[near]
+            is_open = (source[near] != source[far]) | (gap < least) | (gap > most)
+            near, far = near[is_open], far[is_open]
+            # A seed is known by where it came first.
+            seed = mix((source + y).view(np.uint64))
+            key = (mix(seed[near]) + seed[far]).view(np.int64)
+            yield with_columns(batch.select(KEY).take(text[near]), near=place[near], far=place[far], key=key)
+    release_memory()
+
+
 def _stretches(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, (offsets, places) = split_words(batch["text"].to_pylist()), list_parts(batch["places"])

@@ -2,6 +2,7 @@ import random
 from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -81,6 +82,15 @@ def test_a_passage_is_found_although_all_its_seeds_came_earlier_in_scraps(spark)
     assert passages_of(spark, *scraps, passage, passage) == [[]] * 8 + [[(7, 0, 60, 0)]]
 
 
+@pytest.mark.parametrize("edit", [["other"], ["two", "others"], []], ids=["replaced", "inserted", "deleted"])
+def test_an_edited_copy_is_found_although_all_its_seeds_came_earlier_in_scraps(spark, edit):
+    passage = prose(0, 60)
+    scraps = [passage[start : start + 30] for start in range(0, 31, 5)]
+    # The edit is made up for the test, and lies in every seed's context.
+    copy = passage[:30] + edit + passage[31:]
+    assert passages_of(spark, *scraps, passage, copy) == [[]] * 8 + [[(7, 0, len(copy), 0)]]
+
+
 def test_a_passage_is_found_although_all_but_one_of_its_words_came_earlier(any_size):
     texts, expected = [], []
     for n in range(20):
