@@ -5,6 +5,7 @@ filter of the benchmark's seeds lets the scan of the corpus drop nearly all of i
 joined with the benchmark's, and the words around each hit are compared.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,8 @@ from tablegate.llm.kernels.words import AT_PUNCTUATION, Words, split_words
 from tablegate.operators.joins import spread_join
 from tablegate.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The filter has at most this many 64-bit cells, which is 32 MiB. A benchmark that crowds it only lets more through.
 MAX_FILTER_CELLS = 1 << 22
 CELLS_PER_SEED = 8
@@ -34,8 +37,8 @@ HIT_SCHEMA = "place bigint, seed bigint, around array<int>"
 class Overlap:
     """An overlap is ``words`` consecutive words of an item, of which up to ``substitutions`` are replaced.
 
-    An item with fewer words overlaps only if it appears whole and unchanged, and one with fewer than
-    ``min_item_words`` is too short to prove anything. A mask hashes the places marked ``#``. Masks are
+    An item with fewer words overlaps if it appears whole, with one of these substitutions at most. One with
+    fewer than ``min_item_words`` is too short to prove anything. A mask hashes the places marked ``#``. Masks are
     refused unless one of them is sure to hit every overlap.
     """
 
@@ -56,6 +59,19 @@ class Overlap:
     def places(self) -> list[np.ndarray]:
         return [np.flatnonzero([mark == "#" for mark in mask.strip("-")]) for mask in self.masks]
 
+    @property
+    def short_substitutions(self) -> int:
+        """How many words of an item shorter than ``words`` may be replaced. It is never all of them."""
+        return min(self.substitutions, self.min_item_words - 1, 1)
+
+    @property
+    def short_places(self) -> list[np.ndarray]:
+        """Further masks for the short items. Each skips every fourth word, so one of them skips the replaced one."""
+        if not self.short_substitutions:
+            return []
+        kept = (np.flatnonzero(np.arange(self.min_item_words) % 4 != skipped) for skipped in range(4))
+        return [np.array(mask) for mask in sorted({tuple(places - places[0]) for places in kept})]
+
     @property
     def shortest_mask(self) -> int:
         return min(len(mask.strip("-")) for mask in self.masks)
@@ -63,7 +79,7 @@ class Overlap:
     @property
     def lead(self) -> int:
         """How many words before a hit its overlap can start."""
-        return self.words - self.shortest_mask
+        return self.words - min(int(places[-1]) + 1 for places in self.places + self.short_places)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -73,7 +89,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     without ASCII punctuation. A null or empty text, on either side, overlaps nothing, and long texts are
     searched whole. Ids are only carried along: repeated rows come out alike, and an item with a null id
     contaminates without being listed. Other columns are ignored. No documents give no rows, and an empty
-    benchmark contaminates nothing.
+    benchmark contaminates nothing. A warning counts the items too short to be searched, and
+    :func:`unsearched_items` lists them.
     """
     return _contamination(keyed_texts(docs), benchmark, overlap).drop(*KEY)
 
@@ -83,14 +100,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return without(docs, _contamination(keyed_texts(docs), benchmark, overlap).where("contaminated"))
 
 
+def unsearched_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items too short to be searched, null and empty ones among them."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_bytes())
+    sizes = items.mapInArrow(_item_sizes, "item_id bigint, n_words bigint")
+    return sizes.where(F.col("n_words") < overlap.min_item_words)
+
+
 @stored
 def _contamination(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes())
+    if count := unsearched_items(benchmark, overlap).count():
+        log.warning("%d benchmark items have fewer than %d words and are not searched", count, overlap.min_item_words)
     schema = f"item_id bigint, item_words bigint, {HIT_SCHEMA}, bits bigint"
     seeds = materialize(items.mapInArrow(partial(_item_seeds, overlap=overlap), schema))
     bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+    has_short_items = not seeds.where(F.col("item_words") < overlap.words).isEmpty()
+    masks = overlap.places + (overlap.short_places if has_short_items else [])
     schema = f"doc_id bigint, {KEY_SCHEMA}, hits array<struct<{HIT_SCHEMA}>>"
-    scanned = materialize(texts.mapInArrow(partial(_scan, overlap=overlap, bloom=bloom), schema))
+    scanned = materialize(texts.mapInArrow(partial(_scan, overlap=overlap, masks=masks, bloom=bloom), schema))
 
     hits = scanned.select(*KEY, F.inline("hits"))
     quoted = seeds.select("seed", "item_id", "item_words", F.col("around").alias("quoted"))
@@ -108,7 +136,7 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Per document with an overlap around some hit, the ``item_ids`` and the ``covered`` words."""
     is_whole_item = F.col("item_words") < overlap.words
     width = F.least("item_words", F.lit(overlap.words)).cast("int")
-    allowed = F.when(is_whole_item, 0).otherwise(overlap.substitutions)
+    allowed = F.when(is_whole_item, overlap.short_substitutions).otherwise(overlap.substitutions)
     # Beyond either text a word is null, and costs more than any overlap allows.
     costs = F.zip_with("around", "quoted", lambda own, item: F.coalesce((own != item).cast("int"), allowed + 1))
     starts = F.filter(
@@ -149,10 +177,12 @@ def _words(batch: pa.RecordBatch) -> Words:
     return split_words(lowered, AT_PUNCTUATION)
 
 
-def _hits(words: Words, overlap: Overlap, cells: np.ndarray | None = None) -> tuple[np.ndarray, dict]:
+def _hits(
+    words: Words, overlap: Overlap, masks: list[np.ndarray], cells: np.ndarray | None = None
+) -> tuple[np.ndarray, dict]:
     """The text of each seed that passes the filter, in order, and its place, its hash and the words around it."""
     starts, seeds = [], []
-    for places in overlap.places:
+    for places in masks:
         at, hashes = words.grams(places)
         passing = slice(None) if cells is None else _passing(hashes.view(np.int64), cells)
         starts.append(at[passing])
@@ -170,13 +200,24 @@ def _hits(words: Words, overlap: Overlap, cells: np.ndarray | None = None) -> tu
 def _item_seeds(batches: Iterable[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = _words(batch)
-        item, seeds = _hits(words, overlap)
-        ids, size, bits = batch.select(["item_id"]).take(item), words.counts[item], _bits(seeds["seed"])
-        yield with_columns(ids, item_words=size, **seeds, bits=bits).filter(size >= overlap.min_item_words)
+        searched = words.counts >= overlap.min_item_words
+        short = searched & (words.counts < overlap.words)
+        for masks, wanted in (overlap.places, searched), (overlap.short_places, short):
+            if masks and wanted.any():
+                item, seeds = _hits(words, overlap, masks)
+                ids, size, bits = batch.select(["item_id"]).take(item), words.counts[item], _bits(seeds["seed"])
+                yield with_columns(ids, item_words=size, **seeds, bits=bits).filter(wanted[item])
+
+
+def _item_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        yield with_columns(batch.select(["item_id"]), n_words=_words(batch).counts)
 
 
-def _scan(batches: Iterable[pa.RecordBatch], overlap: Overlap, bloom: Broadcast) -> Iterator[pa.RecordBatch]:
+def _scan(
+    batches: Iterable[pa.RecordBatch], overlap: Overlap, masks: list[np.ndarray], bloom: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        text, hits = _hits(_words(batch), overlap, bloom.value)
+        text, hits = _hits(_words(batch), overlap, masks, bloom.value)
         per_text = list_array(np.searchsorted(text, np.arange(len(batch) + 1)), pa.record_batch(hits).to_struct_array())
         yield with_columns(batch.drop_columns("text"), hits=per_text)

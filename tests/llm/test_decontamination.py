@@ -17,7 +17,7 @@ def benchmark(spark, *items: tuple):
 def by_brute_force(words: list[str], items: list[list[str]]) -> tuple:
     found, covered = set(), set()
     for number, item in enumerate(items):
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
         for at in range(len(words) - width + 1):
             for start in range(len(item) - width + 1):
                 if width >= 8 and sum(a != b for a, b in zip(words[at : at + width], item[start:])) <= allowed:
@@ -48,6 +48,22 @@ def test_any_two_replaced_words_are_tolerated_and_three_are_not(spark):
     assert rows_of(found.where("contaminated"), "doc_id") == [(number,) for number in range(78)]
 
 
+def test_any_one_replaced_word_of_a_short_item_is_tolerated_and_two_are_not(spark):
+    items = [prose(size, size) for size in range(8, 13)]
+    # The replaced words are made up for the test.
+    edits = [(item, places) for count in (1, 2) for item in items for places in combinations(range(len(item)), count)]
+    docs = documents(spark, [" ".join(replaced(item, *places)) for item, places in edits])
+    found = find_contamination(docs, benchmark(spark, *enumerate(map(" ".join, items))))
+    assert rows_of(found.where("contaminated"), "doc_id") == [(number,) for number in range(50)]
+
+
+def test_items_too_short_to_be_searched_are_reported(spark, caplog):
+    items = benchmark(spark, (1, text(1, 7)), (2, text(2, 8)), (3, None))
+    find_contamination(documents(spark, ["clean"]), items)
+    assert "2 benchmark items have fewer than 8 words" in caplog.text
+    assert rows_of(decontamination.unsearched_items(items)) == [(1, 7), (3, 0)]
+
+
 def test_masks_that_could_miss_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(masks=("#######",))
