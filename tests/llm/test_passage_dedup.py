@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablegate.llm.kernels import seeds
+from tablegate.llm import passage_dedup
+from tablegate.llm.corpus import BATCH_LIMIT
+from tablegate.llm.kernels import chaining, seeds
 from tablegate.llm.kernels.chaining import collinear_chains
 from tablegate.llm.passage_dedup import cut_repeated_passages, find_repeated_passages
 from tablegate.sources.datasets import read_table
@@ -41,6 +43,53 @@ def test_equal_stretches_cover_all_that_any_source_has(texts):
     assert {x + step for x, _, _ in found for step in range(4)} == expected
 
 
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 11)), min_size=1, max_size=60), st.integers(1, 20))
+def test_passages_are_those_of_aligning_in_full_from_each_anchor_to_the_next(steps, spacing):
+    target, source, anchors = [], [], []
+    for word, edit in steps:
+        anchors += [(len(target), len(source))] * (edit < 9)
+        target += {9: [-1], 10: [], 11: [-1, word]}.get(edit, [word])
+        source.append(word)
+
+    def in_full(target, source, anchors):
+        pieces = ((target[x:a], source[y:b], x, y) for (x, y), (a, b) in zip(anchors, anchors[1:]))
+        return [block for piece in pieces for block in chaining.common_blocks(*piece)]
+
+    arguments = target, source, anchors[::spacing] or [(0, 0)], 12, 0.8, 10
+    with mock.patch.multiple(chaining, FEW_ANCHORS=0, _blocks_along=in_full):
+        expected = list(chaining.aligned_passages(*arguments))
+    assert list(chaining.aligned_passages(*arguments)) == expected
+
+
+def test_only_the_ends_of_an_unedited_passage_need_aligning():
+    words, anchors = list(range(1000)), [(at, at) for at in range(10, 990, 5)]
+    with mock.patch.object(chaining, "common_blocks", wraps=chaining.common_blocks) as aligned:
+        assert list(chaining.aligned_passages(words, words, anchors, 66, 0.8, 50)) == [(0, 1000, 0, 1.0)]
+    assert aligned.call_count <= 2
+
+
+def test_texts_that_repeat_a_line_look_up_fewer_keys_than_they_have_words(spark):
+    refrain, with_first, counts = prose(0, 12) * 200, passage_dedup._with_first, []
+
+    def counting(rows):
+        counts.append(rows.count())
+        return with_first(rows)
+
+    with mock.patch.object(passage_dedup, "_with_first", counting):
+        found = find_repeated_passages(documents(spark, [" ".join(refrain)] * 2))
+    assert rows_of(found, "doc_id", "n_removed_words") == [(0, 0), (1, len(refrain))]
+    assert sum(counts) < 2 * len(refrain)
+
+
+def test_seeds_meet_across_many_stripes_and_the_batch_limit_is_put_back(spark):
+    session, passage = spark.newSession(), prose(0, 60)
+    session.conf.set(BATCH_LIMIT, "4096")
+    with mock.patch.object(passage_dedup, "STRIPE_BYTES", 50):
+        found = passages_of(session, *[passage] * 40)
+    assert found == [[]] + [[(0, 0, 60, 0)]] * 39
+    assert session.conf.get(BATCH_LIMIT) == "4096"
+
+
 def test_fifty_words_are_a_passage_and_forty_nine_are_not(any_size):
     source = prose(0, 400)
     quotes = [prose(n, 30) + source[n : n + 49 + n % 2] + prose(100 + n, 30) for n in range(1, 41)]
