diff_listings: compare a watch's listings in one shuffle

Symptom: diff_listings shuffled 44 MB to compare 2.5 MB of polls.
Evidence: Finding each listing's successor and joining it back moved 18 MB; sending every key to two listings then moved 735,744 rows and 26 MB more.
Fix: Shuffle the polls once by watch and compare neighbouring listings with windows. Watches of over 50,000 rows keep the join, so they stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 309 -> 178 s, shuffle 0.53 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 256 -> 168 MB; at 6 GB of input CPU 697 -> 331 s, shuffle 3.28 -> 0.43 GB, spill 0.12 -> 0.00 GB, read 0.68 -> 0.25 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 990 -> 604 MB; with hot keys, at 1 GB of input CPU 314 -> 251 s, shuffle 0.54 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 256 -> 168 MB.

@@ -2,23 +2,27 @@
 
 ``polls`` has a row per listed key: ``watch_id``, ``polled_at`` and ``object_key``. The rows of one
 watch and instant are a listing, and an empty listing is one row with a null key. Listings are
-compared key by key in a shuffle, so none is ever gathered in one place.
+compared key by key in a shuffle, and a large one is never gathered in one place.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions import settings
 from tablegate.functions.status import PENDING, success_or_error
 from tablegate.functions.times import instant, plus_seconds
-from tablegate.functions.values import or_zero
+from tablegate.functions.values import is_true, or_zero
 from tablegate.operators.joins import attach, narrowed, spread_join
 from tablegate.operators.ordering import look_ahead, look_back
+from tablegate.sources.workspace import can_broadcast, is_small, materialize
 
 LISTING = ["watch_id", "polled_at"]
 
+# The most rows of one watch that go to a single task, which is a few megabytes.
+MAX_GATHERED_ROWS = 50_000
+
 
 def before_polling() -> Column:
     """The time given to the keys that a watch knew before its first poll."""
@@ -27,7 +31,7 @@ def before_polling() -> Column:
 
 def diff_listings(polls: DataFrame) -> DataFrame:
     """The keys added and deleted at each listing. A watch's first listing adds all of its keys."""
-    changed = _key_history(polls).where(F.col("listed") != F.col("listed_before"))
+    changed = _history_by_watch_size(polls).where(F.col("listed") != F.col("listed_before"))
     change = F.when(F.col("listed"), "added").otherwise("deleted")
     return changed.select(*LISTING, "object_key", change.alias("change"))
 
@@ -115,6 +119,45 @@ def _key_history(polls: DataFrame) -> DataFrame:
     )
 
 
+def _history_by_watch_size(polls: DataFrame) -> DataFrame:
+    """:func:`_key_history`, whose many shuffles are spent only on the watches that are too large for one task."""
+    if is_small(polls):
+        return _key_history(polls)
+    polls = polls.select(*LISTING, "object_key").dropna(subset=LISTING)
+    sizes = polls.groupBy("watch_id").count()
+    large = materialize(sizes.where(F.col("count") > MAX_GATHERED_ROWS).select("watch_id"))
+    if not can_broadcast(large):
+        # Telling the two kinds apart would cost more shuffles than it saves.
+        return _key_history(polls)
+    gathered = _gathered_history(polls.join(large, "watch_id", "left_anti"))
+    return gathered.unionByName(_key_history(polls.join(large, "watch_id", "left_semi")))
+
+
+def _gathered_history(polls: DataFrame) -> DataFrame:
+    """:func:`_key_history` in a single shuffle, which sends each watch to one task."""
+    now, next_at = F.col("polled_at"), F.col("next_at")
+    newest_first = Window.partitionBy("watch_id").orderBy(F.unix_micros(now).desc())
+    later_listings = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    sightings = Window.partitionBy("watch_id", "object_key").orderBy(now)
+    linked = polls.withColumn("next_at", F.min(now).over(later_listings)).withColumns(
+        {
+            "is_repeat": is_true(F.lag(now).over(sightings) == now),
+            "continues": is_true(F.lag(next_at).over(sightings) == now),
+            "is_continued": is_true(F.lead(now).over(sightings) <= next_at),
+        }
+    )
+    # A key has a row at its own listing (step 0), and at the next one if that lacks it (step 1).
+    times = F.array(F.when(~F.col("is_repeat"), now), F.when(~F.col("is_continued"), next_at))
+    sent = linked.select("watch_id", "object_key", "continues", F.posexplode(times).alias("step", "polled_at"))
+    is_key, is_own = F.col("object_key").isNotNull(), F.col("step") == 0
+    return sent.where(now.isNotNull()).select(
+        *LISTING,
+        "object_key",
+        (is_key & is_own).alias("listed"),
+        (is_key & (~is_own | F.col("continues"))).alias("listed_before"),
+    )
+
+
 def _set_changes(polls: DataFrame) -> DataFrame:
     listed, before = F.col("listed"), F.col("listed_before")
     return (

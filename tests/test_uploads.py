@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablegate.operators.listings import keys_unchanged
+from tablegate.operators.listings import diff_listings, keys_unchanged
 from tablegate.operators.sessions import upload_sessions
-from tests.helpers import at, listings, objects, rows_of, table, watches
+from tablegate.sources.datasets import SCHEMAS
+from tests.helpers import at, frame, listings, objects, rows_of, shuffled_rows, table, watches
 
 
 def replay_one_by_one(watch, history, by_set):
@@ -51,6 +54,40 @@ def test_a_swap_is_quiet_by_count_and_a_deletion_by_set(spark):
     assert rows_of(keys_unchanged(asked, polls, by_set=True), "reason") == [("deleted",)]
 
 
+def test_diff_shuffles_each_polled_key_once(cluster_like):
+    polls = [(watch_id, at(second), key) for watch_id in range(50) for second in range(10) for key in "abcd"]
+    changes = diff_listings(frame(cluster_like, SCHEMAS["listing_polls"], *polls))
+    assert shuffled_rows(changes) == len(polls)
+    assert rows_of(changes) == [(watch_id, at(0), key, "added") for watch_id in range(50) for key in "abcd"]
+
+
+def test_diff_spreads_a_large_watch_over_many_tasks(cluster_like, monkeypatch):
+    monkeypatch.setattr("tablegate.operators.listings.MAX_GATHERED_ROWS", 100)
+    cluster_like.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    polls = frame(cluster_like, SCHEMAS["listing_polls"], *((1, at(0), str(n)) for n in range(1000)))
+    tasks = Counter(rows_of(diff_listings(polls).select(F.spark_partition_id())))
+    assert tasks.total() == 1000 and max(tasks.values()) < 200
+
+
+@pytest.mark.parametrize("gathered_rows", [0, 25, 1000], ids=["none gathered", "some gathered", "all gathered"])
+def test_diff_agrees_with_set_differences_despite_repeats_and_nulls(cluster_like, monkeypatch, gathered_rows):
+    monkeypatch.setattr("tablegate.operators.listings.MAX_GATHERED_ROWS", gathered_rows)
+    rng = random.Random(5)
+    polls, expected = [(None, at(0), "a"), (None, at(1), "b"), (1, None, "z"), (999, None, "z")], []
+    for watch_id in range(100):
+        known = set()
+        for second in sorted(rng.sample([-86400, 0, 0.000001, 0.000002, 1, 599, 600, 5000, 1e7], rng.randint(1, 9))):
+            keys = known if rng.random() < 0.3 else set(rng.sample(["", "a", "A", "a "], rng.randint(0, 4)))
+            listed = sorted(keys) if keys and rng.random() < 0.8 else [*sorted(keys), None]
+            polls += [(watch_id, at(second), key) for key in listed for _ in range(rng.randint(1, 3))]
+            expected += [(watch_id, at(second), key, "added" if key in keys else "deleted") for key in keys ^ known]
+            known = keys
+    rng.shuffle(polls)
+    stored = frame(cluster_like, SCHEMAS["listing_polls"], *polls)
+    assert rows_of(diff_listings(stored)) == sorted(expected)
+    assert rows_of(diff_listings(stored.limit(0))) == []
+
+
 def test_an_arrival_exactly_one_period_later_extends_the_burst(spark):
     arrivals = [("p/a", 0), ("p/b", 60), ("p/c", 120.000001), ("p/a", 150), ("q/z", 170), ("p/d", 400)]
     stored = objects(spark, *({"object_key": key, "modified_at": at(second)} for key, second in arrivals))
