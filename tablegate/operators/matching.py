match_wildcard: drop hopeless candidates before the shuffle

Symptom: match_wildcard shuffled 82 MB for 35 MB of input.
Evidence: Keys are cut to the shape of their folder's patterns and every cut went into the join: 1,000,383 rows and 58 MB for 88,182 matches.
Fix: The folder lookup also carries checksums of its patterns' literal text, at most 1,024 per folder, and a cut with any other checksum is dropped where it is made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 393 s, shuffle 1.11 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 338 -> 107 MB; at 6 GB of input CPU 1453 -> 1152 s, shuffle 7.45 -> 3.66 GB, spill 0.17 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 906 -> 1175 MB; with hot keys, at 1 GB of input CPU 504 -> 430 s, shuffle 1.09 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 338 -> 106 MB.

@@ -15,6 +15,9 @@ from tablegate.functions.values import evaluated_once
 from tablegate.operators.joins import attach, spread_join
 from tablegate.sources.workspace import materialize, materialize_if_large
 
+# So many values can a checksum take, which bounds a folder's list of them however many patterns it has.
+CHECKSUM_VALUES = 1024
+
 
 def prefix_join(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Pair each object with the rows of ``prefixes`` whose ``prefix`` starts its key, per ``bucket``.
@@ -52,8 +55,12 @@ def regex_join(
     already agree in the pattern's literal head, its literal tail and its rarest literal in between,
     so even ``*2025-03-04*.csv`` meets just that day's CSV files. Patterns whose literals have the
     same shape share their cuts, so the cuts of a key do not grow with the number of patterns.
+
+    Most cuts equal no pattern's literals. A key therefore also learns the checksums of those literals,
+    and a cut with any other checksum is dropped before it is shuffled.
     """
     parts = ["_head", "_middle", "_tail"]
+    checksum = F.pmod(F.xxhash64(*parts), CHECKSUM_VALUES).cast("short")
     patterns = _indexed(patterns, on, regex, literals).withColumn("_anchor", folder_of(F.col("_head")))
     # A middle can only be where its first character is.
     finder = F.format_string(r"(?s)(?=(\Q%s\E.{%d}))", F.substring("_middle", 1, 1), F.length("_middle") - 1)
@@ -63,7 +70,9 @@ def regex_join(
         F.length("_tail").alias("_tail_width"),
         F.substring("_tail", -1, 1).alias("_last_character"),
     )
-    shapes = patterns.groupBy(*on, "_anchor").agg(F.collect_set(shape).alias("_shapes"))
+    shapes = patterns.groupBy(*on, "_anchor").agg(
+        F.collect_set(shape).alias("_shapes"), F.collect_set(checksum).alias("_checksums")
+    )
 
     middles = F.array_distinct(F.regexp_extract_all(text, F.col("_middle_finder"), 1))
     head_width, tail_width = F.col("_head_width"), F.col("_tail_width")
@@ -73,6 +82,7 @@ def regex_join(
         .where(text.endswith(F.col("_last_character")) & (head_width + tail_width <= F.length(text)))
         .withColumns({"_head": F.left(text, head_width), "_tail": F.right(text, tail_width)})
         .withColumn("_middle", F.explode(F.coalesce(middles, F.lit([""]))))
+        .where(F.array_contains("_checksums", checksum))
         .select(*rows.columns, "_anchor", *parts)
     )
     candidates = spread_join(probes, patterns, [*on, "_anchor", *parts])

@@ -3,15 +3,18 @@
 import glob
 from fnmatch import fnmatchcase
 from pathlib import Path
+from unittest import mock
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablegate.operators import matching, presence
+from tablegate.operators.joins import spread_join
 from tablegate.operators.matching import prefix_join, wildcard_join
+from tablegate.operators.objects import match_wildcard
 from tablegate.operators.presence import check_objects, match_path_glob
-from tests.helpers import column_of, frame, largest_join, objects, rows_of, watches
+from tests.helpers import at, column_of, frame, largest_join, objects, rows_of, watches
 
 KEYS = st.sets(st.text("ab/.-]^\\\n😀", max_size=5), min_size=150, max_size=150)
 SETS = ["[ab]", "[!a]", "[a-b]", "[^-]", "[]-a]", "[/a/]"]
@@ -85,6 +88,33 @@ def test_patterns_that_share_their_longest_literal_do_not_meet_every_key(spark):
     assert joined() <= 2 * 500
 
 
+def test_cuts_that_no_pattern_has_are_dropped_ahead_of_the_join(spark):
+    keys = [f"raw/orders/day={day:03d}/part.csv" for day in range(1000)]
+    with mock.patch.object(matching, "spread_join", wraps=spread_join) as joins:
+        assert wildcard_pairs(spark, ["*/day=007/*.csv"], keys) == [("*/day=007/*.csv", keys[7])]
+    assert joins.call_args.args[0].count() < 20
+
+
+def test_patterns_that_share_a_checksum_keep_their_own_matches(spark):
+    numbers = range(2 * matching.CHECKSUM_VALUES)
+    found = wildcard_pairs(spark, [f"{n}.*" for n in numbers], [f"{2 * n}.csv" for n in numbers])
+    assert found == sorted((f"{n}.*", f"{n}.csv") for n in numbers[::2])
+
+
+def test_wildcards_skip_nulls_and_count_repeats_once(any_size):
+    asked = watches(
+        any_size,
+        {"targets": ["*/b/*", "*/b/*", None, ""]},
+        {"targets": ["*"], "scope": None},
+        {"targets": None},
+        {"targets": ["a/*"]},
+    )
+    newest = {"version_id": 0, "object_key": "a/b/c", "size": None, "modified_at": at(1)}
+    stored = objects(any_size, "a/b/c", newest, newest, "", "a/", {}, {"object_key": "a/x", "bucket": None})
+    found = rows_of(match_wildcard(asked, stored), "watch_id", "pattern", "object_key", "size")
+    assert found == [(1, "", "", 1), (1, "*/b/*", "a/b/c", None), (4, "a/*", "a/", 1), (4, "a/*", "a/b/c", None)]
+
+
 def test_watches_that_share_a_broad_pattern_do_not_meet_every_file(spark):
     asked = watches(spark, *({"targets": ["*.csv", f"{n}.*"]} for n in range(300)))
     stored = objects(spark, *(f"{n}.{kind}" for n in range(300) for kind in ("csv", "done")))
