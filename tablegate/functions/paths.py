match_path_glob: look patterns up once per folder

Symptom: Once the patterns' folders are too many to broadcast, match_path_glob shuffled every file once for each folder above it: 140 MB for 35 MB of input, with the broadcast limit at 25 kB.
Evidence: One stage turned 751,223 objects into 4,131,742 shuffled rows and 122 MB.
Fix: In that case the distinct folders find their patterns first and each file joins its own folder once, at the price of a second scan of the keys. Wildcards share this code, and nothing is told to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 386 s, shuffle 0.66 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 338 -> 143 MB; at 6 GB of input CPU 1307 -> 1106 s, shuffle 3.60 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 714 -> 505 MB; with hot keys, at 1 GB of input CPU 450 -> 406 s, shuffle 0.62 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 305 -> 107 MB.

@@ -19,6 +19,11 @@ def folder_of(key: Column, delimiter: str = "/") -> Column:
     return F.left(key, F.length(key) - F.length(name_of(key, delimiter)))
 
 
+def parent_of(path: Column) -> Column:
+    """The folder that holds a file or a folder: ``a/`` for both ``a/b`` and ``a/b/``."""
+    return F.regexp_extract(path, r"(?s)\A(.*/).", 1)
+
+
 def as_folder(path: Column, delimiter: str = "/") -> Column:
     """The path with a closing delimiter, so that ``a`` is not taken for the start of ``ab/x``."""
     return F.when(path.endswith(delimiter), path).otherwise(F.concat(path, F.lit(delimiter)))

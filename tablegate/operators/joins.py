@@ -40,6 +40,11 @@ def narrowed(facts: DataFrame, questions: DataFrame, on: Sequence[str]) -> DataF
     return facts.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi") if can_broadcast(wanted) else facts
 
 
+def can_narrow(questions: DataFrame, on: Sequence[str]) -> bool:
+    """Whether the questions are few enough for :func:`narrowed` to filter facts by them."""
+    return narrowed(questions, questions, on) is not questions
+
+
 def attach(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablegate.functions.paths import folder_of
+from tablegate.functions.paths import folder_of, parent_of
 from tablegate.functions.patterns import Literals, wildcard_literals, wildcard_regex
 from tablegate.functions.values import evaluated_once
-from tablegate.operators.joins import attach, spread_join
-from tablegate.sources.workspace import materialize, materialize_if_large
+from tablegate.operators.joins import attach, can_narrow, spread_join
+from tablegate.sources.workspace import is_small, materialize, materialize_if_large
 
 # So many values can a checksum take, which bounds a folder's list of them however many patterns it has.
 CHECKSUM_VALUES = 1024
@@ -70,16 +70,15 @@ def regex_join(
         F.length("_tail").alias("_tail_width"),
         F.substring("_tail", -1, 1).alias("_last_character"),
     )
-    shapes = patterns.groupBy(*on, "_anchor").agg(
-        F.collect_set(shape).alias("_shapes"), F.collect_set(checksum).alias("_checksums")
-    )
+    summary = [F.collect_set(shape).alias("_shapes"), F.collect_set(checksum).alias("_checksums")]
 
     middles = F.array_distinct(F.regexp_extract_all(text, F.col("_middle_finder"), 1))
     head_width, tail_width = F.col("_head_width"), F.col("_tail_width")
     probes = (
-        ancestor_join(rows, text, shapes, "_anchor", on)
+        _anchor_join(rows, text, patterns, on, summary)
         .select("*", F.inline("_shapes"))
         .where(text.endswith(F.col("_last_character")) & (head_width + tail_width <= F.length(text)))
+        .where(head_width >= F.length("_anchor"))
         .withColumns({"_head": F.left(text, head_width), "_tail": F.right(text, tail_width)})
         .withColumn("_middle", F.explode(F.coalesce(middles, F.lit([""]))))
         .where(F.array_contains("_checksums", checksum))
@@ -89,6 +88,40 @@ def regex_join(
     return candidates.where(F.regexp_like(text, F.col("_regex"))).drop("_anchor", "_regex", *parts)
 
 
+def _anchor_join(
+    rows: DataFrame, text: Column, patterns: DataFrame, on: Sequence[str], summary: Sequence[Column]
+) -> DataFrame:
+    """Pair each row with every ``_anchor`` folder that starts its text, and a ``summary`` of the patterns there.
+
+    With more anchors than can be broadcast, :func:`ancestor_join` shuffles a row once for each folder above
+    it. The rows of a folder then share one lookup, so that a row is shuffled only once.
+    """
+    anchors = materialize_if_large(patterns.groupBy(*on, "_anchor").agg(*summary))
+    if is_small(rows) or can_narrow(anchors, [*on, "_anchor"]):
+        return ancestor_join(rows, text, anchors, "_anchor", on)
+
+    anchor, parent = F.col("_anchor"), F.col("_parent")
+    # The longest anchor bounds this list. Spark filters by it ahead of the join.
+    widths = anchors.agg(F.collect_set(F.length(anchor))).first()[0]
+    has_anchor_width = F.length(anchor).isin(widths)
+    if len(widths) <= 1:
+        # At most one folder above a row passes, so there is nothing to share.
+        return ancestor_join(rows, text, anchors, "_anchor", on).where(has_anchor_width)
+
+    # A join key that could be null would be computed again for each null check.
+    placed = rows.withColumn("_parent", F.coalesce(parent_of(text), F.lit("")))
+    parents = placed.select(*on, parent).distinct()
+    above_parent = ancestor_join(parents, parent, anchors, "_anchor", on).where(has_anchor_width & (anchor != parent))
+    at_parent = anchors.withColumn("_parent", anchor)
+    # A text that ends in a slash can itself be an anchor, of the patterns that have no further literal.
+    # Such anchors are summarized together per parent, or a row would meet each of its siblings.
+    bare = patterns.where((anchor != "") & (F.concat("_head", "_middle", "_tail") == anchor))
+    at_text = bare.groupBy(*on, parent_of(anchor).alias("_parent")).agg(*summary)
+    by_parent = above_parent.unionByName(at_parent).unionByName(at_text, allowMissingColumns=True)
+    found = spread_join(placed, by_parent, [*on, "_parent"])
+    return found.withColumn("_anchor", F.coalesce(anchor, text)).drop("_parent")
+
+
 def _indexed(patterns: DataFrame, on: Sequence[str], regex: Column, literals: Literals) -> DataFrame:
     """The patterns with their regex, head and tail, and the middle that the fewest patterns like them have."""
     parts = {"_head": literals.head, "_middles": literals.middles, "_tail": literals.tail, "_regex": regex}

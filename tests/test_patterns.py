@@ -2,6 +2,7 @@
 
 import glob
 from fnmatch import fnmatchcase
+from itertools import product
 from pathlib import Path
 from unittest import mock
 
@@ -14,7 +15,7 @@ from tablegate.operators.joins import spread_join
 from tablegate.operators.matching import prefix_join, wildcard_join
 from tablegate.operators.objects import match_wildcard
 from tablegate.operators.presence import check_objects, match_path_glob
-from tests.helpers import at, column_of, frame, largest_join, objects, rows_of, watches
+from tests.helpers import at, column_of, frame, largest_join, objects, rows_of, shuffled_rows, watches
 
 KEYS = st.sets(st.text("ab/.-]^\\\n😀", max_size=5), min_size=150, max_size=150)
 SETS = ["[ab]", "[!a]", "[a-b]", "[^-]", "[]-a]", "[/a/]"]
@@ -123,6 +124,44 @@ def test_watches_that_share_a_broad_pattern_do_not_meet_every_file(spark):
     assert joined() <= 2 * 300
 
 
+def test_globs_too_many_to_broadcast_shuffle_a_deep_file_once(cluster_like):
+    asked = watches(cluster_like, {"subject": "*/*/*/7/0.csv"}, *({"subject": f"a/b/c/{n}/*.txt"} for n in range(1000)))
+    keys = [f"a/b/c/{folder}/{name}.csv" for folder in range(50) for name in range(200)]
+    verdicts = match_path_glob(asked, objects(cluster_like, *keys))
+    assert shuffled_rows(verdicts) < 1.5 * len(keys)
+    assert column_of(verdicts, "file_count") == [1] + [0] * 1000
+
+
+def test_globs_name_files_as_well_as_folders_and_skip_nulls(any_size):
+    keys = ["a", "a/b", "a/b/", "a/b/c", "a/b/c/d", "a/bc", "a/c", "a//b", "/a", "", "😀/\n"]
+    stored = objects(any_size, *keys, *keys, {}, {"object_key": "a/b", "bucket": None})
+    expected = {
+        "a": (7, "a"),
+        "a/b": (3, "a/b"),
+        "a/b/**": (3, "a/b"),
+        "a/b/*": (2, "a/b/c"),
+        "a/c": (1, "a/c"),
+        "*/b/c": (2, "a/b/c"),
+        "😀/\n": (1, "😀/\n"),
+        "a/b/": (0, None),
+        "": (0, None),
+        None: (0, None),
+    }
+    asked = [*({"subject": subject} for subject in expected), {"subject": "a", "scope": None}]
+    verdicts = match_path_glob(watches(any_size, *asked, is_recursive=True), stored)
+    found = rows_of(verdicts, "watch_id", "file_count", "first_key")
+    assert [row[1:] for row in found] == [*expected.values(), (0, None)]
+
+
+def test_wildcards_at_every_depth_match_a_row_as_often_as_it_is_there(any_size):
+    paths = ["".join(letters) for length in range(5) for letters in product("ab/", repeat=length)]
+    patterns, keys = [path + end for path in paths for end in ("", "*", "*/", "*/?")], paths * 2
+    expected = sorted((pattern, key) for pattern in patterns for key in keys if fnmatchcase(key, pattern))
+    assert wildcard_pairs(any_size, patterns, keys) == expected
+    assert wildcard_pairs(any_size, ["a/*"], keys) == [pair for pair in expected if pair[0] == "a/*"]
+    assert wildcard_pairs(any_size, [], keys) == wildcard_pairs(any_size, patterns, []) == []
+
+
 def test_many_stars_do_not_backtrack_for_ever(spark):
     assert wildcard_pairs(spark, ["*a" * 30 + "*[b]"], ["a" * 800]) == []
 
